@@ -685,7 +685,8 @@ def forward_fill(
     inside a bucket a window fills forward; the value carried into a bucket is
     the last non-NULL value of the latest earlier bucket, found over the
     per-bucket summary. A hot group therefore spreads over many tasks.
-    ``order`` must start with ``ts_col``.
+    ``order`` must start with ``ts_col``; rows with a NULL time form the last
+    bucket, so they come after every timed row of their group.
     """
     b, win = _bucketed_order_scan(df, by, order, ts_col, bucket_unit)
     in_bucket = F.last(F.col(value), ignorenulls=True).over(
@@ -699,7 +700,7 @@ def forward_fill(
         .agg(F.max_by(F.col(value), order_struct).alias("_ff_last"))
     )
     all_buckets = b.select(*by, "_bucket").distinct()
-    carry_win = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(
+    carry_win = Window.partitionBy(*by).orderBy(F.col("_bucket").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     carry = (
@@ -736,7 +737,9 @@ def previous_value(
         F.max_by(F.col(value), order_struct).alias("_pv_last")
     )
     carry = summary.withColumn(
-        "_pv_carry", F.lag("_pv_last").over(Window.partitionBy(*by).orderBy("_bucket"))
+        "_pv_carry", F.lag("_pv_last").over(
+            Window.partitionBy(*by).orderBy(F.col("_bucket").asc_nulls_last())
+        )
     ).select(*by, "_bucket", "_pv_carry")
     out = b.join(carry, [*by, "_bucket"], "left")
     return out.withColumn(

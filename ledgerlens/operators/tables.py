@@ -269,7 +269,7 @@ def schema_drift(old: DataFrame, new: DataFrame) -> DataFrame:
     Tables added or dropped are reported once (their columns are not listed);
     columns of tables present in both are added, removed or retyped.
     Nullability is not compared. Names are compared case-insensitively after
-    trimming.
+    trimming and reported as spelled in the new catalog (else the old one).
     """
 
     def norm(df: DataFrame, side: str) -> DataFrame:
@@ -282,17 +282,17 @@ def schema_drift(old: DataFrame, new: DataFrame) -> DataFrame:
         )
 
     o, n = norm(old, "old"), norm(new, "new")
-    ot = o.select("t").distinct().withColumn("in_old", F.lit(True))
-    nt = n.select("t").distinct().withColumn("in_new", F.lit(True))
+    ot = o.groupBy("t").agg(F.min("old_table").alias("old_name"))
+    nt = n.groupBy("t").agg(F.min("new_table").alias("new_name"))
     tables = ot.join(nt, "t", "full_outer")
-    table_changes = tables.filter(F.col("in_old").isNull() | F.col("in_new").isNull()).select(
-        F.when(F.col("in_old").isNull(), F.lit("table_added")).otherwise(F.lit("table_dropped")).alias("kind"),
-        F.col("t").alias("table_name"),
+    table_changes = tables.filter(F.col("old_name").isNull() | F.col("new_name").isNull()).select(
+        F.when(F.col("old_name").isNull(), F.lit("table_added")).otherwise(F.lit("table_dropped")).alias("kind"),
+        F.coalesce("new_name", "old_name").alias("table_name"),
         F.lit(None).cast("string").alias("column_name"),
         F.lit(None).cast("string").alias("old_type"),
         F.lit(None).cast("string").alias("new_type"),
     )
-    both = tables.filter(F.col("in_old") & F.col("in_new")).select("t")
+    both = tables.filter(F.col("old_name").isNotNull() & F.col("new_name").isNotNull()).select("t")
     cols = o.join(both, "t", "left_semi").join(
         n.join(both, "t", "left_semi"), ["t", "c"], "full_outer"
     )
@@ -303,8 +303,8 @@ def schema_drift(old: DataFrame, new: DataFrame) -> DataFrame:
     )
     col_changes = cols.withColumn("kind", kind).filter(F.col("kind").isNotNull()).select(
         "kind",
-        F.col("t").alias("table_name"),
-        F.col("c").alias("column_name"),
+        F.coalesce("new_table", "old_table").alias("table_name"),
+        F.coalesce("new_column", "old_column").alias("column_name"),
         "old_type",
         "new_type",
     )
