@@ -659,6 +659,16 @@ def cumulative_share(
     return per.withColumn("share", share).drop("_cs_amt")
 
 
+def _left_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join on ``keys`` where NULL keys match NULL keys (NULL groups keep their carry)."""
+    r = right.select(*[F.col(k).alias(f"_nj_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_nj_{k}"))
+    return left.join(r, cond, "left").drop(*[f"_nj_{k}" for k in keys])
+
+
 def _bucketed_order_scan(
     df: DataFrame,
     by: Sequence[str],
@@ -704,11 +714,11 @@ def forward_fill(
         Window.unboundedPreceding, -1
     )
     carry = (
-        all_buckets.join(summary, [*by, "_bucket"], "left")
+        _left_join_null_safe(all_buckets, summary, [*by, "_bucket"])
         .withColumn("_ff_carry", F.last("_ff_last", ignorenulls=True).over(carry_win))
         .select(*by, "_bucket", "_ff_carry")
     )
-    out = b.join(carry, [*by, "_bucket"], "left")
+    out = _left_join_null_safe(b, carry, [*by, "_bucket"])
     return out.withColumn(alias, F.coalesce(F.col("_ff_in"), F.col("_ff_carry"))).drop(
         "_bucket", "_ff_in", "_ff_carry"
     )
@@ -741,7 +751,7 @@ def previous_value(
             Window.partitionBy(*by).orderBy(F.col("_bucket").asc_nulls_last())
         )
     ).select(*by, "_bucket", "_pv_carry")
-    out = b.join(carry, [*by, "_bucket"], "left")
+    out = _left_join_null_safe(b, carry, [*by, "_bucket"])
     return out.withColumn(
         alias, F.when(F.col("_pv_rn") == 1, F.col("_pv_carry")).otherwise(F.col("_pv_lag"))
     ).drop("_bucket", "_pv_lag", "_pv_rn", "_pv_carry")

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import is_quarter_end, is_true, money
 from ledgerlens.operators import relational as R
+from ledgerlens.operators import tables as T
 from ledgerlens.operators import trace as V
-from ledgerlens.sources.warehouse import read_table
+from ledgerlens.session import new_work_dir
+from ledgerlens.sources.warehouse import SCHEMAS, read_table
 
 # ---------------------------------------------------------------------------
 # The origin catalog used by the position jobs: origins loaded by routines,
@@ -735,3 +737,34 @@ s AS (
 SELECT fic_mis_date, v_lv_code, head, CAST(amount AS DECIMAL(38,3)) AS amount
 FROM u WHERE amount IS NOT NULL AND abs(amount) > 1000
 """
+
+
+def merge_insert_missing_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chart of accounts with a row added for every ledger code seen in positions
+    but missing from the chart (category ``UNMAPPED``), appended to the chart table."""
+    coa = read_table(spark, base_dir, "coa_details")
+    codes = _positions(spark, base_dir).select("v_gl_code").filter(F.col("v_gl_code").isNotNull())
+    new = T.merge_insert_missing(coa, codes, [("v_gl_code", "v_gl_code")])
+    rows = new.select(
+        "v_gl_code",
+        *[
+            (F.lit("UNMAPPED") if f.name == "v_gl_head_category" else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in SCHEMAS["coa_details"].fields
+            if f.name != "v_gl_code"
+        ],
+    )
+    path = new_work_dir(spark, "chart_of_accounts")
+    coa.write.mode("overwrite").parquet(path)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(SCHEMAS["coa_details"]).parquet(path).select(
+        "v_gl_code", "v_gl_head_category", "v_lob_code"
+    )
+
+
+MERGE_INSERT_MISSING_ACCOUNTS_SQL = """
+SELECT v_gl_code, v_gl_head_category, v_lob_code FROM coa_details
+UNION ALL
+SELECT DISTINCT p.v_gl_code, 'UNMAPPED', NULL FROM product_positions p
+WHERE p.v_gl_code IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM coa_details c WHERE c.v_gl_code = p.v_gl_code)
+"""
