@@ -308,6 +308,7 @@ STATEMENT_SCHEMA = T.StructType(
         T.StructField("target", T.StringType()),
         T.StructField("sources", T.ArrayType(T.StringType())),
         T.StructField("month_guard", T.IntegerType()),
+        T.StructField("body", T.StringType()),
         T.StructField("error", T.StringType()),
     ]
 )
@@ -337,10 +338,13 @@ def _scan_document(path: str, code: str) -> list[tuple]:
             continue
         end = next((j for j in range(i, len(plain)) if ";" in plain[j]), None)
         if end is None:
-            rows.append((path, i + 1, None, None, None, None, None, "unterminated statement"))
+            rows.append((path, i + 1, None, None, None, None, None, None, "unterminated statement"))
             continue
         span = plain[i : end + 1]
         span[-1] = span[-1].split(";", 1)[0]
+        body_lines = lines[i : end + 1]
+        body_lines[-1] = body_lines[-1][: len(span[-1])]
+        body = "\n".join(body_lines)
         if m:
             kind = m.group(1).upper()
             t = _TARGET.match(span[0])
@@ -351,7 +355,7 @@ def _scan_document(path: str, code: str) -> list[tuple]:
             kind = "ASSIGN"
             target = a.group(1).split(".")[-1].upper()
         sources = sorted({s.upper() for s in _READ.findall("\n".join(span))})
-        rows.append((path, i + 1, end + 1, kind, target, sources, guards[i], None))
+        rows.append((path, i + 1, end + 1, kind, target, sources, guards[i], body, None))
     return rows
 
 
@@ -362,7 +366,7 @@ def _scan_partition(batches):
             try:
                 out.extend(_scan_document(path, code or ""))
             except Exception as exc:  # a malformed document becomes an error row
-                out.append((path, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}"))
+                out.append((path, None, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}"))
         yield pd.DataFrame(out, columns=[f.name for f in STATEMENT_SCHEMA.fields])
 
 
@@ -376,7 +380,108 @@ def extract_statements(sources: DataFrame) -> DataFrame:
     (or assigned variable), ``sources`` the sorted distinct names after
     ``FROM``, ``JOIN`` or ``USING`` in the span (the table of ``DELETE FROM``
     excluded), ``month_guard`` the month number of an enclosing ``IF`` on
-    ``EXTRACT(MONTH ...)``. Rows that could not be parsed carry ``error``.
+    ``EXTRACT(MONTH ...)`` and ``body`` the comment-blanked statement text.
+    Rows that could not be parsed carry ``error``.
     """
     docs = sources.select("file_path", blank_comments(F.col("text")).alias("code"))
     return docs.mapInPandas(_scan_partition, STATEMENT_SCHEMA)
+
+
+# ---------------------------------------------------------------------------
+# Column assignments
+# ---------------------------------------------------------------------------
+
+ASSIGNMENT_SCHEMA = T.StructType(
+    [
+        T.StructField("file_path", T.StringType()),
+        T.StructField("line_start", T.IntegerType()),
+        T.StructField("column_name", T.StringType()),
+        T.StructField("expression", T.StringType()),
+    ]
+)
+_SET_CLAUSE = re.compile(r"\bSET\b(.*?)(?:\bWHERE\b|$)", re.I | re.S)
+_INSERT_COLS = re.compile(r"^\s*INSERT\s+INTO\s+[\w$.]+\s*\(([^)]*)\)\s*(.*)$", re.I | re.S)
+_SELECT_LIST = re.compile(r"\bSELECT\b(.*?)\bFROM\b", re.I | re.S)
+_PAIR = re.compile(r"^\s*(?:[\w$]+\.)?([\w$]+)\s*=\s*(.*?)\s*$", re.S)
+_ALIAS = re.compile(r"\s+AS\s+[\w$]+\s*$", re.I)
+
+
+def _split_top(text: str) -> list[str]:
+    """Split on commas outside parentheses and quotes."""
+    parts, depth, quote, cur = [], 0, False, []
+    for ch in text:
+        if ch == "'":
+            quote = not quote
+        elif not quote and ch == "(":
+            depth += 1
+        elif not quote and ch == ")":
+            depth -= 1
+        if ch == "," and depth == 0 and not quote:
+            parts.append("".join(cur))
+            cur = []
+        else:
+            cur.append(ch)
+    parts.append("".join(cur))
+    return [p.strip() for p in parts if p.strip()]
+
+
+def _assignments(kind: str, target: str, body: str) -> list[tuple[str, str]]:
+    """(column, expression) pairs a statement assigns."""
+    if kind == "ASSIGN":
+        return [(target, body.split(":=", 1)[1].strip())] if ":=" in body else []
+    if kind in ("UPDATE", "MERGE"):
+        m = _SET_CLAUSE.search(body)
+        if not m:
+            return []
+        out = []
+        for part in _split_top(m.group(1)):
+            p = _PAIR.match(part)
+            if p:
+                out.append((p.group(1).upper(), " ".join(p.group(2).split())))
+        return out
+    if kind == "INSERT":
+        m = _INSERT_COLS.match(body)
+        if not m:
+            return []
+        cols = [c.strip().upper() for c in m.group(1).split(",")]
+        sel = _SELECT_LIST.search(m.group(2))
+        if not sel:
+            return []
+        exprs = [_ALIAS.sub("", " ".join(e.split())) for e in _split_top(sel.group(1))]
+        return list(zip(cols, exprs)) if len(cols) == len(exprs) else []
+    return []
+
+
+def _assignment_partition(batches):
+    for pdf in batches:
+        out = []
+        for path, start, kind, target, body in zip(
+            pdf["file_path"], pdf["line_start"], pdf["kind"], pdf["target"], pdf["body"]
+        ):
+            for col, expr in _assignments(kind or "", target or "", body or ""):
+                out.append((path, int(start), col, expr))
+        yield pd.DataFrame(out, columns=[f.name for f in ASSIGNMENT_SCHEMA.fields])
+
+
+def column_assignments(statements: DataFrame) -> DataFrame:
+    """Target column and expression of every assignment in the statements.
+
+    ``SET`` pairs of updates and merges, insert column lists paired with the
+    select list, and scalar assignments. Each expression is classed, first
+    match wins: ``FALLBACK`` (NVL, NVL2, COALESCE, DECODE), ``CONDITIONAL``
+    (CASE), ``ARITHMETIC`` (an operator outside quotes), ``VARIABLE_REFERENCE``
+    (a bare name without a table alias), else ``DIRECT``.
+    """
+    pairs = statements.select("file_path", "line_start", "kind", "target", "body").mapInPandas(
+        _assignment_partition, ASSIGNMENT_SCHEMA
+    )
+    expr = blank_quotes(F.col("expression"))
+    cls = (
+        F.when(expr.rlike(r"(?i)\b(NVL2?|COALESCE|DECODE)\s*\("), F.lit("FALLBACK"))
+        .when(expr.rlike(r"(?i)\bCASE\b"), F.lit("CONDITIONAL"))
+        .when(expr.rlike(r"[+*/]|[\w)]\s*-\s*[\w(]"), F.lit("ARITHMETIC"))
+        .when(expr.rlike(r"^[A-Za-z_][\w$]*$"), F.lit("VARIABLE_REFERENCE"))
+        .otherwise(F.lit("DIRECT"))
+    )
+    joined = pairs.join(statements.select("file_path", "line_start", "kind", "target"), ["file_path", "line_start"])
+    return joined.withColumn("assignment_class", cls)

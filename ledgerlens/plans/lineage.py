@@ -56,7 +56,7 @@ def extract_and_report(spark: SparkSession, sources: DataFrame, errors_path: str
 def statement_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every insert, update, merge, delete and scalar assignment with its span."""
     errors = new_work_dir(spark, "statement_errors")
-    return extract_and_report(spark, _sources(spark, base_dir), errors)
+    return extract_and_report(spark, _sources(spark, base_dir), errors).drop("body")
 
 
 def _access(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -302,3 +302,228 @@ def refresh_lineage(spark: SparkSession, sources: DataFrame, store: str) -> Data
         F.coalesce("n_writes", F.lit(0)).cast("int").alias("n_writes"),
         F.coalesce("n_reads", F.lit(0)).cast("int").alias("n_reads"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Assignments, head formulas, code owners, catalogs
+# ---------------------------------------------------------------------------
+
+
+def _statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    src = _sources(spark, base_dir)
+    stmts = extract_and_report(spark, src)
+    return stmts.join(src.select("file_path", "v_routine"), "file_path")
+
+
+def column_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Target column, expression and class of every assignment in every routine."""
+    stmts = _statements(spark, base_dir)
+    out = L.column_assignments(stmts).join(stmts.select("file_path", "line_start", "v_routine"),
+                                           ["file_path", "line_start"])
+    return out.select("v_routine", "file_path", "line_start", "kind", "target",
+                      "column_name", "expression", "assignment_class")
+
+
+# Generated head merges: the head is fixed in the ON clause, each source alias
+# sums one ledger or head code, and the update sets the head from one or two
+# aliases.
+_HEAD_IN_ON = r"(?i)V_STD_ACCT_HEAD_ID\s*=\s*'([^']+)'"
+_ALIAS_CODE = r"(?i)WHEN\s+[\w$.]+\s*=\s*'([^']+)'\s+THEN\s+[\w$.]+\s+END\s*\)\s*AS\s+([\w$]+)"
+_SET_FORMULA = r"(?i)UPDATE\s+SET\s+[\w$.]+\s*=\s*[\w$]+\.([\w$]+)\s*(?:([-+])\s*[\w$]+\.([\w$]+))?\s*$"
+
+
+def head_derivations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Head formulas ``head = a - b`` (or ``head = a``) recovered from generated merges.
+
+    Statements of other shapes are skipped.
+    """
+    merges = _statements(spark, base_dir).filter(F.col("kind") == "MERGE")
+    body = F.regexp_replace("body", r"\s+", " ")
+    pairs = F.regexp_extract_all(body, F.lit(_ALIAS_CODE), 2)
+    codes = F.regexp_extract_all(body, F.lit(_ALIAS_CODE), 1)
+    alias_map = F.map_from_arrays(F.transform(pairs, lambda a: F.upper(a)), codes)
+    m = merges.select(
+        "v_routine", "file_path", "line_start",
+        F.regexp_extract(body, _HEAD_IN_ON, 1).alias("head"),
+        alias_map.alias("_aliases"),
+        F.upper(F.regexp_extract(body, _SET_FORMULA, 1)).alias("_a"),
+        F.regexp_extract(body, _SET_FORMULA, 2).alias("operator"),
+        F.upper(F.regexp_extract(body, _SET_FORMULA, 3)).alias("_b"),
+    ).filter((F.col("head") != "") & (F.col("_a") != ""))
+    left = F.try_element_at("_aliases", F.col("_a"))
+    right = F.when(F.col("_b") != "", F.try_element_at("_aliases", F.col("_b")))
+    return m.select(
+        "head", left.alias("left_code"),
+        F.when(F.col("operator") != "", F.col("operator")).alias("operator"),
+        right.alias("right_code"), "v_routine", "file_path", "line_start",
+    ).filter(F.col("left_code").isNotNull())
+
+
+# Owner preference by how a routine uses a code; lower is stronger.
+OWNER_ROLES = {"derivation_target": 1, "target": 2, "case_when_source": 3, "in_list_member": 4, "filter": 5, "other": 6}
+
+
+def code_owner(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The routine that best defines each business code.
+
+    A routine whose merge derives the code as a head wins, then one that
+    targets it (the head named in a merge), then one using it as a source,
+    a list member, a filter, anything else; ties go to the routine name and
+    then the line.
+    """
+    src = _sources(spark, base_dir)
+    lits = L.literal_index(L.code_lines(src)).select(
+        "code", F.col("v_routine").alias("routine"), "file_path", "line_no", "role"
+    )
+    heads = head_derivations(spark, base_dir)
+    derived = heads.select(F.col("head").alias("code"), F.col("v_routine").alias("routine"), "file_path",
+                           F.col("line_start").alias("line_no"), F.lit("derivation_target").alias("role"))
+    targets = (
+        L.code_lines(src)
+        .select("file_path", F.col("v_routine").alias("routine"), "line_no",
+                F.explode(F.regexp_extract_all("code", F.lit(_HEAD_IN_ON), 1)).alias("code"))
+        .select("code", "routine", "file_path", "line_no", F.lit("target").alias("role"))
+    )
+    rank = F.create_map(*[x for k, v in OWNER_ROLES.items() for x in (F.lit(k), F.lit(v))])
+    allc = lits.unionByName(derived).unionByName(targets).withColumn("_p", rank[F.col("role")])
+    best = allc.groupBy("code").agg(F.min(F.struct("_p", "routine", "line_no", "file_path", "role")).alias("_b"))
+    return best.select("code", F.col("_b.routine").alias("routine"), F.col("_b.file_path").alias("file_path"),
+                       F.col("_b.line_no").alias("line_no"), F.col("_b.role").alias("reason"))
+
+
+# Feeds known to load positions directly (not defined by any routine).
+KNOWN_FEEDS = ["CORE_LOANS", "CARDS_SYS", "TRSRY_FEED", "MANUAL_UPLOAD", "LEASE_SYS"]
+
+
+def origin_catalog_mining(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Origin tags, blocked codes and zero overrides mined from routine assignments.
+
+    An assignment of a literal to ``V_DATA_ORIGIN`` is a routine origin; an
+    update setting the enabled flag to ``N`` blocks the ledger codes in its
+    condition; one setting a balance or amount to 0 overrides them. Known
+    feeds are added as feed origins.
+    """
+    stmts = _statements(spark, base_dir)
+    assigns = L.column_assignments(stmts).join(stmts.select("file_path", "line_start", "v_routine", "body"),
+                                               ["file_path", "line_start"])
+    lit = F.regexp_extract("expression", r"^'([^']*)'$", 1)
+    origins = assigns.filter((F.col("column_name") == "V_DATA_ORIGIN") & (lit != "")).select(
+        F.lit("routine_origin").alias("kind"), lit.alias("value"), "v_routine", "file_path", "line_start"
+    )
+    cond_codes = F.regexp_extract_all(F.regexp_extract("body", r"(?is)\bWHERE\b(.*)$", 1), F.lit(L.CODE_LITERAL), 1)
+    blocked = assigns.filter((F.col("column_name") == "F_EXPOSURE_ENABLED_IND") & (lit == "N")).select(
+        F.lit("blocked_code").alias("kind"), F.explode(cond_codes).alias("value"), "v_routine", "file_path", "line_start"
+    )
+    zero = assigns.filter(F.col("column_name").rlike("^N_") & (F.trim("expression") == "0")).select(
+        F.lit("zero_override").alias("kind"), F.explode(cond_codes).alias("value"), "v_routine", "file_path", "line_start"
+    )
+    feeds = spark.createDataFrame([(f,) for f in KNOWN_FEEDS], "value string").select(
+        F.lit("feed_origin").alias("kind"), "value", F.lit(None).cast("string").alias("v_routine"),
+        F.lit(None).cast("string").alias("file_path"), F.lit(None).cast("int").alias("line_start"),
+    )
+    return origins.unionByName(blocked).unionByName(zero).distinct().unionByName(feeds)
+
+
+def table_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns of each table and the schemas that own it.
+
+    Written tables take their columns from parsed assignments (insert lists
+    and ``SET`` targets) and their schemas from the declaring files. Tables
+    only ever read take their columns from the dictionary of warehouse tables
+    when they are listed there.
+    """
+    from ledgerlens.sources.warehouse import SCHEMAS
+
+    src = _sources(spark, base_dir)
+    stmts = _statements(spark, base_dir).filter(F.col("kind") != "ASSIGN")
+    schemas = L.source_lines(src).select("file_path", "schema").distinct()
+    parsed = (
+        L.column_assignments(stmts)
+        .join(schemas, "file_path")
+        .groupBy(F.col("target").alias("table_name"), "column_name")
+        .agg(F.array_sort(F.collect_set("schema")).alias("schemas"))
+        .withColumn("origin", F.lit("parsed"))
+    )
+    written = parsed.select("table_name").distinct()
+    dictionary = spark.createDataFrame(
+        [(t.upper(), f.name.upper()) for t, s in SCHEMAS.items() for f in s.fields],
+        "table_name string, column_name string",
+    )
+    read_only = (
+        L.table_access(L.code_lines(src)).filter(F.col("role") == "read").select("table_name").distinct()
+        .join(written, "table_name", "left_anti")
+        .join(dictionary, "table_name")
+        .select("table_name", "column_name", F.array().cast("array<string>").alias("schemas"),
+                F.lit("dictionary").alias("origin"))
+    )
+    return parsed.unionByName(read_only)
+
+
+_ID_COLUMN = r"(_SKEY|_ID|_CODE|_NUMBER|_NO)$"
+
+
+def ambiguous_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns on two or more tables whose preferred identifier differs, and
+    tables owned by several schemas.
+
+    A table's preferred identifier is its first identifier-like column
+    (ending in _SKEY, _ID, _CODE, _NUMBER or _NO) in name order.
+    """
+    cat = table_catalog(spark, base_dir)
+    ident = (
+        cat.filter(F.col("column_name").rlike(_ID_COLUMN))
+        .groupBy("table_name").agg(F.min("column_name").alias("identifier"))
+    )
+    cols = cat.join(ident, "table_name", "left").groupBy("column_name").agg(
+        F.array_sort(F.collect_set("table_name")).alias("tables"),
+        F.array_sort(F.collect_set("identifier")).alias("identifiers"),
+    ).filter((F.size("tables") >= 2) & (F.size("identifiers") >= 2))
+    col_rows = cols.select(F.lit("column").alias("kind"), F.col("column_name").alias("name"),
+                           F.col("tables").alias("members"), "identifiers")
+    tabs = cat.select("table_name", F.explode("schemas").alias("schema")).groupBy("table_name").agg(
+        F.array_sort(F.collect_set("schema")).alias("schemas")
+    ).filter(F.size("schemas") >= 2)
+    tab_rows = tabs.select(F.lit("table").alias("kind"), F.col("table_name").alias("name"),
+                           F.col("schemas").alias("members"), F.array().cast("array<string>").alias("identifiers"))
+    return col_rows.unionByName(tab_rows)
+
+
+def upstream_variables(spark: SparkSession, base_dir: str, max_depth: int = 10) -> DataFrame:
+    """Scalar assignments that feed each routine's table statements, transitively.
+
+    Depth 1 holds variables whose assignment is referenced by a table
+    statement of the routine; depth k+1 those referenced by a depth-k
+    assignment. The frontier grows one join per round and stops when no new
+    variable is found.
+    """
+    stmts = _statements(spark, base_dir)
+    assigns = stmts.filter(F.col("kind") == "ASSIGN").select(
+        "v_routine", F.col("target").alias("variable"), F.col("line_start").alias("assigned_at"),
+        F.col("body").alias("_abody"),
+    )
+    words = F.array_distinct(F.transform(F.regexp_extract_all(F.col("body"), F.lit(r"([A-Za-z_][\w$]*)"), 1),
+                                         lambda w: F.upper(w)))
+    used = stmts.filter(F.col("kind") != "ASSIGN").select("v_routine", F.explode(words).alias("variable")).distinct()
+    frontier = used.join(assigns.select("v_routine", "variable").distinct(), ["v_routine", "variable"]).withColumn(
+        "depth", F.lit(1)
+    )
+    found = frontier
+    rhs = assigns.select("v_routine", F.col("variable").alias("_from"),
+                         F.explode(F.array_distinct(F.transform(
+                             F.regexp_extract_all(F.regexp_extract("_abody", r":=([\s\S]*)$", 1),
+                                                  F.lit(r"([A-Za-z_][\w$]*)"), 1), lambda w: F.upper(w)))).alias("variable"))
+    known = assigns.select("v_routine", "variable").distinct()
+    for depth in range(2, max_depth + 1):
+        nxt = (
+            frontier.select("v_routine", F.col("variable").alias("_from"))
+            .join(rhs, ["v_routine", "_from"]).select("v_routine", "variable").distinct()
+            .join(known, ["v_routine", "variable"], "left_semi")
+            .join(found.select("v_routine", "variable"), ["v_routine", "variable"], "left_anti")
+            .withColumn("depth", F.lit(depth))
+        ).checkpoint()
+        if nxt.limit(1).count() == 0:
+            break
+        found = found.unionByName(nxt)
+        frontier = nxt
+    lines = assigns.groupBy("v_routine", "variable").agg(F.array_sort(F.collect_set("assigned_at")).alias("assigned_at"))
+    return found.join(lines, ["v_routine", "variable"]).select("v_routine", "variable", "depth", "assigned_at")
