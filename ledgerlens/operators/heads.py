@@ -172,3 +172,51 @@ def threshold_deductions(
     return per_scope.withColumns(
         {"deducted": total_items - total_kept, "rwa": F.lit(weight) * total_kept}
     )
+
+
+# Consolidation approaches under which an entity's amounts count in full.
+FULL_WEIGHT_APPROACHES = ["FULL", "AGGREGATED", "NON_REGULATED"]
+
+
+def consolidate_ownership(
+    amounts: DataFrame,
+    entities: DataFrame,
+    entity_col: str,
+    amount_col: str,
+    full_approaches: Sequence[str] = FULL_WEIGHT_APPROACHES,
+) -> DataFrame:
+    """Scale amounts by each entity's effective shareholding.
+
+    ``entities`` has ``entity_col``, ``approach`` and ``share``. The
+    effective share is 1 for fully consolidated, aggregated and
+    non-regulated entities, the stated share otherwise, and 1 for an entity
+    missing from the table. Adds ``effective_share`` and ``consolidated``.
+    """
+    e = entities.select(F.col(entity_col).alias("_e"), "approach", "share")
+    out = amounts.join(e, F.col(entity_col) == F.col("_e"), "left").drop("_e")
+    eff = F.when(F.col("approach").isNull() | F.col("approach").isin(list(full_approaches)), F.lit(1.0)).otherwise(
+        F.coalesce(F.col("share").cast("double"), F.lit(0.0))
+    )
+    return out.withColumn("effective_share", eff).withColumn(
+        "consolidated", F.col(amount_col).cast("double") * F.col("effective_share")
+    )
+
+
+def significant_holdings(
+    holdings: DataFrame,
+    entity_shares: DataFrame,
+    by: Sequence[str],
+    threshold: float = 0.10,
+    inclusive: bool = True,
+) -> DataFrame:
+    """Group stake in each party: sum over entities of entity share x direct stake.
+
+    ``holdings`` has ``by``, ``entity``, ``party`` and ``direct_stake``;
+    ``entity_shares`` has ``entity`` and ``share``. A party is significant
+    at or above ``threshold`` (strictly above when not ``inclusive``).
+    """
+    j = holdings.join(entity_shares.select("entity", "share"), "entity", "left")
+    stake = F.sum(F.coalesce(F.col("share"), F.lit(0.0)) * F.col("direct_stake"))
+    out = j.groupBy(*by, "party").agg(stake.alias("group_stake"))
+    cmp = F.col("group_stake") >= threshold if inclusive else F.col("group_stake") > threshold
+    return out.withColumn("significant", is_true(cmp))

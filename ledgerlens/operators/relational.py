@@ -841,3 +841,40 @@ def densify(
     """Add rows for grid cells absent from ``df``, with ``fill`` values."""
     absent = grid.join(df.select(*keys).distinct(), list(keys), "left_anti")
     return df.unionByName(absent.withColumns(dict(fill)), allowMissingColumns=True)
+
+
+def split_sub_exposures(
+    exposures: DataFrame,
+    mitigants: DataFrame,
+    key: Sequence[str],
+    exposure: str,
+    mitigant_amount: str,
+    mitigant_key: str,
+) -> DataFrame:
+    """Sub-exposures: one covered row per (exposure, mitigant), one uncovered row.
+
+    Mitigants of an exposure cover its positive amount in ``mitigant_key``
+    order: each covers min(its amount, what is still uncovered). The
+    uncovered remainder, when positive, gets a row whose account is the
+    exposure's account prefixed by ``-`` (the negated key). Exposures
+    without mitigants yield only the uncovered row.
+    """
+    acct = key[-1]
+    w = Window.partitionBy(*key).orderBy(F.col(mitigant_key)).rowsBetween(Window.unboundedPreceding, -1)
+    j = exposures.join(mitigants, list(key), "inner")
+    base = F.greatest(F.col(exposure).cast("double"), F.lit(0.0))
+    before = F.coalesce(F.sum(F.col(mitigant_amount).cast("double")).over(w), F.lit(0.0))
+    covered = F.least(F.col(mitigant_amount).cast("double"), F.greatest(base - before, F.lit(0.0)))
+    rows = j.select(
+        *key, F.col(acct).alias("v_parent_account"), mitigant_key,
+        F.col(exposure).cast("double").alias("n_exposure"), covered.alias("n_covered"),
+    )
+    total = rows.groupBy(*key).agg(F.sum("n_covered").alias("_cov"))
+    unc = exposures.join(total, list(key), "left").select(
+        *[F.concat(F.lit("-"), F.col(k)).alias(k) if k == acct else F.col(k) for k in key],
+        F.col(acct).alias("v_parent_account"),
+        F.lit(None).cast("string").alias(mitigant_key),
+        F.col(exposure).cast("double").alias("n_exposure"),
+        (F.greatest(F.col(exposure).cast("double"), F.lit(0.0)) - F.coalesce("_cov", F.lit(0.0))).alias("n_covered"),
+    ).filter(F.col("n_covered") > 0)
+    return rows.unionByName(unc).withColumnRenamed("n_covered", "n_amount")

@@ -768,3 +768,27 @@ SELECT DISTINCT p.v_gl_code, 'UNMAPPED', NULL FROM product_positions p
 WHERE p.v_gl_code IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM coa_details c WHERE c.v_gl_code = p.v_gl_code)
 """
+
+
+def split_sub_exposures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per exposure and mitigant, plus an uncovered row per exposure.
+
+    Exposures are position rows of their own account; their mitigants are
+    the adjustment rows pointing at them (``v_orig_acct_no``) on the same date
+    and entity. Mitigants cover the exposure's positive balance in account
+    order; what is left is an uncovered row keyed by the negated account.
+    """
+    pos = _positions(spark, base_dir).select(
+        "fic_mis_date", "v_lv_code", "v_account_number", "v_orig_acct_no", "n_eop_bal"
+    )
+    exposures = pos.filter(F.col("v_orig_acct_no").isNull()).select(
+        "fic_mis_date", "v_lv_code", "v_account_number", F.col("n_eop_bal").alias("n_exposure")
+    )
+    mitigants = pos.filter(F.col("v_orig_acct_no").isNotNull()).select(
+        "fic_mis_date", "v_lv_code", F.col("v_orig_acct_no").alias("v_account_number"),
+        F.col("v_account_number").alias("v_mitigant_account"), F.abs("n_eop_bal").alias("_m"),
+    )
+    return R.split_sub_exposures(
+        exposures, mitigants, ["fic_mis_date", "v_lv_code", "v_account_number"],
+        "n_exposure", "_m", "v_mitigant_account",
+    )
