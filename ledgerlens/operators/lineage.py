@@ -143,42 +143,46 @@ def lineage_edges(access: DataFrame) -> DataFrame:
     return w.join(r, "table_name").select("writer", "reader", "table_name")
 
 
-def dependency_levels(
-    edges: DataFrame,
-    routines: DataFrame,
-    checkpoint_every: int = 4,
-) -> DataFrame:
+def dependency_levels(edges: DataFrame, routines: DataFrame, checkpoint_every: int = 8) -> DataFrame:
     """Depth of each routine in a directed graph, by repeated peeling.
 
     ``edges`` has ``src, dst``; ``routines`` has ``routine``. Level 0 holds
     routines with no incoming edge; a routine gets level k+1 once all its
     predecessors have levels, the largest being k. Routines never reached
     this way (in a cycle or below one) get a NULL level and ``in_cycle``.
-    Each round is one anti join; lineage is cut with ``checkpoint()`` every
-    few rounds so long chains keep small plans.
+
+    Each round peels the routines whose remaining predecessors are all
+    levelled: one anti join against the remaining edges' targets. Each new
+    level is checkpointed, so later rounds refer to it as a stored leaf and
+    the plan grows by one join per round instead of doubling; the remaining
+    routines and edges are checkpointed every ``checkpoint_every`` rounds.
+    The anti joins broadcast their right side (blocked targets, one level),
+    which is bounded by the routine count.
     """
-    e = edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    nodes = routines.select("routine").distinct()
-    levelled = nodes.limit(0).withColumn("level", F.lit(None).cast("int"))
-    remaining_edges = e
+    checkpoint_root(edges.sparkSession)
+    remaining_edges = edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint()
+    nodes = routines.select("routine").distinct().checkpoint()
     remaining = nodes
+    levels: list[DataFrame] = []
     level = 0
-    checkpoint_root(nodes.sparkSession)
     while True:
         blocked = remaining_edges.select(F.col("dst").alias("routine")).distinct()
-        ready = remaining.join(blocked, "routine", "left_anti")
-        ready = ready.checkpoint() if level % checkpoint_every == 0 else ready.cache()
+        ready = remaining.join(F.broadcast(blocked), "routine", "left_anti").withColumn(
+            "level", F.lit(level).cast("int")
+        ).checkpoint()
         if ready.limit(1).count() == 0:
             break
-        levelled = levelled.unionByName(ready.withColumn("level", F.lit(level).cast("int")))
-        remaining = remaining.join(ready, "routine", "left_anti")
+        levels.append(ready)
+        remaining = remaining.join(F.broadcast(ready.select("routine")), "routine", "left_anti")
         remaining_edges = remaining_edges.join(
-            ready.select(F.col("routine").alias("src")), "src", "left_anti"
+            F.broadcast(ready.select(F.col("routine").alias("src"))), "src", "left_anti"
         )
-        if level % checkpoint_every == checkpoint_every - 1:
-            remaining = remaining.checkpoint()
-            remaining_edges = remaining_edges.checkpoint()
         level += 1
+        if level % checkpoint_every == 0:
+            remaining, remaining_edges = remaining.checkpoint(), remaining_edges.checkpoint()
+    levelled = nodes.limit(0).withColumn("level", F.lit(None).cast("int"))
+    for lv in levels:
+        levelled = levelled.unionByName(lv)
     out = nodes.join(levelled, "routine", "left")
     return out.withColumn("in_cycle", F.col("level").isNull())
 
