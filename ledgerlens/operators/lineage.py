@@ -489,3 +489,217 @@ def column_assignments(statements: DataFrame) -> DataFrame:
     )
     joined = pairs.join(statements.select("file_path", "line_start", "kind", "target"), ["file_path", "line_start"])
     return joined.withColumn("assignment_class", cls)
+
+
+# ---------------------------------------------------------------------------
+# Column traces
+# ---------------------------------------------------------------------------
+
+_WORDS = r"([A-Za-z_][A-Za-z0-9_$]*)"
+
+
+def upper_words(text: Column) -> Column:
+    """Distinct upper-cased identifier-like words of ``text``."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_WORDS), 1), lambda w: F.upper(w)))
+
+
+def column_aliases(assignments: DataFrame) -> DataFrame:
+    """Pairs of columns copied one into the other by a direct assignment.
+
+    ``assignments`` has ``column_name``, ``expression`` and
+    ``assignment_class``; a ``DIRECT`` expression ``[alias.]OTHER`` makes
+    ``OTHER`` an alias of the column and the column an alias of ``OTHER``.
+    Returns ``term, alias`` including each column as its own alias.
+    """
+    copied = F.upper(F.regexp_extract("expression", r"^(?:[A-Za-z_][\w$]*\.)?([A-Za-z_][\w$]*)$", 1))
+    pairs = assignments.filter(F.col("assignment_class") == "DIRECT").select(
+        F.col("column_name").alias("term"), copied.alias("alias")
+    ).filter((F.col("alias") != "") & (F.col("alias") != F.col("term")))
+    both = pairs.unionByName(pairs.select(F.col("alias").alias("term"), F.col("term").alias("alias")))
+    selves = assignments.select(F.col("column_name").alias("term"), F.col("column_name").alias("alias"))
+    return both.unionByName(selves).distinct()
+
+
+def trace_columns(
+    statements: DataFrame,
+    assignments: DataFrame,
+    active_routines: DataFrame,
+    routine_rank: DataFrame,
+) -> DataFrame:
+    """Statements that compute each column, through aliases and one lineage hop.
+
+    ``statements`` carries ``v_routine, file_path, line_start, line_end, kind,
+    target, sources, body``; ``assignments`` the column assignments of those
+    statements; ``active_routines`` the routines with an active task (or no
+    task); ``routine_rank`` a ``routine, rank`` dependency order.
+
+    For every assigned column C: the statements assigning C or an alias of C
+    (``via = direct``/``alias``), plus one hop: statements that read a table a
+    direct statement writes and mention C (``via = hop``). Statements of
+    routines whose tasks are all inactive are dropped. Steps are ordered by
+    the routine's dependency rank, then line, then file.
+    """
+    key = ["file_path", "line_start"]
+    aliases = column_aliases(assignments)
+    assigned = assignments.select(*key, F.col("column_name").alias("alias")).distinct()
+    direct = (
+        aliases.join(assigned, "alias")
+        .select(F.col("term").alias("column_name"), *key,
+                F.when(F.col("term") == F.col("alias"), F.lit("direct")).otherwise(F.lit("alias")).alias("via"))
+        .groupBy("column_name", *key).agg(F.max("via").alias("via"))
+    )
+    meta = statements.select(*key, "v_routine", "line_end", "kind", "target", "sources", "body")
+    direct_targets = direct.join(meta.select(*key, F.col("target").alias("_written")), key).select(
+        "column_name", "_written"
+    ).distinct()
+    readers = meta.select(*key, F.explode("sources").alias("_written"), upper_words(F.col("body")).alias("_w"))
+    hop = (
+        direct_targets.join(readers, "_written")
+        .filter(F.array_contains("_w", F.col("column_name")))
+        .select("column_name", *key, F.lit("hop").alias("via"))
+        .join(direct.select("column_name", *key), ["column_name", *key], "left_anti")
+        .distinct()
+    )
+    steps = direct.unionByName(hop).join(meta.drop("body"), key)
+    steps = steps.join(active_routines.select(F.col("routine").alias("v_routine")), "v_routine", "left_semi")
+    ranked = steps.join(routine_rank.select(F.col("routine").alias("v_routine"), F.col("rank").alias("_rank")),
+                        "v_routine", "left")
+    w = Window.partitionBy("column_name").orderBy(
+        F.col("_rank").asc_nulls_last(), F.col("line_start"), F.col("file_path")
+    )
+    return ranked.withColumn("step", F.row_number().over(w).cast("int")).drop("_rank")
+
+
+def collapse_passthrough(trace: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Merge consecutive same-routine steps that leave the traced column unchanged.
+
+    A step passes the column through when its statement does not assign the
+    column, or assigns it from itself (``[alias.]C``). Runs of such steps
+    within one routine become one step spanning their lines, with their
+    sources and targets combined and a step count. Islands are found with a
+    ``lag`` and a running sum per column.
+    """
+    key = ["file_path", "line_start"]
+    own = assignments.select(*key, "column_name", F.upper("expression").alias("_expr"))
+    t = trace.join(own, [*key, "column_name"], "left")
+    copy_of_self = F.regexp_replace("_expr", r"^[A-Za-z_][\w$]*\.", "") == F.col("column_name")
+    t = t.withColumn("_pass", F.col("_expr").isNull() | copy_of_self)
+    per_step = t.groupBy("column_name", "step", *key, "v_routine", "line_end", "kind", "target", "sources").agg(
+        F.min(F.col("_pass").cast("int")).cast("boolean").alias("passthrough")
+    )
+    w = Window.partitionBy("column_name").orderBy("step")
+    prev_pass = F.lag("passthrough").over(w)
+    prev_routine = F.lag("v_routine").over(w)
+    joins_previous = F.col("passthrough") & F.coalesce(prev_pass, F.lit(False)) & (prev_routine == F.col("v_routine"))
+    islands = per_step.withColumn("_new", F.when(joins_previous, 0).otherwise(1)).withColumn(
+        "_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return islands.groupBy("column_name", "_island").agg(
+        F.min("step").alias("step"),
+        F.first("v_routine").alias("v_routine"),
+        F.min("line_start").alias("line_start"),
+        F.max("line_end").alias("line_end"),
+        F.count(F.lit(1)).alias("n_steps"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("sources")))).alias("sources"),
+        F.array_sort(F.collect_set("target")).alias("targets"),
+        F.min(F.col("passthrough").cast("int")).cast("boolean").alias("passthrough"),
+    ).drop("_island")
+
+
+# ---------------------------------------------------------------------------
+# Variable line traces
+# ---------------------------------------------------------------------------
+
+# Procedural keywords never taken for variable aliases.
+PROCEDURAL_WORDS = [
+    "IF", "ELSIF", "ELSE", "THEN", "END", "BEGIN", "DECLARE", "EXCEPTION", "WHEN", "LOOP", "FOR",
+    "WHILE", "CASE", "RETURN", "IS", "AS", "NOT", "AND", "OR", "NULL", "TRUE", "FALSE", "IN", "OUT",
+    "NUMBER", "VARCHAR2", "DATE", "BOOLEAN", "INTEGER", "CURSOR", "OPEN", "CLOSE", "FETCH", "EXIT",
+    "COMMIT", "ROLLBACK", "TABLE", "SELECT", "FROM", "WHERE", "SET", "INTO", "VALUES",
+]
+
+
+def alias_steps(lines: DataFrame) -> DataFrame:
+    """Per raw source line, the names it produces from the names it mentions.
+
+    ``x := ...`` produces ``x``, ``INTO x`` produces ``x`` and ``SET [t.]c = ...``
+    produces ``c``; every other word on the right of the assignment (or on the
+    line, for ``INTO``) is a name it is produced from. Returns
+    ``file_path, v_routine, line_no, source_word, produced``.
+    """
+    up = F.upper(F.col("line"))
+    lhs = F.regexp_extract(up, r"^\s*([A-Z_][A-Z0-9_]*)\s*:=", 1)
+    rhs = F.regexp_extract(up, r":=(.*)$", 1)
+    into = F.regexp_extract(up, r"\bINTO\s+([A-Z_][A-Z0-9_]*)", 1)
+    set_col = F.regexp_extract(up, r"\bSET\s+\w*\.?([A-Z_][A-Z0-9_]*)\s*=", 1)
+    set_rhs = F.regexp_extract(up, r"\bSET\s+\w*\.?[A-Z_][A-Z0-9_]*\s*=(.*)$", 1)
+    produced = F.array(
+        F.struct(lhs.alias("p"), upper_words(rhs).alias("w")),
+        F.struct(into.alias("p"), upper_words(up).alias("w")),
+        F.struct(set_col.alias("p"), upper_words(set_rhs).alias("w")),
+    )
+    return (
+        lines.select("file_path", "v_routine", "line_no", F.explode(produced).alias("_p"))
+        .filter(F.col("_p.p") != "")
+        .select("file_path", "v_routine", "line_no", F.col("_p.p").alias("produced"),
+                F.explode("_p.w").alias("source_word"))
+        .filter((F.col("source_word") != F.col("produced")) & ~F.col("produced").isin(PROCEDURAL_WORDS))
+    )
+
+
+def expand_aliases(seeds: DataFrame, steps: DataFrame, passes: int = 5) -> DataFrame:
+    """Aliases of each seed: names produced from any alias, for up to ``passes`` passes.
+
+    ``seeds`` has ``seed``; returns ``seed, alias, pass_no`` (0 for the seed).
+    Each pass is one join of the newest aliases with the alias steps.
+    """
+    edges = steps.select(F.col("source_word").alias("alias"), "produced").distinct()
+    found = seeds.select("seed", F.col("seed").alias("alias"), F.lit(0).alias("pass_no")).distinct()
+    frontier = found
+    for n in range(1, passes + 1):
+        nxt = (
+            frontier.select("seed", "alias").join(edges, "alias")
+            .select("seed", F.col("produced").alias("alias")).distinct()
+            .join(found.select("seed", "alias"), ["seed", "alias"], "left_anti")
+            .withColumn("pass_no", F.lit(n))
+        ).checkpoint()
+        if nxt.limit(1).count() == 0:
+            break
+        found = found.unionByName(nxt)
+        frontier = nxt
+    return found
+
+
+def tag_variable_lines(lines: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Lines mentioning any alias of a seed, tagged by operation.
+
+    Operations, first match wins: ``ASSIGN`` (the alias is assigned),
+    ``SELECT_INTO``, ``INSERT``, ``UPDATE``, ``MERGE``, ``PARAMETER`` (``alias
+    IN``/``OUT``), ``TRANSFORM`` (another assignment), ``FILTER`` (``WHERE``),
+    else ``READ``; a line that starts a comment is ``COMMENTED_OUT``.
+    """
+    up = F.upper(F.col("line"))
+    words = lines.select("file_path", "v_routine", "line_no", "line",
+                         F.explode(upper_words(F.col("line"))).alias("alias"))
+    hits = words.join(aliases, "alias").groupBy("seed", "file_path", "v_routine", "line_no", "line").agg(
+        F.array_sort(F.collect_set("alias")).alias("aliases")
+    )
+    assigns_alias = F.exists(
+        "aliases", lambda a: F.regexp_extract(up, r"^\s*([A-Z_][A-Z0-9_$]*)\s*:=", 1) == a
+    )
+    param = F.exists("aliases", lambda a: F.array_contains(
+        F.transform(F.regexp_extract_all(up, F.lit(r"([A-Z_][A-Z0-9_$]*)\s+(?:IN|OUT)\b"), 1), lambda x: x), a))
+    stripped = F.ltrim(F.col("line"))
+    op = (
+        F.when(stripped.startswith("--") | stripped.startswith("/*"), F.lit("COMMENTED_OUT"))
+        .when(assigns_alias, F.lit("ASSIGN"))
+        .when(up.contains("SELECT") & up.contains("INTO"), F.lit("SELECT_INTO"))
+        .when(up.contains("INSERT"), F.lit("INSERT"))
+        .when(up.contains("UPDATE") | (up.contains("SET") & up.contains("=")), F.lit("UPDATE"))
+        .when(up.contains("MERGE"), F.lit("MERGE"))
+        .when(param, F.lit("PARAMETER"))
+        .when(up.contains(":="), F.lit("TRANSFORM"))
+        .when(up.contains("WHERE"), F.lit("FILTER"))
+        .otherwise(F.lit("READ"))
+    )
+    return hits.withColumn("operation", op)

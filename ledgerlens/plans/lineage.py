@@ -527,3 +527,76 @@ def upstream_variables(spark: SparkSession, base_dir: str, max_depth: int = 10)
         frontier = nxt
     lines = assigns.groupBy("v_routine", "variable").agg(F.array_sort(F.collect_set("assigned_at")).alias("assigned_at"))
     return found.join(lines, ["v_routine", "variable"]).select("v_routine", "variable", "depth", "assigned_at")
+
+
+# ---------------------------------------------------------------------------
+# Column and variable traces
+# ---------------------------------------------------------------------------
+
+
+def _trace_inputs(spark: SparkSession, base_dir: str):
+    src = _sources(spark, base_dir)
+    stmts = _statements(spark, base_dir).checkpoint()
+    assigns = L.column_assignments(stmts).checkpoint()
+    tasks = read_table(spark, base_dir, "batch_tasks")
+    inactive = (
+        tasks.groupBy(F.col("v_routine").alias("routine"))
+        .agg(F.max(F.col("f_active").cast("int")).alias("_any"))
+        .filter(F.col("_any") == 0)
+        .select("routine")
+    )
+    active = src.select(F.col("v_routine").alias("routine")).distinct().join(inactive, "routine", "left_anti")
+    edges = L.lineage_edges(L.table_access(L.code_lines(src))).select(
+        F.col("writer").alias("src"), F.col("reader").alias("dst")
+    )
+    rank = L.rank_levels(L.dependency_levels(edges, src.select(F.col("v_routine").alias("routine"))))
+    return stmts, assigns, active, rank
+
+
+def column_trace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every assigned column, the statements computing it in dependency order."""
+    stmts, assigns, active, rank = _trace_inputs(spark, base_dir)
+    trace = L.trace_columns(stmts, assigns, active, rank)
+    return trace.select("column_name", "step", "via", "v_routine", "file_path", "line_start", "line_end",
+                        "kind", "target", "sources")
+
+
+def passthrough_collapse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column traces with runs of unchanged same-routine steps merged into one."""
+    stmts, assigns, active, rank = _trace_inputs(spark, base_dir)
+    trace = L.trace_columns(stmts, assigns, active, rank).checkpoint()
+    out = L.collapse_passthrough(trace, assigns)
+    return out.select("column_name", "step", "v_routine", "line_start", "line_end", "n_steps",
+                      "passthrough", "sources", "targets")
+
+
+def variable_line_trace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every assigned variable, the lines that use it or its aliases, tagged.
+
+    Seeds are the variables of scalar assignments. Aliases grow for up to
+    five passes through ``:=``, ``INTO`` and ``SET`` lines anywhere in the
+    corpus; raw lines are tagged, so commented-out uses are reported too.
+    """
+    src = _sources(spark, base_dir)
+    raw = L.source_lines(src).join(src.select("file_path", "v_routine"), "file_path")
+    seeds = _statements(spark, base_dir).filter(F.col("kind") == "ASSIGN").select(
+        F.col("target").alias("seed")
+    ).distinct()
+    aliases = L.expand_aliases(seeds, L.alias_steps(raw), passes=5)
+    tagged = L.tag_variable_lines(raw, aliases)
+    return tagged.select("seed", "v_routine", "file_path", "line_no", "operation", "aliases",
+                         F.trim("line").alias("text"))
+
+
+def audit_answers_against_corpus(spark: SparkSession, answers: DataFrame, sources: DataFrame) -> DataFrame:
+    """Audit stored explanations against the corpus they explain (see ``operators.audit``)."""
+    from ledgerlens.operators import audit
+
+    lines = L.code_lines(sources)
+    codes = L.literal_index(lines).select("code").distinct()
+    routines = sources.select(F.upper("v_routine").alias("routine")).distinct()
+    tables = L.table_access(lines).select("table_name").distinct()
+    text = sources.groupBy(F.upper("v_routine").alias("routine")).agg(
+        F.concat_ws("\n", F.collect_list("text")).alias("text")
+    )
+    return audit.audit_answers(answers, codes, routines, tables, text)
