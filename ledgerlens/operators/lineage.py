@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.operators.relational import forward_fill, ranged_row_number
 from ledgerlens.session import checkpoint_root
 
 # A table or variable name: letters, digits, '_' and '$', optionally qualified
@@ -188,9 +189,11 @@ def dependency_levels(edges: DataFrame, routines: DataFrame, checkpoint_every: i
 
 
 def rank_levels(levels: DataFrame) -> DataFrame:
-    """Report order: ascending level with NULLs last, ties by routine name."""
-    w = Window.orderBy(F.col("level").asc_nulls_last(), F.col("routine"))
-    return levels.withColumn("rank", F.row_number().over(w).cast("int"))
+    """Report order: ascending level with NULLs last, ties by routine name.
+
+    Numbered by range partitions rather than one global window.
+    """
+    return ranged_row_number(levels, [], [F.col("level").asc_nulls_last(), F.col("routine")], "rank")
 
 
 def literal_index(lines: DataFrame) -> DataFrame:
@@ -564,10 +567,10 @@ def trace_columns(
     steps = steps.join(active_routines.select(F.col("routine").alias("v_routine")), "v_routine", "left_semi")
     ranked = steps.join(routine_rank.select(F.col("routine").alias("v_routine"), F.col("rank").alias("_rank")),
                         "v_routine", "left")
-    w = Window.partitionBy("column_name").orderBy(
-        F.col("_rank").asc_nulls_last(), F.col("line_start"), F.col("file_path")
-    )
-    return ranked.withColumn("step", F.row_number().over(w).cast("int")).drop("_rank")
+    # A column such as the reporting date is assigned almost everywhere, so
+    # steps are numbered by range partitions, not one window per column.
+    order = [F.col("_rank").asc_nulls_last(), F.col("line_start"), F.col("file_path")]
+    return ranged_row_number(ranked, ["column_name"], order, "step").drop("_rank")
 
 
 def collapse_passthrough(trace: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -576,8 +579,7 @@ def collapse_passthrough(trace: DataFrame, assignments: DataFrame) -> DataFrame:
     A step passes the column through when its statement does not assign the
     column, or assigns it from itself (``[alias.]C``). Runs of such steps
     within one routine become one step spanning their lines, with their
-    sources and targets combined and a step count. Islands are found with a
-    ``lag`` and a running sum per column.
+    sources and targets combined and a step count.
     """
     key = ["file_path", "line_start"]
     own = assignments.select(*key, "column_name", F.upper("expression").alias("_expr"))
@@ -587,12 +589,22 @@ def collapse_passthrough(trace: DataFrame, assignments: DataFrame) -> DataFrame:
     per_step = t.groupBy("column_name", "step", *key, "v_routine", "line_end", "kind", "target", "sources").agg(
         F.min(F.col("_pass").cast("int")).cast("boolean").alias("passthrough")
     )
-    w = Window.partitionBy("column_name").orderBy("step")
-    prev_pass = F.lag("passthrough").over(w)
-    prev_routine = F.lag("v_routine").over(w)
-    joins_previous = F.col("passthrough") & F.coalesce(prev_pass, F.lit(False)) & (prev_routine == F.col("v_routine"))
-    islands = per_step.withColumn("_new", F.when(joins_previous, 0).otherwise(1)).withColumn(
-        "_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Steps are dense per column, so the previous step is an equi-join on
+    # step - 1, and the island of a step is its latest island start carried
+    # forward in blocks of steps: no window ever holds a whole column.
+    prev = per_step.select(
+        "column_name", (F.col("step") + 1).alias("step"),
+        F.col("passthrough").alias("_prev_pass"), F.col("v_routine").alias("_prev_routine"),
+    )
+    flagged = per_step.join(prev, ["column_name", "step"], "left")
+    joins_previous = (
+        F.col("passthrough") & F.coalesce(F.col("_prev_pass"), F.lit(False))
+        & (F.col("_prev_routine") == F.col("v_routine"))
+    )
+    flagged = flagged.withColumn("_start", F.when(joins_previous, F.lit(None)).otherwise(F.col("step")))
+    islands = forward_fill(
+        flagged, ["column_name"], [F.col("step")], "_start", "_island", ts_col=None,
+        bucket=F.floor(F.col("step") / F.lit(4096)),
     )
     return islands.groupBy("column_name", "_island").agg(
         F.min("step").alias("step"),

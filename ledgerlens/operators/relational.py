@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import col, is_true
+from ledgerlens.session import checkpoint_root
 
 # Row bound under which a dimension table is broadcast to every task.
 BROADCAST_MAX_ROWS = 200_000
@@ -673,11 +674,12 @@ def _bucketed_order_scan(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[Column],
-    ts_col: str,
+    ts_col: str | None,
     bucket_unit: str,
+    bucket: Column | None = None,
 ):
-    bucket = F.date_trunc(bucket_unit, F.col(ts_col))
-    return df.withColumn("_bucket", bucket), Window.partitionBy(*by, "_bucket").orderBy(*order)
+    b = bucket if bucket is not None else F.date_trunc(bucket_unit, F.col(ts_col))
+    return df.withColumn("_bucket", b), Window.partitionBy(*by, "_bucket").orderBy(*order)
 
 
 def forward_fill(
@@ -686,8 +688,9 @@ def forward_fill(
     order: Sequence[Column],
     value: str,
     alias: str,
-    ts_col: str,
+    ts_col: str | None,
     bucket_unit: str = "hour",
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Carry the last non-NULL ``value`` forward per group in ``order``.
 
@@ -696,9 +699,11 @@ def forward_fill(
     the last non-NULL value of the latest earlier bucket, found over the
     per-bucket summary. A hot group therefore spreads over many tasks.
     ``order`` must start with ``ts_col``; rows with a NULL time form the last
-    bucket, so they come after every timed row of their group.
+    bucket, so they come after every timed row of their group. Instead of a
+    time bucket, any ``bucket`` expression that is ordered like ``order`` (for
+    example a step number divided by a block size) can be given.
     """
-    b, win = _bucketed_order_scan(df, by, order, ts_col, bucket_unit)
+    b, win = _bucketed_order_scan(df, by, order, ts_col, bucket_unit, bucket)
     in_bucket = F.last(F.col(value), ignorenulls=True).over(
         win.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -878,3 +883,41 @@ def split_sub_exposures(
         (F.greatest(F.col(exposure).cast("double"), F.lit(0.0)) - F.coalesce("_cov", F.lit(0.0))).alias("n_covered"),
     ).filter(F.col("n_covered") > 0)
     return rows.unionByName(unc).withColumnRenamed("n_covered", "n_amount")
+
+
+def ranged_row_number(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    alias: str,
+    n_ranges: int = 64,
+) -> DataFrame:
+    """``row_number()`` per group in ``order`` that never puts a group in one task.
+
+    Rows are range-partitioned on (group, order) into ``n_ranges`` parts,
+    numbered inside each part, and shifted by the row counts of the earlier
+    parts of the same group. The counts table has at most ``n_ranges`` rows
+    per group, so even a group holding most rows (or the whole table, with
+    ``group=[]``) is numbered by many tasks. ``order`` must be a total order
+    for the numbers to be deterministic.
+    """
+    keys = [F.col(g) for g in group]
+    parted = df.repartitionByRange(n_ranges, *keys, *order).withColumn("_rp", F.spark_partition_id())
+    # Materialised once: the range bounds come from a sample, and the numbers
+    # and the part sizes must be taken from the same partitioning.
+    checkpoint_root(df.sparkSession)
+    local = parted.withColumn(
+        "_rl", F.row_number().over(Window.partitionBy("_rp", *group).orderBy(*order))
+    ).checkpoint()
+    sizes = local.groupBy("_rp", *group).agg(F.count(F.lit(1)).alias("_rn_size"))
+    offsets = sizes.withColumn(
+        "_ro",
+        F.coalesce(
+            F.sum("_rn_size").over(
+                Window.partitionBy(*group).orderBy("_rp").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ),
+    ).drop("_rn_size")
+    out = _left_join_null_safe(local, offsets, ["_rp", *group])
+    return out.withColumn(alias, (F.col("_ro") + F.col("_rl")).cast("int")).drop("_rp", "_rl", "_ro")
