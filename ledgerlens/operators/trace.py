@@ -140,6 +140,55 @@ def classify_origin(
     )
 
 
+def classify_origin_lists(
+    rows: DataFrame,
+    routine_origins: Sequence[str],
+    feed_origins: Sequence[str],
+    blocked_codes: Sequence[str],
+    overrides: Sequence[tuple[str, str | None]],
+    routine_origins_without_statement: Sequence[str] = (),
+    origin_col: str = "v_data_origin",
+    code_col: str = "v_gl_code",
+    branch_col: str = "v_branch_code",
+    flag_col: str = "f_exposure_enabled_ind",
+) -> DataFrame:
+    """:func:`classify_origin` for a catalog given as lists.
+
+    The same rules become plain column expressions (``isin`` tests), so the
+    classification is one projection inside whole-stage code generation with
+    no join and no size check. Use :func:`classify_origin` when the catalog is
+    itself a (mined, possibly large) table.
+    """
+    origin = F.trim(F.col(origin_col))
+    with_stmt = [o for o in routine_origins]
+    plsql = origin.isin(with_stmt + list(routine_origins_without_statement)) if (with_stmt or routine_origins_without_statement) else F.lit(False)
+    etl = origin.isin(list(feed_origins)) if feed_origins else F.lit(False)
+    stmt = origin.isin(with_stmt) if with_stmt else F.lit(False)
+    blocked = F.upper(F.rtrim(F.col(code_col))).isin([c.upper().rstrip() for c in blocked_codes]) if blocked_codes else F.lit(False)
+    zero = F.lit(False)
+    any_codes = [c for c, b in overrides if b is None]
+    if any_codes:
+        zero = zero | F.col(code_col).isin(any_codes)
+    for c, b in overrides:
+        if b is not None:
+            zero = zero | ((F.col(code_col) == F.lit(c)) & (F.col(branch_col) == F.lit(b)))
+    origin_type = F.when(is_true(plsql), F.lit(PLSQL)).when(is_true(etl), F.lit(ETL)).otherwise(F.lit(UNKNOWN))
+    route = (
+        F.when(is_true(plsql), F.when(is_true(stmt), F.lit(ROUTES["graph"])).otherwise(F.lit(ROUTES["partial"])))
+        .when(is_true(etl), F.lit(ROUTES["etl"]))
+        .otherwise(F.lit(ROUTES["unknown"]))
+    )
+    return rows.withColumns(
+        {
+            "origin_type": origin_type,
+            "route": route,
+            "blocked": is_true(blocked),
+            "forced_zero": is_true(zero),
+            "enabled": enabled_flag(F.col(flag_col)),
+        }
+    )
+
+
 def row_evidence(
     before: DataFrame,
     after_cols: Mapping[str, Column],

@@ -59,11 +59,10 @@ def origin_route_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     and totals rows and balances by date, route, blocked and enabled flag.
     """
     pos = _positions(spark, base_dir).filter(is_quarter_end("fic_mis_date"))
-    origins, blocks, overrides = _catalog(spark, [])
-    cls = V.classify_origin(
+    cls = V.classify_origin_lists(
         pos.select("fic_mis_date", "v_data_origin", "v_gl_code", "v_branch_code",
                    "f_exposure_enabled_ind", "n_eop_bal"),
-        origins, blocks, overrides,
+        ROUTINE_ORIGINS, FEED_ORIGINS, BLOCKED_CODES, [],
     )
     return cls.groupBy("fic_mis_date", "route", "blocked", "enabled").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -91,8 +90,9 @@ FROM q GROUP BY ALL
 def classify_origin(spark: SparkSession, base_dir: str) -> DataFrame:
     """Origin type, tracing route and block / zero-override / enabled flags per row."""
     pos = _positions(spark, base_dir)
-    origins, blocks, overrides = _catalog(spark, [(SUSPENSE_CODE, SUSPENSE_BRANCH)])
-    cls = V.classify_origin(pos, origins, blocks, overrides)
+    cls = V.classify_origin_lists(
+        pos, ROUTINE_ORIGINS, FEED_ORIGINS, BLOCKED_CODES, [(SUSPENSE_CODE, SUSPENSE_BRANCH)]
+    )
     return cls.select(
         "fic_mis_date", "v_account_number", "v_lv_code", "origin_type", "route",
         "blocked", "forced_zero", "enabled",
@@ -117,8 +117,9 @@ FROM product_positions
 def row_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per position: non-empty facts, columns the decision rules change, untouched amounts, fix path."""
     pos = _positions(spark, base_dir)
-    origins, blocks, overrides = _catalog(spark, [(SUSPENSE_CODE, SUSPENSE_BRANCH)])
-    cls = V.classify_origin(pos, origins, blocks, overrides)
+    cls = V.classify_origin_lists(
+        pos, ROUTINE_ORIGINS, FEED_ORIGINS, BLOCKED_CODES, [(SUSPENSE_CODE, SUSPENSE_BRANCH)]
+    )
     after = R.rule_expressions(position_rules())
     ev = V.row_evidence(
         cls,
