@@ -644,7 +644,7 @@ def cumulative_share(
 
     Rows are first reduced to one row per (group, order value), so the
     window only sees the distinct order values of a group. A zero total
-    gives 0.
+    gives 0; a row whose order value is NULL gets a NULL share otherwise.
     """
     per = df.groupBy(*by, order).agg(F.sum(F.col(amount)).alias("_cs_amt"))
     o = F.col(order).desc() if descending else F.col(order).asc()
@@ -652,7 +652,8 @@ def cumulative_share(
         Window.partitionBy(*by).orderBy(o).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     whole = Window.partitionBy(*by)
-    cum = F.sum("_cs_amt").over(running)
+    # A NULL order value compares with nothing, so its running amount is NULL.
+    cum = F.when(F.col(order).isNotNull(), F.sum("_cs_amt").over(running))
     tot = F.sum("_cs_amt").over(whole)
     share = F.when(is_true(tot != 0), cum.cast("double") / tot.cast("double")).otherwise(
         F.lit(0.0)

@@ -294,7 +294,7 @@ SELECT g.fic_mis_date, g.v_lv_code, g.n_seniority,
        CASE WHEN t.tot = 0 THEN 0.0 ELSE CAST((
          SELECT sum(h.amt) FROM g h
          WHERE h.fic_mis_date = g.fic_mis_date AND h.v_lv_code = g.v_lv_code
-           AND (h.n_seniority >= g.n_seniority OR (g.n_seniority IS NULL))
+           AND h.n_seniority >= g.n_seniority
        ) AS DOUBLE) / CAST(t.tot AS DOUBLE) END AS share
 FROM g JOIN t USING (fic_mis_date, v_lv_code)
 """
