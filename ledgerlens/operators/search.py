@@ -132,67 +132,87 @@ def vector_topk(
     )
 
 
-_RERANK_SCHEMA = T.StructType(
+_WORDS_SCHEMA = T.StructType(
+    [T.StructField("query_id", T.LongType()), T.StructField("_words", T.ArrayType(T.StringType()))]
+)
+_FOUND_SCHEMA = T.StructType(
     [
         T.StructField("query_id", T.LongType()),
         T.StructField("vec_id", T.LongType()),
-        T.StructField("score", T.DoubleType()),
+        T.StructField("distance", T.DoubleType()),
+        T.StructField("found", T.IntegerType()),
     ]
 )
 
 
-def _penalise(penalty: float, min_word_len: int):
-    import ahocorasick
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        query_text = next((t for t in pdf["_query_text"] if isinstance(t, str)), "")
-        words = {w for w in query_text.lower().split() if len(w) >= min_word_len}
-        found_counts = []
-        if words:
-            automaton = ahocorasick.Automaton()
-            for w in words:
-                automaton.add_word(w, w)
-            automaton.make_automaton()
-            for text in pdf["_hit_text"]:
-                hit = text.lower() if isinstance(text, str) else ""
-                found_counts.append(len({w for _, w in automaton.iter(hit)}))
-        else:
-            found_counts = [0] * len(pdf)
-        return pd.DataFrame(
-            {
-                "query_id": pdf["query_id"].astype("int64"),
-                "vec_id": pdf["vec_id"].astype("int64"),
-                "score": pdf["distance"].to_numpy() - penalty * np.asarray(found_counts, dtype=float),
-            }
-        )
+def _query_words(min_word_len: int):
+    def run(batches):
+        for pdf in batches:
+            words = [
+                sorted({w for w in t.lower().split() if len(w) >= min_word_len}) if isinstance(t, str) else []
+                for t in pdf["_query_text"]
+            ]
+            yield pd.DataFrame({"query_id": pdf["query_id"].astype("int64"), "_words": words})
 
     return run
 
 
+def _count_found(pairs: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
+    """Per (query, hit) pair of one hit document: how many query words occur in it."""
+    import ahocorasick
+
+    if pairs.empty:
+        return pd.DataFrame({"query_id": [], "vec_id": [], "distance": [], "found": []})
+    text = next((t for t in docs["_hit_text"] if isinstance(t, str)), "") if not docs.empty else ""
+    vocabulary = {w for ws in pairs["_words"] for w in (ws if ws is not None else ())}
+    found: set[str] = set()
+    if vocabulary and text:
+        automaton = ahocorasick.Automaton()
+        for w in vocabulary:
+            automaton.add_word(w, w)
+        automaton.make_automaton()
+        found = {w for _, w in automaton.iter(text.lower())}
+    counts = [sum(1 for w in (ws if ws is not None else ()) if w in found) for ws in pairs["_words"]]
+    return pd.DataFrame(
+        {
+            "query_id": pairs["query_id"].astype("int64"),
+            "vec_id": pairs["vec_id"].astype("int64"),
+            "distance": pairs["distance"].astype("float64"),
+            "found": np.asarray(counts, dtype="int32"),
+        }
+    )
+
+
 def keyword_penalty_rerank(
     hits: DataFrame,
-    query_text: Column,
-    hit_text: Column,
+    query_texts: DataFrame,
+    hit_texts: DataFrame,
     penalty: float = 0.15,
     min_word_len: int = 4,
     keep: int = 5,
 ) -> DataFrame:
     """Rerank hits by subtracting ``penalty`` per long query word found in the hit.
 
-    Query words are the distinct lower-cased whitespace-separated words of
-    ``query_text`` with at least ``min_word_len`` characters; a word counts when
-    it occurs as a case-insensitive substring of ``hit_text``. ``hits`` needs
-    ``query_id``, ``vec_id`` and ``distance``; its groups are one query's hits
-    (a bounded top-k list). Words are matched with one Aho-Corasick pass over
-    each hit text instead of one substring search per word. Keeps ``keep``
-    rows per query by ascending score, ties by ``vec_id``.
+    ``hits`` has ``query_id, vec_id, distance``; ``query_texts`` has
+    ``query_id, _query_text``; ``hit_texts`` has ``vec_id, _hit_text``. Query
+    words are the distinct lower-cased whitespace-separated words of the
+    query text with at least ``min_word_len`` characters; a word counts when
+    it occurs as a case-insensitive substring of the hit text.
+
+    Query words are computed once per query. Hits are then grouped by hit
+    document (cogrouped with that document's text), so every text is shipped
+    to Python once and scanned once by an Aho-Corasick automaton over the
+    words of all queries that hit it. Keeps ``keep`` rows per query by
+    ascending score, ties by ``vec_id``.
     """
-    scored = (
-        hits.select("query_id", "vec_id", "distance",
-                    query_text.alias("_query_text"), hit_text.alias("_hit_text"))
-        .groupBy("query_id")
-        .applyInPandas(_penalise(penalty, min_word_len), _RERANK_SCHEMA)
+    words = (
+        query_texts.join(hits.select("query_id").distinct(), "query_id", "left_semi")
+        .mapInPandas(_query_words(min_word_len), _WORDS_SCHEMA)
     )
+    pairs = hits.select("query_id", "vec_id", "distance").join(words, "query_id", "left")
+    texts = hit_texts.join(hits.select("vec_id").distinct(), "vec_id", "left_semi")
+    counted = pairs.groupBy("vec_id").cogroup(texts.groupBy("vec_id")).applyInPandas(_count_found, _FOUND_SCHEMA)
+    scored = counted.withColumn("score", F.col("distance") - F.lit(penalty) * F.col("found"))
     w = Window.partitionBy("query_id").orderBy(F.col("score"), F.col("vec_id"))
     return (
         scored.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -30,7 +30,4 @@ def hybrid_rerank(spark: SparkSession, base_dir: str) -> DataFrame:
     hits = S.vector_topk(emb, "vec_id", "embedding", "label", k=10)
     hit_text = docs.select(F.col("doc_id").alias("vec_id"), F.col("text").alias("_hit_text"))
     query_text = docs.select(F.col("doc_id").alias("query_id"), F.col("text").alias("_query_text"))
-    joined = hits.join(hit_text, "vec_id", "left").join(query_text, "query_id", "left")
-    return S.keyword_penalty_rerank(
-        joined, F.col("_query_text"), F.col("_hit_text"), penalty=0.15, min_word_len=4, keep=5
-    )
+    return S.keyword_penalty_rerank(hits, query_text, hit_text, penalty=0.15, min_word_len=4, keep=5)

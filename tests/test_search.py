@@ -45,21 +45,21 @@ def test_vector_topk_matches_brute_force_across_tiles(spark):
 
 def test_keyword_penalty_rerank(spark):
     hits = spark.createDataFrame(
-        [(1, 10, 0.30, "Alpha beta", "nothing here"),
-         (1, 11, 0.40, "Alpha beta", "the ALPHABET soup"),
-         (1, 12, 0.35, "Alpha beta", None),
-         (2, 20, 0.10, "tiny", "tiny words")],
-        "query_id long, vec_id long, distance double, q string, h string",
+        [(1, 10, 0.30), (1, 11, 0.40), (1, 12, 0.35), (2, 20, 0.10), (3, 10, 0.20)],
+        "query_id long, vec_id long, distance double",
     )
-    from pyspark.sql import functions as F
-
-    got = sorted((tuple(r) for r in S.keyword_penalty_rerank(hits, F.col("q"), F.col("h"), keep=2).collect()),
+    queries = spark.createDataFrame([(1, "Alpha beta"), (2, "tiny"), (3, None)], "query_id long, _query_text string")
+    texts = spark.createDataFrame([(10, "nothing here"), (11, "the ALPHABET soup"), (20, "tiny words")],
+                                  "vec_id long, _hit_text string")
+    got = sorted((tuple(r) for r in S.keyword_penalty_rerank(hits, queries, texts, keep=2).collect()),
                  key=lambda r: (r[0], r[3]))
     # 'alpha' is found inside 'ALPHABET' (case-insensitive); 'beta' is not.
     assert got[0][:2] == (1, 11) and abs(got[0][2] - 0.25) < 1e-12 and got[0][3] == 1
     assert got[1][:2] == (1, 10) and got[1][3] == 2
     # 'tiny' has four letters, so it counts.
     assert got[2][:2] == (2, 20) and abs(got[2][2] - (0.10 - 0.15)) < 1e-12 and got[2][3] == 1
+    # A query without text and a hit without text keep their distance.
+    assert got[3] == (3, 10, 0.20, 1)
 
 
 def test_similar_names(spark):
