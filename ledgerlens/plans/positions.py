@@ -793,3 +793,31 @@ def split_sub_exposures(spark: SparkSession, base_dir: str) -> DataFrame:
         exposures, mitigants, ["fic_mis_date", "v_lv_code", "v_account_number"],
         "n_exposure", "_m", "v_mitigant_account",
     )
+
+
+def mined_origin_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarter-end balances by route and flags, classified with the origin
+    catalog mined from the routine sources instead of a configured one.
+
+    Routine origins, blocked codes and zero overrides come from
+    ``lineage.origin_catalog_mining``; a mined routine origin has a known
+    statement, so its rows route to the graph trace.
+    """
+    from ledgerlens.plans import lineage
+
+    mined = lineage.origin_catalog_mining(spark, base_dir).checkpoint()
+    origins = mined.filter(F.col("kind").isin("routine_origin", "feed_origin")).select(
+        F.col("value").alias("origin"),
+        F.when(F.col("kind") == "routine_origin", F.lit(V.PLSQL)).otherwise(F.lit(V.ETL)).alias("category"),
+        F.when(F.col("kind") == "routine_origin", F.lit(True)).alias("has_statement"),
+    ).distinct()
+    blocks = mined.filter(F.col("kind") == "blocked_code").select(F.col("value").alias("gl_code")).distinct()
+    overrides = mined.filter(F.col("kind") == "zero_override").select(
+        F.col("value").alias("gl_code"), F.lit(None).cast("string").alias("branch")
+    ).distinct()
+    pos = _positions(spark, base_dir).filter(is_quarter_end("fic_mis_date"))
+    cls = V.classify_origin(pos, origins, blocks, overrides)
+    return cls.groupBy("fic_mis_date", "route", "blocked", "forced_zero", "enabled").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        money(F.sum("n_eop_bal")).alias("total_balance"),
+    )
