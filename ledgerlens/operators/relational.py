@@ -802,17 +802,21 @@ def allocation_rank(
     """Order of mitigants within a pool, by a pool-kind specific ordering.
 
     Pools of kind ``ONE_TO_ONE`` and ``ONE_TO_MANY`` are ranked by their own
-    ordering with ``dense_rank``; other pools keep ``existing_rank``.
+    ordering; other pools keep ``existing_rank``. Each ordering must end with
+    a unique key, so the dense rank equals the row number, which is computed
+    by range partitions: a pool holding most rows still spans many tasks.
     """
-    r1 = F.dense_rank().over(Window.partitionBy(pool).orderBy(*one_to_one_order))
-    r2 = F.dense_rank().over(Window.partitionBy(pool).orderBy(*one_to_many_order))
     keep = F.col(existing_rank) if existing_rank else F.lit(None).cast("int")
-    return links.withColumn(
-        "allocation_rank",
-        F.when(F.col(pool_kind) == "ONE_TO_ONE", r1)
-        .when(F.col(pool_kind) == "ONE_TO_MANY", r2)
-        .otherwise(keep),
-    )
+    parts = []
+    for kind, order in (("ONE_TO_ONE", one_to_one_order), ("ONE_TO_MANY", one_to_many_order)):
+        rows = links.filter(F.col(pool_kind) == F.lit(kind))
+        parts.append(ranged_row_number(rows, [pool], list(order), "allocation_rank"))
+    other = links.filter(~F.coalesce(F.col(pool_kind).isin("ONE_TO_ONE", "ONE_TO_MANY"), F.lit(False)))
+    parts.append(other.withColumn("allocation_rank", keep.cast("int")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 # ---------------------------------------------------------------------------
