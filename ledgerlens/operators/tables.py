@@ -22,12 +22,14 @@ def partition_dir(table_path: str, column: str, value) -> str:
     return os.path.join(table_path, f"{column}={value}")
 
 
-def write_partitioned(df: DataFrame, table_path: str, column: str) -> None:
-    """Write ``df`` partitioned by ``column``, replacing only the partitions present."""
+def write_partitioned(df: DataFrame, table_path: str, column: str | Sequence[str]) -> None:
+    """Write ``df`` partitioned by ``column`` (one or several), replacing only
+    the partitions present in ``df``."""
+    columns = [column] if isinstance(column, str) else list(column)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
+        .partitionBy(*columns)
         .parquet(table_path)
     )
 

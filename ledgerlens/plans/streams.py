@@ -20,6 +20,9 @@ from ledgerlens.streaming import upserts as U
 
 SNAPSHOT_KEY = ["fic_mis_date", "v_account_number", "v_lv_code"]
 SNAPSHOT_COLUMNS = [*SNAPSHOT_KEY, "n_eop_bal", "load_ts"]
+# Account-hash buckets per date in the snapshot table: a micro-batch rewrites
+# only the (date, bucket) partitions it touches.
+SNAPSHOT_BUCKETS = 64
 
 
 def _stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
@@ -40,14 +43,17 @@ def load_positions_stream(spark: SparkSession, stream: DataFrame, work: str) ->
     """Keep the latest version (by load time, then larger balance) of every
     account snapshot in a table partitioned by reporting date."""
     table = os.path.join(work, "snapshot")
+    keyed = stream.select(*SNAPSHOT_COLUMNS).withColumn(
+        "key_bucket", U.key_bucket(["v_account_number", "v_lv_code"], SNAPSHOT_BUCKETS)
+    )
     U.run_upsert_stream(
-        stream.select(*SNAPSHOT_COLUMNS),
+        keyed,
         table,
         os.path.join(work, "checkpoint"),
-        "fic_mis_date",
-        U.latest_version(list(SNAPSHOT_KEY), ["load_ts", "n_eop_bal"]),
+        ["fic_mis_date", "key_bucket"],
+        U.latest_version([*SNAPSHOT_KEY, "key_bucket"], ["load_ts", "n_eop_bal"]),
     )
-    return spark.read.option("basePath", table).parquet(table).select(*SNAPSHOT_COLUMNS)
+    return spark.read.schema(keyed.schema).option("basePath", table).parquet(table).select(*SNAPSHOT_COLUMNS)
 
 
 def positions_stream_latest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,6 +69,9 @@ FROM product_positions GROUP BY ALL
 """
 
 
+LOG_BUCKETS = 16
+
+
 def count_log_stream(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:
     """Distinct log messages per batch run, hour and severity.
 
@@ -77,10 +86,9 @@ def count_log_stream(spark: SparkSession, stream: DataFrame, work: str) -> DataF
         F.upper("v_severity").alias("severity"),
         "n_log_id",
     ).withColumn("log_day", F.date_format("hour", "yyyy-MM-dd"))
-    U.run_upsert_stream(ids, ids_table, os.path.join(work, "checkpoint"), "log_day", U.distinct_rows)
-    stored = spark.read.schema(
-        "v_batch_run_id string, hour timestamp, severity string, n_log_id bigint, log_day string"
-    ).option("basePath", ids_table).parquet(ids_table)
+    ids = ids.withColumn("key_bucket", U.key_bucket(["v_batch_run_id"], LOG_BUCKETS))
+    U.run_upsert_stream(ids, ids_table, os.path.join(work, "checkpoint"), ["log_day", "key_bucket"], U.distinct_rows)
+    stored = spark.read.schema(ids.schema).option("basePath", ids_table).parquet(ids_table)
     return stored.groupBy("v_batch_run_id", "hour", "severity").agg(
         F.count_distinct("n_log_id").alias("n")
     )

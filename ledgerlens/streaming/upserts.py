@@ -13,7 +13,7 @@ dropped for arriving late: a late row simply touches an older partition.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,38 +39,43 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def merge_batch(
     batch: DataFrame,
     table_path: str,
-    partition_col: str,
+    partition_cols: Sequence[str],
     reduce: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Merge one batch into the table: touched partitions become reduce(stored ∪ batch)."""
     spark = batch.sparkSession
     batch = batch.checkpoint()
-    touched = batch.select(partition_col).distinct()
+    touched = batch.select(*partition_cols).distinct()
     if touched.limit(1).count() == 0:
         return
     combined = batch
     if path_exists(spark, table_path):
-        stored = spark.read.option("basePath", table_path).parquet(table_path)
-        stored = stored.join(touched, partition_col, "left_semi").select(*batch.columns)
+        stored = spark.read.schema(batch.schema).option("basePath", table_path).parquet(table_path)
+        stored = stored.join(touched, list(partition_cols), "left_semi").select(*batch.columns)
         combined = stored.unionByName(batch)
     # Materialised before the overwrite, as a table cannot be rewritten while
     # the same job still reads it.
     merged = reduce(combined).checkpoint()
-    T.write_partitioned(merged, table_path, partition_col)
+    T.write_partitioned(merged, table_path, list(partition_cols))
 
 
 def run_upsert_stream(
     stream: DataFrame,
     table_path: str,
     checkpoint_path: str,
-    partition_col: str,
+    partition_cols: Sequence[str],
     reduce: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Process everything available in ``stream`` into ``table_path`` and stop."""
+    """Process everything available in ``stream`` into ``table_path`` and stop.
+
+    ``partition_cols`` should include a bucket of the merge key besides the
+    date, so that a batch of a few late rows rewrites only a few small
+    partitions rather than whole days.
+    """
     checkpoint_root(stream.sparkSession)
     query = (
         stream.writeStream.foreachBatch(
-            lambda batch, _batch_id: merge_batch(batch, table_path, partition_col, reduce)
+            lambda batch, _batch_id: merge_batch(batch, table_path, partition_cols, reduce)
         )
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
@@ -90,3 +95,8 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 def hour_of(ts: str) -> F.Column:
     return F.date_trunc("hour", F.col(ts))
+
+
+def key_bucket(keys: Sequence[str], buckets: int) -> F.Column:
+    """Stable hash bucket of a merge key, used as a second partition level."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
