@@ -22,12 +22,29 @@ def partition_dir(table_path: str, column: str, value) -> str:
     return os.path.join(table_path, f"{column}={value}")
 
 
-def write_partitioned(df: DataFrame, table_path: str, column: str | Sequence[str]) -> None:
+def write_partitioned(
+    df: DataFrame,
+    table_path: str,
+    column: str | Sequence[str],
+    spread_keys: Sequence[str] = (),
+    spread: int = 1,
+) -> None:
     """Write ``df`` partitioned by ``column`` (one or several), replacing only
-    the partitions present in ``df``."""
+    the partitions present in ``df``.
+
+    Rows are first clustered by the partition columns, so each partition is
+    written by few tasks instead of every task writing a file into every
+    partition. With ``spread_keys`` a partition value is further spread over
+    ``spread`` tasks by a hash of those keys, so one very large partition
+    (a busy reporting date) is not written by a single task.
+    """
     columns = [column] if isinstance(column, str) else list(column)
+    cluster = [F.col(c) for c in columns]
+    if spread_keys and spread > 1:
+        cluster.append(F.pmod(F.xxhash64(*[F.col(k) for k in spread_keys]), F.lit(spread)))
     (
-        df.write.mode("overwrite")
+        df.repartition(*cluster)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*columns)
         .parquet(table_path)

@@ -21,8 +21,10 @@ from ledgerlens.streaming import upserts as U
 SNAPSHOT_KEY = ["fic_mis_date", "v_account_number", "v_lv_code"]
 SNAPSHOT_COLUMNS = [*SNAPSHOT_KEY, "n_eop_bal", "load_ts"]
 # Account-hash buckets per date in the snapshot table: a micro-batch rewrites
-# only the (date, bucket) partitions it touches.
-SNAPSHOT_BUCKETS = 64
+# only the (date, bucket) partitions it touches. Size it so that one bucket of
+# one date holds a few hundred megabytes (8 suits small tables; a day of
+# billions of rows wants hundreds).
+SNAPSHOT_BUCKETS = 8
 
 
 def _stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
@@ -69,7 +71,7 @@ FROM product_positions GROUP BY ALL
 """
 
 
-LOG_BUCKETS = 16
+LOG_BUCKETS = 4
 
 
 def count_log_stream(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:
