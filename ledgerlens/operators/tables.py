@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import is_true
+from ledgerlens.operators.relational import ranged_row_number
 
 
 def partition_dir(table_path: str, column: str, value) -> str:
@@ -207,11 +208,10 @@ def assign_keys(
 ) -> DataFrame:
     """Surrogate keys for unseen codes, continuing after the largest existing key.
 
-    New codes (distinct, non-NULL, absent from ``dim``) are numbered in
-    ascending binary order of the code. The numbering is a global dense rank
-    computed without a single-partition window: codes are range-partitioned,
-    each range is numbered locally, and the small table of range sizes gives
-    every range its offset.
+    New codes (distinct, non-NULL, absent from ``dim``) are numbered densely
+    in ascending binary order of the code. The numbering is a global row
+    number computed by range partitions (``salt_buckets`` of them), never in a
+    single-partition window.
     """
     existing = dim.select(code_col).filter(F.col(code_col).isNotNull())
     new = (
@@ -221,26 +221,8 @@ def assign_keys(
         .join(existing, code_col, "left_anti")
     )
     max_key = dim.agg(F.max(key_col)).first()[0] or 0
-    bucketed = new.repartitionByRange(salt_buckets, code_col).withColumn(
-        "_part", F.spark_partition_id()
-    )
-    local = bucketed.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(code_col))
-    )
-    sizes = local.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(code_col).alias("_first")
-    )
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select("_part", "_offset")
-    numbered = local.join(F.broadcast(offsets), "_part").select(
-        code_col, (F.lit(max_key) + F.col("_offset") + F.col("_local")).cast("bigint").alias(key_col)
+    numbered = ranged_row_number(new, [], [F.col(code_col)], "_rn", n_ranges=salt_buckets).select(
+        code_col, (F.lit(max_key) + F.col("_rn")).cast("bigint").alias(key_col)
     )
     return dim.select(code_col, key_col).unionByName(numbered)
 
