@@ -167,10 +167,15 @@ def dependency_levels(edges: DataFrame, routines: DataFrame, checkpoint_every: i
     level = 0
     while True:
         blocked = remaining_edges.select(F.col("dst").alias("routine")).distinct()
-        ready = remaining.join(F.broadcast(blocked), "routine", "left_anti").withColumn(
-            "level", F.lit(level).cast("int")
-        ).checkpoint()
-        if ready.limit(1).count() == 0:
+        # Cached, then checkpointed lazily: the count that tests for an empty
+        # level also writes the checkpoint from the cached rows.
+        ready = (
+            remaining.join(F.broadcast(blocked), "routine", "left_anti")
+            .withColumn("level", F.lit(level).cast("int"))
+            .cache()
+            .checkpoint(eager=False)
+        )
+        if ready.count() == 0:
             break
         levels.append(ready)
         remaining = remaining.join(F.broadcast(ready.select("routine")), "routine", "left_anti")
