@@ -4,9 +4,11 @@ name suggestions.
 Exact nearest-neighbour search compares every query with every document of
 its group, so its cost is inherently quadratic in the group size. The work is
 cut into tiles of at most ``tile_rows`` queries by ``tile_rows`` documents:
-each tile is one pandas group that computes its distances with one matrix
-product and keeps only the best ``k`` per query, so no task ever holds a whole
-group and no per-pair row is ever materialised. A final window per query merges
+each tile is one pandas group that computes its distances with matrix
+products over blocks of queries and keeps only the best ``k`` per query, so
+no task ever holds a whole group and no per-pair row is ever materialised.
+Every vector is shipped once per tile row or column of its group, so larger
+tiles mean less data moved. A final window per query merges
 the tile winners.
 """
 
@@ -48,29 +50,50 @@ def _usable_vectors(df: DataFrame, id_col: str, vec_col: str, group_col: str) ->
     )
 
 
-def _tile_topk(k: int):
+def _block_topk(dist: np.ndarray, did: np.ndarray, k: int):
+    """Per row of ``dist``: indices of the ``k`` smallest finite distances,
+    ties broken by the smaller document id, in rank order."""
+    kk = min(k, dist.shape[1])
+    part = np.argpartition(dist, kk - 1, axis=1)[:, :kk]
+    kth = np.take_along_axis(dist, part, axis=1).max(axis=1)
+    tied = (dist <= kth[:, None]).sum(axis=1) > kk
+    order = np.lexsort((did[part], np.take_along_axis(dist, part, axis=1)), axis=-1)
+    best = np.take_along_axis(part, order, axis=1)
+    out = []
+    for i in range(dist.shape[0]):
+        idx = best[i]
+        if tied[i]:
+            # More documents share the k-th distance than fit: take the
+            # smallest ids among them.
+            cand = np.nonzero(dist[i] <= kth[i])[0]
+            idx = cand[np.lexsort((did[cand], dist[i][cand]))][:kk]
+        out.append(idx[np.isfinite(dist[i][idx])])
+    return out
+
+
+def _tile_topk(k: int, block_rows: int = 1024):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         q = pdf[pdf["_role"] == "q"]
         d = pdf[pdf["_role"] == "d"]
         if q.empty or d.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "distance": []})
-        qm = np.vstack(q["_vec"].to_numpy()).astype(np.float64)
         dm = np.vstack(d["_vec"].to_numpy()).astype(np.float64)
-        qm /= np.linalg.norm(qm, axis=1, keepdims=True)
         dm /= np.linalg.norm(dm, axis=1, keepdims=True)
-        dist = 1.0 - qm @ dm.T
-        qid = q["_id"].to_numpy()
         did = d["_id"].to_numpy()
-        dist[qid[:, None] == did[None, :]] = np.inf
-        keep = min(k, dist.shape[1])
+        qid_all = q["_id"].to_numpy()
+        qvec = q["_vec"].to_numpy()
         out_q, out_d, out_v = [], [], []
-        for i in range(dist.shape[0]):
-            row = dist[i]
-            order = np.lexsort((did, row))[:keep]
-            order = order[np.isfinite(row[order])]
-            out_q.append(np.full(len(order), qid[i]))
-            out_d.append(did[order])
-            out_v.append(row[order])
+        # Queries are taken in blocks, so memory is block_rows x documents.
+        for start in range(0, len(qid_all), block_rows):
+            qid = qid_all[start : start + block_rows]
+            qm = np.vstack(qvec[start : start + block_rows]).astype(np.float64)
+            qm /= np.linalg.norm(qm, axis=1, keepdims=True)
+            dist = 1.0 - qm @ dm.T
+            dist[qid[:, None] == did[None, :]] = np.inf
+            for i, idx in enumerate(_block_topk(dist, did, k)):
+                out_q.append(np.full(len(idx), qid[i]))
+                out_d.append(did[idx])
+                out_v.append(dist[i][idx])
         return pd.DataFrame(
             {
                 "query_id": np.concatenate(out_q).astype("int64"),
@@ -88,7 +111,7 @@ def vector_topk(
     vec_col: str,
     group_col: str,
     k: int = 5,
-    tile_rows: int = 2048,
+    tile_rows: int = 8192,
 ) -> DataFrame:
     """Exact ``k`` nearest neighbours of every vector among the others of its group.
 
