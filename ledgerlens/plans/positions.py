@@ -19,7 +19,7 @@ from ledgerlens.operators import relational as R
 from ledgerlens.operators import tables as T
 from ledgerlens.operators import trace as V
 from ledgerlens.session import new_work_dir
-from ledgerlens.sources.warehouse import SCHEMAS, read_table
+from ledgerlens.sources.warehouse import SCHEMAS, read_table, snapshot_scan
 
 # ---------------------------------------------------------------------------
 # The origin catalog used by the position jobs: origins loaded by routines,
@@ -409,11 +409,11 @@ def explain_missing(spark: SparkSession, base_dir: str) -> DataFrame:
     pos = _positions(spark, base_dir)
     prior, current = dt.date(2024, 9, 30), dt.date(2024, 12, 31)
     requests = (
-        pos.filter(F.col("fic_mis_date") == F.lit(prior))
+        snapshot_scan(pos, prior)
         .groupBy("v_account_number", "v_lv_code")
         .agg(F.min("v_gl_code").alias("v_gl_code"))
     )
-    now = pos.filter(F.col("fic_mis_date") == F.lit(current))
+    now = snapshot_scan(pos, current)
     _, blocks, overrides = _catalog(spark, [])
     out = V.explain_missing(requests, now, ["v_account_number", "v_lv_code"], blocks, overrides)
     return out.select("v_account_number", "v_lv_code", "v_gl_code", "blocked", "overridden")
