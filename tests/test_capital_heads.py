@@ -11,7 +11,10 @@ from ledgerlens.sources.warehouse import HEAD_SCOPE, SCHEMAS
 
 
 def _heads(spark, rows):
-    """rows: (run, head, group, amount); one date, entity, GAAP and forecast."""
+    """rows: (run, head, group, amount); one date, entity, GAAP and forecast.
+
+    The head amounts are made up for the test.
+    """
     full = [(1, h, run, 20240331, 1, g, 1, 0, None if a is None else Decimal(str(a))) for run, h, g, a in rows]
     return spark.createDataFrame(full, SCHEMAS["acct_heads"])
 

@@ -11,6 +11,7 @@ from tests.conftest import data_root
 
 def test_list_and_table_catalogs_agree(spark):
     pos = read_table(spark, os.path.join(data_root(), "odd"), "product_positions")
+    # Catalog entries made up for the test.
     routine, feeds, blocked = ["GL_ADJ_PLSQL"], ["CORE_LOANS", "CARDS_SYS"], ["190000001 "]
     overrides = [("190000001", "BR00000"), ("110000001", None)]
     origins = V.origin_catalog_frame(spark, routine, feeds, ["OLD_PLSQL"])

@@ -44,6 +44,7 @@ def test_vector_topk_matches_brute_force_across_tiles(spark):
 
 
 def test_keyword_penalty_rerank(spark):
+    # Hits, query texts and document texts are made up for the test.
     hits = spark.createDataFrame(
         [(1, 10, 0.30), (1, 11, 0.40), (1, 12, 0.35), (2, 20, 0.10), (3, 10, 0.20)],
         "query_id long, vec_id long, distance double",

@@ -11,6 +11,7 @@ from ledgerlens.sources.warehouse import SCHEMAS
 
 
 def _positions(spark, rows):
+    # Position rows made up for the test.
     full = [(d, acct, "LE01", None, None, None, None, None, None, None, None, None, Decimal(bal), None, None, None, ts)
             for d, acct, bal, ts in rows]
     return spark.createDataFrame(full, SCHEMAS["product_positions"])
@@ -42,6 +43,7 @@ def test_positions_stream_restart(spark, tmp_path):
 
 def test_log_stream_counts_distinct_ids(spark, tmp_path):
     src = str(tmp_path / "log")
+    # Log rows made up for the test.
     rows = [(1, "B_1", "T", dt.datetime(2024, 1, 1, 10, 5), "info", "m"),
             (1, "B_1", "T", dt.datetime(2024, 1, 1, 10, 5), "info", "m"),
             (2, "B_1", "T", dt.datetime(2024, 1, 1, 10, 59), "INFO", "m"),
