@@ -325,6 +325,17 @@ STATEMENT_SCHEMA = T.StructType(
 )
 
 
+def _semicolon_outside_quotes(line: str) -> int:
+    """Position of the first ``;`` outside single quotes (the line length if none)."""
+    quoted = False
+    for pos, ch in enumerate(line):
+        if ch == "'":
+            quoted = not quoted
+        elif ch == ";" and not quoted:
+            return pos
+    return len(line)
+
+
 def _scan_document(path: str, code: str) -> list[tuple]:
     """Statements of one comment-blanked document (see :func:`extract_statements`)."""
     lines = code.split("\n")
@@ -354,7 +365,7 @@ def _scan_document(path: str, code: str) -> list[tuple]:
         span = plain[i : end + 1]
         span[-1] = span[-1].split(";", 1)[0]
         body_lines = lines[i : end + 1]
-        body_lines[-1] = body_lines[-1][: len(span[-1])]
+        body_lines[-1] = body_lines[-1][: _semicolon_outside_quotes(body_lines[-1])]
         body = "\n".join(body_lines)
         if m:
             kind = m.group(1).upper()
