@@ -236,7 +236,8 @@ MATURITY_BANDS = [
 ZONE_WEIGHTS = {1: 0.40, 2: 0.30, 3: 0.30}
 ADJACENT_WEIGHT = 0.40
 FAR_WEIGHT = 1.00
-VERTICAL_WEIGHT = 0.10
+# Vertical term: a share of the weighted long plus weighted short positions.
+VERTICAL_WEIGHT = 0.05
 
 
 def maturity_band(years: Column) -> tuple[Column, Column, Column]:
@@ -253,9 +254,9 @@ def maturity_band(years: Column) -> tuple[Column, Column, Column]:
 def maturity_ladder(positions: DataFrame, signed: Column, years: Column) -> DataFrame:
     """Interest-rate general risk by the maturity method, per date and currency.
 
-    Positions are slotted into 15 bands; per band the weighted long and short
-    positions are offset (vertical disallowance on the matched part), then
-    per zone, then between adjacent zones and between zones 1 and 3
+    Positions are slotted into 15 bands; the vertical term is 5% of the
+    weighted long plus weighted short positions. Band net positions are
+    offset per zone, then between adjacent zones and between zones 1 and 3
     (horizontal disallowances). The net open position is charged in full.
     """
     band, weight, zone = maturity_band(years)
@@ -272,7 +273,7 @@ def maturity_ladder(positions: DataFrame, signed: Column, years: Column) -> Data
         }
     )
     per_zone = per_band.groupBy("fic_mis_date", "v_ccy_code", "zone").agg(
-        F.sum("band_matched").alias("_vm"),
+        F.sum(F.col("w_long") + F.col("w_short")).alias("_vm"),
         F.sum(F.when(F.col("band_net") > 0, F.col("band_net")).otherwise(0.0)).alias("_zl"),
         F.sum(F.when(F.col("band_net") < 0, -F.col("band_net")).otherwise(0.0)).alias("_zs"),
     )
@@ -284,7 +285,7 @@ def maturity_ladder(positions: DataFrame, signed: Column, years: Column) -> Data
         }
     ).withColumn("_zcharge", zw * F.col("_zm"))
     wide = per_zone.groupBy("fic_mis_date", "v_ccy_code").agg(
-        F.sum("_vm").alias("vertical_matched"),
+        F.sum("_vm").alias("vertical_base"),
         F.sum("_zcharge").alias("zone_charge"),
         *[F.sum(F.when(F.col("zone") == z, F.col("_zn")).otherwise(0.0)).alias(f"_n{z}") for z in (1, 2, 3)],
     )
@@ -304,7 +305,7 @@ def maturity_ladder(positions: DataFrame, signed: Column, years: Column) -> Data
     m13 = offset(n1b, n3b)
     out = wide.withColumns(
         {
-            "vertical_charge": F.lit(VERTICAL_WEIGHT) * F.col("vertical_matched"),
+            "vertical_charge": F.lit(VERTICAL_WEIGHT) * F.col("vertical_base"),
             "adjacent_charge": F.lit(ADJACENT_WEIGHT) * (m12 + m23),
             "far_charge": F.lit(FAR_WEIGHT) * m13,
             "net_open": F.abs(n1 + n2 + n3),
