@@ -432,13 +432,14 @@ def phase_in(spark: SparkSession, base_dir: str) -> DataFrame:
     amounts = heads.groupBy(*HEAD_SCOPE, H.HEAD_ID).agg(F.sum(H.HEAD_AMOUNT).alias("amount")).withColumn(
         "_date", _date_of("n_mis_date_skey")
     )
-    schedule = spark.createDataFrame(
-        [(a, b, p) for a, b, p in PHASE_IN_SCHEDULE], "valid_from date, valid_to date, pct double"
-    ).withColumn("_all", F.lit(1))
-    weights = spark.createDataFrame(list(PHASE_IN_HEADS.items()), f"{H.HEAD_ID} string, risk_weight double")
-    dated = R.effective_dated_join(
-        amounts.withColumn("_all", F.lit(1)), F.broadcast(schedule), ["_all"], "_date", attributes=["pct"]
-    ).join(F.broadcast(weights), H.HEAD_ID, "left")
+    # The dated schedule is a short constant list: it becomes one CASE
+    # expression (no join), and the head weights a map lookup.
+    pct = None
+    for start, end, value in PHASE_IN_SCHEDULE:
+        cond = F.col("_date").between(F.lit(start), F.lit(end))
+        pct = F.when(cond, F.lit(value)) if pct is None else pct.when(cond, F.lit(value))
+    weights = F.create_map(*[x for h, w in PHASE_IN_HEADS.items() for x in (F.lit(h), F.lit(w))])
+    dated = amounts.withColumns({"pct": pct, "risk_weight": weights[F.col(H.HEAD_ID)]})
     pct = F.coalesce(F.col("pct"), F.lit(1.0))
     amount = F.col("amount").cast("double")
     return dated.select(
