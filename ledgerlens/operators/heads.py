@@ -174,6 +174,58 @@ def threshold_deductions(
     )
 
 
+def capital_buffers(
+    ratios: DataFrame,
+    rwa: str,
+    minimums: tuple[float, float, float],
+    buffer_rates: Mapping[str, float],
+    quartile_ratios: Sequence[float] = (1.0, 0.8, 0.6, 0.4),
+) -> DataFrame:
+    """Buffer position from capital ratios (see :func:`capital_ratios`).
+
+    The CET1 available for buffers is the smallest margin above the minimum
+    CET1, tier-1 and total ratios (floored at 0). Each buffer amount is its
+    rate times RWA; the excess (negative: shortfall) compares the available
+    amount with their sum. The minimum conservation ratio comes from the
+    quartile of the required buffer that the CET1 ratio falls in, counted
+    from max(minimum CET1, 4.5%); above the top quartile nothing is
+    conserved, and a scope without RWA keeps the default 1.
+    """
+    min_cet1, min_t1, min_total = minimums
+    r = value(rwa).cast("double")
+    available = F.greatest(
+        F.least(
+            F.col("cet1_ratio") - F.lit(min_cet1),
+            F.col("tier1_ratio") - F.lit(min_t1),
+            F.col("total_ratio") - F.lit(min_total),
+        ),
+        F.lit(0.0),
+    )
+    required_rate = sum(buffer_rates.values())
+    base = max(min_cet1, 0.045)
+    quarter = required_rate / len(quartile_ratios)
+    cet1 = F.col("cet1_ratio")
+    conservation = F.lit(1.0)
+    for i in reversed(range(len(quartile_ratios))):
+        lo, hi = base + i * quarter, base + (i + 1) * quarter
+        conservation = F.when((cet1 > F.lit(lo)) & (cet1 <= F.lit(hi)), F.lit(quartile_ratios[i])).otherwise(
+            conservation
+        )
+    conservation = (
+        F.when(r == 0, F.lit(1.0)).when(cet1 > F.lit(base + required_rate), F.lit(0.0)).otherwise(conservation)
+    )
+    return ratios.withColumns(
+        {
+            "available_buffer_ratio": available,
+            "available_buffer": available * r,
+            **{f"{name}_buffer": F.lit(rate) * r for name, rate in buffer_rates.items()},
+            "required_buffer": F.lit(required_rate) * r,
+            "buffer_excess": available * r - F.lit(required_rate) * r,
+            "conservation_ratio": conservation,
+        }
+    )
+
+
 # Consolidation approaches under which an entity's amounts count in full.
 FULL_WEIGHT_APPROACHES = ["FULL", "AGGREGATED", "NON_REGULATED"]
 

@@ -466,37 +466,16 @@ def capital_buffers(spark: SparkSession, base_dir: str) -> DataFrame:
     conservation applies, and a scope without RWA keeps the default 1.
     """
     per_scope = _per_scope(spark, base_dir, RATIO_HEADS.values())
-    r = H.capital_ratios(per_scope, **RATIO_HEADS)
-    rwa = H.value(RATIO_HEADS["rwa"]).cast("double")
-    available = F.greatest(
-        F.least(
-            F.col("cet1_ratio") - F.lit(MIN_CET1),
-            F.col("tier1_ratio") - F.lit(MIN_TIER1),
-            F.col("total_ratio") - F.lit(MIN_TOTAL),
-        ),
-        F.lit(0.0),
+    r = H.capital_buffers(
+        H.capital_ratios(per_scope, **RATIO_HEADS), RATIO_HEADS["rwa"],
+        (MIN_CET1, MIN_TIER1, MIN_TOTAL),
+        {"conservation": CONSERVATION_BUFFER, "countercyclical": COUNTERCYCLICAL_BUFFER,
+         "systemic": SYSTEMIC_BUFFER},
+        CONSERVATION_QUARTILES,
     )
-    required_rate = CONSERVATION_BUFFER + COUNTERCYCLICAL_BUFFER + SYSTEMIC_BUFFER
-    base = max(MIN_CET1, 0.045)
-    quarter = required_rate / 4
-    ratio_col = F.col("cet1_ratio")
-    conservation = F.lit(1.0)
-    for i in reversed(range(4)):
-        lo = base + i * quarter
-        hi = base + (i + 1) * quarter
-        conservation = F.when((ratio_col > F.lit(lo)) & (ratio_col <= F.lit(hi)), F.lit(CONSERVATION_QUARTILES[i])).otherwise(conservation)
-    conservation = F.when(rwa == 0, F.lit(1.0)).when(ratio_col > F.lit(base + required_rate), F.lit(0.0)).otherwise(conservation)
     return r.select(
-        *HEAD_SCOPE,
-        "cet1_ratio",
-        available.alias("available_buffer_ratio"),
-        (available * rwa).alias("available_buffer"),
-        (F.lit(CONSERVATION_BUFFER) * rwa).alias("conservation_buffer"),
-        (F.lit(COUNTERCYCLICAL_BUFFER) * rwa).alias("countercyclical_buffer"),
-        (F.lit(SYSTEMIC_BUFFER) * rwa).alias("systemic_buffer"),
-        (F.lit(required_rate) * rwa).alias("required_buffer"),
-        (available * rwa - F.lit(required_rate) * rwa).alias("buffer_excess"),
-        conservation.alias("conservation_ratio"),
+        *HEAD_SCOPE, "cet1_ratio", "available_buffer_ratio", "available_buffer", "conservation_buffer",
+        "countercyclical_buffer", "systemic_buffer", "required_buffer", "buffer_excess", "conservation_ratio",
     )
 
 
@@ -560,8 +539,8 @@ def capital_quarter_close(spark: SparkSession, base_dir: str) -> DataFrame:
     Ledger balances are summed into setup heads by code range (with the
     provision-shortfall head from past-due positions), the run-scoped heads
     of every quarter-end scope are derived, thresholded, netted and turned
-    into ratios, and the per-scope result is written partitioned by run under
-    the shared work folder and read back.
+    into ratios and a buffer position, and the per-scope result is written
+    partitioned by run under the shared work folder and read back.
     """
     from ledgerlens.plans import ledger
 
@@ -581,12 +560,19 @@ def capital_quarter_close(spark: SparkSession, base_dir: str) -> DataFrame:
     derived = H.derive_heads(
         _heads(spark, base_dir).filter(quarter_end), HEAD_SCOPE, derived_group_heads(), DERIVED_SCOPE_SUMS
     ).groupBy(*HEAD_SCOPE).agg(F.sum("amount").alias("derived_total"))
-    result = H.capital_ratios(
-        H.threshold_deductions(
-            H.capital_waterfall(per_scope, WATERFALL_GROSS, WATERFALL_DEDUCTIONS),
-            THRESHOLD_CET1, THRESHOLD_ITEMS,
-        ).withColumnRenamed("rwa", "threshold_rwa").withColumnRenamed("deducted", "threshold_deducted"),
-        **RATIO_HEADS,
+    result = H.capital_buffers(
+        H.capital_ratios(
+            H.threshold_deductions(
+                H.capital_waterfall(per_scope, WATERFALL_GROSS, WATERFALL_DEDUCTIONS),
+                THRESHOLD_CET1, THRESHOLD_ITEMS,
+            ).withColumnRenamed("rwa", "threshold_rwa").withColumnRenamed("deducted", "threshold_deducted"),
+            **RATIO_HEADS,
+        ),
+        RATIO_HEADS["rwa"],
+        (MIN_CET1, MIN_TIER1, MIN_TOTAL),
+        {"conservation": CONSERVATION_BUFFER, "countercyclical": COUNTERCYCLICAL_BUFFER,
+         "systemic": SYSTEMIC_BUFFER},
+        CONSERVATION_QUARTILES,
     )
     out = (
         result.join(derived, HEAD_SCOPE, "left")
@@ -594,7 +580,7 @@ def capital_quarter_close(spark: SparkSession, base_dir: str) -> DataFrame:
         .select(
             *HEAD_SCOPE, "net_cet1", "net_at1", "net_t2", "threshold_deducted", "threshold_rwa",
             "derived_total", "cet1_ratio", "tier1_ratio", "t2_ratio", "total_ratio",
-            "ledger_head_total", "ledger_entities",
+            "buffer_excess", "conservation_ratio", "ledger_head_total", "ledger_entities",
         )
     )
     path = new_work_dir(spark, "capital_quarter_close")
