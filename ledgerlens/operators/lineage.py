@@ -79,13 +79,15 @@ def routine_from_path(path: Column) -> Column:
 
 
 def declared_schema(text: Column, fallback: Column, within: int = 40) -> Column:
-    """Name after ``-- schema:`` on the first such line among the first ``within`` lines."""
+    """Name after ``-- schema:`` on the first such line among the first ``within``
+    lines, trimmed and upper-cased; ``fallback`` when there is none or it is empty."""
     head = F.slice(_lines(text), 1, within)
     names = F.transform(
         F.filter(head, lambda ln: ln.contains("-- schema:")),
         lambda ln: F.upper(F.trim(F.regexp_extract(ln, r"-- schema:(.*)$", 1))),
     )
-    return F.coalesce(F.try_element_at(names, F.lit(1)), fallback)
+    first = F.try_element_at(names, F.lit(1))
+    return F.coalesce(F.when(first != F.lit(""), first), fallback)
 
 
 def source_lines(sources: DataFrame) -> DataFrame:
