@@ -151,12 +151,14 @@ SQL_MESSAGE = r"^Task \S+ executing: "
 
 def harvest_logged_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     """First logged SQL line of each task; later SQL messages are marked duplicate."""
-    log = read_table(spark, base_dir, "run_log").distinct()
+    log = read_table(spark, base_dir, "run_log")
     sql_msgs = log.filter(F.col("v_task_name").isNotNull() & F.col("v_message").rlike(SQL_MESSAGE))
     sql_text = F.trim(
         F.substring_index(F.regexp_extract("v_message", r"executing: ([\s\S]*)$", 1), "\n", 1)
     )
-    msgs = sql_msgs.select("n_log_id", "v_task_name", "d_log_ts", sql_text.alias("sql"))
+    # Copies share their log id, so repeats are dropped after projecting to
+    # the few short columns needed (the long messages are never shuffled).
+    msgs = sql_msgs.select("n_log_id", "v_task_name", "d_log_ts", sql_text.alias("sql")).distinct()
     # The winner per task is found with an aggregate and joined back, so a task
     # with very many messages never sits in one window partition.
     first = msgs.groupBy("v_task_name").agg(F.min(F.struct("d_log_ts", "n_log_id")).alias("_first"))
@@ -173,11 +175,13 @@ def harvest_logged_sql(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_log_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """First and last time and message count per batch run; ten latest runs per prefix."""
-    log = read_table(spark, base_dir, "run_log").distinct()
+    # Exact repeats share their log id: counting distinct ids counts each
+    # message once without shuffling the messages themselves.
+    log = read_table(spark, base_dir, "run_log").select("n_log_id", "v_batch_run_id", "d_log_ts")
     runs = log.groupBy("v_batch_run_id").agg(
         F.min("d_log_ts").alias("first_ts"),
         F.max("d_log_ts").alias("last_ts"),
-        F.count(F.lit(1)).alias("n_messages"),
+        F.count_distinct("n_log_id").alias("n_messages"),
     )
     prefix = F.array_join(F.slice(F.split("v_batch_run_id", "_"), 1, 3), "_")
     w = Window.partitionBy("batch_prefix").orderBy(F.col("last_ts").desc(), F.col("v_batch_run_id").desc())
