@@ -238,13 +238,16 @@ def positions_from_ledger(
     accounts: DataFrame,
     zero_categories: Sequence[str] = ("CONTRA",),
     maturity_days: int = 365,
+    id_suffix: str = "GL",
 ) -> DataFrame:
     """Synthetic position rows from ledger balances and the chart of accounts.
 
     Arms, unioned with ``UNION`` semantics (identical rows collapse):
 
     1. asset and liability codes: one position per ledger row, the account id
-       concatenated from code, entity, branch and currency, origin by category;
+       concatenated from product, code, entity, branch and ``id_suffix`` (a
+       NULL part counts as empty, as the source dialect concatenates), origin
+       by category;
     2. off-balance codes: the same, with a maturity ``maturity_days`` after
        the reporting date;
     3. codes in ``zero_categories``: balance forced to 0 (zero override);
@@ -259,7 +262,7 @@ def positions_from_ledger(
         )
     )
     j = ledger.join(chart, "v_gl_code", "left")
-    acct = F.concat_ws("-", "v_gl_code", "v_lv_code", "v_branch_code", "v_ccy_code")
+    acct = F.concat_ws("", "v_prod_code", "v_gl_code", "v_lv_code", "v_branch_code", F.lit(id_suffix))
     base = j.select(
         "fic_mis_date",
         acct.alias("v_account_number"),
