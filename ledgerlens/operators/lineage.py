@@ -682,6 +682,7 @@ def expand_aliases(seeds: DataFrame, steps: DataFrame, passes: int = 5) -> DataF
     ``seeds`` has ``seed``; returns ``seed, alias, pass_no`` (0 for the seed).
     Each pass is one join of the newest aliases with the alias steps.
     """
+    checkpoint_root(seeds.sparkSession)
     edges = steps.select(F.col("source_word").alias("alias"), "produced").distinct()
     found = seeds.select("seed", F.col("seed").alias("alias"), F.lit(0).alias("pass_no")).distinct()
     frontier = found
