@@ -822,3 +822,49 @@ def mined_origin_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         money(F.sum("n_eop_bal")).alias("total_balance"),
     )
+
+
+def position_value_chain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Value of every account snapshot at each loading stage.
+
+    Stage 1: the raw feed rows of the (date, account, entity) key, summed
+    (restated and repeated rows all count). Stage 2: the latest version (by
+    load time, then larger balance), as the snapshot load keeps it. Stage 3:
+    that balance after the zero override of suspense rows on the suspense
+    branch. A restated account shows a stage-1 value that differs from stage 2.
+    """
+    key = ["fic_mis_date", "v_account_number", "v_lv_code"]
+    pos = _positions(spark, base_dir).select(*key, "v_gl_code", "v_branch_code", "n_eop_bal", "load_ts")
+    raw = pos.groupBy(*key).agg(
+        money(F.sum("n_eop_bal")).alias("value"), F.count(F.lit(1)).alias("n_rows")
+    )
+    latest = T.latest_per_key(pos, key, ["load_ts", "n_eop_bal"])
+    stage2 = latest.select(*key, money(F.col("n_eop_bal")).alias("value"), F.lit(1).cast("bigint").alias("n_rows"))
+    forced = (F.col("v_gl_code") == F.lit(SUSPENSE_CODE)) & (F.col("v_branch_code") == F.lit(SUSPENSE_BRANCH))
+    stage3 = latest.select(
+        *key,
+        money(F.when(is_true(forced), F.lit(0)).otherwise(F.col("n_eop_bal"))).alias("value"),
+        F.lit(1).cast("bigint").alias("n_rows"),
+    )
+    out = V.value_chain(raw.select(*key), [raw, stage2, stage3], key)
+    return out.select(*key, "stage", "value", "n_rows", "found", "first_empty")
+
+
+POSITION_VALUE_CHAIN_SQL = """
+WITH raw AS (
+  SELECT fic_mis_date, v_account_number, v_lv_code,
+         CAST(sum(n_eop_bal) AS DECIMAL(38,3)) AS value, count(*) AS n_rows
+  FROM product_positions GROUP BY ALL),
+lat AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY fic_mis_date, v_account_number, v_lv_code
+      ORDER BY load_ts DESC, n_eop_bal DESC, v_gl_code DESC NULLS LAST, v_branch_code DESC NULLS LAST) AS rn
+    FROM product_positions) WHERE rn = 1)
+SELECT fic_mis_date, v_account_number, v_lv_code, 1 AS stage, value, n_rows, true AS found, false AS first_empty FROM raw
+UNION ALL
+SELECT fic_mis_date, v_account_number, v_lv_code, 2, CAST(n_eop_bal AS DECIMAL(38,3)), 1, true, false FROM lat
+UNION ALL
+SELECT fic_mis_date, v_account_number, v_lv_code, 3,
+       CAST(CASE WHEN v_gl_code = '190000001' AND v_branch_code = 'BR00000' THEN 0 ELSE n_eop_bal END AS DECIMAL(38,3)),
+       1, true, false FROM lat
+"""
