@@ -8,9 +8,13 @@ from ledgerlens.operators import search as S
 
 
 def _brute_topk(rows, k):
+    from collections import Counter
+
     out = []
     usable = [r for r in rows if r[1] is not None and r[2] is not None and len(r[1]) > 0
               and all(x is not None for x in r[1]) and np.linalg.norm(np.array(r[1], float)) > 0]
+    common = max(Counter(len(r[1]) for r in usable).items(), key=lambda kv: (kv[1], kv[0]))[0]
+    usable = [r for r in usable if len(r[1]) == common]
     for qid, qv, lab in usable:
         q = np.array(qv, float)
         cands = []
