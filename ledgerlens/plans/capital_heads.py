@@ -81,6 +81,12 @@ def _per_scope(spark: SparkSession, base_dir: str, codes) -> DataFrame:
     return H.head_values(_heads(spark, base_dir), HEAD_SCOPE, list(codes))
 
 
+def entity_key(code: Column) -> Column:
+    """Entity key of a ledger entity code: ``LE07`` is entity 7 (NULL otherwise)."""
+    digits = F.regexp_extract(code, r"^LE(\d+)$", 1)
+    return F.when(digits != "", digits.cast("bigint"))
+
+
 def _date_of(skey: str) -> Column:
     return F.to_date(F.col(skey).cast("string"), "yyyyMMdd")
 
@@ -538,7 +544,8 @@ def capital_quarter_close(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarter-end capital run: ledger heads, derived heads, deductions and ratios.
 
     Ledger balances are summed into setup heads by code range (with the
-    provision-shortfall head from past-due positions), the run-scoped heads
+    provision-shortfall head from past-due positions) and attached to the
+    scope of the same date and entity (``LE07`` is entity 7); the run-scoped heads
     of every quarter-end scope are derived, thresholded, netted and turned
     into ratios and a buffer position, and the per-scope result is written
     partitioned by run under the shared work folder and read back.
@@ -551,8 +558,11 @@ def capital_quarter_close(spark: SparkSession, base_dir: str) -> DataFrame:
         ledger_heads.select("fic_mis_date", "v_lv_code", F.col("n_amount").cast("double").alias("_amt"))
         .unionByName(shortfall.select("fic_mis_date", "v_lv_code", F.col("n_balance").cast("double").alias("_amt")))
         .filter(F.month("fic_mis_date").isin(3, 6, 9, 12))
-        .groupBy(F.date_format("fic_mis_date", "yyyyMMdd").cast("bigint").alias("n_mis_date_skey"))
-        .agg(F.sum("_amt").alias("ledger_head_total"), F.countDistinct("v_lv_code").alias("ledger_entities"))
+        .groupBy(
+            F.date_format("fic_mis_date", "yyyyMMdd").cast("bigint").alias("n_mis_date_skey"),
+            entity_key(F.col("v_lv_code")).alias("n_entity_skey"),
+        )
+        .agg(F.sum("_amt").alias("ledger_head_total"), F.count(F.lit(1)).alias("ledger_head_rows"))
     )
     quarter_end = F.month(_date_of("n_mis_date_skey")).isin(3, 6, 9, 12)
     codes = sorted(set(WATERFALL_GROSS + WATERFALL_DEDUCTIONS + list(RATIO_HEADS.values())
@@ -577,11 +587,11 @@ def capital_quarter_close(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     out = (
         result.join(derived, HEAD_SCOPE, "left")
-        .join(setup, "n_mis_date_skey", "left")
+        .join(setup, ["n_mis_date_skey", "n_entity_skey"], "left")
         .select(
             *HEAD_SCOPE, "net_cet1", "net_at1", "net_t2", "threshold_deducted", "threshold_rwa",
             "derived_total", "cet1_ratio", "tier1_ratio", "t2_ratio", "total_ratio",
-            "buffer_excess", "conservation_ratio", "ledger_head_total", "ledger_entities",
+            "buffer_excess", "conservation_ratio", "ledger_head_total", "ledger_head_rows",
         )
     )
     path = new_work_dir(spark, "capital_quarter_close")
