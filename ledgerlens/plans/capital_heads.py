@@ -547,8 +547,9 @@ def capital_quarter_close(spark: SparkSession, base_dir: str) -> DataFrame:
     provision-shortfall head from past-due positions) and attached to the
     scope of the same date and entity (``LE07`` is entity 7); the run-scoped heads
     of every quarter-end scope are derived, thresholded, netted and turned
-    into ratios and a buffer position, and the per-scope result is written
-    partitioned by run under the shared work folder and read back.
+    into ratios and a buffer position, labelled with the run's definition,
+    type and consolidation, and the per-scope result is written partitioned by
+    run under the shared work folder and read back.
     """
     from ledgerlens.plans import ledger
 
@@ -588,8 +589,10 @@ def capital_quarter_close(spark: SparkSession, base_dir: str) -> DataFrame:
     out = (
         result.join(derived, HEAD_SCOPE, "left")
         .join(setup, ["n_mis_date_skey", "n_entity_skey"], "left")
+        .join(run_settings(spark, base_dir).select("n_run_skey", "run_definition", "run_type", "consolidation"),
+              "n_run_skey", "left")
         .select(
-            *HEAD_SCOPE, "net_cet1", "net_at1", "net_t2", "threshold_deducted", "threshold_rwa",
+            *HEAD_SCOPE, "run_definition", "run_type", "consolidation", "net_cet1", "net_at1", "net_t2", "threshold_deducted", "threshold_rwa",
             "derived_total", "cet1_ratio", "tier1_ratio", "t2_ratio", "total_ratio",
             "buffer_excess", "conservation_ratio", "ledger_head_total", "ledger_head_rows",
         )
