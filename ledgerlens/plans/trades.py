@@ -431,27 +431,47 @@ def _grade_weights(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "party_type string, v_rating_grade string, risk_weight double")
 
 
+# Chart-of-accounts party-type code of each weight-table party type.
+CHART_PARTY_CODE = {"SOVEREIGN": "SOV", "BANK": "BANK", "CORPORATE": "CORP"}
+
+
 def assign_risk_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Risk weight of each trade's counterparty by party type and rating grade.
 
     Only recognised grades count as ratings; the party type comes from the
-    product. Unrated exposures take the unrated weight. Chart-of-accounts
-    party types are carried for exposures booked on a chart code.
+    product. The chart of accounts is the party-type dimension: a party type
+    whose code the chart does not carry gets the unrated weight, as do
+    unrated exposures.
     """
     t = _trades(spark, base_dir)
     party = None
     for prod, pt in PRODUCT_PARTY.items():
         cond = F.col("v_product_type") == prod
         party = F.when(cond, F.lit(pt)) if party is None else party.when(cond, F.lit(pt))
-    rated = t.withColumn("party_type", party.otherwise(F.lit("CORPORATE"))).withColumn(
-        "credit_quality_step",
-        F.create_map(*[x for g, s in GRADE_STEP.items() for x in (F.lit(g), F.lit(s))])[F.col("v_rating_grade")],
+    chart_code = F.create_map(*[x for k, v in CHART_PARTY_CODE.items() for x in (F.lit(k), F.lit(v))])
+    rated = t.withColumn("party_type", party.otherwise(F.lit("CORPORATE"))).withColumns(
+        {
+            "credit_quality_step": F.create_map(
+                *[x for g, st in GRADE_STEP.items() for x in (F.lit(g), F.lit(st))]
+            )[F.col("v_rating_grade")],
+            "_party_code": chart_code[F.col("party_type")],
+        }
+    )
+    known = (
+        read_table(spark, base_dir, "coa_details")
+        .select(F.col("v_party_type_code").alias("_party_code"))
+        .filter(F.col("_party_code").isNotNull())
+        .distinct()
+        .withColumn("party_type_known", F.lit(True))
+    )
+    out = rated.join(R.broadcast_if_small(known), "_party_code", "left").join(
+        F.broadcast(_grade_weights(spark)), ["party_type", "v_rating_grade"], "left"
     )
-    out = rated.join(F.broadcast(_grade_weights(spark)), ["party_type", "v_rating_grade"], "left")
+    weight = F.when(F.col("party_type_known").isNotNull(), F.col("risk_weight"))
     return out.select(
         "fic_mis_date", "n_trade_skey", "v_counterparty_code", "party_type", "v_rating_grade",
         "credit_quality_step",
-        F.coalesce(F.col("risk_weight"), F.lit(UNRATED_WEIGHT)).alias("risk_weight"),
+        F.coalesce(weight, F.lit(UNRATED_WEIGHT)).alias("risk_weight"),
     )
 
 
