@@ -23,19 +23,25 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import is_true
 from ledgerlens.session import checkpoint_root
 
-# Row bound under which a dimension table is broadcast to every task.
+# Bounds under which a dimension table is broadcast to every task: rows, and
+# rows times the schema's default row size in bytes.
 BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Mark ``df`` for broadcast when it is proven small.
 
     The check runs a bounded count (``limit(max_rows + 1)``), so it never
-    scans more than ``max_rows + 1`` rows. Above the bound the DataFrame is
-    returned unchanged and the join shuffles.
+    scans more than ``max_rows + 1`` rows, and also bounds the estimated size
+    (rows times the schema's default row size). Above either bound the
+    DataFrame is returned unchanged and the join shuffles.
     """
     n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    row_bytes = int(df._jdf.schema().defaultSize())
+    return F.broadcast(df) if n <= max_rows and n * row_bytes <= max_bytes else df
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
