@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -70,6 +70,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared checkpoint root."""
+    """A fresh folder for one run of ``job`` under the shared checkpoint root.
+
+    The file system removes it when the session's process ends.
+    """
     root = checkpoint_root(spark)
-    return os.path.join(root, "ledgerlens", job, uuid.uuid4().hex)
+    folder = os.path.join(root, "ledgerlens", job, uuid.uuid4().hex)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return folder
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back, so that later steps never recompute it."""
+    folder = new_work_dir(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
