@@ -80,7 +80,7 @@ def _propagate(labels: DataFrame, quotas: list[int], rounds: int) -> DataFrame:
             break
         rates = [min(1.0, r / w) if w else 0.0 for r, w in zip(room, wanted)]
         draw = F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(1 << 30)) / float(1 << 30)
-        admitted = draw < F.element_at(F.array(*[F.lit(x) for x in rates]), F.col("to") + 1)
+        admitted = F.col("to").isNotNull() & (draw < F.element_at(F.array(*[F.lit(x) for x in rates]), F.col("to") + 1))
         labels = wishes.select("row", "link", F.when(admitted, F.col("to")).otherwise(F.col("shard")).alias("shard"))
         load = _counts(labels, "shard", n)
     return labels
