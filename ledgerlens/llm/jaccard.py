@@ -51,15 +51,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rows = written(_sets(docs, words), "jaccard_sets")
     sets = rows.filter("n_shingles > 0").groupBy("set_key").agg(F.first("n_shingles").alias("size"), F.first("bits").alias("bits"))
     tiles = written(_tiles(docs, words, percent), "jaccard_tiles")
-    shingles = written(_shingle_arrays(docs, words, tiles), "jaccard_shingles")
+
+    def linked(members: DataFrame, best: bool) -> DataFrame:
+        pairs = written(_candidates(members, sets, percent, best), "jaccard_pairs")
+        return written(_verified(pairs, written(_shingle_arrays(docs, words, pairs), "jaccard_shingles"), percent), "jaccard_links")
 
     some = tiles.filter(F.pmod("tile", F.lit(FIRST_TILES)) == 0).withColumn("root", F.col("set_key"))
-    links = written(_verified(_candidates(some, sets, percent, True), shingles, percent), "jaccard_links")
+    links = linked(some, True)
     groups = written(components(links), "jaccard_groups")
     known = tiles.join(groups, tiles["set_key"] == groups["node"], "left").select(tiles["*"], F.coalesce("root", "set_key").alias("root"))
     own = Window.partitionBy("tile")
     mixed = known.withColumns({"low": F.min("root").over(own), "high": F.max("root").over(own)}).filter("low < high").drop("low", "high")
-    more = written(_verified(_candidates(mixed, sets, percent, False), shingles, percent), "jaccard_links")
+    more = linked(mixed, False)
     groups = written(components(links.union(more)), "jaccard_groups")
 
     rows = rows.drop("bits").join(groups, rows["set_key"] == groups["node"], "left").withColumn("root", F.coalesce("root", "set_key")).drop("node")
@@ -77,18 +80,17 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Keep one row of each group of near duplicates, unchanged: the one with the smallest doc_id.
 
-    If several rows share this id, the one with the smallest text hash stays, and exact
-    repetitions of it go. Texts without words are no duplicates and all stay.
+    If several texts share this id, the one with the smallest hash stays, and of rows that
+    repeat both id and text any one stays. Texts without words are no duplicates and all stay.
     """
-    groups = near_duplicates(docs, words, percent)
-    first = groups.filter("n_shingles > 0").groupBy("component").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
-    kept = first.select("first.doc_id", "first.text_key").withColumn("kept", F.lit(True))
-    texts = docs.withColumn("text_key", F.xxhash64("text"))
-    order = Window.partitionBy("doc_id", "text_key").orderBy(*[c for c, kind in docs.dtypes if c not in ("text", "doc_id") and not kind.startswith("map")] or [F.lit(0)])
-    empty = groups.filter("n_shingles = 0").select("doc_id", "text_key").distinct()
-    same = lambda a, b: a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_key"] == b["text_key"])
-    single = texts.join(kept, same(texts, kept), "left_semi").withColumn("copy", F.row_number().over(order)).filter("copy = 1").drop("copy")
-    return single.unionByName(texts.join(empty, same(texts, empty), "left_semi")).select(*docs.columns)
+    groups = near_duplicates(docs, words, percent).withColumn("id_key", F.xxhash64("doc_id"))
+    found = groups.filter("n_shingles > 0").groupBy("component").agg(F.min(F.struct("doc_id", "text_key", "id_key")).alias("one"))
+    kept = found.select("one.id_key", "one.text_key", F.lit(True).alias("single")).union(
+        groups.filter("n_shingles = 0").select("id_key", "text_key", F.lit(False)).distinct())
+    rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), F.xxhash64("doc_id").alias("id_key"), F.xxhash64("text").alias("text_key"))
+    # Rows meet on the same keys in the join and in the window, so texts move once.
+    copy = F.row_number().over(Window.partitionBy("id_key", "text_key").orderBy("text_key"))
+    return rows.join(kept, ["id_key", "text_key"]).withColumn("copy", copy).filter("copy = 1 or not single").select("row.*")
 
 
 def _bands() -> np.ndarray:
@@ -182,10 +184,10 @@ def _tiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return shared.filter("low < high").select("tile", "members", "set_key").distinct()
 
 
-def _shingle_arrays(docs: DataFrame, words: int, tiles: DataFrame) -> DataFrame:
-    """The sorted shingles of all sets in tiles: set_key, shingles."""
+def _shingle_arrays(docs: DataFrame, words: int, pairs: DataFrame) -> DataFrame:
+    """The sorted shingles of all sets in ``pairs``: set_key, shingles."""
     slot = F.pmod("set_key", F.lit(FILTER_BITS))
-    marked = tiles.select("set_key").distinct().groupBy(F.floor(slot / 32).cast("int").alias("word")).agg(
+    marked = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).groupBy(F.floor(slot / 32).cast("int").alias("word")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 32).cast("int"))).alias("bits")).toPandas()
     wanted = np.zeros(FILTER_BITS // 32, np.uint32)
     wanted[marked["word"].to_numpy(np.int64)] = marked["bits"].to_numpy(np.int64).astype(np.uint32)

@@ -28,8 +28,12 @@ ROUNDS = 24
 
 
 def assign_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
-    """Add shard (from 0) and slot (from 0 in each shard, without gaps) to rows that have a ``link``."""
-    rows = written(docs.withColumn("row", F.monotonically_increasing_id()), "shard_rows")
+    """Add shard (from 0) and slot (from 0 in each shard, without gaps) to rows that have a ``link``.
+
+    They replace columns of these names.
+    """
+    kept = F.struct(*[f"`{c}`" for c in docs.columns if c not in ("shard", "slot")]).alias("kept")
+    rows = written(docs.select(kept, "link", F.monotonically_increasing_id().alias("row")), "shard_rows")
     shared = rows.filter("link is not null").groupBy("link").count().filter("count > 1").select("link")
     linked = rows.join(shared, "link").select("row", "link", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard"))
     total = rows.count()
@@ -111,7 +115,6 @@ def _settle(rows: DataFrame, labels: DataFrame, quotas: list[int]) -> DataFrame:
     target = reduce(lambda out, s: F.when(F.col("pool") >= starts[s], F.lit(s)).otherwise(out) if free[s] else out, range(n), F.lit(0))
     placed = placed.withColumns({"index": index, "pool": pool, "stays": stays}).withColumn("target", target)
     slot = F.col("pool") + F.element_at(F.array(*[F.lit(min(x, q) - s) for x, q, s in zip(load, quotas, starts)]), F.col("target") + 1)
-    return placed.withColumns({
-        "slot": F.when(F.col("stays"), F.col("index")).otherwise(slot).cast("long"),
-        "shard": F.when(F.col("stays"), F.col("shard")).otherwise(F.col("target")).cast("int"),
-    }).drop("row", "at", "part", "before", "index", "pool", "stays", "target")
+    return placed.select(
+        "kept.*", F.when(F.col("stays"), F.col("shard")).otherwise(F.col("target")).cast("int").alias("shard"),
+        F.when(F.col("stays"), F.col("index")).otherwise(slot).cast("long").alias("slot"))

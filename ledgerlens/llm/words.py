@@ -54,6 +54,13 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 _UP, _DOWN = _powers(_PRIME, WINDOW), _powers(_INVERSE, WINDOW)
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n powers of the hash base, and their inverses."""
+    if n <= WINDOW:
+        return _UP[:n], _DOWN[:n]
+    return _powers(_PRIME, n), _powers(_INVERSE, n)
+
+
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All texts end to end as bytes, and the n + 1 offsets between them; a null has no bytes."""
     if isinstance(column, pa.ChunkedArray):
@@ -82,10 +89,14 @@ def _windows(data: np.ndarray, inside: np.ndarray) -> Iterator[tuple[int, int]]:
         low = high
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = BY_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word, with A to Z in lower case; return the hashes and each text's word count."""
+def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = BY_SPACE, stems: tuple[int, ...] = ()) -> tuple[np.ndarray, ...]:
+    """Find and hash every word, with A to Z in lower case.
+
+    Returns where words begin and end, and hashes with one column for the whole word and
+    one for its first bytes of each length in ``stems`` (the whole word, if not longer).
+    """
     cuts = np.unique(offsets[:-1][np.diff(offsets) > 0])
-    hashes, starts = [], []
+    begins, ends, hashes = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty((0, 1 + len(stems)), np.uint64)]
     for low, high in _windows(data, inside):
         part = data[low:high]
         word = inside[part]
@@ -97,24 +108,30 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = BY_S
         before = own[own > 0] - 1
         last[before] = word[before]
         begin, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-        up, down = (_UP, _DOWN) if len(part) <= WINDOW else (_powers(_PRIME, len(part)), _powers(_INVERSE, len(part)))
+        up, down = powers(len(part))
         total = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_CODES[part] * up[:len(part)], out=total[1:])
-        hashes.append(mix((total[end] - total[begin]) * down[begin] + (end - begin).astype(np.uint64)))
-        starts.append(begin + low)
-    if not hashes:
-        return np.empty(0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
-    return np.concatenate(hashes), np.diff(np.searchsorted(np.concatenate(starts), offsets))
+        np.cumsum(_CODES[part] * up, out=total[1:])
+        begins.append(begin + low)
+        ends.append(end + low)
+        stops = [end, *[np.minimum(end, begin + k) for k in stems]]
+        hashes.append(np.stack([mix((total[x] - total[begin]) * down[begin] + (x - begin).astype(np.uint64)) for x in stops], axis=1))
+    return np.concatenate(begins), np.concatenate(ends), np.concatenate(hashes)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = BY_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, and each text's word count."""
+    begin, _, hashes = words(data, offsets, inside)
+    return hashes[:, 0], np.diff(np.searchsorted(begin, offsets))
 
 
-def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
+def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash each run of ``size`` words of one buffer, by the position of its first word."""
-    n = len(words) - size + 1
+    n = len(hashes) - size + 1
     if n <= 0:
         return np.empty(0, np.uint64)
     total = np.full(n, size, np.uint64)
     for k in range(size):
-        total = total * _PRIME + words[k:k + n]
+        total = total * _PRIME + hashes[k:k + n]
     return mix(total)
 
 
