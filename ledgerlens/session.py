@@ -25,6 +25,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def build_session(
     master: str = "local[*]",
@@ -82,7 +84,16 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 
 
 def written(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back, so that later steps never recompute it."""
-    folder = new_work_dir(df.sparkSession, job)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    """Write ``df`` to the shared folder and read it back, so that later steps never recompute it.
+
+    Python functions in its plan get their rows in small batches, since an executor holds
+    each batch several times: in the JVM, in the worker, and while it is sent.
+    """
+    spark, folder = df.sparkSession, new_work_dir(df.sparkSession, job)
+    before = spark.conf.get(BATCH_BYTES)
+    spark.conf.set(BATCH_BYTES, "8m")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(BATCH_BYTES, before)
+    return spark.read.schema(df.schema).parquet(folder)
