@@ -1,7 +1,7 @@
 """Find benchmark passages in documents with a prefix-filtered set join.
 
 An item is covered by windows of consecutive words. A window occurs in a document only if
-all its three-word shingles do, so joining on its rarest shingle alone (the prefix that
+all its shingles of three words do (a window of fewer words is one shingle), so joining on its rarest shingle alone (the prefix that
 full containment needs) finds every occurrence. Offsets then bound where the window can
 lie, and its words are compared one by one.
 
@@ -13,13 +13,14 @@ never match.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.words import BY_PUNCTUATION, gram_hashes, text_bytes, text_groups, word_hashes
+from ledgerlens.llm.words import BY_PUNCTUATION, gram_hashes, slices, text_bytes, text_groups, word_hashes
 from ledgerlens.session import written
 
 #: Words in a window, and in the shingles that are joined.
@@ -40,7 +41,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
     windows = written(_windows(items, window), "benchmark_windows")
     scanned = written(_stretches(docs, windows), "benchmark_stretches")
     stretches = scanned.select("doc_id", "text_key", F.inline("stretches")).distinct()
-    places = stretches.select("doc_id", "text_key", "start", _shingles("words"))
+    lengths = [n for n, in windows.select(F.least(F.size("window"), F.lit(SHINGLE))).distinct().collect()] or [SHINGLE]
+    places = reduce(DataFrame.union, [stretches.select("doc_id", "text_key", "start", _shingles("words", F.lit(n))) for n in lengths])
     prefix = _rarest(windows, places)
     candidates = (
         places.join(prefix, "shingle")
@@ -96,10 +98,10 @@ def _same(*names: str):
     return condition
 
 
-def _shingles(words: str):
-    """One row per shingle of a word array, with its position: columns at and shingle."""
-    count = F.greatest(F.size(words) - SHINGLE + 1, F.lit(1))
-    return F.posexplode(F.transform(F.sequence(F.lit(1), count), lambda i: F.xxhash64(F.slice(words, i, SHINGLE)))).alias("at", "shingle")
+def _shingles(words: str, length: Column):
+    """One row per run of ``length`` words in an array that has as many, with its position: at and shingle."""
+    starts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - length + 1))
+    return F.posexplode(F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, length)))).alias("at", "shingle")
 
 
 def _windows(items: DataFrame, window: int) -> DataFrame:
@@ -124,9 +126,8 @@ def _windows(items: DataFrame, window: int) -> DataFrame:
 
 def _rarest(windows: DataFrame, places: DataFrame) -> DataFrame:
     """Each window with its rarest shingle in the documents and that shingle's offset."""
-    known = places.filter(F.col("shingle").isNotNull()).groupBy("shingle").count()
-    # Stretches of a few words can end in a shingle that is cut short; only windows as short have those.
-    cut = windows.select("item", "window", _shingles("window"))
+    known = places.groupBy("shingle").count()
+    cut = windows.select("item", "window", _shingles("window", F.least(F.size("window"), F.lit(SHINGLE))))
     return (
         cut.join(known, "shingle")
         .groupBy("item", "window").agg(F.min(F.struct("count", "at", "shingle")).alias("least"))
@@ -143,7 +144,7 @@ def _stretches(docs: DataFrame, windows: DataFrame) -> DataFrame:
         shortest, tables = sizes, _filters(windows)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             data, offsets = text_bytes(batch["text"])
             for low, high in text_groups(np.diff(offsets), 1 << 22):
                 own = offsets[low:high + 1]

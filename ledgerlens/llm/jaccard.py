@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerlens.llm.components import components
-from ledgerlens.llm.words import gram_hashes, mix, text_bytes, word_hashes
+from ledgerlens.llm.words import gram_hashes, mix, slices, text_bytes, word_hashes
 from ledgerlens.session import written
 
 #: Upper end of each band as a multiple of its lower end.
@@ -129,7 +129,7 @@ def _bitmap(shingles: np.ndarray) -> bytes:
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             size, key, bits = [], [], []
             for s in _text_sets(batch["text"], words):
                 size.append(len(s))
@@ -167,7 +167,7 @@ def _tiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     bands = _bands()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             seen, tiles, keys = set(), [], []
             for s in _text_sets(batch["text"], words):
                 if len(s) and (key := _set_key(s)) not in seen:
@@ -195,7 +195,7 @@ def _shingle_arrays(docs: DataFrame, words: int, pairs: DataFrame) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = wanted.value
-        for batch in batches:
+        for batch in slices(batches):
             found = {}
             for s in _text_sets(batch["text"], words):
                 if len(s):

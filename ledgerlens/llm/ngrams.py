@@ -25,13 +25,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.training import remainder
-from ledgerlens.llm.words import BY_SPACE, mix, text_bytes, text_groups, word_hashes
+from ledgerlens.llm.words import BY_SPACE, mix, slices, text_bytes, text_groups, word_hashes
 from ledgerlens.session import written
 
 #: Words in a block, about; a longer text is a block of its own.
-BLOCK = 1_000_000
+BLOCK = 500_000
 #: Words and pairs that one task counts, about.
-PART = 2_000_000
+PART = 1_000_000
 #: What a block is used for.
 SCORED, LEARNED, WEIGHED = 0, 1, 2
 #: Rounds of expectation-maximisation.
@@ -101,7 +101,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
                 pa.array([names.tobytes()], pa.binary()), pa.array([_pack(index.astype(np.int32))]),
             ], ["block", "use", "n_tokens", "doc_id", "counts_of_texts", "names", "index"])
 
-        for batch in batches:
+        for batch in slices(batches):
             for use in np.unique(batch["use"].to_numpy()):
                 part = batch.filter(pa.compute.equal(batch["use"], int(use)))
                 data, offsets = text_bytes(part["text"])

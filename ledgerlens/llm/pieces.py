@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from ledgerlens.llm.words import mix, powers, text_bytes, text_groups
+from ledgerlens.llm.words import mix, powers, slices, text_bytes, text_groups
 
 #: Text bytes that are segmented together.
 GROUP = 1 << 19
@@ -89,7 +89,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, key: Column) -> DataFrame:
     names = [f.name for f in kept]
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             data, offsets = text_bytes(batch["text"])
             seeds = batch["piece seed"].to_numpy().view(np.uint64)
             for low, high in text_groups(np.diff(offsets), GROUP):
@@ -111,7 +111,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     names = [f.name for f in kept]
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             counts = np.array(batch["pieces"].value_lengths().fill_null(0))
             for low, high in text_groups(counts, GROUP):
                 part = batch.slice(low, high - low)

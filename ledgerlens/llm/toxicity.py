@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.training import Adam, kept_rows, labelled_texts, remainder, scored, sigmoid
-from ledgerlens.llm.words import BY_PUNCTUATION, BY_SPACE, text_bytes, text_groups, words
+from ledgerlens.llm.words import BY_PUNCTUATION, BY_SPACE, slices, text_bytes, text_groups, words
 
 #: Labelled texts of each kind that training uses, at most about.
 TEXTS = 2000
@@ -56,7 +56,7 @@ def letter_triples(docs: DataFrame) -> np.ndarray:
     """Cost of each letter after two others, counted over all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(LETTERS**3, np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             data, offsets = text_bytes(batch["text"])
             for low, high in text_groups(np.diff(offsets), 1 << 20):
                 part = data[offsets[low]:offsets[high]]
@@ -184,7 +184,7 @@ def score_toxicity(docs: DataFrame, learn_from: DataFrame, labels: DataFrame) ->
 
     ``score`` tells how likely a text is toxic; ``restored`` maps disguised words to their readings.
     """
-    costs = letter_triples(docs)
+    costs = letter_triples(docs if "text" in docs.columns else docs.select("row.text"))
     known = labelled_texts(learn_from, labels, "toxic", TEXTS)
     names, weights, base = train(known, lambda x: restore(x, costs)) if len(known) else (np.empty(0, np.uint64), np.empty(0), 0.0)
     # Most words are none of the terms; a small table of hash values tells so at once.

@@ -7,11 +7,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlens.llm.words import text_bytes, text_groups
+from ledgerlens.llm.words import slices, text_bytes, text_groups
 
 #: Text bytes that a scoring function gets at a time; a longer text comes alone.
 SCAN_BYTES = 1 << 20
@@ -46,26 +47,27 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, size: int) ->
 def scored(docs: DataFrame, score: Callable[[np.ndarray, np.ndarray], list[pa.Array]], added: str) -> DataFrame:
     """Add the columns ``added`` to ``docs``, from each group's text bytes and offsets.
 
-    They replace columns of the same names. ``text`` is left out.
+    They replace columns of the same names. ``text`` is left out; if it is missing, it is
+    taken from a column ``row`` that holds whole rows, which stays.
     """
     new = StructType.fromDDL(added)
     kept = [f for f in docs.schema if f.name not in [*new.names, "text"]]
-    names = [f.name for f in kept]
+    names, whole = [f.name for f in kept], "text" not in docs.columns
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_bytes(batch["text"])
+        for batch in slices(batches):
+            data, offsets = text_bytes(pc.struct_field(batch["row"], "text") if whole else batch["text"])
             for low, high in text_groups(np.diff(offsets), SCAN_BYTES):
                 own = offsets[low:high + 1]
                 found = score(data[own[0]:own[-1]], own - own[0])
                 yield pa.RecordBatch.from_arrays([*[batch[c][low:high] for c in names], *found], [*names, *new.names])
 
-    return docs.select(*{f"`{c}`": 0 for c in [*names, "text"]}).mapInArrow(scan, StructType([*kept, *new.fields]))
+    return docs.mapInArrow(scan, StructType([*kept, *new.fields]))
 
 
 def kept_rows(docs: DataFrame, score: Callable[[DataFrame], DataFrame], test: Column) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``score`` passes ``test``."""
-    row = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), "doc_id", "text")
+    row = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"))
     return score(row).filter(test).select("row.*")
 
 

@@ -6,7 +6,7 @@ splitting UTF-8 bytes gives the same words as splitting characters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -135,6 +135,13 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which keep temporary arrays small."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def text_groups(counts: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Ranges of texts whose counts add up to about ``limit``; one text is never split."""
     total, low = np.cumsum(counts), 0
