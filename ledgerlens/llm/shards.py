@@ -25,6 +25,8 @@ from ledgerlens.session import written
 SHARDS = 16
 #: Most rounds of moves; they end as soon as nobody wants to move.
 ROUNDS = 24
+#: How far a shard may exceed its size while groups gather; at the end whole groups leave it again.
+SLACK = 1.25
 
 
 def assign_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
@@ -38,7 +40,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -
     linked = rows.join(shared, "link").select("row", "link", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard"))
     total = rows.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    settled = _propagate(written(linked, "shard_labels"), quotas, rounds)
+    settled = _propagate(written(linked, "shard_labels"), [int(q * SLACK) + 1 for q in quotas], rounds)
     return _settle(rows, settled, quotas)
 
 
@@ -66,11 +68,10 @@ def _counts(df: DataFrame, column: str, n: int) -> list[int]:
 def _propagate(labels: DataFrame, quotas: list[int], rounds: int) -> DataFrame:
     """Move linked documents towards their neighbours' shards while quotas allow it."""
     n = len(quotas)
-    load = _counts(labels, "shard", n)
+    load, rates = _counts(labels, "shard", n), [1.0] * n
     for turn in range(rounds):
-        # A shard that is almost full is closed, else everybody would wait for its last slots.
-        room = [q - x for q, x in zip(quotas, load)]
-        open_shards = [r > q // 100 for r, q in zip(room, quotas)]
+        # A full shard that admitted hardly anybody is closed, so that its neighbours choose another.
+        open_shards = [rate > 0.05 or q - x > q // 100 for rate, q, x in zip(rates, quotas, load)]
         votes = labels.groupBy("link").agg(*[F.count_if(F.col("shard") == s).alias(f"v{s}") for s in range(n)])
         # Ties go to one shard for all members of a link, so that they meet.
         rank = [F.struct(F.col(f"v{s}").alias("votes"), F.xxhash64("link", F.lit(s)).alias("tie"), F.lit(s).alias("to")) for s in range(n)]
@@ -79,10 +80,12 @@ def _propagate(labels: DataFrame, quotas: list[int], rounds: int) -> DataFrame:
         best = F.array_max(F.filter("rank", lambda r: F.element_at(F.array(*[F.lit(x) for x in open_shards]), r["to"] + 1)))
         wishes = labels.join(liked, "link").select("row", "link", "shard", F.when(best > here, best["to"]).alias("to"))
         wishes = written(wishes, "shard_wishes")
-        wanted = _counts(wishes.filter("to is not null"), "to", n)
-        if not sum(wanted):
+        moves = [[0] * n for _ in range(n)]
+        for r in wishes.filter("to is not null").groupBy("shard", "to").count().collect():
+            moves[r["shard"]][r["to"]] = r["count"]
+        if not any(map(any, moves)):
             break
-        rates = [min(1.0, r / w) if w else 0.0 for r, w in zip(room, wanted)]
+        rates = _rates(moves, [q - x for q, x in zip(quotas, load)])
         draw = F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(1 << 30)) / float(1 << 30)
         admitted = F.col("to").isNotNull() & (draw < F.element_at(F.array(*[F.lit(x) for x in rates]), F.col("to") + 1))
         labels = wishes.select("row", "link", F.when(admitted, F.col("to")).otherwise(F.col("shard")).alias("shard"))
@@ -90,6 +93,17 @@ def _propagate(labels: DataFrame, quotas: list[int], rounds: int) -> DataFrame:
     return labels
 
 
+def _rates(moves: list[list[int]], room: list[int]) -> list[float]:
+    """The share of wished moves into each shard that fits its room and what leaves it."""
+    n = len(room)
+    rates = [1.0] * n
+    for _ in range(100):
+        leaving = [sum(m * r for m, r in zip(moves[s], rates)) for s in range(n)]
+        coming = [sum(moves[i][s] for i in range(n)) for s in range(n)]
+        rates = [min(rates[s], max(0.0, (room[s] + leaving[s]) / coming[s])) if coming[s] else 1.0 for s in range(n)]
+    return rates
+
+
 def _settle(rows: DataFrame, labels: DataFrame, quotas: list[int]) -> DataFrame:
     """Number all rows in the order of shard and link, and give every slot to one row."""
     n = len(quotas)

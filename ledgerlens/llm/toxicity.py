@@ -151,20 +151,33 @@ def terms(data: np.ndarray, offsets: np.ndarray, read) -> tuple[np.ndarray, np.n
 
 def train(known: pd.DataFrame, read) -> tuple[np.ndarray, np.ndarray, float]:
     """Choose the terms that toxic texts share and weigh them by logistic regression: hashes, weights, base."""
+    known = known.sort_values("y", ascending=False, kind="stable", ignore_index=True)
     y, weight = known["y"].to_numpy(float), known["weight"].to_numpy(float)
-    owners, found = [], []
-    for low in range(0, len(known), 256):
-        owner, hashes, _ = terms(*text_bytes(pa.array(known["text"].iloc[low:low + 256], pa.string())), read)
-        order = np.lexsort((hashes, owner))
-        owner, hashes = owner[order], hashes[order]
-        new = np.append(True, (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1]))[:len(owner)]
-        found.append(hashes[new])
-        owners.append(owner[new] + low)
-    owner, hashes = np.concatenate(owners), np.concatenate(found)
-    names, term = np.unique(hashes, return_inverse=True)
-    toxic, clean = np.bincount(term, y[owner], len(names)), np.bincount(term, 1 - y[owner], len(names))
+
+    def pairs(texts: pd.Series, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct texts and terms, of the terms in ``among`` if given."""
+        owners, found = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        for low in range(0, len(texts), 128):
+            owner, hashes, _ = terms(*text_bytes(pa.array(texts.iloc[low:low + 128], pa.string())), read)
+            if among is not None:
+                some = np.isin(hashes, among)
+                owner, hashes = owner[some], hashes[some]
+            order = np.lexsort((hashes, owner))
+            owner, hashes = owner[order], hashes[order]
+            new = np.append(True, (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1]))[:len(owner)]
+            owners.append(owner[new] + low)
+            found.append(hashes[new])
+        return np.concatenate(owners), np.concatenate(found)
+
+    # Only terms that toxic texts share are looked for in the others.
+    n_toxic = int(y.sum())
+    names, toxic = np.unique(pairs(known["text"][:n_toxic])[1], return_counts=True)
+    names, toxic = names[toxic >= SHARED_BY], toxic[toxic >= SHARED_BY]
+    owner, hashes = pairs(known["text"], names)
+    term = np.searchsorted(names, hashes)
+    clean = np.bincount(term, 1 - y[owner], len(names))
     lift = toxic / max(1, y.sum()) - 4 * clean / max(1, (1 - y).sum())
-    chosen = np.flatnonzero((toxic >= SHARED_BY) & (lift > 0))
+    chosen = np.flatnonzero(lift > 0)
     chosen = np.sort(chosen[np.argsort(-lift[chosen], kind="stable")[:TERMS]])
     held = np.zeros((len(known), len(chosen)), np.float32)
     place = np.full(len(names), -1)
