@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import is_true, year_fraction
-from ledgerlens.operators.relational import broadcast_if_small
 
 # Products whose balance is floored at zero when it becomes an exposure.
 FLOORED_PRODUCTS = ("CARD", "BILL", "LOAN")
@@ -197,7 +196,7 @@ def incurred_cva(
     r = curve.select(
         F.col("v_rating_grade").alias("_grade"), "discount", "premium", "orig_premium"
     )
-    j = trades.join(broadcast_if_small(r), F.col("v_rating_grade") == F.col("_grade"), "left")
+    j = trades.join(r, F.col("v_rating_grade") == F.col("_grade"), "left")
     notional = F.col("n_notional").cast("double")
     projected = F.greatest(F.col("n_mtm").cast("double"), F.lit(0.0))
     e_now = (projected + notional * add_on) / (F.lit(1.0) + F.col("discount"))
@@ -393,7 +392,7 @@ def net_collateral(
         .otherwise(F.lit(">5"))
     )
     c = collateral.withColumn("_bucket", bucket)
-    h = broadcast_if_small(
+    h = (
         haircuts.select(
             F.col("issuer_type").alias("_it"), F.col("grade").alias("_g"),
             F.col("bucket").alias("_b"), F.col("h").alias("_h"),

@@ -23,27 +23,6 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import is_true
 from ledgerlens.session import checkpoint_root
 
-# Bounds under which a dimension table is broadcast to every task: rows, and
-# rows times the schema's default row size in bytes.
-BROADCAST_MAX_ROWS = 200_000
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-
-
-def broadcast_if_small(
-    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
-) -> DataFrame:
-    """Mark ``df`` for broadcast when it is proven small.
-
-    The check runs a bounded count (``limit(max_rows + 1)``), so it never
-    scans more than ``max_rows + 1`` rows, and also bounds the estimated size
-    (rows times the schema's default row size). Above either bound the
-    DataFrame is returned unchanged and the join shuffles.
-    """
-    n = df.limit(max_rows + 1).count()
-    row_bytes = int(df._jdf.schema().defaultSize())
-    return F.broadcast(df) if n <= max_rows and n * row_bytes <= max_bytes else df
-
-
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     cond = F.lit(True)
     for c in cols:
@@ -151,13 +130,13 @@ def override_values(
     ov = overrides.select(
         F.col(override_code).alias("_ov_code"), F.col(override_branch).alias("_ov_branch")
     )
-    any_branch = broadcast_if_small(
+    any_branch = (
         ov.filter(F.col("_ov_branch").isNull())
         .select("_ov_code")
         .distinct()
         .withColumn("_ov_any", F.lit(True))
     )
-    pairs = broadcast_if_small(
+    pairs = (
         ov.filter(F.col("_ov_branch").isNotNull())
         .distinct()
         .withColumn("_ov_pair", F.lit(True))
@@ -204,7 +183,7 @@ def star_enrich(
         F.lit(True).alias("_dim_hit"),
         *[F.col(src).alias(dst) for src, dst in attributes.items()],
     )
-    out = fact.join(broadcast_if_small(picked), F.col(fact_key) == F.col("_dim_key"), how)
+    out = fact.join(picked, F.col(fact_key) == F.col("_dim_key"), how)
     if missing:
         out = out.withColumns(
             {
@@ -262,7 +241,7 @@ def range_join(
     ``extra_cond(ranges_df_cols, rows_df_cols)`` may add a residual predicate.
     """
     range_cols = ranges.columns
-    rng = broadcast_if_small(ranges)
+    rng = ranges
     cond = F.lit(True)
     for rc, xc in entity_cols:
         cond = cond & (rng[rc] == rows[xc])
@@ -295,7 +274,7 @@ def band_assign(
     joined with a broadcast nested-loop left join, so rows with no band, or a
     NULL value, keep a NULL label.
     """
-    b = broadcast_if_small(
+    b = (
         bands.select(
             F.col(lo).alias("_b_lo"), F.col(hi).alias("_b_hi"), F.col(label).alias(label)
         )
@@ -315,7 +294,7 @@ def semi_anti(
     for i, (left, _) in enumerate(keys):
         cond = cond & (F.col(left) == F.col(f"_o_{i}"))
     how = {"semi": "left_semi", "anti": "left_anti"}[mode]
-    return df.join(broadcast_if_small(o), cond, how)
+    return df.join(o, cond, how)
 
 
 def membership_flags(
@@ -331,7 +310,7 @@ def membership_flags(
         F.col("_m_key").isNotNull()
     ).distinct().withColumn("_m_hit", F.lit(True))
     other_has_null = other.filter(F.col(other_key).isNull()).limit(1).count() > 0
-    out = df.join(broadcast_if_small(keys), F.col(key) == F.col("_m_key"), "left")
+    out = df.join(keys, F.col(key) == F.col("_m_key"), "left")
     in_other = is_true(F.col("_m_hit"))
     not_in = (
         F.when(F.col(key).isNull(), F.lit(None).cast("boolean"))
@@ -357,7 +336,7 @@ def lookup_with_fallback(
     ``lookup`` must be unique on ``lookup_key``.
     """
     lk = lookup.select(F.col(lookup_key).alias("_lk_key"), F.col(lookup_value).alias("_lk_val"))
-    out = df.join(broadcast_if_small(lk), F.col(key) == F.col("_lk_key"), "left")
+    out = df.join(lk, F.col(key) == F.col("_lk_key"), "left")
     return out.withColumn(value, F.coalesce(F.col("_lk_val"), F.col(value))).drop(
         "_lk_key", "_lk_val"
     )
@@ -416,23 +395,11 @@ def inherit_attributes(
     return others.unionByName(filled)
 
 
-def mapping_grid(*dims: DataFrame, max_cells: int = 5_000_000) -> DataFrame:
-    """Cartesian scaffold of small dimension value sets, for rules to fill.
-
-    Each input is reduced to its distinct rows first; the product of their
-    sizes is checked against ``max_cells`` before the grid is built, so the
-    scaffold can never grow with fact volume.
-    """
-    distinct = [d.distinct() for d in dims]
-    sizes = [d.limit(max_cells + 1).count() for d in distinct]
-    cells = 1
-    for s in sizes:
-        cells *= s
-    if cells > max_cells:
-        raise ValueError(f"grid of {cells} cells exceeds the bound of {max_cells}")
-    grid = distinct[0]
-    for d in distinct[1:]:
-        grid = grid.crossJoin(F.broadcast(d))
+def mapping_grid(*dims: DataFrame) -> DataFrame:
+    """Every combination of the distinct rows of several dimensions, for rules to fill."""
+    grid, *rest = [d.distinct() for d in dims]
+    for d in rest:
+        grid = grid.crossJoin(d)
     return grid
 
 
@@ -456,7 +423,7 @@ def convert_currency(
     cond = F.lit(True)
     for i, (xk, _) in enumerate(keys):
         cond = cond & (F.col(xk) == F.col(f"_r_{i}"))
-    out = df.join(broadcast_if_small(r), cond, "left")
+    out = df.join(r, cond, "left")
     return out.withColumns(
         {
             dst: F.round(F.col(src).cast("decimal(38,10)") * F.col("_rate"), scale).cast(
@@ -474,19 +441,19 @@ def expand_legs(
     component_key: str,
     amount_cols: Sequence[str],
     weight_col: str = "weight",
-    order: Sequence[str] = ("leg_id",),
+    leg_no: str = "leg_id",
 ) -> DataFrame:
     """Look-through: one row per contract leg, amounts scaled by the leg weight.
 
-    Contracts without components stay as a single leg 1 with weight 1. Legs
-    are numbered per contract by ``order``.
+    Contracts without components stay as a single leg 1 with weight 1.
+    ``leg_no`` numbers the components of a key from 1, and so the legs of each
+    contract.
     """
     comp = components.withColumnRenamed(component_key, "_c_key")
     joined = contracts.join(comp, F.col(key) == F.col("_c_key"), "left")
     w = F.coalesce(F.col(weight_col).cast("double"), F.lit(1.0))
     out = joined.withColumns({a: F.col(a).cast("double") * w for a in amount_cols})
-    win = Window.partitionBy(key).orderBy(*[F.col(o).asc_nulls_last() for o in order])
-    return out.withColumn("leg_no", F.row_number().over(win)).drop("_c_key")
+    return out.withColumn("leg_no", F.coalesce(F.col(leg_no), F.lit(1))).drop("_c_key")
 
 
 # ---------------------------------------------------------------------------
@@ -772,29 +739,19 @@ def previous_value(
 def rank_ratings(
     ratings: DataFrame, by: Sequence[str], weight: str, rating_key: str
 ) -> DataFrame:
-    """Dense rank of ratings per exposure by risk weight (highest weight first).
+    """Dense rank of the ratings of an exposure by risk weight, the lowest weight first.
 
-    Adds ``n_distinct_weights``; where an exposure has exactly one distinct
-    weight, the row with the lowest rating key is flagged ``eligible``.
-    Otherwise the second-best weight (dense rank 2) is eligible, as the
-    multiple-assessment rule prescribes; with one rating the only row is.
+    Adds ``n_distinct_weights``. Only where all ratings agree on one weight is a
+    rating ``eligible``: the one with the lowest rating key. Missing weights
+    rank last and do not count as a weight.
     """
-    w_rank = Window.partitionBy(*by).orderBy(F.col(weight).desc_nulls_last())
-    w_all = Window.partitionBy(*by)
-    w_key = Window.partitionBy(*by).orderBy(F.col(rating_key).asc_nulls_last())
-    out = ratings.withColumns(
-        {
-            "weight_rank": F.dense_rank().over(w_rank),
-            "n_distinct_weights": F.size(F.collect_set(F.col(weight)).over(w_all)),
-            "_key_rn": F.row_number().over(w_key),
-            "_n": F.count(F.lit(1)).over(w_all),
-        }
-    )
-    eligible = (
-        F.when(F.col("n_distinct_weights") <= 1, F.col("_key_rn") == 1)
-        .otherwise(F.col("weight_rank") == 2)
-    )
-    return out.withColumn("eligible", eligible).drop("_key_rn", "_n")
+    every = Window.partitionBy(*by)
+    ranked = ratings.withColumns({
+        "weight_rank": F.dense_rank().over(every.orderBy(F.col(weight).asc_nulls_last())),
+        "n_distinct_weights": F.size(F.collect_set(weight).over(every)),
+        "_first": F.row_number().over(every.orderBy(F.col(weight).isNull(), F.col(rating_key).asc_nulls_last())) == 1,
+    })
+    return ranked.withColumn("eligible", (F.col("n_distinct_weights") == 1) & F.col("_first")).drop("_first")
 
 
 def allocation_rank(

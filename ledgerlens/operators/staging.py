@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import is_true, money
-from ledgerlens.operators.relational import broadcast_if_small, mapping_grid
+from ledgerlens.operators.relational import mapping_grid
 
 # Operational-risk beta factor per business line (standardised approach).
 BETA_FACTORS = {
@@ -74,7 +74,7 @@ def heads_from_ledger(
         F.col("v_to_gl_code").alias("_to"),
         F.col("n_balance").alias("_bal"),
     )
-    b = broadcast_if_small(rng)
+    b = rng
     cond = (
         (F.col("v_lv_code") == F.col("_lv"))
         & (F.col("v_gl_code") >= F.col("_from"))
@@ -121,7 +121,7 @@ def adjust_gross_income(
     """
     dec = income.filter(F.month("fic_mis_date") == 12).select("fic_mis_date").distinct()
     gl = ledger.join(F.broadcast(dec), "fic_mis_date", "left_semi")
-    ded_map = broadcast_if_small(
+    ded_map = (
         mapping.filter(
             F.col("v_deduction_lob").isin(retail, commercial) & F.col("n_deduction_ratio").isNotNull()
         ).select(F.col("v_gl_code").alias("_code"), F.col("n_deduction_ratio").alias("_ratio"))
@@ -132,7 +132,7 @@ def adjust_gross_income(
         F.sum(F.coalesce(F.col("n_amount_lcy"), F.lit(0))).alias("_S"),
         F.max("_ratio").alias("_r"),
     )
-    listed_codes = broadcast_if_small(
+    listed_codes = (
         mapping.filter(F.col("v_deduction_lob") == listed).select(F.col("v_gl_code").alias("_lcode")).distinct()
     )
     lsum = gl.join(listed_codes, F.col("v_gl_code") == F.col("_lcode"), "left_semi").groupBy(
@@ -256,7 +256,7 @@ def positions_from_ledger(
     The chart is deduplicated to one row per code (smallest category) and
     broadcast.
     """
-    chart = broadcast_if_small(
+    chart = (
         accounts.groupBy("v_gl_code").agg(
             F.min("v_gl_head_category").alias("_cat"), F.min("v_lob_code").alias("_lob")
         )

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import enabled_flag, is_true
-from ledgerlens.operators.relational import broadcast_if_small
 
 # Origin categories and the tracing strategy each one routes to.
 PLSQL = "PLSQL"
@@ -97,15 +96,15 @@ def classify_origin(
     )
     out = (
         rows.withColumn("_origin", F.trim(F.col(origin_col)))
-        .join(broadcast_if_small(cat), F.col("_origin") == F.col("_o_origin"), "left")
+        .join(cat, F.col("_origin") == F.col("_o_origin"), "left")
         .join(
-            broadcast_if_small(blk),
+            blk,
             F.upper(F.rtrim(F.col(code_col))) == F.col("_b_code"),
             "left",
         )
-        .join(broadcast_if_small(ov_any), F.col(code_col) == F.col("_z_code"), "left")
+        .join(ov_any, F.col(code_col) == F.col("_z_code"), "left")
         .join(
-            broadcast_if_small(ov_pair),
+            ov_pair,
             (F.col(code_col) == F.col("_p_code")) & (F.col(branch_col) == F.col("_p_branch")),
             "left",
         )
@@ -263,8 +262,8 @@ def explain_missing(
         .withColumn("_z_hit", F.lit(True))
     )
     out = missing.join(
-        broadcast_if_small(blk), F.upper(F.rtrim(F.col(code_col))) == F.col("_b_code"), "left"
-    ).join(broadcast_if_small(ov), F.col(code_col) == F.col("_z_code"), "left")
+        blk, F.upper(F.rtrim(F.col(code_col))) == F.col("_b_code"), "left"
+    ).join(ov, F.col(code_col) == F.col("_z_code"), "left")
     return out.withColumns(
         {"blocked": is_true(F.col("_b_hit")), "overridden": is_true(F.col("_z_hit"))}
     ).drop("_b_code", "_b_hit", "_z_code", "_z_hit")
@@ -344,10 +343,10 @@ def locate_discrepancy(
 
     ``targets`` carries ``key``, ``expected`` and ``actual``. Delta =
     expected - actual; within ``tol`` the cause is ``NONE``. Otherwise the
-    first step with no data is ``MISSING_DATA``; else the first step whose
+    first step that fails tells the cause: ``MISSING_DATA`` if it has no data; if its
     output differs from its expectation (its ``expected``, or when it has none
-    the previous step's output, initially the target's expected value) is
-    classed by its kind as ``OVERRIDE``, ``CONDITION`` (update or merge),
+    the previous step's output, initially the target's expected value), its
+    kind: ``OVERRIDE``, ``CONDITION`` (update or merge),
     ``CALCULATION`` or ``UNKNOWN``. Percent is delta / expected x 100, 0 when
     expected is 0.
     """
@@ -365,32 +364,16 @@ def locate_discrepancy(
         .when(kind.isin("CALCULATION", "ARITHMETIC"), F.lit("CALCULATION"))
         .otherwise(F.lit("UNKNOWN"))
     )
-    flagged = s.withColumns(
-        {
-            "_fail": F.when(missing, F.lit(0)).when(is_true(diverges), F.lit(1)),
-            "_cause": F.when(missing, F.lit("MISSING_DATA")).otherwise(cause),
-        }
-    ).filter(F.col("_fail").isNotNull())
-    first_missing = flagged.filter(F.col("_fail") == 0).groupBy(*key).agg(
-        F.min("step").alias("_m_step")
-    )
-    first_div = flagged.filter(F.col("_fail") == 1).groupBy(*key).agg(
-        F.min_by(F.struct("step", "_cause"), "step").alias("_d")
-    )
-    out = (
-        targets.join(first_missing, list(key), "left")
-        .join(first_div, list(key), "left")
-        .withColumn("delta", F.col("expected") - F.col("actual"))
-    )
+    failing = s.filter(missing | is_true(diverges)).withColumn("_cause", F.when(missing, F.lit("MISSING_DATA")).otherwise(cause))
+    first = failing.groupBy(*key).agg(F.min_by(F.struct("step", "_cause"), "step").alias("_d"))
+    out = targets.join(first, list(key), "left").withColumn("delta", F.col("expected") - F.col("actual"))
     within = is_true(F.abs(F.col("delta")) <= F.lit(tol))
     out = out.withColumns(
         {
             "cause": F.when(within, F.lit("NONE"))
-            .when(F.col("_m_step").isNotNull(), F.lit("MISSING_DATA"))
             .when(F.col("_d").isNotNull(), F.col("_d._cause"))
             .otherwise(F.lit("UNKNOWN")),
             "step": F.when(within, F.lit(None).cast("int"))
-            .when(F.col("_m_step").isNotNull(), F.col("_m_step"))
             .otherwise(F.col("_d.step")),
             "delta": F.when(within, F.lit(0.0)).otherwise(F.col("delta").cast("double")),
         }

@@ -12,6 +12,7 @@ session's shared work folder and only re-extract files whose text changed.
 from __future__ import annotations
 
 import os
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import lineage as L
 from ledgerlens.operators import search as S
 from ledgerlens.operators import tables as T
+from ledgerlens.operators import variables
 from ledgerlens.session import checkpoint_root, new_work_dir
 from ledgerlens.sources.warehouse import read_table
 
@@ -494,7 +496,7 @@ def ambiguous_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return col_rows.unionByName(tab_rows)
 
 
-def upstream_variables(spark: SparkSession, base_dir: str, max_depth: int = 10) -> DataFrame:
+def upstream_variables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scalar assignments that feed each routine's table statements, transitively.
 
     Depth 1 holds variables whose assignment is referenced by a table
@@ -519,7 +521,7 @@ def upstream_variables(spark: SparkSession, base_dir: str, max_depth: int = 10)
                              F.regexp_extract_all(F.regexp_extract("_abody", r":=([\s\S]*)$", 1),
                                                   F.lit(r"([A-Za-z_][\w$]*)"), 1), lambda w: F.upper(w)))).alias("variable"))
     known = assigns.select("v_routine", "variable").distinct()
-    for depth in range(2, max_depth + 1):
+    for depth in count(2):
         nxt = (
             frontier.select("v_routine", F.col("variable").alias("_from"))
             .join(rhs, ["v_routine", "_from"]).select("v_routine", "variable").distinct()
@@ -578,21 +580,17 @@ def passthrough_collapse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def variable_line_trace(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For every assigned variable, the lines that use it or its aliases, tagged.
+    """For every variable of a routine, the lines of its file that mention it or what it feeds.
 
-    Seeds are the variables of scalar assignments. Aliases grow for up to
-    five passes through ``:=``, ``INTO`` and ``SET`` lines anywhere in the
-    corpus; raw lines are tagged, so commented-out uses are reported too.
+    Values are followed through five assignments at most, and never into
+    another file: variables of one name in two routines are different variables.
     """
     src = _sources(spark, base_dir)
-    raw = L.source_lines(src).join(src.select("file_path", "v_routine"), "file_path")
-    seeds = _statements(spark, base_dir).filter(F.col("kind") == "ASSIGN").select(
-        F.col("target").alias("seed")
-    ).distinct()
-    aliases = L.expand_aliases(seeds, L.alias_steps(raw), passes=5)
-    tagged = L.tag_variable_lines(raw, aliases)
-    return tagged.select("seed", "v_routine", "file_path", "line_no", "operation", "aliases",
-                         F.trim("line").alias("text"))
+    checkpoint_root(spark)
+    statements = _statements(spark, base_dir).checkpoint()
+    assignments = L.column_assignments(statements)
+    names = variables.fed_names(assignments, passes=5)
+    return variables.mentions(src, statements, assignments, names)
 
 
 def audit_answers_against_corpus(spark: SparkSession, answers: DataFrame, sources: DataFrame) -> DataFrame:

@@ -220,9 +220,9 @@ FROM product_positions GROUP BY fic_mis_date, v_lv_code
 
 
 def approx_distinct_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate distinct accounts per date and ledger code (HyperLogLog++, 1% error)."""
+    """Approximate distinct accounts per date and ledger code (sketches of 2^14 registers, under 1% error)."""
     return _positions(spark, base_dir).groupBy("fic_mis_date", "v_gl_code").agg(
-        F.approx_count_distinct("v_account_number", rsd=0.01).cast("bigint").alias("n_accounts")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("v_account_number", 14)), F.lit(0)).cast("bigint").alias("n_accounts")
     )
 
 
@@ -317,7 +317,7 @@ def guarded_list(spark: SparkSession, base_dir: str) -> DataFrame:
         .otherwise(F.lit("ok"))
     )
     requests = requests.withColumn("status", status)
-    ok = R.broadcast_if_small(requests.filter(F.col("status") == "ok"))
+    ok = requests.filter(F.col("status") == "ok")
     listed = pos.join(ok, ["fic_mis_date", "v_lv_code"], "inner")
     w = Window.partitionBy("fic_mis_date", "v_lv_code").orderBy(
         F.col("v_account_number").asc_nulls_last(),
@@ -707,7 +707,7 @@ def head_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     pos = _positions(spark, base_dir)
     coa = read_table(spark, base_dir, "coa_details")
     cats = coa.groupBy("v_gl_code").agg(F.min("v_gl_head_category").alias("_cat"))
-    rows = pos.join(R.broadcast_if_small(cats), "v_gl_code", "inner")
+    rows = pos.join(cats, "v_gl_code", "inner")
     out = R.head_rollup(
         rows,
         ["fic_mis_date", "v_lv_code"],
@@ -779,9 +779,10 @@ def split_sub_exposures(spark: SparkSession, base_dir: str) -> DataFrame:
     and entity. Mitigants cover the exposure's positive balance in account
     order; what is left is an uncovered row keyed by the negated account.
     """
-    pos = _positions(spark, base_dir).select(
-        "fic_mis_date", "v_lv_code", "v_account_number", "v_orig_acct_no", "n_eop_bal"
-    )
+    # A restated account counts once, with its latest balance.
+    pos = _positions(spark, base_dir).groupBy(
+        "fic_mis_date", "v_lv_code", "v_account_number", "v_orig_acct_no"
+    ).agg(F.max_by("n_eop_bal", F.struct("load_ts", "n_eop_bal")).alias("n_eop_bal"))
     exposures = pos.filter(F.col("v_orig_acct_no").isNull()).select(
         "fic_mis_date", "v_lv_code", "v_account_number", F.col("n_eop_bal").alias("n_exposure")
     )

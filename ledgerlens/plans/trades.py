@@ -464,7 +464,7 @@ def assign_risk_weights(spark: SparkSession, base_dir: str) -> DataFrame:
         .distinct()
         .withColumn("party_type_known", F.lit(True))
     )
-    out = rated.join(R.broadcast_if_small(known), "_party_code", "left").join(
+    out = rated.join(known, "_party_code", "left").join(
         F.broadcast(_grade_weights(spark)), ["party_type", "v_rating_grade"], "left"
     )
     weight = F.when(F.col("party_type_known").isNotNull(), F.col("risk_weight"))
@@ -532,7 +532,6 @@ def expand_legs(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     out = R.expand_legs(
         t, legs, "v_product_type", "v_product_type", ["n_notional", "n_mtm"], "weight",
-        order=("leg_id",),
     )
     return out.select(
         "fic_mis_date", "n_trade_skey", "v_product_type", "leg_no",

@@ -102,10 +102,38 @@ def test_column_trace_and_collapse(spark, base):
 
 
 def test_variable_line_trace(spark, base):
-    got = {(r.seed, r.line_no): (r.operation, r.aliases)
-           for r in lineage.variable_line_trace(spark, base).collect() if r.v_routine == "LOAD_X"}
-    assert got[("LN_RATE", 2)] == ("ASSIGN", ["LN_RATE"])
-    assert got[("LN_RATE", 3)] == ("ASSIGN", ["LN_BASE", "LN_RATE"])
-    # An INSERT ... SELECT line holds both SELECT and INTO, which the
-    # operation rules read as SELECT_INTO.
-    assert got[("LN_RATE", 4)][0] == "SELECT_INTO"
+    rows = lineage.variable_line_trace(spark, base).collect()
+    got = {(r.seed, r.line_no): (r.operation, r.sets, r.aliases) for r in rows if r.v_routine == "LOAD_X"}
+    assert got[("LN_RATE", 2)] == ("ASSIGN", True, ["LN_RATE"])
+    assert got[("LN_RATE", 3)] == ("ASSIGN", True, ["LN_BASE", "LN_RATE"])
+    assert got[("LN_RATE", 4)] == ("INSERT", True, ["LN_BASE", "N_RATE"])
+    assert ("LN_BASE", 2) not in got
+    assert {r.v_routine for r in rows} == {"LOAD_X"}
+
+
+# Made up for the test: one variable name in two routines, and a chain of twelve variables.
+TWO = {
+    "A": "BEGIN\n  v_x := 1;\n  -- v_x is old\n  IF v_x > 0 THEN\n  v_y := v_x;\n  END IF;\nEND;\n" + " " * 40,
+    "B": "BEGIN\n  v_x := 2;\n  v_z := v_x;\nEND;\n" + " " * 40,
+    "C": "BEGIN\n" + "".join(f"  v_{k} := v_{k + 1};\n" for k in range(1, 12)) + "  v_12 := 5;\n  UPDATE T SET N = v_1;\nEND;\n",
+}
+
+
+@pytest.fixture(scope="module")
+def two(spark, tmp_path_factory):
+    d = str(tmp_path_factory.mktemp("variables"))
+    rows = [(f"m/{k}.sql", "S", "M", k, text, dt.datetime(2024, 1, 1)) for k, text in TWO.items()]
+    spark.createDataFrame(rows, SCHEMAS["sql_sources"]).write.parquet(os.path.join(d, "sql_sources.parquet"))
+    return d
+
+
+def test_variables_stay_in_their_routine(spark, two):
+    got = {(r.v_routine, r.line_no): (r.operation, r.aliases) for r in lineage.variable_line_trace(spark, two).collect() if r.seed == "V_X"}
+    assert got == {
+        ("A", 2): ("ASSIGN", ["V_X"]), ("A", 3): ("COMMENT", ["V_X"]), ("A", 4): ("CONTROL", ["V_X"]), ("A", 5): ("ASSIGN", ["V_X", "V_Y"]),
+        ("B", 2): ("ASSIGN", ["V_X"]), ("B", 3): ("ASSIGN", ["V_X", "V_Z"])}
+
+
+def test_upstream_variables_follow_long_chains(spark, two):
+    got = {r.variable: r.depth for r in lineage.upstream_variables(spark, two).collect() if r.v_routine == "C"}
+    assert got == {f"V_{k}": k for k in range(1, 13)}
