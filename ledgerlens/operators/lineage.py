@@ -31,7 +31,7 @@ READ_FORMS = r"(?i)\b(?:FROM|USING|JOIN)\s+" + NAME
 # Quoted business codes: ledger codes (9 digits) and capital heads.
 CODE_LITERAL = r"'(\d{9}|CAPH?\d{3,4})'"
 # A call: SCHEMA.NAME( outside comments.
-CALL_FORM = r"\b[A-Za-z_][A-Za-z0-9_$#]*\.([A-Za-z_][A-Za-z0-9_$#]*)\s*\("
+CALL_FORM = r"\b[A-Za-z_][A-Za-z0-9_$#]*\.([A-Za-z_][A-Za-z0-9_$#]*)\("
 # Words that can stand before '(' after a dot but are not routines.
 SQL_KEYWORDS = [
     "SELECT", "FROM", "WHERE", "AND", "OR", "NOT", "IN", "EXISTS", "VALUES", "INTO", "SET",
@@ -236,13 +236,17 @@ def literal_index(lines: DataFrame) -> DataFrame:
 
 
 def call_edges(lines: DataFrame) -> DataFrame:
-    """Direct calls ``SCHEMA.NAME(`` per routine: ``caller, callee`` (upper-cased)."""
+    """Direct calls ``SCHEMA.NAME(`` per routine: ``caller, callee`` (upper-cased).
+
+    A routine's own name, as in its ``CREATE`` header, is no call, also where a
+    second file holds the routine.
+    """
     callees = F.regexp_extract_all(blank_quotes(F.col("code")), F.lit(CALL_FORM), 1)
     own = F.upper(routine_from_path(F.col("file_path")))
     return (
         lines.select(F.upper("v_routine").alias("caller"), own.alias("_own"), F.explode(callees).alias("_c"))
         .select("caller", "_own", F.upper("_c").alias("callee"))
-        .filter(~F.col("callee").isin(SQL_KEYWORDS) & (F.col("callee") != F.col("_own")))
+        .filter(~F.col("callee").isin(SQL_KEYWORDS) & (F.col("callee") != F.col("_own")) & (F.col("callee") != F.col("caller")))
         .select("caller", "callee")
         .distinct()
     )

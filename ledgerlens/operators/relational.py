@@ -858,19 +858,18 @@ def ranged_row_number(
     group: Sequence[str],
     order: Sequence[Column],
     alias: str,
-    n_ranges: int = 64,
 ) -> DataFrame:
     """``row_number()`` per group in ``order`` that never puts a group in one task.
 
-    Rows are range-partitioned on (group, order) into ``n_ranges`` parts,
+    Rows are range-partitioned on (group, order) into as many parts as shuffles have,
     numbered inside each part, and shifted by the row counts of the earlier
-    parts of the same group. The counts table has at most ``n_ranges`` rows
+    parts of the same group. The counts table has one row for each part
     per group, so even a group holding most rows (or the whole table, with
     ``group=[]``) is numbered by many tasks. ``order`` must be a total order
     for the numbers to be deterministic.
     """
     keys = [F.col(g) for g in group]
-    parted = df.repartitionByRange(n_ranges, *keys, *order).withColumn("_rp", F.spark_partition_id())
+    parted = df.repartitionByRange(*keys, *order).withColumn("_rp", F.spark_partition_id())
     # Materialised once: the range bounds come from a sample, and the numbers
     # and the part sizes must be taken from the same partitioning.
     checkpoint_root(df.sparkSession)

@@ -23,28 +23,16 @@ def partition_dir(table_path: str, column: str, value) -> str:
     return os.path.join(table_path, f"{column}={value}")
 
 
-def write_partitioned(
-    df: DataFrame,
-    table_path: str,
-    column: str | Sequence[str],
-    spread_keys: Sequence[str] = (),
-    spread: int = 1,
-) -> None:
+def write_partitioned(df: DataFrame, table_path: str, column: str | Sequence[str]) -> None:
     """Write ``df`` partitioned by ``column`` (one or several), replacing only
     the partitions present in ``df``.
 
-    Rows are first clustered by the partition columns, so each partition is
-    written by few tasks instead of every task writing a file into every
-    partition. With ``spread_keys`` a partition value is further spread over
-    ``spread`` tasks by a hash of those keys, so one very large partition
-    (a busy reporting date) is not written by a single task.
+    Rows are first brought together by the partition columns, so few tasks write
+    each partition. Adaptive execution splits a large partition by its size.
     """
     columns = [column] if isinstance(column, str) else list(column)
-    cluster = [F.col(c) for c in columns]
-    if spread_keys and spread > 1:
-        cluster.append(F.pmod(F.xxhash64(*[F.col(k) for k in spread_keys]), F.lit(spread)))
     (
-        df.repartition(*cluster)
+        df.hint("rebalance", *columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*columns)
@@ -204,13 +192,12 @@ def assign_keys(
     codes: DataFrame,
     code_col: str,
     key_col: str,
-    salt_buckets: int = 64,
 ) -> DataFrame:
     """Surrogate keys for unseen codes, continuing after the largest existing key.
 
     New codes (distinct, non-NULL, absent from ``dim``) are numbered densely
     in ascending binary order of the code. The numbering is a global row
-    number computed by range partitions (``salt_buckets`` of them), never in a
+    number computed by range partitions, never in a
     single-partition window.
     """
     existing = dim.select(code_col).filter(F.col(code_col).isNotNull())
@@ -221,7 +208,7 @@ def assign_keys(
         .join(existing, code_col, "left_anti")
     )
     max_key = dim.agg(F.max(key_col)).first()[0] or 0
-    numbered = ranged_row_number(new, [], [F.col(code_col)], "_rn", n_ranges=salt_buckets).select(
+    numbered = ranged_row_number(new, [], [F.col(code_col)], "_rn").select(
         code_col, (F.lit(max_key) + F.col("_rn")).cast("bigint").alias(key_col)
     )
     return dim.select(code_col, key_col).unionByName(numbered)

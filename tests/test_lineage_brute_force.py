@@ -143,9 +143,9 @@ def test_call_graph(spark, base):
     for r in src:
         own = re.sub(r"\.sql$", "", r["file_path"].split("/")[-1], flags=re.I).upper()
         text = re.sub(r"'(?:[^']|'')*'", "''", _blank_comments(r["text"]))
-        for m in re.finditer(r"\b[A-Za-z_][\w$#]*\.([A-Za-z_][\w$#]*)\s*\(", text):
+        for m in re.finditer(r"\b[A-Za-z_][\w$#]*\.([A-Za-z_][\w$#]*)\(", text):
             name = m.group(1).upper()
-            if name not in SQL_KEYWORDS and name != own:
+            if name not in SQL_KEYWORDS and name not in (own, r["v_routine"].upper()):
                 calls[r["v_routine"].upper()].add(name)
     exp = set()
     for root in known:

@@ -21,11 +21,11 @@ def _data(spark):
 def test_ranged_row_number_matches_window(spark):
     df = _data(spark)
     order = [F.col("k"), F.col("id")]
-    got = {(r.g, r.id): r.rn for r in R.ranged_row_number(df, ["g"], order, "rn", n_ranges=7).collect()}
+    got = {(r.g, r.id): r.rn for r in R.ranged_row_number(df, ["g"], order, "rn").collect()}
     w = Window.partitionBy("g").orderBy(*order)
     exp = {(r.g, r.id): r.rn for r in df.withColumn("rn", F.row_number().over(w)).collect()}
     assert got == exp
-    glob = {r.id: r.rn for r in R.ranged_row_number(df, [], order, "rn", n_ranges=5).collect()}
+    glob = {r.id: r.rn for r in R.ranged_row_number(df, [], order, "rn").collect()}
     assert glob == {r.id: r.rn for r in df.withColumn("rn", F.row_number().over(Window.orderBy(*order))).collect()}
 
 
