@@ -242,59 +242,35 @@ def positions_from_ledger(
 ) -> DataFrame:
     """Synthetic position rows from ledger balances and the chart of accounts.
 
-    Arms, unioned with ``UNION`` semantics (identical rows collapse):
-
-    1. asset and liability codes: one position per ledger row, the account id
-       concatenated from product, code, entity, branch and ``id_suffix`` (a
-       NULL part counts as empty, as the source dialect concatenates), origin
-       by category;
-    2. off-balance codes: the same, with a maturity ``maturity_days`` after
-       the reporting date;
-    3. codes in ``zero_categories``: balance forced to 0 (zero override);
-    4. codes missing from the chart: origin ``GL_UNMAPPED``.
-
-    The chart is deduplicated to one row per code (smallest category) and
-    broadcast.
+    Every ledger row becomes a position; identical positions collapse. The account id joins
+    product, code, entity, branch and ``id_suffix``, where a missing part counts as empty.
+    The origin names the code's category:
+
+    * ``GL_<category>`` with the ledger's balance; off-balance codes mature
+      ``maturity_days`` after the reporting date;
+    * ``GL_ZERO_OVERRIDE`` with balance 0 for codes in ``zero_categories``;
+    * ``GL_UNCATEGORISED`` for codes whose chart row has no category;
+    * ``GL_UNMAPPED`` for codes missing from the chart.
+
+    A code that the chart lists twice takes its smallest category and business line.
     """
-    chart = (
-        accounts.groupBy("v_gl_code").agg(
-            F.min("v_gl_head_category").alias("_cat"), F.min("v_lob_code").alias("_lob")
-        )
-    )
-    j = ledger.join(chart, "v_gl_code", "left")
-    acct = F.concat_ws("", "v_prod_code", "v_gl_code", "v_lv_code", "v_branch_code", F.lit(id_suffix))
-    base = j.select(
-        "fic_mis_date",
-        acct.alias("v_account_number"),
-        "v_lv_code",
-        "v_gl_code",
-        F.col("_lob").alias("v_lob_code"),
-        "v_branch_code",
-        "v_ccy_code",
-        F.col("_cat").alias("_cat"),
-        F.col("n_amount_lcy").alias("n_eop_bal"),
-    )
-    arm1 = base.filter(F.col("_cat").isin("ASSET", "LIABILITY")).withColumns(
-        {
-            "v_data_origin": F.concat(F.lit("GL_"), F.col("_cat")),
-            "d_maturity_date": F.lit(None).cast("date"),
-        }
+    chart = accounts.groupBy("v_gl_code").agg(
+        F.min("v_gl_head_category").alias("_category"), F.min("v_lob_code").alias("v_lob_code"), F.lit(True).alias("_listed")
     )
-    arm2 = base.filter(F.col("_cat") == "OFF_BALANCE").withColumns(
-        {
-            "v_data_origin": F.lit("GL_OFF_BALANCE"),
-            "d_maturity_date": F.date_add("fic_mis_date", maturity_days),
-        }
+    category = F.col("_category")
+    zero = F.coalesce(category.isin(*zero_categories), F.lit(False))
+    origin = (
+        F.when(F.col("_listed").isNull(), "GL_UNMAPPED")
+        .when(category.isNull(), "GL_UNCATEGORISED")
+        .when(zero, "GL_ZERO_OVERRIDE")
+        .otherwise(F.concat(F.lit("GL_"), category))
     )
-    arm3 = base.filter(F.col("_cat").isin(*zero_categories)).withColumns(
-        {
-            "v_data_origin": F.lit("GL_ZERO_OVERRIDE"),
-            "n_eop_bal": F.lit(0).cast("decimal(22,3)"),
-            "d_maturity_date": F.lit(None).cast("date"),
-        }
-    )
-    arm4 = base.filter(F.col("_cat").isNull()).withColumns(
-        {"v_data_origin": F.lit("GL_UNMAPPED"), "d_maturity_date": F.lit(None).cast("date")}
-    )
-    out = arm1.unionByName(arm2).unionByName(arm3).unionByName(arm4).drop("_cat")
-    return out.distinct()
+    return ledger.join(chart, "v_gl_code", "left").select(
+        "fic_mis_date",
+        F.concat_ws("", "v_prod_code", "v_gl_code", "v_lv_code", "v_branch_code", F.lit(id_suffix)).alias("v_account_number"),
+        "v_lv_code", "v_gl_code", "v_lob_code", "v_branch_code", "v_ccy_code",
+        F.when(zero, F.lit(0).cast("decimal(22,3)")).otherwise(F.col("n_amount_lcy")).alias("n_eop_bal"),
+        origin.alias("v_data_origin"),
+        F.when(category == "OFF_BALANCE", F.date_add("fic_mis_date", maturity_days)).alias("d_maturity_date"),
+    ).distinct()
+

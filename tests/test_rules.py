@@ -8,7 +8,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 from ledgerlens.operators import relational as R
-from ledgerlens.operators import trace
+from ledgerlens.operators import staging, trace
 from ledgerlens.plans import positions, trades
 from ledgerlens.sources.warehouse import SCHEMAS
 from tests.conftest import duck_rows
@@ -56,3 +56,16 @@ def test_the_earliest_failing_step_is_named(spark):
     targets = spark.createDataFrame([("k", 100.0, 0.0)], "key string, expected double, actual double")
     [r] = trace.locate_discrepancy(df, targets, ["key"]).collect()
     assert (r.cause, r.step) == ("OVERRIDE", 2)
+
+
+def test_every_ledger_row_becomes_a_position(spark):
+    day = dt.date(2024, 1, 31)
+    codes = ["ASSET", "EQUITY", "INCOME", "EXPENSE", "OFF_BALANCE", "CONTRA", None, "missing"]
+    ledger = spark.createDataFrame(
+        [(day, str(i), "LE01", None, "PKR", "P", Decimal(10 + i)) for i in range(len(codes))] * 2,
+        "fic_mis_date date, v_gl_code string, v_lv_code string, v_branch_code string, v_ccy_code string, v_prod_code string, n_amount_lcy decimal(22,3)")
+    chart = spark.createDataFrame([(str(i), c, "L") for i, c in enumerate(codes[:-1])], "v_gl_code string, v_gl_head_category string, v_lob_code string")
+    found = {r.v_gl_code: (r.v_data_origin, int(r.n_eop_bal), r.d_maturity_date) for r in staging.positions_from_ledger(ledger, chart).collect()}
+    assert found == {
+        "0": ("GL_ASSET", 10, None), "1": ("GL_EQUITY", 11, None), "2": ("GL_INCOME", 12, None), "3": ("GL_EXPENSE", 13, None),
+        "4": ("GL_OFF_BALANCE", 14, day + dt.timedelta(365)), "5": ("GL_ZERO_OVERRIDE", 0, None), "6": ("GL_UNCATEGORISED", 16, None), "7": ("GL_UNMAPPED", 17, None)}
