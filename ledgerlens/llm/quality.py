@@ -103,7 +103,8 @@ def score_quality(docs: DataFrame, learn_from: DataFrame, labels: DataFrame) ->
     """Add ``score`` to ``docs`` (without its text): how likely ``quality`` is 1, as ``labels`` mark texts of ``learn_from``."""
     known = labelled_texts(learn_from, labels, "quality", TEXTS)
     if len(known):
-        x, counts = passages(*text_bytes(pa.array(known["text"], pa.string())))
+        parts = [passages(*text_bytes(pa.array(known["text"][low:low + 256], pa.string()))) for low in range(0, len(known), 256)]
+        x, counts = (np.concatenate(p) for p in zip(*parts))
         net = train(x, counts, known["y"].to_numpy(float), known["weight"].to_numpy(float))
 
     def score(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
