@@ -4,29 +4,22 @@ The corpus is a DataFrame with one row per source file. Everything here is a
 Spark job over that table: files are split into numbered lines, comments are
 blanked with a token regex (JVM side), and table writes and reads, quoted
 business codes and routine calls are found per line with regular expressions.
-Only statement boundaries and ``IF`` nesting, which need a sequential scan of
-one file, run in a small per-document Python helper through ``mapInPandas``;
-each file is independent, so that pass scales with the number of files.
+Statements and what they assign come from :mod:`ledgerlens.operators.statements`.
 Cross-file work (edges, levels, call paths, coverage) is joins and
 aggregates.
 """
 
 from __future__ import annotations
 
-import re
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens.operators.relational import forward_fill, ranged_row_number
+from ledgerlens.operators.statements import NAME, assigned_columns, blank_comments
 from ledgerlens.session import checkpoint_root
 
-# A table or variable name: letters, digits, '_' and '$', optionally qualified
-# by a schema; group 1 keeps the part after the last dot.
-NAME = r"(?:[A-Za-z0-9_$]+\.)*([A-Za-z0-9_$]+)"
-WRITE_FORMS = r"(?i)\b(?:INSERT\s+INTO|UPDATE|MERGE\s+INTO|DELETE\s+FROM)\s+" + NAME
+# The SET of a merge's UPDATE SET is a keyword, not a table.
+WRITE_FORMS = r"(?i)\b(?:INSERT\s+INTO|UPDATE(?!\s+SET\b)|MERGE\s+INTO|DELETE\s+FROM)\s+" + NAME
 READ_FORMS = r"(?i)\b(?:FROM|USING|JOIN)\s+" + NAME
 # Quoted business codes: ledger codes (9 digits) and capital heads.
 CODE_LITERAL = r"'(\d{9}|CAPH?\d{3,4})'"
@@ -41,25 +34,6 @@ SQL_KEYWORDS = [
     "UPPER", "LOWER", "GREATEST", "LEAST", "ABS", "CAST", "OVER", "PARTITION",
 ]
 
-# Comment blanking: the text is cut into tokens (quoted literals, line and
-# block comments, runs of other text); comment tokens have every character
-# but newlines replaced by a blank, so line numbers and columns are kept and
-# text inside quotes is never taken for a comment.
-_TOKEN = r"'(?:[^']|'')*(?:'|\z)|--[^\n]*|/\*[\s\S]*?(?:\*/|\z)|[^'/-]+|[\s\S]"
-
-
-def blank_comments(text: Column) -> Column:
-    """``text`` with ``--`` and ``/* */`` comments blanked, quotes respected."""
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    blanked = F.transform(
-        tokens,
-        lambda t: F.when(
-            t.startswith("--") | t.startswith("/*"), F.regexp_replace(t, r"[^\n]", " ")
-        ).otherwise(t),
-    )
-    return F.array_join(blanked, "")
-
-
 def blank_quotes(line: Column) -> Column:
     """A line with the content of quoted literals blanked (quotes kept)."""
     return F.regexp_replace(line, r"'(?:[^']|'')*'", "''")
@@ -296,217 +270,25 @@ def call_paths(calls: DataFrame, known: DataFrame, max_depth: int = 3) -> DataFr
     return found.select(F.col("origin").alias("caller"), "callee", "depth", "status")
 
 
-# ---------------------------------------------------------------------------
-# Statement extraction (per-document scan)
-# ---------------------------------------------------------------------------
-
-_START = re.compile(r"^\s*(INSERT|UPDATE|MERGE|DELETE)\b", re.I)
-_ASSIGN = re.compile(r"^\s*([A-Za-z_][A-Za-z0-9_$#]*(?:\.[A-Za-z_][A-Za-z0-9_$#]*)*)\s*:=")
-_TARGET = re.compile(
-    r"^\s*(?:INSERT\s+INTO|UPDATE|MERGE\s+INTO|DELETE\s+FROM)\s+" + NAME, re.I
-)
-_DELETE_HEAD = re.compile(r"^\s*DELETE\s+FROM\s+" + NAME, re.I)
-_READ = re.compile(r"\b(?:FROM|USING|JOIN)\s+" + NAME, re.I)
-_QUOTED = re.compile(r"'(?:[^']|'')*'")
-_IF_OPEN = re.compile(r"^\s*IF\b", re.I)
-_IF_CLOSE = re.compile(r"\bEND\s+IF\b", re.I)
-_MONTH = re.compile(
-    r"EXTRACT\s*\(\s*MONTH\s+FROM[^)]*\)\s*(?:=|<>|!=|<=|>=|<|>)\s*(\d+)"
-    r"|(\d+)\s*(?:=|<>|!=|<=|>=|<|>)\s*EXTRACT\s*\(\s*MONTH\b",
-    re.I,
-)
-
-STATEMENT_SCHEMA = T.StructType(
-    [
-        T.StructField("file_path", T.StringType()),
-        T.StructField("line_start", T.IntegerType()),
-        T.StructField("line_end", T.IntegerType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("target", T.StringType()),
-        T.StructField("sources", T.ArrayType(T.StringType())),
-        T.StructField("month_guard", T.IntegerType()),
-        T.StructField("body", T.StringType()),
-        T.StructField("error", T.StringType()),
-    ]
-)
-
-
-def _semicolon_outside_quotes(line: str) -> int:
-    """Position of the first ``;`` outside single quotes (the line length if none)."""
-    quoted = False
-    for pos, ch in enumerate(line):
-        if ch == "'":
-            quoted = not quoted
-        elif ch == ";" and not quoted:
-            return pos
-    return len(line)
-
-
-def _scan_document(path: str, code: str) -> list[tuple]:
-    """Statements of one comment-blanked document (see :func:`extract_statements`)."""
-    lines = code.split("\n")
-    if code.endswith("\n"):
-        lines = lines[:-1]
-    plain = [_QUOTED.sub("''", ln) for ln in lines]
-    # IF blocks: stack of (opening line, month number or None).
-    guards: list[int | None] = [None] * len(lines)
-    stack: list[int | None] = []
-    for i, ln in enumerate(plain):
-        if _IF_OPEN.match(ln):
-            m = _MONTH.search(ln)
-            stack.append(int(m.group(1) or m.group(2)) if m else None)
-        guards[i] = next((g for g in reversed(stack) if g is not None), None)
-        if _IF_CLOSE.search(ln) and stack:
-            stack.pop()
-    rows = []
-    for i, ln in enumerate(plain):
-        m = _START.match(ln)
-        a = None if m else _ASSIGN.match(ln)
-        if not m and not a:
-            continue
-        end = next((j for j in range(i, len(plain)) if ";" in plain[j]), None)
-        if end is None:
-            rows.append((path, i + 1, None, None, None, None, None, None, "unterminated statement"))
-            continue
-        span = plain[i : end + 1]
-        span[-1] = span[-1].split(";", 1)[0]
-        body_lines = lines[i : end + 1]
-        body_lines[-1] = body_lines[-1][: _semicolon_outside_quotes(body_lines[-1])]
-        body = "\n".join(body_lines)
-        if m:
-            kind = m.group(1).upper()
-            t = _TARGET.match(span[0])
-            target = t.group(1).upper() if t else None
-            if kind == "DELETE":
-                span[0] = _DELETE_HEAD.sub(" ", span[0], count=1)
-        else:
-            kind = "ASSIGN"
-            target = a.group(1).split(".")[-1].upper()
-        sources = sorted({s.upper() for s in _READ.findall("\n".join(span))})
-        rows.append((path, i + 1, end + 1, kind, target, sources, guards[i], body, None))
-    return rows
-
-
-def _scan_partition(batches):
-    for pdf in batches:
-        out = []
-        for path, code in zip(pdf["file_path"], pdf["code"]):
-            try:
-                out.extend(_scan_document(path, code or ""))
-            except Exception as exc:  # a malformed document becomes an error row
-                out.append((path, None, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}"))
-        yield pd.DataFrame(out, columns=[f.name for f in STATEMENT_SCHEMA.fields])
-
-
-def extract_statements(sources: DataFrame) -> DataFrame:
-    """Insert, update, merge, delete and scalar-assignment statements of every file.
-
-    Comments are blanked first (line numbers kept). A statement starts on a
-    line whose first word is ``INSERT``, ``UPDATE``, ``MERGE`` or ``DELETE``, or
-    whose first token is an identifier followed by ``:=``; it ends at the first
-    ``;`` outside quotes at or after its start. ``target`` is the written table
-    (or assigned variable), ``sources`` the sorted distinct names after
-    ``FROM``, ``JOIN`` or ``USING`` in the span (the table of ``DELETE FROM``
-    excluded), ``month_guard`` the month number of an enclosing ``IF`` on
-    ``EXTRACT(MONTH ...)`` and ``body`` the comment-blanked statement text.
-    Rows that could not be parsed carry ``error``.
-    """
-    docs = sources.select("file_path", blank_comments(F.col("text")).alias("code"))
-    return docs.mapInPandas(_scan_partition, STATEMENT_SCHEMA)
-
-
 # ---------------------------------------------------------------------------
 # Column assignments
 # ---------------------------------------------------------------------------
 
-ASSIGNMENT_SCHEMA = T.StructType(
-    [
-        T.StructField("file_path", T.StringType()),
-        T.StructField("line_start", T.IntegerType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("expression", T.StringType()),
-    ]
-)
-_SET_CLAUSE = re.compile(r"\bSET\b(.*?)(?:\bWHERE\b|$)", re.I | re.S)
-_INSERT_COLS = re.compile(r"^\s*INSERT\s+INTO\s+[\w$.]+\s*\(([^)]*)\)\s*(.*)$", re.I | re.S)
-_SELECT_LIST = re.compile(r"\bSELECT\b(.*?)\bFROM\b", re.I | re.S)
-_PAIR = re.compile(r"^\s*(?:[\w$]+\.)?([\w$]+)\s*=\s*(.*?)\s*$", re.S)
-_ALIAS = re.compile(r"\s+AS\s+[\w$]+\s*$", re.I)
-
-
-def _split_top(text: str) -> list[str]:
-    """Split on commas outside parentheses and quotes."""
-    parts, depth, quote, cur = [], 0, False, []
-    for ch in text:
-        if ch == "'":
-            quote = not quote
-        elif not quote and ch == "(":
-            depth += 1
-        elif not quote and ch == ")":
-            depth -= 1
-        if ch == "," and depth == 0 and not quote:
-            parts.append("".join(cur))
-            cur = []
-        else:
-            cur.append(ch)
-    parts.append("".join(cur))
-    return [p.strip() for p in parts if p.strip()]
-
-
-def _assignments(kind: str, target: str, body: str) -> list[tuple[str, str]]:
-    """(column, expression) pairs a statement assigns."""
-    if kind == "ASSIGN":
-        return [(target, body.split(":=", 1)[1].strip())] if ":=" in body else []
-    if kind in ("UPDATE", "MERGE"):
-        m = _SET_CLAUSE.search(body)
-        if not m:
-            return []
-        out = []
-        for part in _split_top(m.group(1)):
-            p = _PAIR.match(part)
-            if p:
-                out.append((p.group(1).upper(), " ".join(p.group(2).split())))
-        return out
-    if kind == "INSERT":
-        m = _INSERT_COLS.match(body)
-        if not m:
-            return []
-        cols = [c.strip().upper() for c in m.group(1).split(",")]
-        sel = _SELECT_LIST.search(m.group(2))
-        if not sel:
-            return []
-        exprs = [_ALIAS.sub("", " ".join(e.split())) for e in _split_top(sel.group(1))]
-        return list(zip(cols, exprs)) if len(cols) == len(exprs) else []
-    return []
-
-
-def _assignment_partition(batches):
-    for pdf in batches:
-        out = []
-        for path, start, kind, target, body in zip(
-            pdf["file_path"], pdf["line_start"], pdf["kind"], pdf["target"], pdf["body"]
-        ):
-            for col, expr in _assignments(kind or "", target or "", body or ""):
-                out.append((path, int(start), col, expr))
-        yield pd.DataFrame(out, columns=[f.name for f in ASSIGNMENT_SCHEMA.fields])
-
 
 def column_assignments(statements: DataFrame) -> DataFrame:
     """Target column and expression of every assignment in the statements.
 
-    ``SET`` pairs of updates and merges, insert column lists paired with the
-    select list, and scalar assignments. Each expression is classed, first
-    match wins: ``FALLBACK`` (NVL, NVL2, COALESCE, DECODE), ``CONDITIONAL``
-    (CASE), ``ARITHMETIC`` (an operator outside quotes), ``VARIABLE_REFERENCE``
+    ``SET`` pairs of updates and merges, insert column lists paired with each
+    select list or with the values, and scalar assignments. Each expression is
+    classed, first match wins: ``FALLBACK`` (NVL, NVL2, COALESCE), ``CONDITIONAL``
+    (CASE, DECODE), ``ARITHMETIC`` (an operator outside quotes), ``VARIABLE_REFERENCE``
     (a bare name without a table alias), else ``DIRECT``.
     """
-    pairs = statements.select("file_path", "line_start", "kind", "target", "body").mapInPandas(
-        _assignment_partition, ASSIGNMENT_SCHEMA
-    )
+    pairs = assigned_columns(statements).filter(F.col("expression").isNotNull())
     expr = blank_quotes(F.col("expression"))
     cls = (
-        F.when(expr.rlike(r"(?i)\b(NVL2?|COALESCE|DECODE)\s*\("), F.lit("FALLBACK"))
-        .when(expr.rlike(r"(?i)\bCASE\b"), F.lit("CONDITIONAL"))
+        F.when(expr.rlike(r"(?i)\b(NVL2?|COALESCE)\s*\("), F.lit("FALLBACK"))
+        .when(expr.rlike(r"(?i)\bCASE\b|\bDECODE\s*\("), F.lit("CONDITIONAL"))
         .when(expr.rlike(r"[+*/]|[\w)]\s*-\s*[\w(]"), F.lit("ARITHMETIC"))
         .when(expr.rlike(r"^[A-Za-z_][\w$]*$"), F.lit("VARIABLE_REFERENCE"))
         .otherwise(F.lit("DIRECT"))

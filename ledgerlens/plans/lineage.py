@@ -21,6 +21,7 @@ from ledgerlens.operators import lineage as L
 from ledgerlens.operators import search as S
 from ledgerlens.operators import tables as T
 from ledgerlens.operators import variables
+from ledgerlens.operators.statements import expression_branches, extract_statements
 from ledgerlens.session import checkpoint_root, new_work_dir
 from ledgerlens.sources.warehouse import read_table
 
@@ -48,7 +49,7 @@ def source_corpus_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def extract_and_report(spark: SparkSession, sources: DataFrame, errors_path: str | None = None) -> DataFrame:
     """Statements of ``sources``; rows that failed to parse go to ``errors_path``."""
     checkpoint_root(spark)
-    stmts = L.extract_statements(sources).checkpoint()
+    stmts = extract_statements(sources).checkpoint()
     if errors_path is not None:
         stmts.filter(F.col("error").isNotNull()).select("file_path", "line_start", "error").write.mode(
             "overwrite"
@@ -59,7 +60,9 @@ def extract_and_report(spark: SparkSession, sources: DataFrame, errors_path: str
 def statement_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every insert, update, merge, delete and scalar assignment with its span."""
     errors = new_work_dir(spark, "statement_errors")
-    return extract_and_report(spark, _sources(spark, base_dir), errors).drop("body")
+    return extract_and_report(spark, _sources(spark, base_dir), errors).select(
+        "file_path", "line_start", "line_end", "kind", "target", "sources", "month_guard"
+    )
 
 
 def _access(spark: SparkSession, base_dir: str) -> DataFrame:

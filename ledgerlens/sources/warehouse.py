@@ -124,6 +124,19 @@ SCHEMAS: dict[str, T.StructType] = {
         "n_log_id bigint, v_batch_run_id string, v_task_name string, "
         "d_log_ts timestamp, v_severity string, v_message string"
     ),
+    "rule_sources": _schema("file_path string, v_schema string, v_routine string, text string"),
+    "entity_master": _schema(
+        "n_entity_skey bigint, v_entity_code string, v_consl_approach string, "
+        "f_regulatory_entity_ind string, n_shareholding_percent decimal(5,4)"
+    ),
+    "party_holdings": _schema(
+        "n_holding_skey bigint, fic_mis_date date, v_party_code string, "
+        "n_entity_skey bigint, n_shareholding_percent decimal(5,4)"
+    ),
+    "explanations": _schema(
+        "n_answer_id bigint, v_query_type string, v_question string, v_answer string, "
+        "routines array<string>, denials array<string>, hedges array<string>"
+    ),
     "events": _schema(
         "event_id bigint, ts timestamp, user_id bigint, event_type string, "
         "value double, props string"

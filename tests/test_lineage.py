@@ -11,6 +11,7 @@ import datetime as dt
 import pytest
 
 from ledgerlens.operators import lineage as L
+from ledgerlens.operators.statements import extract_statements
 
 ROUTINE_A = """-- schema: calc
 CREATE OR REPLACE FUNCTION CALC.ROUTINE_A (p VARCHAR2)
@@ -79,7 +80,7 @@ def test_comments_are_blanked_but_quotes_kept(sources):
 
 
 def test_statements(sources):
-    got = {(r.file_path.split("/")[-1], r.line_start): r for r in L.extract_statements(sources).collect()}
+    got = {(r.file_path.split("/")[-1], r.line_start): r for r in extract_statements(sources).collect()}
     a = {k[1]: v for k, v in got.items() if k[0].startswith("ROUTINE_A")}
     assert (a[8].kind, a[8].target, a[8].line_end, a[8].sources) == ("DELETE", "WORK_A", 8, [])
     assert (a[9].kind, a[9].target, a[9].line_end) == ("INSERT", "WORK_A", 11)
@@ -91,7 +92,8 @@ def test_statements(sources):
     b = {k[1]: v for k, v in got.items() if k[0].startswith("ROUTINE_B")}
     assert (b[4].kind, b[4].target, b[4].line_end, b[4].sources) == ("MERGE", "WORK_B", 5, ["WORK_A"])
     c = [v for k, v in got.items() if k[0].startswith("ROUTINE_C")]
-    assert len(c) == 1 and c[0].error is not None and c[0].line_end is None
+    # A statement that never ends reaches to the last line.
+    assert [(r.kind, r.target, r.line_end) for r in c] == [("UPDATE", "WORK_C", 2)]
 
 
 def test_table_access_and_edges(sources):
