@@ -1,112 +1,90 @@
 """Audit of stored explanations against the source corpus.
 
-An explanation (answer) cites routines, business codes, numbers and lines.
-Each answer is checked with column expressions and joins against what the
-corpus actually contains: codes must occur as quoted literals somewhere,
-cited routines must exist, numbers must occur in the cited routine's text,
-and the wording must neither hedge nor contradict itself. The confidence
-follows from the checks.
+An explanation cites codes, routines, numbers and lines. Each is checked against what the
+corpus holds, and the wording is searched for guesses and for claims that the source was
+missing. The confidence follows from the checks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Business codes written in an answer (unquoted): ledger codes and heads.
-ANSWER_CODE = r"\b(\d{9}|CAPH?\d{3,4})\b"
+# Business codes: ledger codes and capital heads.
+CODE = r"\b(\d{9}|CAPH?\d{3,4})\b"
 # Routine-like names: upper-case words joined by at least two underscores.
-ANSWER_ROUTINE = r"\b([A-Z][A-Z0-9]*(?:_[A-Z0-9]+){2,})\b"
-# Numbers that are neither codes nor line numbers.
-ANSWER_NUMBER = r"(?<![\w.])(\d+\.\d+|\d{1,8})(?![\w.])"
-LINE_CITATION = r"(?i)\blines?\s+\d+"
-HEDGING = r"(?i)\b(might|may|possibly|probably|perhaps|likely|appears? to|seems? to|not sure)\b"
-# Pairs of claims that cannot both hold for one value.
-CONTRADICTIONS = [
-    (r"(?i)\bincreases?\b", r"(?i)\bdecreases?\b"),
-    (r"(?i)\badds?\b", r"(?i)\bsubtracts?\b"),
-    (r"(?i)\bis computed\b", r"(?i)\bis not computed\b"),
-]
-
-
-def audit_answers(
-    answers: DataFrame,
-    known_codes: DataFrame,
-    known_routines: DataFrame,
-    known_tables: DataFrame,
-    routine_text: DataFrame,
-) -> DataFrame:
-    """Check each answer and assign a confidence.
-
-    ``answers``: ``answer_id, question_kind, routine, text`` (``routine`` is
-    the routine the answer explains, ``question_kind`` ``logic`` or ``data``).
-    ``known_codes``: ``code``; ``known_routines``: ``routine`` (upper-case);
-    ``known_tables``: ``table_name``; ``routine_text``: ``routine, text`` (all
-    files of the routine concatenated).
-
-    Confidence is 0.95 for a clean answer and 0.4 for one with warnings; 0.8
-    and 0.2 when it cites no line; 0 for a logic answer with no evidence (no
-    known routine and no grounded code).
+ROUTINE = r"\b([A-Z][A-Z0-9]*(?:_[A-Z0-9]+){2,})\b"
+NUMBER = r"(?<![\w.])(\d+(?:\.\d+)?)(?![\w]|\.\d)"
+LINES = r"(?i)\b(?:lines?\s+|L)\d+(?:\s*-\s*\d+)?\b"
+# Explanations of logic need evidence from a source.
+LOGIC_TYPES = ["COLUMN_LOGIC", "FUNCTION_LOGIC", "VARIABLE_TRACE"]
+
+
+def _found(text: Column, pattern: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1))
+
+
+def _says_any(text: Column, phrases: Column) -> Column:
+    """Whether ``text`` holds one of ``phrases`` as whole words, in any case."""
+
+    def words(value: Column) -> Column:
+        return F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(value), r"[^a-z0-9]+", " ")), F.lit(" "))
+
+    return F.coalesce(F.exists(phrases, lambda phrase: words(text).contains(words(phrase))), F.lit(False))
+
+
+def routine_numbers(sources: DataFrame) -> DataFrame:
+    """Distinct ``routine, number`` pairs written in the source files."""
+    return sources.select(F.upper("v_routine").alias("routine"), F.explode(_found(F.col("text"), NUMBER)).alias("number")).distinct()
+
+
+def audit_answers(answers: DataFrame, codes: DataFrame, names: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Check each explanation and assign a confidence.
+
+    ``answers`` is the table of explanations; ``codes`` has ``code``, the quoted codes of the
+    corpus; ``names`` has ``name``, its routines and tables; ``numbers`` is as
+    :func:`routine_numbers` gives it. A number is invented unless a routine that was read for
+    the explanation holds it. Saying that the source is missing contradicts having read one.
+
+    Confidence is 0.95, or 0.4 with warnings; 0.8 and 0.2 without a cited line; and 0 for
+    an explanation of logic that names neither a known routine nor a known code.
     """
-    a = answers.select("answer_id", "question_kind", F.upper("routine").alias("routine"), "text")
-    codes = a.select("answer_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ANSWER_CODE), 1))).alias("code"))
-    ungrounded = codes.join(known_codes.select("code").distinct(), "code", "left_anti").groupBy("answer_id").agg(
-        F.array_sort(F.collect_set("code")).alias("ungrounded_codes")
-    )
-    grounded = codes.join(known_codes.select("code").distinct(), "code", "left_semi").groupBy("answer_id").agg(
-        F.count(F.lit(1)).alias("_grounded")
-    )
-    names = a.select("answer_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ANSWER_ROUTINE), 1))).alias("name"))
-    unknown = (
-        names.join(known_routines.select(F.upper("routine").alias("name")).distinct(), "name", "left_anti")
-        .join(known_tables.select(F.upper("table_name").alias("name")).distinct(), "name", "left_anti")
-        .filter(~F.col("name").rlike(r"^CAPH?\d+$"))
-        .groupBy("answer_id").agg(F.array_sort(F.collect_set("name")).alias("unknown_routines"))
-    )
-    text_of = routine_text.select(F.upper("routine").alias("routine"), F.col("text").alias("_src"))
-    without_codes = F.regexp_replace(F.regexp_replace("text", ANSWER_CODE, " "), LINE_CITATION, " ")
-    numbers = (
-        a.select("answer_id", "routine", F.explode(F.array_distinct(F.regexp_extract_all(without_codes, F.lit(ANSWER_NUMBER), 1))).alias("number"))
-        .join(text_of, "routine", "left")
-        .filter(F.col("_src").isNull() | (F.instr("_src", F.col("number")) == 0))
-        .groupBy("answer_id").agg(F.array_sort(F.collect_set("number")).alias("invented_numbers"))
+    text = F.coalesce("v_answer", F.lit(""))
+    prose = F.regexp_replace(F.regexp_replace(text, LINES, " "), CODE, " ")
+    read = F.array_distinct(F.transform(F.coalesce("routines", F.array().cast("array<string>")), lambda r: F.upper(r)))
+    a = answers.select(
+        "n_answer_id", "v_query_type", read.alias("read"), _found(text, CODE).alias("codes"), _found(prose, NUMBER).alias("numbers"),
+        F.array_distinct(F.concat(_found(prose, ROUTINE), read)).alias("names"),
+        _says_any(text, F.col("hedges")).alias("hedging"),
+        (_says_any(text, F.col("denials")) & (F.size(read) > 0)).alias("contradiction"), text.rlike(LINES).alias("cites_line"),
     )
-    known_routine = a.join(known_routines.select(F.upper("routine").alias("routine")).distinct(), "routine", "left_semi").select(
-        "answer_id", F.lit(True).alias("_routine_known")
-    )
-    contradiction = F.lit(False)
-    for left, right in CONTRADICTIONS:
-        contradiction = contradiction | (F.col("text").rlike(left) & F.col("text").rlike(right))
-    empty = F.array().cast("array<string>")
-    out = (
-        a.join(ungrounded, "answer_id", "left").join(grounded, "answer_id", "left")
-        .join(unknown, "answer_id", "left").join(numbers, "answer_id", "left")
-        .join(known_routine, "answer_id", "left")
-        .withColumns({
-            "ungrounded_codes": F.coalesce("ungrounded_codes", empty),
-            "unknown_routines": F.coalesce("unknown_routines", empty),
-            "invented_numbers": F.coalesce("invented_numbers", empty),
-            "hedging": F.col("text").rlike(HEDGING),
-            "contradiction": contradiction,
-            "has_line_citation": F.col("text").rlike(LINE_CITATION),
-        })
+
+    def sorted_per_answer(rows: DataFrame, column: str, alias: str) -> DataFrame:
+        return rows.groupBy("n_answer_id").agg(F.array_sort(F.collect_set(column)).alias(alias))
+
+    cited_codes = a.select("n_answer_id", F.explode("codes").alias("code"))
+    cited_names = a.select("n_answer_id", F.explode("names").alias("name"))
+    cited_numbers = a.select("n_answer_id", F.explode("numbers").alias("number"))
+    known_numbers = a.select("n_answer_id", F.explode("read").alias("routine"), "numbers").join(numbers, "routine").filter(
+        F.array_contains("numbers", F.col("number"))
     )
-    warnings = F.array_compact(F.array(
-        F.when(F.size("ungrounded_codes") > 0, F.lit("ungrounded_code")),
-        F.when(F.size("unknown_routines") > 0, F.lit("unknown_routine")),
-        F.when(F.col("hedging"), F.lit("hedging")),
-        F.when(F.size("invented_numbers") > 0, F.lit("invented_number")),
-        F.when(F.col("contradiction"), F.lit("contradiction")),
-    ))
-    out = out.withColumn("warnings", warnings)
-    warned = F.size("warnings") > 0
-    evidence = F.coalesce(F.col("_routine_known"), F.lit(False)) | (F.coalesce(F.col("_grounded"), F.lit(0)) > 0)
+    evidence = cited_codes.join(codes, "code", "left_semi").select("n_answer_id").union(
+        cited_names.join(names, "name", "left_semi").select("n_answer_id")
+    ).distinct().withColumn("evidence", F.lit(True))
+    checks = {
+        "ungrounded_codes": sorted_per_answer(cited_codes.join(codes, "code", "left_anti"), "code", "ungrounded_codes"),
+        "unknown_routines": sorted_per_answer(cited_names.join(names, "name", "left_anti"), "name", "unknown_routines"),
+        "invented_numbers": sorted_per_answer(cited_numbers.join(known_numbers, ["n_answer_id", "number"], "left_anti"), "number", "invented_numbers"),
+    }
+    out = a.join(evidence, "n_answer_id", "left")
+    for column, found in checks.items():
+        out = out.join(found, "n_answer_id", "left").withColumn(column, F.coalesce(column, F.array().cast("array<string>")))
+    warned = F.col("hedging") | F.col("contradiction")
+    for column in checks:
+        warned = warned | (F.size(column) > 0)
     confidence = (
-        F.when((F.col("question_kind") == "logic") & ~evidence, F.lit(0.0))
-        .when(F.col("has_line_citation"), F.when(warned, F.lit(0.4)).otherwise(F.lit(0.95)))
-        .otherwise(F.when(warned, F.lit(0.2)).otherwise(F.lit(0.8)))
-    )
-    return out.withColumn("confidence", confidence).select(
-        "answer_id", "question_kind", "routine", "ungrounded_codes", "unknown_routines", "hedging",
-        "invented_numbers", "contradiction", "has_line_citation", "warnings", "confidence",
+        F.when(F.col("v_query_type").isin(LOGIC_TYPES) & F.col("evidence").isNull(), 0.0)
+        .when(F.col("cites_line"), F.when(warned, 0.4).otherwise(0.95))
+        .otherwise(F.when(warned, 0.2).otherwise(0.8))
     )
+    return out.select("n_answer_id", "v_query_type", *checks, "hedging", "contradiction", "cites_line", confidence.alias("confidence"))

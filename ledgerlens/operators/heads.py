@@ -227,7 +227,8 @@ def capital_buffers(
 
 
 # Consolidation approaches under which an entity's amounts count in full.
-FULL_WEIGHT_APPROACHES = ["FULL", "AGGREGATED", "NON_REGULATED"]
+NOT_REGULATED = "NOT_REGULATED"
+FULL_WEIGHT_APPROACHES = ["FLCS", "FAGR", NOT_REGULATED]
 
 
 def consolidate_ownership(
@@ -254,21 +255,12 @@ def consolidate_ownership(
     )
 
 
-def significant_holdings(
-    holdings: DataFrame,
-    entity_shares: DataFrame,
-    by: Sequence[str],
-    threshold: float = 0.10,
-    inclusive: bool = True,
-) -> DataFrame:
-    """Group stake in each party: sum over entities of entity share x direct stake.
+def significant_holdings(holdings: DataFrame, by: Sequence[str], threshold: float = 0.10) -> DataFrame:
+    """Group stake in each party: the sum of its entities' consolidated direct stakes.
 
-    ``holdings`` has ``by``, ``entity``, ``party`` and ``direct_stake``;
-    ``entity_shares`` has ``entity`` and ``share``. A party is significant
-    at or above ``threshold`` (strictly above when not ``inclusive``).
+    ``holdings`` has ``by``, ``party`` and ``consolidated`` (see :func:`consolidate_ownership`).
+    A party is significant at or above ``threshold``.
     """
-    j = holdings.join(entity_shares.select("entity", "share"), "entity", "left")
-    stake = F.sum(F.coalesce(F.col("share"), F.lit(0.0)) * F.col("direct_stake"))
-    out = j.groupBy(*by, "party").agg(stake.alias("group_stake"))
-    cmp = F.col("group_stake") >= threshold if inclusive else F.col("group_stake") > threshold
-    return out.withColumn("significant", is_true(cmp))
+    stakes = holdings.groupBy(*by, "party").agg(F.sum("consolidated").alias("group_stake"))
+    # Stakes have four decimals each way, so eight decimals hold every product exactly.
+    return stakes.withColumn("significant", F.round("group_stake", 8) >= threshold)

@@ -358,22 +358,38 @@ def trace_columns(
     direct_targets = direct.join(meta.select(*key, F.col("target").alias("_written")), key).select(
         "column_name", "_written"
     ).distinct()
-    readers = meta.select(*key, F.explode("sources").alias("_written"), upper_words(F.col("body")).alias("_w"))
+    words = meta.select(*key, "sources", F.explode(upper_words(F.col("body"))).alias("column_name"))
+    readers = words.select(*key, "column_name", F.explode("sources").alias("_written"))
     hop = (
-        direct_targets.join(readers, "_written")
-        .filter(F.array_contains("_w", F.col("column_name")))
+        direct_targets.join(readers, ["_written", "column_name"])
         .select("column_name", *key, F.lit("hop").alias("via"))
         .join(direct.select("column_name", *key), ["column_name", *key], "left_anti")
         .distinct()
     )
     steps = direct.unionByName(hop).join(meta.drop("body"), key)
+    return _in_dependency_order(steps, "column_name", active_routines, routine_rank)
+
+
+def trace_tables(statements: DataFrame, active_routines: DataFrame, routine_rank: DataFrame) -> DataFrame:
+    """Statements that write each table (``via = direct``) or only read it (``via = hop``), in order."""
+    changes = statements.filter("kind <> 'ASSIGN'")
+    writes = changes.filter("target IS NOT NULL").withColumn("table_name", F.col("target")).withColumn("via", F.lit("direct"))
+    reads = changes.withColumn("table_name", F.explode("sources")).withColumn("via", F.lit("hop"))
+    reads = reads.filter(~F.col("target").eqNullSafe(F.col("table_name")))
+    written = writes.select("table_name").distinct()
+    steps = writes.unionByName(reads.join(written, "table_name", "left_semi"))
+    return _in_dependency_order(steps, "table_name", active_routines, routine_rank)
+
+
+def _in_dependency_order(steps: DataFrame, name: str, active_routines: DataFrame, routine_rank: DataFrame) -> DataFrame:
+    """Steps of active routines, numbered per ``name`` by the routine's rank, then line, then file."""
     steps = steps.join(active_routines.select(F.col("routine").alias("v_routine")), "v_routine", "left_semi")
     ranked = steps.join(routine_rank.select(F.col("routine").alias("v_routine"), F.col("rank").alias("_rank")),
                         "v_routine", "left")
     # A column such as the reporting date is assigned almost everywhere, so
     # steps are numbered by range partitions, not one window per column.
     order = [F.col("_rank").asc_nulls_last(), F.col("line_start"), F.col("file_path")]
-    return ranged_row_number(ranked, ["column_name"], order, "step").drop("_rank")
+    return ranged_row_number(ranked, [name], order, "step").drop("_rank")
 
 
 def collapse_passthrough(trace: DataFrame, assignments: DataFrame) -> DataFrame:

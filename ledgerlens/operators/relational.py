@@ -229,7 +229,6 @@ def range_join(
     code_col: str,
     from_col: str,
     to_col: str,
-    extra_cond=None,
 ) -> DataFrame:
     """Inclusive text range match per entity, keeping ranges with no match.
 
@@ -238,24 +237,20 @@ def range_join(
     streams through a hash join with a ``between`` residual. Overlapping ranges
     match a row once each. Ranges without any match - including empty ranges
     whose start is above their end - appear once with NULL row columns.
-    ``extra_cond(ranges_df_cols, rows_df_cols)`` may add a residual predicate.
     """
     range_cols = ranges.columns
     rng = ranges
     cond = F.lit(True)
     for rc, xc in entity_cols:
-        cond = cond & (rng[rc] == rows[xc])
-    cond = cond & (rows[code_col] >= rng[from_col]) & (rows[code_col] <= rng[to_col])
-    if extra_cond is not None:
-        cond = cond & extra_cond(rng, rows)
+        cond = cond & (F.col(rc) == F.col(xc))
+    cond = cond & (F.col(code_col) >= F.col(from_col)) & (F.col(code_col) <= F.col(to_col))
     row_only = [c for c in rows.columns if c not in range_cols]
     matched = rows.join(rng, cond, "inner").select(
         *[rng[c] for c in range_cols], *[rows[c] for c in row_only]
     )
-    hit_ranges = matched.select(*range_cols).distinct()
-    unmatched = ranges.join(
-        hit_ranges, _null_safe_on(ranges, hit_ranges, range_cols), "left_anti"
-    )
+    # Whether a range has a match depends on the few distinct codes alone.
+    codes = rows.select(*(xc for _, xc in entity_cols), code_col).distinct()
+    unmatched = ranges.join(codes, cond, "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 

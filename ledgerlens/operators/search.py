@@ -110,23 +110,18 @@ def vector_topk(
     id_col: str,
     vec_col: str,
     group_col: str,
+    dim: int,
     k: int = 5,
     tile_rows: int = 8192,
-    dim: int | None = None,
 ) -> DataFrame:
     """Exact ``k`` nearest neighbours of every vector among the others of its group.
 
     Distance is ``1 - cosine similarity``; a query never matches rows with its
     own id. Vectors that are NULL, contain NULL elements, have zero norm or
-    have another length than ``dim`` (by default the most common length) are
-    skipped as queries and as documents. Ties go to the smaller document id.
+    have another length than ``dim`` are skipped as queries and as documents. Ties go to the smaller document id.
     Returns ``query_id, vec_id, distance, rank``.
     """
     usable = _usable_vectors(vectors, id_col, vec_col, group_col)
-    if dim is None:
-        # One scalar: the embedding length most vectors have (ties: the larger).
-        common = usable.groupBy("_dim").count().orderBy(F.col("count").desc(), F.col("_dim").desc()).first()
-        dim = common["_dim"] if common is not None else 0
     usable = usable.filter(F.col("_dim") == F.lit(dim))
     # Number of query (and document) chunks per group and vector length; one
     # row per group, joined back (adaptive execution broadcasts it when small).

@@ -215,8 +215,8 @@ def provision_shortfall(
     """Per date, the total provision shortfall of past-due positions, written to one head.
 
     The past-due flag is compared without trailing blanks, case-sensitively.
-    A date with no qualifying row gets NULL. Every entity row of ``head`` in
-    the setup table receives the date's total.
+    A date with no qualifying row gets NULL. Returns the whole setup table for each date,
+    in which every row of ``head`` has the date's total as its balance.
     """
     totals = positions.groupBy("fic_mis_date").agg(
         F.sum(
@@ -227,10 +227,9 @@ def provision_shortfall(
             )
         ).alias("n_balance")
     )
-    targets = setup.filter(F.col("v_cap_head_cd") == head).select("v_cap_head_cd", "v_lv_code").distinct()
-    return mapping_grid(totals, targets).select(
-        "fic_mis_date", "v_cap_head_cd", "v_lv_code", money(F.col("n_balance")).alias("n_balance")
-    )
+    dated = mapping_grid(totals.withColumnRenamed("n_balance", "_total"), setup)
+    balance = F.when(F.col("v_cap_head_cd") == head, F.col("_total")).otherwise(F.col("n_balance"))
+    return dated.withColumn("n_balance", money(balance)).drop("_total")
 
 
 def positions_from_ledger(

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerlens.functions.columns import is_true
 from ledgerlens.operators.relational import ranged_row_number
@@ -60,12 +61,25 @@ def read_partitioned(spark: SparkSession, table_path: str, schema) -> DataFrame:
     return spark.read.schema(schema).option("basePath", table_path).parquet(table_path)
 
 
-def purge_rows(df: DataFrame, predicates: Sequence[Column]) -> DataFrame:
-    """Remove rows matching any predicate; a predicate that is NULL keeps the row."""
-    remove = F.lit(False)
-    for p in predicates:
-        remove = remove | is_true(p)
-    return df.filter(~remove)
+def complete_versions(spark: SparkSession, table_path: str) -> list[int]:
+    """Versions of the table at ``table_path`` whose writing has ended, ascending."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path}/version=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(int(status.getPath().getParent().getName().split("=")[1]) for status in found or [])
+
+
+def write_version(rows: DataFrame, table_path: str, version: int) -> None:
+    """Write ``rows`` as one version; a repeated write replaces that version alone."""
+    rows.write.mode("overwrite").parquet(partition_dir(table_path, "version", version))
+
+
+def read_versions(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
+    """All complete versions of a table, with the column ``version``."""
+    folders = [partition_dir(table_path, "version", version) for version in complete_versions(spark, table_path)]
+    full = StructType([*schema.fields, StructField("version", LongType())])
+    if not folders:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", table_path).parquet(*folders)
 
 
 def label_rejects(

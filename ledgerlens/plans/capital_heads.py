@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import is_true
 from ledgerlens.operators import heads as H
 from ledgerlens.operators import relational as R
+from ledgerlens.operators import tables as T
 from ledgerlens.operators import trace as V
-from ledgerlens.session import checkpoint_root, new_work_dir
+from ledgerlens.session import checkpoint_root, new_work_dir, written
 from ledgerlens.sources.warehouse import HEAD_SCOPE, read_table
 
 # Run settings that become columns, keyed by the exact parameter name.
@@ -138,26 +139,18 @@ def prior_quarter_value(spark: SparkSession, base_dir: str) -> DataFrame:
         "_prev_skey", F.date_format(prev_end, "yyyyMMdd").cast("bigint")
     )
     same = ["n_entity_skey", "n_cap_comp_group_skey", "n_gaap_skey", "v_std_acct_head_id"]
+    # Of the runs with equal settings only the largest is joined, so each value meets one row.
     prior = (
         values.groupBy("n_run_skey", "n_mis_date_skey", *same)
-        .agg(F.sum("amt").alias("_prior_amt"))
+        .agg(F.coalesce(F.sum("amt"), F.lit(0)).alias("_amt"))
         .join(settings.dropna(subset=PRIOR_RUN_MATCH), "n_run_skey")
-        .select(
-            F.col("n_run_skey").alias("_prior_run"),
-            F.col("n_mis_date_skey").alias("_prev_skey"),
-            *same, *PRIOR_RUN_MATCH, "_prior_amt",
-        )
-    )
-    matched = current.join(prior, ["_prev_skey", *same, *PRIOR_RUN_MATCH], "left")
-    best = matched.groupBy(*HEAD_KEY).agg(
-        F.max_by("_prior_amt", "_prior_run").alias("_amt"),
-        F.max("_prior_run").alias("_run"),
+        .groupBy(F.col("n_mis_date_skey").alias("_prev_skey"), *same, *PRIOR_RUN_MATCH)
+        .agg(F.max_by("_amt", "n_run_skey").alias("_prior_amt"))
     )
-    amount = F.when(F.col("_run").isNull(), F.lit(0)).otherwise(F.col("_amt"))
-    return best.select(
+    return current.join(prior, ["_prev_skey", *same, *PRIOR_RUN_MATCH], "left").select(
         "n_run_skey", "n_mis_date_skey", "n_entity_skey", "n_cap_comp_group_skey",
         "n_gaap_skey", "n_forecast_date_skey", "v_std_acct_head_id",
-        amount.cast(H.OUT).alias("prior_amt"),
+        F.coalesce("_prior_amt", F.lit(0)).cast(H.OUT).alias("prior_amt"),
     )
 
 
@@ -175,7 +168,7 @@ v AS (
   FROM acct_heads GROUP BY ALL),
 p AS (
   SELECT v.n_run_skey, n_mis_date_skey, n_entity_skey, n_cap_comp_group_skey, n_gaap_skey,
-         v_std_acct_head_id, sum(amt) AS amt, d, c, r, g
+         v_std_acct_head_id, coalesce(sum(amt), 0) AS amt, d, c, r, g
   FROM v JOIN s USING (n_run_skey)
   GROUP BY v.n_run_skey, n_mis_date_skey, n_entity_skey, n_cap_comp_group_skey, n_gaap_skey,
            v_std_acct_head_id, d, c, r, g),
@@ -540,63 +533,95 @@ def locate_discrepancy(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def capital_quarter_close(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quarter-end capital run: ledger heads, derived heads, deductions and ratios.
-
-    Ledger balances are summed into setup heads by code range (with the
-    provision-shortfall head from past-due positions) and attached to the
-    scope of the same date and entity (``LE07`` is entity 7); the run-scoped heads
-    of every quarter-end scope are derived, thresholded, netted and turned
-    into ratios and a buffer position, labelled with the run's definition,
-    type and consolidation, and the per-scope result is written partitioned by
-    run under the shared work folder and read back.
+def ledger_fed_heads(heads: DataFrame, ledger_heads: DataFrame, shortfall: DataFrame) -> DataFrame:
+    """Capital heads of every scope, with the ledger's figures in place of stored ones.
+
+    Setup head ``CAPH030`` of a date and entity (``LE07`` is entity 7) becomes head ``CAP030``
+    in each scope of that date and entity. The provision shortfall adds to the CET1 deductions.
     """
-    from ledgerlens.plans import ledger
+    place = ["n_mis_date_skey", "n_entity_skey"]
 
-    ledger_heads = ledger.heads_from_ledger(spark, base_dir)
-    shortfall = ledger.provision_shortfall_head(spark, base_dir)
-    setup = (
-        ledger_heads.select("fic_mis_date", "v_lv_code", F.col("n_amount").cast("double").alias("_amt"))
-        .unionByName(shortfall.select("fic_mis_date", "v_lv_code", F.col("n_balance").cast("double").alias("_amt")))
-        .filter(F.month("fic_mis_date").isin(3, 6, 9, 12))
-        .groupBy(
+    def placed(rows: DataFrame, head: Column, amount: str) -> DataFrame:
+        return rows.select(
             F.date_format("fic_mis_date", "yyyyMMdd").cast("bigint").alias("n_mis_date_skey"),
-            entity_key(F.col("v_lv_code")).alias("n_entity_skey"),
+            entity_key(F.col("v_lv_code")).alias("n_entity_skey"), head.alias(H.HEAD_ID),
+            F.col(amount).cast("decimal(30,11)").alias(H.HEAD_AMOUNT),
         )
-        .agg(F.sum("_amt").alias("ledger_head_total"), F.count(F.lit(1)).alias("ledger_head_rows"))
-    )
+
+    fed = placed(ledger_heads, F.regexp_replace("v_cap_head_cd", "^CAPH", "CAP"), "n_amount")
+    stored = heads.join(fed, [*place, H.HEAD_ID], "left_anti").select(*HEAD_SCOPE, H.GROUP, H.HEAD_ID, H.HEAD_AMOUNT)
+    added = fed.unionByName(placed(shortfall, F.lit(WATERFALL_DEDUCTIONS[0]), "n_balance"))
+    scopes = heads.select(*HEAD_SCOPE).distinct()
+    return stored.unionByName(scopes.join(added, place), allowMissingColumns=True)
+
+
+def capital_quarter_close(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarter-end capital run: from ledger and positions to ratios and buffers.
+
+    Ledger balances are summed into heads by code range, and past-due positions give the
+    provision shortfall; both feed the heads of every quarter-end scope. From those come the
+    derived heads, the tiers net of deductions, the threshold deductions, and the ratios of
+    what is left to the risk-weighted assets. The result is written per run.
+    """
+    from ledgerlens.plans import ledger
+
     quarter_end = F.month(_date_of("n_mis_date_skey")).isin(3, 6, 9, 12)
-    codes = sorted(set(WATERFALL_GROSS + WATERFALL_DEDUCTIONS + list(RATIO_HEADS.values())
-                       + [THRESHOLD_CET1, *THRESHOLD_ITEMS]))
-    per_scope = H.head_values(_heads(spark, base_dir).filter(quarter_end), HEAD_SCOPE, codes)
-    derived = H.derive_heads(
-        _heads(spark, base_dir).filter(quarter_end), HEAD_SCOPE, derived_group_heads(), DERIVED_SCOPE_SUMS
-    ).groupBy(*HEAD_SCOPE).agg(F.sum("amount").alias("derived_total"))
-    result = H.capital_buffers(
-        H.capital_ratios(
-            H.threshold_deductions(
-                H.capital_waterfall(per_scope, WATERFALL_GROSS, WATERFALL_DEDUCTIONS),
-                THRESHOLD_CET1, THRESHOLD_ITEMS,
-            ).withColumnRenamed("rwa", "threshold_rwa").withColumnRenamed("deducted", "threshold_deducted"),
-            **RATIO_HEADS,
-        ),
-        RATIO_HEADS["rwa"],
+    heads = written(ledger_fed_heads(
+        _heads(spark, base_dir).filter(quarter_end), ledger.heads_from_ledger(spark, base_dir), ledger.provision_shortfall_head(spark, base_dir)
+    ), "quarter_heads")
+    codes = sorted({*WATERFALL_GROSS, *WATERFALL_DEDUCTIONS, RATIO_HEADS["rwa"], THRESHOLD_CET1, *THRESHOLD_ITEMS})
+    derived = H.derive_heads(heads, HEAD_SCOPE, derived_group_heads(), DERIVED_SCOPE_SUMS).groupBy(*HEAD_SCOPE).agg(
+        F.sum("amount").alias("derived_total")
+    )
+    tiers = H.capital_waterfall(H.head_values(heads, HEAD_SCOPE, codes), WATERFALL_GROSS, WATERFALL_DEDUCTIONS)
+    reduced = H.threshold_deductions(tiers, THRESHOLD_CET1, THRESHOLD_ITEMS).withColumnsRenamed(
+        {"rwa": "threshold_rwa", "deducted": "threshold_deducted"}
+    ).withColumns({
+        "cet1_capital": F.greatest(F.col("net_cet1") - F.col("threshold_deducted").cast(H.WORK), F.lit(0).cast(H.WORK)),
+        "total_rwa": H.value(RATIO_HEADS["rwa"]) + F.col("threshold_rwa").cast(H.WORK),
+    })
+    buffers = H.capital_buffers(
+        H.capital_ratios(reduced, "cet1_capital", "net_at1", "net_t2", "total_rwa"),
+        "total_rwa",
         (MIN_CET1, MIN_TIER1, MIN_TOTAL),
-        {"conservation": CONSERVATION_BUFFER, "countercyclical": COUNTERCYCLICAL_BUFFER,
-         "systemic": SYSTEMIC_BUFFER},
+        {"conservation": CONSERVATION_BUFFER, "countercyclical": COUNTERCYCLICAL_BUFFER, "systemic": SYSTEMIC_BUFFER},
         CONSERVATION_QUARTILES,
     )
-    out = (
-        result.join(derived, HEAD_SCOPE, "left")
-        .join(setup, ["n_mis_date_skey", "n_entity_skey"], "left")
-        .join(run_settings(spark, base_dir).select("n_run_skey", "run_definition", "run_type", "consolidation"),
-              "n_run_skey", "left")
-        .select(
-            *HEAD_SCOPE, "run_definition", "run_type", "consolidation", "net_cet1", "net_at1", "net_t2", "threshold_deducted", "threshold_rwa",
-            "derived_total", "cet1_ratio", "tier1_ratio", "t2_ratio", "total_ratio",
-            "buffer_excess", "conservation_ratio", "ledger_head_total", "ledger_head_rows",
-        )
+    settings = run_settings(spark, base_dir).select("n_run_skey", "run_definition", "run_type", "consolidation")
+    out = buffers.join(derived, HEAD_SCOPE, "left").join(settings, "n_run_skey", "left").select(
+        *HEAD_SCOPE, "run_definition", "run_type", "consolidation", "net_cet1", "net_at1", "net_t2", "threshold_deducted",
+        "threshold_rwa", "derived_total", "cet1_capital", "total_rwa", "cet1_ratio", "tier1_ratio", "t2_ratio", "total_ratio",
+        "buffer_excess", "conservation_ratio",
     )
     path = new_work_dir(spark, "capital_quarter_close")
-    out.write.mode("overwrite").partitionBy("n_run_skey").parquet(path)
-    return spark.read.parquet(path).select(*out.columns)
+    T.write_partitioned(out, path, "n_run_skey")
+    return T.read_partitioned(spark, path, out.schema)
+
+
+# ---------------------------------------------------------------------------
+# Ownership
+# ---------------------------------------------------------------------------
+
+
+def _entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each entity's approach and shareholding; an entity outside regulation has its own approach."""
+    approach = F.when(F.col("f_regulatory_entity_ind") == "N", H.NOT_REGULATED).otherwise(F.coalesce("v_consl_approach", F.lit("NONE")))
+    return read_table(spark, base_dir, "entity_master").select(
+        "n_entity_skey", approach.alias("approach"), F.col("n_shareholding_percent").cast("double").alias("share")
+    )
+
+
+def consolidate_ownership(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Head amounts per scope, scaled by the entity's effective shareholding."""
+    amounts = _heads(spark, base_dir).groupBy(*HEAD_SCOPE, H.HEAD_ID).agg(F.sum(H.HEAD_AMOUNT).alias("amount"))
+    return H.consolidate_ownership(amounts, _entities(spark, base_dir), "n_entity_skey", "amount")
+
+
+def significant_holdings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group's stake in each outside party per quarter end, and whether it is significant."""
+    holdings = read_table(spark, base_dir, "party_holdings").select(
+        "fic_mis_date", "n_entity_skey", F.col("v_party_code").alias("party"),
+        F.coalesce(F.col("n_shareholding_percent").cast("double"), F.lit(0.0)).alias("direct_stake"),
+    )
+    owned = H.consolidate_ownership(holdings, _entities(spark, base_dir), "n_entity_skey", "direct_stake")
+    return H.significant_holdings(owned, ["fic_mis_date"])

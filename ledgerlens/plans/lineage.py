@@ -14,23 +14,21 @@ from __future__ import annotations
 import os
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ledgerlens.operators import audit
 from ledgerlens.operators import lineage as L
 from ledgerlens.operators import search as S
 from ledgerlens.operators import tables as T
 from ledgerlens.operators import variables
-from ledgerlens.operators.statements import expression_branches, extract_statements
+from ledgerlens.operators.statements import STATEMENT_SCHEMA, expression_branches, extract_statements
 from ledgerlens.session import checkpoint_root, new_work_dir
 from ledgerlens.sources.warehouse import read_table
 
 # Statement kinds that write their target table.
 WRITE_KINDS = ["INSERT", "UPDATE", "MERGE", "DELETE"]
-# Files are grouped into this many hash buckets in the statement store, so a
-# refresh rewrites only the buckets holding changed files.
-STORE_BUCKETS = 64
-
 
 def _sources(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "sql_sources")
@@ -204,114 +202,88 @@ def run_log_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("file_path"), F.lit(STORE_BUCKETS)).cast("int")
-
-
 def current_fingerprints(sources: DataFrame) -> DataFrame:
     return sources.select("file_path", T.fingerprint(F.col("text")).alias("fingerprint"))
 
 
-def _store_paths(store: str) -> dict[str, str]:
-    return {name: os.path.join(store, name) for name in ("index", "statements", "edges")}
-
+# One row per source file: its fingerprint, and the version that holds its statements.
+INDEX_SCHEMA = "file_path string, fingerprint string, stored_in bigint"
 
-def _write_bucketed(df: DataFrame, path: str) -> None:
-    """Replace only the bucket folders present in ``df`` (dynamic partition overwrite)."""
-    T.write_partitioned(df.withColumn("bucket", _bucket()), path, "bucket")
 
-
-def _read_bucketed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.option("basePath", path).parquet(path).select(*columns)
+def _last_index(spark: SparkSession, index_path: str) -> tuple[DataFrame, int]:
+    """The newest complete index, and its version."""
+    last = max(T.complete_versions(spark, index_path), default=-1)
+    index = T.read_versions(spark, index_path, StructType.fromDDL(INDEX_SCHEMA))
+    return index.filter(F.col("version") == last).drop("version"), last
 
 
 def refresh_source_index(spark: SparkSession, sources: DataFrame, index_path: str) -> DataFrame:
     """Compare current fingerprints with the index at ``index_path`` and refresh it.
 
     Returns ``file_path, status, fingerprint``. The refreshed index (new and
-    changed fingerprints upserted, deleted files removed) replaces the stored
-    one; it is materialised first, since a table cannot be overwritten while it
-    is being read.
+    changed fingerprints upserted, deleted files removed) becomes its next version.
     """
     checkpoint_root(spark)
-    index = spark.read.parquet(index_path).select("file_path", "fingerprint")
+    index, last = _last_index(spark, index_path)
     status = T.changed_sources(current_fingerprints(sources), index).checkpoint()
-    refreshed = T.refresh_index(index, status).checkpoint()
-    refreshed.write.mode("overwrite").parquet(index_path)
+    T.write_version(T.refresh_index(index, status), index_path, last + 1)
     return status
 
 
+def stored_statements(spark: SparkSession, store: str, index: DataFrame) -> DataFrame:
+    """The statements of all indexed files."""
+    fields = [field for field in StructType.fromDDL(STATEMENT_SCHEMA) if field.name != "error"]
+    rows = T.read_versions(spark, os.path.join(store, "statements"), StructType(fields))
+    current = index.select("file_path", F.col("stored_in").alias("version"))
+    return rows.join(current, ["file_path", "version"], "left_semi").drop("version")
+
+
+def _store_lineage(spark: SparkSession, sources: DataFrame, index: DataFrame, store: str, version: int) -> None:
+    """Write the statements of files new in ``version``, then all edges, and the index last.
+
+    Only the index makes the others count, so a run that stops before it leaves the
+    store as it was, and a rerun writes the same version again.
+    """
+    fresh = sources.join(index.filter(F.col("stored_in") == version), "file_path", "left_semi")
+    T.write_version(extract_and_report(spark, fresh), os.path.join(store, "statements"), version)
+    statements = stored_statements(spark, store, index)
+    writes = statements.filter(F.col("kind").isin(WRITE_KINDS)).select(F.col("file_path").alias("writer_file"), F.col("target").alias("table_name"))
+    reads = statements.select(F.col("file_path").alias("reader_file"), F.explode("sources").alias("table_name"))
+    T.write_version(writes.distinct().join(reads.distinct(), "table_name"), os.path.join(store, "edges"), version)
+    T.write_version(index, os.path.join(store, "index"), version)
+
+
 def seed_lineage_store(spark: SparkSession, sources: DataFrame, index: DataFrame, store: str) -> None:
     """Create a store holding ``index`` and the statements of the indexed files."""
-    paths = _store_paths(store)
-    _write_bucketed(index.select("file_path", "fingerprint"), paths["index"])
-    indexed = sources.join(index.select("file_path"), "file_path", "left_semi")
-    _write_bucketed(extract_and_report(spark, indexed), paths["statements"])
-    _rebuild_edges(spark, paths)
-
-
-def _rebuild_edges(spark: SparkSession, paths: dict[str, str]) -> None:
-    stmts = _read_bucketed(spark, paths["statements"], ["file_path", "kind", "target", "sources"])
-    writes = stmts.filter(F.col("kind").isin(WRITE_KINDS)).select("file_path", F.col("target").alias("table_name"))
-    reads = stmts.select("file_path", F.explode("sources").alias("table_name"))
-    edges = (
-        writes.distinct().withColumnRenamed("file_path", "writer_file")
-        .join(reads.distinct().withColumnRenamed("file_path", "reader_file"), "table_name")
-    )
-    edges.write.mode("overwrite").parquet(paths["edges"])
+    checkpoint_root(spark)
+    _store_lineage(spark, sources, index.withColumn("stored_in", F.lit(0).cast("bigint")).checkpoint(), store, 0)
 
 
 def refresh_lineage(spark: SparkSession, sources: DataFrame, store: str) -> DataFrame:
     """Incremental lineage build against the store at ``store``.
 
-    New and changed files are re-extracted; statements of changed and deleted
-    files are replaced; only the hash buckets holding such files are
-    rewritten. Each step writes whole partitions computed from checkpointed
-    inputs, so a rerun after a stop writes the same content again instead of
-    appending duplicates. Returns per file: status, statement count, distinct
+    Statements of new and changed files are extracted and stored as the next version; those
+    of unchanged files stay where they are, and those of removed files no longer count.
+    Without changes nothing is written. Returns per file: status, statement count, distinct
     written targets and distinct source tables.
     """
-    paths = _store_paths(store)
     checkpoint_root(spark)
-    index = _read_bucketed(spark, paths["index"], ["file_path", "fingerprint"])
+    index, last = _last_index(spark, os.path.join(store, "index"))
     status = T.changed_sources(current_fingerprints(sources), index).checkpoint()
-    touched = status.filter(F.col("status") != "unchanged").select("file_path")
-    buckets = touched.select(_bucket().alias("bucket")).distinct()
-
-    old = spark.read.option("basePath", paths["statements"]).parquet(paths["statements"])
-    kept = old.join(buckets, "bucket", "left_semi").join(touched, "file_path", "left_anti").drop("bucket")
-    fresh = extract_and_report(
-        spark,
-        sources.join(status.filter(F.col("status").isin("new", "changed")), "file_path", "left_semi"),
-    )
-    rewritten = kept.unionByName(fresh).checkpoint()
-    if buckets.limit(1).count() > 0:
-        _write_bucketed(rewritten, paths["statements"])
-        old_index = spark.read.option("basePath", paths["index"]).parquet(paths["index"])
-        new_index = T.refresh_index(
-            old_index.join(buckets, "bucket", "left_semi").drop("bucket"), status
-        ).checkpoint()
-        # Buckets whose every file was deleted would otherwise keep stale rows.
-        emptied = buckets.join(new_index.select(_bucket().alias("bucket")).distinct(), "bucket", "left_anti")
-        _write_bucketed(new_index, paths["index"])
-        for row in emptied.collect():
-            spark.createDataFrame([], "file_path string, fingerprint string").write.mode("overwrite").parquet(
-                T.partition_dir(paths["index"], "bucket", row["bucket"])
-            )
-        _rebuild_edges(spark, paths)
-
-    stmts = _read_bucketed(spark, paths["statements"], ["file_path", "kind", "target", "sources"])
-    per_file = stmts.groupBy("file_path").agg(
+    changed = status.filter("status <> 'unchanged'")
+    if not changed.isEmpty():
+        upserts = changed.filter("status <> 'deleted'").select("file_path", "fingerprint", F.lit(last + 1).cast("bigint").alias("stored_in"))
+        index = index.join(changed, "file_path", "left_anti").unionByName(upserts).checkpoint()
+        _store_lineage(spark, sources, index, store, last + 1)
+
+    written_target = F.when(F.col("kind").isin(WRITE_KINDS), F.col("target"))
+    per_file = stored_statements(spark, store, index).groupBy("file_path").agg(
         F.count(F.lit(1)).alias("n_statements"),
-        F.count_distinct(F.when(F.col("kind").isin(WRITE_KINDS), F.col("target"))).alias("n_writes"),
+        F.count_distinct(written_target).alias("n_writes"),
         F.size(F.array_distinct(F.flatten(F.collect_list("sources")))).alias("n_reads"),
     )
     return status.join(per_file, "file_path", "left").select(
-        "file_path",
-        "status",
-        F.coalesce("n_statements", F.lit(0)).cast("int").alias("n_statements"),
-        F.coalesce("n_writes", F.lit(0)).cast("int").alias("n_writes"),
-        F.coalesce("n_reads", F.lit(0)).cast("int").alias("n_reads"),
+        "file_path", "status", *(F.coalesce(c, F.lit(0)).cast("int").alias(c) for c in ("n_statements", "n_writes", "n_reads"))
     )
 
 
@@ -411,8 +383,9 @@ def origin_catalog_mining(spark: SparkSession, base_dir: str) -> DataFrame:
 
     An assignment of a literal to ``V_DATA_ORIGIN`` is a routine origin; an
     update setting the enabled flag to ``N`` blocks the ledger codes in its
-    condition; one setting a balance or amount to 0 overrides them. Known
-    feeds are added as feed origins.
+    condition; one setting a balance or amount to 0 overrides them. Tags and zeros
+    count as well where a branch of a ``CASE`` or ``DECODE`` sets them; such a zero
+    overrides the code that the branch compares with. Known feeds are added as feed origins.
     """
     stmts = _statements(spark, base_dir)
     assigns = L.column_assignments(stmts).join(stmts.select("file_path", "line_start", "v_routine", "body"),
@@ -428,6 +401,23 @@ def origin_catalog_mining(spark: SparkSession, base_dir: str) -> DataFrame:
     zero = assigns.filter(F.col("column_name").rlike("^N_") & (F.trim("expression") == "0")).select(
         F.lit("zero_override").alias("kind"), F.explode(cond_codes).alias("value"), "v_routine", "file_path", "line_start"
     )
+
+    def branches(column: Column) -> DataFrame:
+        texts = assigns.filter(column).select("file_path", "line_start", F.col("expression").alias("code")).distinct()
+        found = expression_branches(texts)
+        routines = stmts.select("file_path", "v_routine").distinct()
+        return found.join(routines, "file_path")
+
+    at = ["v_routine", "file_path", "line_start"]
+    tag = F.regexp_extract("result", r"^'([^']+)'$", 1)
+    origins = origins.unionByName(
+        branches(F.col("column_name") == "V_DATA_ORIGIN").filter(tag != "").select(F.lit("routine_origin").alias("kind"), tag.alias("value"), *at)
+    )
+    compared = F.regexp_extract("condition", r"= '([^']+)'$", 1)
+    zero = zero.unionByName(
+        branches(F.col("column_name").rlike("^N_")).filter((F.col("result") == "0") & F.col("is_override") & (compared != ""))
+        .select(F.lit("zero_override").alias("kind"), compared.alias("value"), *at)
+    )
     feeds = spark.createDataFrame([(f,) for f in KNOWN_FEEDS], "value string").select(
         F.lit("feed_origin").alias("kind"), "value", F.lit(None).cast("string").alias("v_routine"),
         F.lit(None).cast("string").alias("file_path"), F.lit(None).cast("int").alias("line_start"),
@@ -566,11 +556,17 @@ def _trace_inputs(spark: SparkSession, base_dir: str):
 
 
 def column_trace(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For every assigned column, the statements computing it in dependency order."""
+    """For every assigned column and written table, the statements computing it in dependency order.
+
+    A table's steps are the statements that write it (``direct``) and those that read it (``hop``).
+    """
     stmts, assigns, active, rank = _trace_inputs(spark, base_dir)
     trace = L.trace_columns(stmts, assigns, active, rank)
-    return trace.select("column_name", "step", "via", "v_routine", "file_path", "line_start", "line_end",
-                        "kind", "target", "sources")
+    tables = L.trace_tables(stmts, active, rank)
+    columns = ["step", "via", "v_routine", "file_path", "line_start", "line_end", "kind", "target", "sources"]
+    return trace.select(F.lit("column").alias("traced"), F.col("column_name").alias("name"), *columns).unionByName(
+        tables.select(F.lit("table").alias("traced"), F.col("table_name").alias("name"), *columns)
+    )
 
 
 def passthrough_collapse(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -596,15 +592,11 @@ def variable_line_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     return variables.mentions(src, statements, assignments, names)
 
 
-def audit_answers_against_corpus(spark: SparkSession, answers: DataFrame, sources: DataFrame) -> DataFrame:
-    """Audit stored explanations against the corpus they explain (see ``operators.audit``)."""
-    from ledgerlens.operators import audit
-
+def audit_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit the stored explanations against the corpus that they explain (see ``operators.audit``)."""
+    sources = _sources(spark, base_dir)
     lines = L.code_lines(sources)
+    routines = sources.select(F.upper("v_routine").alias("name"))
+    names = routines.union(L.table_access(lines).select("table_name")).distinct()
     codes = L.literal_index(lines).select("code").distinct()
-    routines = sources.select(F.upper("v_routine").alias("routine")).distinct()
-    tables = L.table_access(lines).select("table_name").distinct()
-    text = sources.groupBy(F.upper("v_routine").alias("routine")).agg(
-        F.concat_ws("\n", F.collect_list("text")).alias("text")
-    )
-    return audit.audit_answers(answers, codes, routines, tables, text)
+    return audit.audit_answers(read_table(spark, base_dir, "explanations"), codes, names, audit.routine_numbers(sources))

@@ -219,7 +219,8 @@ def stage_month_end(
     ledger = written(staging.ledger_from_balances(gl.filter(at), keys, "n_amount_lcy", "n_amount_lcy", {"v_data_origin": "MAN-GL"}), "stage_ledger")
     synthetic = written(staging.positions_from_ledger(ledger, accounts), "stage_positions")
     shortfall_head = F.col("v_cap_head_cd") == "CAPH013"
-    shortfall = staging.provision_shortfall(positions.filter(at), ranges, "CAPH013").withColumnRenamed("n_balance", "n_amount")
+    setup = written(staging.provision_shortfall(positions.filter(at), ranges, "CAPH013"), "stage_setup")
+    shortfall = setup.filter(shortfall_head).select("fic_mis_date", "v_cap_head_cd", "v_lv_code", F.col("n_balance").alias("n_amount")).distinct()
     heads = written(staging.heads_from_ledger(ledger, ranges.filter(~shortfall_head)).unionByName(shortfall), "stage_heads")
     adjusted = staging.adjust_gross_income(income.filter(at), gl.filter(at), mapping)
     return {"ledger": ledger, "positions": synthetic, "heads": heads, "income": written(staging.assign_beta(adjusted), "stage_income")}

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import is_quarter_end, is_true, money
@@ -835,20 +835,23 @@ def position_value_chain(spark: SparkSession, base_dir: str) -> DataFrame:
     branch. A restated account shows a stage-1 value that differs from stage 2.
     """
     key = ["fic_mis_date", "v_account_number", "v_lv_code"]
-    pos = _positions(spark, base_dir).select(*key, "v_gl_code", "v_branch_code", "n_eop_bal", "load_ts")
-    raw = pos.groupBy(*key).agg(
-        money(F.sum("n_eop_bal")).alias("value"), F.count(F.lit(1)).alias("n_rows")
-    )
-    latest = T.latest_per_key(pos, key, ["load_ts", "n_eop_bal"])
-    stage2 = latest.select(*key, money(F.col("n_eop_bal")).alias("value"), F.lit(1).cast("bigint").alias("n_rows"))
-    forced = (F.col("v_gl_code") == F.lit(SUSPENSE_CODE)) & (F.col("v_branch_code") == F.lit(SUSPENSE_BRANCH))
-    stage3 = latest.select(
-        *key,
-        money(F.when(is_true(forced), F.lit(0)).otherwise(F.col("n_eop_bal"))).alias("value"),
-        F.lit(1).cast("bigint").alias("n_rows"),
-    )
-    out = V.value_chain(raw.select(*key), [raw, stage2, stage3], key)
-    return out.select(*key, "stage", "value", "n_rows", "found", "first_empty")
+    latest = F.max(F.struct("load_ts", "n_eop_bal", "v_gl_code", "v_branch_code")).alias("latest")
+    snapshots = _positions(spark, base_dir).groupBy(*key).agg(F.sum("n_eop_bal").alias("raw"), F.count(F.lit(1)).alias("n"), latest)
+    forced = (F.col("latest.v_gl_code") == SUSPENSE_CODE) & (F.col("latest.v_branch_code") == SUSPENSE_BRANCH)
+    one = F.lit(1).cast("bigint")
+
+    def stage(number: int, value: Column, n_rows: Column) -> Column:
+        return F.struct(F.lit(number).alias("stage"), money(value).alias("value"), n_rows.alias("n_rows"))
+
+    stages = F.array(
+        stage(1, F.col("raw"), F.col("n")),
+        stage(2, F.col("latest.n_eop_bal"), one),
+        stage(3, F.when(is_true(forced), F.lit(0)).otherwise(F.col("latest.n_eop_bal")), one),
+    )
+    # Every key comes from a feed row, so no stage is ever empty.
+    return snapshots.select(*key, F.explode(stages).alias("s")).select(
+        *key, "s.*", F.lit(True).alias("found"), F.lit(False).alias("first_empty")
+    )
 
 
 POSITION_VALUE_CHAIN_SQL = """

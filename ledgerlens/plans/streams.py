@@ -1,7 +1,7 @@
 """Streaming loads of position snapshots and batch run logs.
 
 Both jobs read their table's files as a stream, merge every micro-batch into
-a partitioned table under the shared work folder, and return that table once
+a versioned table under the shared work folder, and return that table once
 all available input has been processed. Late and restated rows are merged,
 never dropped; progress is checkpointed so that a restarted job neither
 loses nor double counts rows.
@@ -20,21 +20,18 @@ from ledgerlens.streaming import upserts as U
 
 SNAPSHOT_KEY = ["fic_mis_date", "v_account_number", "v_lv_code"]
 SNAPSHOT_COLUMNS = [*SNAPSHOT_KEY, "n_eop_bal", "load_ts"]
-# Account-hash buckets per date in the snapshot table: a micro-batch rewrites
-# only the (date, bucket) partitions it touches. Size it so that one bucket of
-# one date holds a few hundred megabytes (8 suits small tables; a day of
-# billions of rows wants hundreds).
-SNAPSHOT_BUCKETS = 8
+# Input bytes of one micro-batch at most.
+BATCH_BYTES = 64 * 2**30
 
 
-def _stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """The files of table ``name`` as a stream, a few files per micro-batch.
+def _stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The files of table ``name`` as a stream, many files per micro-batch.
 
     A table stored as one file is streamed from its folder with a file-name
     filter, since a file stream watches folders.
     """
     path = table_path(base_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BATCH_BYTES)
     if U.is_file(spark, path):
         folder, file_name = os.path.split(path)
         return reader.option("pathGlobFilter", file_name).parquet(folder)
@@ -43,19 +40,11 @@ def _stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int
 
 def load_positions_stream(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:
     """Keep the latest version (by load time, then larger balance) of every
-    account snapshot in a table partitioned by reporting date."""
-    table = os.path.join(work, "snapshot")
-    keyed = stream.select(*SNAPSHOT_COLUMNS).withColumn(
-        "key_bucket", U.key_bucket(["v_account_number", "v_lv_code"], SNAPSHOT_BUCKETS)
+    account snapshot."""
+    latest = U.latest_version(SNAPSHOT_KEY, ["load_ts", "n_eop_bal"])
+    return U.run_upsert_stream(
+        stream.select(*SNAPSHOT_COLUMNS), os.path.join(work, "snapshot"), os.path.join(work, "checkpoint"), latest
     )
-    U.run_upsert_stream(
-        keyed,
-        table,
-        os.path.join(work, "checkpoint"),
-        ["fic_mis_date", "key_bucket"],
-        U.latest_version([*SNAPSHOT_KEY, "key_bucket"], ["load_ts", "n_eop_bal"]),
-    )
-    return spark.read.schema(keyed.schema).option("basePath", table).parquet(table).select(*SNAPSHOT_COLUMNS)
 
 
 def positions_stream_latest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,26 +60,18 @@ FROM product_positions GROUP BY ALL
 """
 
 
-LOG_BUCKETS = 4
-
-
 def count_log_stream(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:
     """Distinct log messages per batch run, hour and severity.
 
-    Message ids are merged into a table partitioned by day (an
-    out-of-order message lands in its own hour's day); counts are then taken
-    from that table.
+    Distinct message ids are stored, and the counts are taken from them.
     """
-    ids_table = os.path.join(work, "message_ids")
     ids = stream.select(
         "v_batch_run_id",
         U.hour_of("d_log_ts").alias("hour"),
         F.upper("v_severity").alias("severity"),
         "n_log_id",
-    ).withColumn("log_day", F.date_format("hour", "yyyy-MM-dd"))
-    ids = ids.withColumn("key_bucket", U.key_bucket(["v_batch_run_id"], LOG_BUCKETS))
-    U.run_upsert_stream(ids, ids_table, os.path.join(work, "checkpoint"), ["log_day", "key_bucket"], U.distinct_rows)
-    stored = spark.read.schema(ids.schema).option("basePath", ids_table).parquet(ids_table)
+    )
+    stored = U.run_upsert_stream(ids, os.path.join(work, "message_ids"), os.path.join(work, "checkpoint"), U.distinct_rows)
     return stored.groupBy("v_batch_run_id", "hour", "severity").agg(
         F.count_distinct("n_log_id").alias("n")
     )

@@ -12,13 +12,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ledgerlens.functions.columns import is_true, money
 from ledgerlens.operators import capital as C
 from ledgerlens.operators import relational as R
 from ledgerlens.operators import tables as T
-from ledgerlens.session import new_work_dir
+from ledgerlens.session import new_work_dir, written
 from ledgerlens.sources.warehouse import SCHEMAS, read_table
 
 POOL = "v_netting_pool_id"
@@ -577,32 +576,13 @@ SELECT 1, 'POSITION', v_account_number, fic_mis_date, v_lv_code, n_eop_bal FROM
 # ---------------------------------------------------------------------------
 
 
-TRADE_TABLE_BUCKETS = 64
-
-
-def _read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
-def load_trades(
-    spark: SparkSession, feed: DataFrame, table_path: str, buckets: int = TRADE_TABLE_BUCKETS
-) -> DataFrame:
+def load_trades(spark: SparkSession, feed: DataFrame, table_path: str, load: int = 0) -> DataFrame:
     """Normalise sides, quarantine invalid trades and upsert valid ones by trade key.
 
-    Returns one row per feed trade with its normalised side, validity and
-    ordered reasons (the quarantine is the rows with ``valid = false``).
-
-    The trade table at ``table_path/table`` is partitioned by a hash bucket
-    of the trade key. An upsert rewrites only the buckets the feed touches:
-    the merged rows of those buckets (existing rows whose key does not
-    arrive, plus the arriving rows) are staged first, then swapped in with a
-    dynamic partition overwrite. Every step writes whole folders, so a
-    restarted load gives the same table.
+    Load number ``load`` writes its valid trades to ``table_path/trades`` and the others, with
+    reasons, to ``table_path/rejects``, each as one version. A restarted load replaces its own
+    version and nothing else. Returns one row per feed trade with its normalised side,
+    validity and ordered reasons. See :func:`stored_trades` for the resulting table.
     """
     side = F.upper(F.trim(F.col("v_side")))
     labelled = T.label_rejects(
@@ -616,29 +596,18 @@ def load_trades(
             ),
         ],
     ).withColumnRenamed("loaded", "valid")
-    staged_path = os.path.join(table_path, "feed_staged")
-    labelled.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-
-    bucket = F.pmod(F.xxhash64("n_trade_skey"), F.lit(buckets)).cast("int")
-    valid = staged.filter("valid").select(*feed.columns).withColumn("_bucket", bucket)
-    table = os.path.join(table_path, "table")
-    schema = StructType(list(SCHEMAS["otc_trades"].fields) + [StructField("_bucket", IntegerType())])
-    existing = _read_if_present(spark, table, schema)
-    if existing is None:
-        merged = valid
-    else:
-        touched = valid.select("_bucket").distinct()
-        kept = existing.join(touched, "_bucket", "left_semi").join(
-            valid.select("n_trade_skey"), "n_trade_skey", "left_anti"
-        )
-        merged = kept.unionByName(valid)
-    merge_path = os.path.join(table_path, "merge_staged")
-    merged.write.mode("overwrite").parquet(merge_path)
-    T.write_partitioned(spark.read.parquet(merge_path), table, "_bucket")
+    staged = written(labelled, "trade_feed")
+    T.write_version(staged.filter("valid").select(*feed.columns), os.path.join(table_path, "trades"), load)
+    T.write_version(staged.filter("NOT valid").drop("valid"), os.path.join(table_path, "rejects"), load)
     return staged
 
 
+def stored_trades(spark: SparkSession, table_path: str) -> DataFrame:
+    """The trade table after all loads: of each trade key, the row loaded last."""
+    loads = T.read_versions(spark, os.path.join(table_path, "trades"), SCHEMAS["otc_trades"])
+    return T.latest_per_key(loads, ["n_trade_skey"], ["version"]).drop("version")
+
+
 def trades_load_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trade feed load with side normalisation, quarantine of invalid trades and keyed upsert."""
     out = load_trades(spark, _trades(spark, base_dir), new_work_dir(spark, "otc_trades"))

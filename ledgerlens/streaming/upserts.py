@@ -1,32 +1,21 @@
-"""Streaming upserts into partitioned Parquet tables.
-
-A file stream is processed in micro-batches with ``foreachBatch``. Each batch
-is merged into a table partitioned by one column: for the partition values the
-batch touches, the stored rows and the batch rows are combined by a reducer
-(latest version per key, distinct ids, ...) and those partitions are
-overwritten whole. Because the merge is recomputed from the stored rows and
-the batch, a batch replayed after a failure writes the same partitions again
-instead of appending twice, and the streaming checkpoint (under the shared
-work folder) makes a restarted query skip committed batches. No row is ever
-dropped for arriving late: a late row simply touches an older partition.
+"""Streaming upserts into versioned Parquet tables.
+
+A file stream is processed in micro-batches with ``foreachBatch``. Each batch is reduced
+(latest version per key, distinct ids, ...) and written as its own version of the table, and
+a reader reduces all versions again. So a batch costs as much as its own rows, however old
+they are, a batch replayed after a failure replaces its own version, and no stored row is
+ever removed to make room for another. :func:`compact` folds the versions into one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.operators import tables as T
-from ledgerlens.session import checkpoint_root
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -36,52 +25,26 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
-def merge_batch(
-    batch: DataFrame,
-    table_path: str,
-    partition_cols: Sequence[str],
-    reduce: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Merge one batch into the table: touched partitions become reduce(stored ∪ batch)."""
-    spark = batch.sparkSession
-    batch = batch.checkpoint()
-    touched = batch.select(*partition_cols).distinct()
-    if touched.limit(1).count() == 0:
-        return
-    combined = batch
-    if path_exists(spark, table_path):
-        stored = spark.read.schema(batch.schema).option("basePath", table_path).parquet(table_path)
-        stored = stored.join(touched, list(partition_cols), "left_semi").select(*batch.columns)
-        combined = stored.unionByName(batch)
-    # Materialised before the overwrite, as a table cannot be rewritten while
-    # the same job still reads it.
-    merged = reduce(combined).checkpoint()
-    T.write_partitioned(merged, table_path, list(partition_cols))
-
-
 def run_upsert_stream(
-    stream: DataFrame,
-    table_path: str,
-    checkpoint_path: str,
-    partition_cols: Sequence[str],
-    reduce: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Process everything available in ``stream`` into ``table_path`` and stop.
-
-    ``partition_cols`` should include a bucket of the merge key besides the
-    date, so that a batch of a few late rows rewrites only a few small
-    partitions rather than whole days.
-    """
-    checkpoint_root(stream.sparkSession)
+    stream: DataFrame, table_path: str, checkpoint_path: str, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Process everything available in ``stream`` into ``table_path``, and return the table."""
     query = (
-        stream.writeStream.foreachBatch(
-            lambda batch, _batch_id: merge_batch(batch, table_path, partition_cols, reduce)
-        )
+        stream.writeStream.foreachBatch(lambda batch, number: T.write_version(reduce(batch), table_path, number))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    return reduce(T.read_versions(stream.sparkSession, table_path, stream.schema).drop("version"))
+
+
+def compact(spark: SparkSession, table_path: str, target_path: str, schema: StructType, reduce: Callable[[DataFrame], DataFrame]) -> None:
+    """Write all versions of a table, reduced, as the first version of a new table.
+
+    Later batches of the stream go on with the new table; the old one stays as it is.
+    """
+    T.write_version(reduce(T.read_versions(spark, table_path, schema).drop("version")), target_path, 0)
 
 
 def latest_version(keys: list[str], order: list[str]) -> Callable[[DataFrame], DataFrame]:
@@ -95,8 +58,3 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 def hour_of(ts: str) -> F.Column:
     return F.date_trunc("hour", F.col(ts))
-
-
-def key_bucket(keys: Sequence[str], buckets: int) -> F.Column:
-    """Stable hash bucket of a merge key, used as a second partition level."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")

@@ -1,4 +1,4 @@
-"""Answer audit on explanations made up for the test."""
+"""Audit of explanations made up for the test."""
 
 from __future__ import annotations
 
@@ -7,31 +7,26 @@ from ledgerlens.operators import audit
 
 def test_checks_and_confidence(spark):
     # Explanations below are made up for the test.
+    texts = {
+        1: ("CAP030 is computed in LOAD_A_X at line 12 as 201201110 times 0.15.", ["load_a_x"]),
+        2: ("CAP030 comes from 999999999 (L12).", ["LOAD_A_X"]),
+        3: ("It is computed in LOAD_A_OLD_COPY at line 3.", []),
+        4: ("CAP030 probably comes from LOAD_A_X, line 12.", ["LOAD_A_X"]),
+        5: ("CAP030 is scaled by 0.1 in line 12.", ["LOAD_A_X"]),
+        6: ("CAP030: source not provided.", ["LOAD_A_X"]),
+        7: ("CAP030: source not provided.", None),
+        8: (None, None),
+    }
     answers = spark.createDataFrame(
-        [
-            ("ok", "logic", "LOAD_A", "Head CAP030 is computed in LOAD_A at line 12 as 201201110 minus 161522410."),
-            ("code", "logic", "LOAD_A", "Head CAP030 is computed in LOAD_A at line 12 from 999999999."),
-            ("routine", "logic", "LOAD_A", "It is computed in LOAD_A_OLD_COPY at line 3."),
-            ("hedge", "logic", "LOAD_A", "CAP030 probably comes from LOAD_A, line 12."),
-            ("number", "logic", "LOAD_A", "CAP030 is scaled by 0.37 in LOAD_A at line 12."),
-            ("known_number", "logic", "LOAD_A", "CAP030 is scaled by 0.15 in LOAD_A at line 12."),
-            ("contra", "logic", "LOAD_A", "CAP030 adds the amount and subtracts it in LOAD_A at line 12."),
-            ("noline", "data", "LOAD_A", "CAP030 is computed in LOAD_A."),
-            ("noevidence", "logic", None, "It comes from the usual process."),
-        ],
-        "answer_id string, question_kind string, routine string, text string",
+        [(n, "COLUMN_LOGIC", text, read, ["source not provided"], ["probably", "may"]) for n, (text, read) in texts.items()],
+        "n_answer_id long, v_query_type string, v_answer string, routines array<string>, denials array<string>, hedges array<string>",
     )
-    codes = spark.createDataFrame([("CAP030",), ("201201110",), ("161522410",)], "code string")
-    routines = spark.createDataFrame([("LOAD_A",)], "routine string")
-    tables = spark.createDataFrame([("WRK_00_00001",)], "table_name string")
-    text = spark.createDataFrame([("LOAD_A", "ln_ratio := ln_total * 0.15;")], "routine string, text string")
-    got = {r.answer_id: r for r in audit.audit_answers(answers, codes, routines, tables, text).collect()}
-    assert got["ok"].warnings == [] and got["ok"].confidence == 0.95
-    assert got["code"].ungrounded_codes == ["999999999"] and got["code"].confidence == 0.4
-    assert got["routine"].unknown_routines == ["LOAD_A_OLD_COPY"]
-    assert got["hedge"].hedging and got["hedge"].confidence == 0.4
-    assert got["number"].invented_numbers == ["0.37"]
-    assert got["known_number"].invented_numbers == [] and got["known_number"].confidence == 0.95
-    assert got["contra"].contradiction
-    assert got["noline"].confidence == 0.8
-    assert got["noevidence"].confidence == 0.0
+    codes = spark.createDataFrame([("CAP030",), ("201201110",)], "code string")
+    names = spark.createDataFrame([("LOAD_A_X",)], "name string")
+    numbers = audit.routine_numbers(spark.createDataFrame([("load_a_x", "ln_ratio := ln_total * 0.15;")], "v_routine string, text string"))
+    got = {r.n_answer_id: r for r in audit.audit_answers(answers, codes, names, numbers).collect()}
+    assert {n: r.confidence for n, r in got.items()} == {1: 0.95, 2: 0.4, 3: 0.0, 4: 0.4, 5: 0.4, 6: 0.2, 7: 0.8, 8: 0.0}
+    assert got[2].ungrounded_codes == ["999999999"] and got[3].unknown_routines == ["LOAD_A_OLD_COPY"]
+    assert got[4].hedging and not got[1].hedging
+    assert got[5].invented_numbers == ["0.1"] and got[1].invented_numbers == []
+    assert got[6].contradiction and not got[7].contradiction

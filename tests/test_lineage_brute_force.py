@@ -21,7 +21,7 @@ from tests.conftest import data_root
 
 DATASETS = ["sf0.001", "odd"]
 NAME = r"(?:[A-Za-z0-9_$]+\.)*([A-Za-z0-9_$]+)"
-WRITE = re.compile(r"\b(?:INSERT\s+INTO|UPDATE|MERGE\s+INTO|DELETE\s+FROM)\s+" + NAME, re.I)
+WRITE = re.compile(r"\b(?:INSERT\s+INTO|UPDATE(?!\s+SET\b)|MERGE\s+INTO|DELETE\s+FROM)\s+" + NAME, re.I)
 READ = re.compile(r"\b(?:FROM|USING|JOIN)\s+" + NAME, re.I)
 
 

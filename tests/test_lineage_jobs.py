@@ -93,9 +93,13 @@ def test_table_catalog(spark, base):
 
 def test_column_trace_and_collapse(spark, base):
     steps = sorted((r.step, r.v_routine, r.line_start, r.via)
-                   for r in lineage.column_trace(spark, base).collect() if r.column_name == "N_AMT")
+                   for r in lineage.column_trace(spark, base).collect() if r.name == "N_AMT")
     assert steps == [(1, "LOAD_X", 4, "direct"), (2, "LOAD_X", 5, "direct"),
                      (3, "CALC_Y", 2, "hop"), (4, "CALC_Y", 7, "direct")]
+    tables = sorted((r.name, r.step, r.v_routine, r.line_start, r.via)
+                    for r in lineage.column_trace(spark, base).collect() if r.traced == "table" and r.name != "HEAD_T")
+    assert tables == [("OUT_T", 1, "CALC_Y", 7, "direct"), ("STAGE_T", 1, "LOAD_X", 4, "direct"), ("STAGE_T", 2, "LOAD_X", 5, "direct"),
+                      ("STAGE_T", 3, "LOAD_X", 6, "direct"), ("STAGE_T", 4, "CALC_Y", 2, "hop"), ("STAGE_T", 5, "CALC_Y", 7, "hop")]
     collapsed = sorted((r.step, r.v_routine, r.n_steps, r.passthrough)
                        for r in lineage.passthrough_collapse(spark, base).collect() if r.column_name == "N_AMT")
     assert collapsed == [(1, "LOAD_X", 1, False), (2, "LOAD_X", 1, False), (3, "CALC_Y", 2, True)]
@@ -111,6 +115,14 @@ def test_variable_line_trace(spark, base):
     assert {r.v_routine for r in rows} == {"LOAD_X"}
 
 
+def test_mined_branches(spark, tmp_path):
+    text = """INSERT INTO T (N_BAL, V_DATA_ORIGIN) SELECT DECODE(V_GL_CODE, '123456789', 0, N_BAL),
+  CASE WHEN N_BAL < 0 THEN 'NEG_TAG' ELSE V_DATA_ORIGIN END FROM S;"""  # made up for the test
+    spark.createDataFrame([("f", "S", "M", "R", text, dt.datetime(2024, 1, 1))], SCHEMAS["sql_sources"]).write.parquet(str(tmp_path / "sql_sources.parquet"))
+    got = {(r.kind, r.value, r.v_routine) for r in lineage.origin_catalog_mining(spark, str(tmp_path)).collect() if r.kind != "feed_origin"}
+    assert got == {("zero_override", "123456789", "R"), ("routine_origin", "NEG_TAG", "R")}
+
+
 # Made up for the test: one variable name in two routines, and a chain of twelve variables.
 TWO = {
     "A": "BEGIN\n  v_x := 1;\n  -- v_x is old\n  IF v_x > 0 THEN\n  v_y := v_x;\n  END IF;\nEND;\n" + " " * 40,

@@ -41,7 +41,7 @@ def test_vector_topk_matches_brute_force_across_tiles(spark):
     stored = [(r.vec_id, r.embedding, r.label) for r in df.collect()]
     expected = _brute_topk(stored, 5)
     for tile in (3, 7, 1000):
-        got = sorted(tuple(r) for r in S.vector_topk(df, "vec_id", "embedding", "label", k=5, tile_rows=tile)
+        got = sorted(tuple(r) for r in S.vector_topk(df, "vec_id", "embedding", "label", 4, k=5, tile_rows=tile)
                      .select("query_id", "vec_id", "distance", "rank").collect())
         assert [g[:2] + g[3:] for g in got] == [e[:2] + e[3:] for e in expected]
         assert max(abs(g[2] - e[2]) for g, e in zip(got, expected)) < 1e-12
