@@ -6,9 +6,7 @@ They encode the dialect rules the warehouse relies on:
 
 * blank-padded ``CHAR`` flags compare equal after trailing blanks are removed;
 * a NULL condition is false;
-* guarded division returns a documented default instead of raising;
-* ``ROUND`` rounds half away from zero (Spark ``round`` does the same);
-* adding months to a month end stays at month end.
+* ``ROUND`` rounds half away from zero (Spark ``round`` does the same).
 """
 
 from __future__ import annotations
@@ -32,17 +30,6 @@ def is_true(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def padded_eq(c: str | Column, value: str) -> Column:
-    """``c = value`` ignoring trailing blanks on the column side."""
-    return F.rtrim(col(c)) == F.lit(value)
-
-
-def padded_in(c: str | Column, values: Iterable[str], negate: bool = False) -> Column:
-    """``c IN (...)`` (or ``NOT IN``) ignoring trailing blanks; NULL stays NULL."""
-    cond = F.rtrim(col(c)).isin(list(values))
-    return ~cond if negate else cond
-
-
 def enabled_flag(c: str | Column, values: Iterable[str] = ENABLED_VALUES) -> Column:
     """True when the trimmed, upper-cased flag is one of ``values``; NULL is false."""
     return is_true(F.upper(F.trim(col(c))).isin(list(values)))
@@ -54,30 +41,6 @@ def empty_to_null(c: str | Column) -> Column:
     return F.when(cc == F.lit(""), F.lit(None).cast("string")).otherwise(cc)
 
 
-def safe_div(num: Column, den: Column, default: float | None = 0.0) -> Column:
-    """``num / den`` as double, or ``default`` when ``den`` is 0 or NULL."""
-    q = F.try_divide(num.cast("double"), den.cast("double"))
-    if default is None:
-        return F.when(den != 0, q)
-    return F.when(is_true(den != 0), q).otherwise(F.lit(default))
-
-
-def greatest_strict(*cols: Column) -> Column:
-    """GREATEST that returns NULL if any argument is NULL (source semantics)."""
-    any_null = F.lit(False)
-    for c in cols:
-        any_null = any_null | c.isNull()
-    return F.when(~any_null, F.greatest(*cols))
-
-
-def add_months_eom(d: str | Column, months: str | Column | int) -> Column:
-    """Add months; a month-end input stays at month end."""
-    dd = col(d)
-    m = F.lit(months) if isinstance(months, int) else col(months)
-    shifted = F.add_months(dd, m)
-    return F.when(dd == F.last_day(dd), F.last_day(shifted)).otherwise(shifted)
-
-
 def year_fraction(start: str | Column, end: str | Column, basis: str | Column) -> Column:
     """Residual years between two dates under a day-count basis.
 
@@ -110,15 +73,5 @@ def is_quarter_end(d: str | Column) -> Column:
     return (dd == F.last_day(dd)) & (F.month(dd) % 3 == 0)
 
 
-def date_to_skey(d: str | Column) -> Column:
-    """A date as a ``yyyymmdd`` number key."""
-    return F.date_format(col(d), "yyyyMMdd").cast("bigint")
-
-
-def skey_to_date(k: str | Column) -> Column:
-    """A ``yyyymmdd`` number key as a date."""
-    return F.to_date(col(k).cast("string"), "yyyyMMdd")
-
-
 def money(c: Column, precision: int = 38, scale: int = 3) -> Column:
     return c.cast(f"decimal({precision},{scale})")

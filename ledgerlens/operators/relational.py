@@ -48,14 +48,6 @@ def filter_rows(
     return out.select(*columns) if columns else out
 
 
-def padded_match(
-    df: DataFrame, column: str, values: Iterable[str], negate: bool = False
-) -> DataFrame:
-    """Rows whose ``column`` is (or is not) in ``values`` ignoring trailing blanks."""
-    cond = F.rtrim(F.col(column)).isin(list(values))
-    return df.filter(~cond if negate else cond)
-
-
 def conditional_update(
     df: DataFrame, updates: Sequence[tuple[Column, Mapping[str, Column]]]
 ) -> DataFrame:
@@ -229,8 +221,9 @@ def range_join(
     code_col: str,
     from_col: str,
     to_col: str,
+    keep_unmatched: bool = True,
 ) -> DataFrame:
-    """Inclusive text range match per entity, keeping ranges with no match.
+    """Inclusive text range match per entity, by default keeping ranges with no match.
 
     ``entity_cols`` pairs (range column, row column) that must be equal. The
     ranges are broadcast (a fixed setup table, size checked) and the row side
@@ -248,6 +241,8 @@ def range_join(
     matched = rows.join(rng, cond, "inner").select(
         *[rng[c] for c in range_cols], *[rows[c] for c in row_only]
     )
+    if not keep_unmatched:
+        return matched
     # Whether a range has a match depends on the few distinct codes alone.
     codes = rows.select(*(xc for _, xc in entity_cols), code_col).distinct()
     unmatched = ranges.join(codes, cond, "left_anti")
@@ -255,41 +250,23 @@ def range_join(
 
 
 def band_assign(
-    df: DataFrame,
-    bands: DataFrame,
-    value_col: str,
-    lo: str = "lo",
-    hi: str = "hi",
-    label: str = "band",
-    closed: str = "right",
+    df: DataFrame, bands: Sequence[tuple[float | None, float | None, str]], value_col: str, closed: str = "right"
 ) -> DataFrame:
     """Numeric band lookup with ``(lo, hi]`` (``closed='right'``) or ``[lo, hi]`` edges.
 
-    A NULL ``lo`` or ``hi`` is an open end. Bands are broadcast (checked) and
-    joined with a broadcast nested-loop left join, so rows with no band, or a
-    NULL value, keep a NULL label.
+    ``bands`` holds (lo, hi, label); None is an open end. Adds ``band``. A value on an edge that
+    two closed bands share gives a row for each; one in no band, or NULL, has a NULL band.
     """
-    b = (
-        bands.select(
-            F.col(lo).alias("_b_lo"), F.col(hi).alias("_b_hi"), F.col(label).alias(label)
-        )
-    )
     v = F.col(value_col)
-    lower = v > F.col("_b_lo") if closed == "right" else v >= F.col("_b_lo")
-    cond = (F.col("_b_lo").isNull() | lower) & (F.col("_b_hi").isNull() | (v <= F.col("_b_hi")))
-    return df.join(b, v.isNotNull() & cond, "left").drop("_b_lo", "_b_hi")
-
-
-def semi_anti(
-    df: DataFrame, other: DataFrame, keys: Sequence[tuple[str, str]], mode: str
-) -> DataFrame:
-    """``EXISTS`` (``mode='semi'``) or ``NOT EXISTS`` (``mode='anti'``) on key pairs."""
-    o = other.select(*[F.col(r).alias(f"_o_{i}") for i, (_, r) in enumerate(keys)]).distinct()
-    cond = F.lit(True)
-    for i, (left, _) in enumerate(keys):
-        cond = cond & (F.col(left) == F.col(f"_o_{i}"))
-    how = {"semi": "left_semi", "anti": "left_anti"}[mode]
-    return df.join(o, cond, how)
+    labels = []
+    for lo, hi, label in bands:
+        inside = v.isNotNull()
+        if lo is not None:
+            inside = inside & (v > F.lit(lo) if closed == "right" else v >= F.lit(lo))
+        if hi is not None:
+            inside = inside & (v <= F.lit(hi))
+        labels.append(F.when(inside, F.lit(label)))
+    return df.select("*", F.explode_outer(F.array_compact(F.array(*labels))).alias("band"))
 
 
 def membership_flags(

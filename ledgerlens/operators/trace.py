@@ -275,25 +275,24 @@ def value_chain(
     """Value, row count and found status of each key at each stage.
 
     Each stage DataFrame carries ``key_cols``, ``value`` and ``n_rows`` (one row
-    per key). The stages are unioned with their number and left-joined to
-    every (key, stage number), so a key absent from a stage shows ``n_rows = 0``.
-    ``first_empty`` flags keys whose first stage has no rows.
+    per key); a key absent from a stage shows ``n_rows = 0``. ``first_empty`` flags
+    keys whose first stage has no rows. All inputs are stacked and grouped once.
     """
-    stacked = None
-    for i, s in enumerate(stages):
-        part = s.select(*key_cols, F.lit(i + 1).alias("stage"), "value", "n_rows")
-        stacked = part if stacked is None else stacked.unionByName(part)
-    grid = keys.select(*key_cols).distinct().withColumn(
-        "stage", F.explode(F.array(*[F.lit(i + 1) for i in range(len(stages))]))
+    parts = keys.select(*key_cols, F.lit(0).alias("stage"), F.lit(None).alias("value"), F.lit(0).cast("bigint").alias("n_rows"))
+    for number, stage in enumerate(stages, 1):
+        parts = parts.union(stage.select(*key_cols, F.lit(number), "value", "n_rows"))
+    numbers = range(len(stages) + 1)
+    grouped = parts.groupBy(*key_cols).agg(
+        *(F.max(F.when(F.col("stage") == n, F.struct("n_rows", "value"))).alias(f"s{n}") for n in numbers)
+    ).filter("s0 IS NOT NULL")
+    chain = F.array(*(
+        F.struct(F.lit(n).alias("stage"), F.col(f"s{n}.value").alias("value"), F.coalesce(f"s{n}.n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
+        for n in numbers[1:]
+    ))
+    first_empty = F.coalesce("s1.n_rows", F.lit(0)) == 0
+    return grouped.select(*key_cols, first_empty.alias("first_empty"), F.explode(chain).alias("s")).select(
+        *key_cols, "s.*", (F.col("s.n_rows") > 0).alias("found"), "first_empty"
     )
-    out = grid.join(stacked, [*key_cols, "stage"], "left").withColumns(
-        {"n_rows": F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint")}
-    )
-    out = out.withColumn("found", F.col("n_rows") > 0)
-    first = out.filter(F.col("stage") == 1).select(
-        *key_cols, (~F.col("found")).alias("first_empty")
-    )
-    return out.join(first, list(key_cols), "left")
 
 
 def proof_chain(steps: DataFrame, key: Sequence[str], precision: int = 4) -> DataFrame:

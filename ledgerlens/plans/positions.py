@@ -247,19 +247,7 @@ def balance_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def balance_band_assign(spark: SparkSession, base_dir: str) -> DataFrame:
     """Balance band of each position: (-inf, 0], (0, 10k], (10k, 1m], (1m, +inf)."""
-    bands = spark.createDataFrame(
-        [
-            (None, 0.0, "B1"),
-            (0.0, 10_000.0, "B2"),
-            (10_000.0, 1_000_000.0, "B3"),
-            (1_000_000.0, None, "B4"),
-        ],
-        "lo double, hi double, band string",
-    ).select(
-        F.col("lo").cast("decimal(22,3)").alias("lo"),
-        F.col("hi").cast("decimal(22,3)").alias("hi"),
-        "band",
-    )
+    bands = [(None, 0, "B1"), (0, 10_000, "B2"), (10_000, 1_000_000, "B3"), (1_000_000, None, "B4")]
     pos = _positions(spark, base_dir).select("fic_mis_date", "v_account_number", "n_eop_bal")
     return R.band_assign(pos, bands, "n_eop_bal", closed="right")
 

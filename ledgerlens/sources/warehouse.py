@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -168,13 +167,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def read_tables(
-    spark: SparkSession, base_dir: str, names: Iterable[str]
-) -> dict[str, DataFrame]:
-    """Read several warehouse tables; returns ``{name: DataFrame}``."""
-    return {name: read_table(spark, base_dir, name) for name in names}
-
-
 def snapshot_scan(
     df: DataFrame,
     as_of=None,

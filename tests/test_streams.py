@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from ledgerlens.plans import streams
 from ledgerlens.sources.warehouse import SCHEMAS
+from ledgerlens.streaming import upserts
 
 
 def _positions(spark, rows):
@@ -38,7 +39,12 @@ def test_positions_stream_restart(spark, tmp_path):
     again = sorted((r.fic_mis_date, r.v_account_number, float(r.n_eop_bal))
                    for r in streams.load_positions_stream(spark, stream, work).collect())
     assert again == got
-    assert os.path.isdir(os.path.join(work, "checkpoint"))
+    # One version that holds all others gives the same table.
+    latest = upserts.latest_version(streams.SNAPSHOT_KEY, ["load_ts", "n_eop_bal"])
+    stored = spark.read.parquet(os.path.join(work, "snapshot")).drop("version").schema
+    upserts.compact(spark, os.path.join(work, "snapshot"), os.path.join(work, "compacted"), stored, latest)
+    rows = spark.read.parquet(os.path.join(work, "compacted")).collect()
+    assert sorted((r.fic_mis_date, r.v_account_number, float(r.n_eop_bal)) for r in rows) == got
 
 
 def test_log_stream_counts_distinct_ids(spark, tmp_path):
