@@ -42,7 +42,7 @@ def audit_answers(answers: DataFrame, codes: DataFrame, names: DataFrame, number
     """Check each explanation and assign a confidence.
 
     ``answers`` is the table of explanations; ``codes`` has ``code``, the quoted codes of the
-    corpus; ``names`` has ``name``, its routines and tables; ``numbers`` is as
+    corpus; ``names`` has ``name``, its routines, tables and quoted tags; ``numbers`` is as
     :func:`routine_numbers` gives it. A number is invented unless a routine that was read for
     the explanation holds it. Saying that the source is missing contradicts having read one.
 

@@ -574,7 +574,9 @@ def capital_quarter_close(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("amount").alias("derived_total")
     )
     tiers = H.capital_waterfall(H.head_values(heads, HEAD_SCOPE, codes), WATERFALL_GROSS, WATERFALL_DEDUCTIONS)
-    reduced = H.threshold_deductions(tiers, THRESHOLD_CET1, THRESHOLD_ITEMS).withColumnsRenamed(
+    # Without own capital nothing is kept, so negative amounts count as 0 here.
+    floored = tiers.withColumns({c: F.greatest(H.value(c), F.lit(0).cast(H.WORK)) for c in (THRESHOLD_CET1, *THRESHOLD_ITEMS)})
+    reduced = H.threshold_deductions(floored, THRESHOLD_CET1, THRESHOLD_ITEMS).withColumnsRenamed(
         {"rwa": "threshold_rwa", "deducted": "threshold_deducted"}
     ).withColumns({
         "cet1_capital": F.greatest(F.col("net_cet1") - F.col("threshold_deducted").cast(H.WORK), F.lit(0).cast(H.WORK)),

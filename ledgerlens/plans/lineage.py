@@ -597,6 +597,7 @@ def audit_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     sources = _sources(spark, base_dir)
     lines = L.code_lines(sources)
     routines = sources.select(F.upper("v_routine").alias("name"))
-    names = routines.union(L.table_access(lines).select("table_name")).distinct()
+    tags = sources.select(F.explode(F.regexp_extract_all("text", F.lit(r"'(\w+)'"), 1)))
+    names = routines.union(L.table_access(lines).select("table_name")).union(tags).distinct()
     codes = L.literal_index(lines).select("code").distinct()
     return audit.audit_answers(read_table(spark, base_dir, "explanations"), codes, names, audit.routine_numbers(sources))

@@ -60,7 +60,7 @@ def test_trade_loads_keep_rejects_and_the_last_row(spark, tmp_path):
 def _close(spark, folder, ledger_amount):
     day, at = dt.date(2024, 12, 31), {"n_run_skey": 1, "n_mis_date_skey": 20241231, "n_entity_skey": 1, "n_gaap_skey": 1, "n_forecast_date_skey": 0}
     save(spark, folder, "acct_heads", [at | {"n_cap_comp_group_skey": 1, "v_std_acct_head_id": code, "n_std_acct_head_amt": Decimal(n)}
-                                       for code, n in {"CAP030": 999, "CAP050": 1000}.items()])
+                                       for code, n in {"CAP030": 999, "CAP050": 1000, "CAP010": -500}.items()])
     save(spark, folder, "run_parameters", [])
     save(spark, folder, "capital_ranges", [
         {"v_cap_head_cd": "CAPH030", "v_lv_code": "LE01", "v_from_gl_code": "1", "v_to_gl_code": "2"}, {"v_cap_head_cd": "CAPH013", "v_lv_code": "LE01"}])
