@@ -5,6 +5,7 @@ restored by a noisy-channel model: every character may stand for itself, for a l
 for a repetition or for nothing, and the cheapest reading under a character language model
 wins (Viterbi search). The language model counts letter triples of all texts. The restored
 texts are then scored by the words and word beginnings that labelled toxic texts share.
+Plain numbers and prices stand for themselves.
 
 Null and empty texts are scored like texts without any such word. Repeated rows are scored
 one by one. Without labels every score is 0.5.
@@ -12,6 +13,7 @@ one by one. Without labels every score is 0.5.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,7 +34,7 @@ STEMS = (4, 5, 6)
 TERMS, SHARED_BY = 1000, 4
 #: Scores from this mark on reject a text.
 TOXIC = 0.3
-#: Single letters in a row that may be one word with gaps.
+#: Single letters in a row that always count as one word with gaps; fewer do if their reading is a scored term.
 GAPPED = 4
 
 #: Characters that stand for letters that look alike.
@@ -40,6 +42,10 @@ LOOK_ALIKE = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l", "¡": "i",
 }
+#: Look-alikes that are no punctuation, so that they hardly stand in a word for nothing.
+SOLID = frozenset(LOOK_ALIKE) - set("!|+(¡")
+#: Numbers, also with gaps, a currency sign or punctuation.
+NUMBER = re.compile(r"[($€£+]*\d[\d\s.,:;/%)+-]*[!?]*")
 #: Costs, as negative natural logarithms, of a look-alike, a repetition, a dropped character and a word's end at a gap.
 ALIKE, AGAIN, DROP, BREAK = 1.0, 0.7, 2.5, 2.0
 #: Letters of the language model: word border, a to z, and all others as one.
@@ -50,6 +56,7 @@ _LETTER[65:91] = _LETTER[97:123] = np.arange(1, 27)
 _LETTER[192:] = 27
 _IS_LETTER = (_LETTER > 0) | (np.arange(256) >= 128)
 _STANDS_FOR_LETTER = np.isin(np.arange(256), [ord(c) for c in LOOK_ALIKE if ord(c) < 128])
+_LOOK_ALIKE_CODES = np.array([ord(c) for c in LOOK_ALIKE], np.uint32)
 
 
 def letter_triples(docs: DataFrame) -> np.ndarray:
@@ -74,8 +81,11 @@ def letter_triples(docs: DataFrame) -> np.ndarray:
     return -np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def restore(written: str, costs: np.ndarray) -> str:
-    """The cheapest reading of a disguised word, or of single letters with spaces between them."""
+def restore(written: str, costs: np.ndarray, drop: bool = True) -> str:
+    """The cheapest reading of a disguised word, or of letters with spaces between them.
+
+    Without ``drop``, each character in SOLID stands for a letter.
+    """
     # A state is the last two letters; it keeps its cost and its letters, linked backwards.
     best, previous = {(0, 0): (0.0, None)}, ""
     for c in written:
@@ -84,7 +94,9 @@ def restore(written: str, costs: np.ndarray) -> str:
         elif c.isalpha():
             options = [(c, 0.0), *([("", AGAIN)] if c == previous else [])]
         else:
-            options = [*((x, ALIKE) for x in LOOK_ALIKE.get(c, "")), ("", DROP if c.isdigit() else ALIKE)]
+            options = [(x, ALIKE) for x in LOOK_ALIKE.get(c, "")]
+            if drop or c not in SOLID:
+                options.append(("", DROP if c.isdigit() else ALIKE))
         reached: dict[tuple[int, int], tuple] = {}
         for (a, b), (cost, path) in best.items():
             for letter, extra in options:
@@ -104,11 +116,21 @@ def restore(written: str, costs: np.ndarray) -> str:
     return "".join(reversed(out))
 
 
-def disguised(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where disguised words may be: text, first byte, end."""
+def readings(written: str, costs: np.ndarray) -> tuple[str, ...]:
+    """What a word may mean, if that is not what is written: the cheapest reading, and the one that drops no letter."""
+    if NUMBER.fullmatch(written):
+        return ()
+    found = [restore(written, costs)]
+    if not SOLID.isdisjoint(written):
+        found.append(restore(written, costs, drop=False))
+    return tuple(x for x in dict.fromkeys(found) if x != written)
+
+
+def disguised(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where disguised words may be: text, first byte, end, and whether ordinary spelling is ruled out."""
     begin, end, _ = words(data, offsets, BY_SPACE)
     if not len(begin):
-        return begin, begin, begin
+        return begin, begin, begin, begin > 0
     text = np.searchsorted(offsets, begin, side="right") - 1
     letter = _IS_LETTER[data]
     starts = letter.copy()
@@ -120,27 +142,51 @@ def disguised(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     per_word = lambda flags: np.diff(np.cumsum(np.append(0, flags))[np.stack([begin, end])], axis=0)[0]
     runs = per_word(starts)
     last = data[end - 1]
-    odd = (runs > 1) | ((runs > 0) & (_STANDS_FOR_LETTER[data[begin]] | ((last >= 48) & (last < 58)))) | (per_word(triple) > 0)
+    sure = (runs > 1) | ((runs > 0) & (_STANDS_FOR_LETTER[data[begin]] | ((last >= 48) & (last < 58)))) | (per_word(triple) > 0)
+    # Doubled letters and look-alikes are found among characters, which may have several bytes.
+    first = (data < 128) | (data >= 192)
+    codes = np.frombuffer(low.tobytes().decode().encode("utf-32-le"), np.uint32)
+    hint = np.isin(codes, _LOOK_ALIKE_CODES)
+    hint[1:] |= (codes[1:] == codes[:-1]) & letter[first][1:]
+    flags = np.zeros(len(data), bool)
+    flags[first] = hint
+    odd = np.flatnonzero(sure | (per_word(flags) > 0))
     # Letters with gaps: words of one character each, side by side in one text.
-    single = (per_word((data < 128) | (data >= 192)) == 1) & (letter[begin] | _STANDS_FOR_LETTER[data[begin]])
-    head = single & np.append(True, ~single[:-1] | (text[1:] != text[:-1]))
-    head = np.flatnonzero(head)
+    single = (per_word(first) == 1) & (letter[begin] | _STANDS_FOR_LETTER[data[begin]])
+    head = np.flatnonzero(single & np.append(True, ~single[:-1] | (text[1:] != text[:-1])))
     stop = np.append(np.flatnonzero(~single), len(single))
     stop = np.minimum(stop[np.searchsorted(stop, head)], np.searchsorted(text, text[head], side="right"))
-    gapped = stop - head >= GAPPED
-    head, stop = head[gapped], stop[gapped]
-    odd = np.flatnonzero(odd)
-    return np.append(text[odd], text[head]), np.append(begin[odd], begin[head]), np.append(end[odd], end[stop - 1])
-
-
-def terms(data: np.ndarray, offsets: np.ndarray, read) -> tuple[np.ndarray, np.ndarray, list[tuple[int, str, str]]]:
-    """Text and hash of all words and their beginnings, restored ones included, and what was restored."""
+    head, stop = head[stop - head > 1], stop[stop - head > 1]
+    spans = [(odd, odd + 1, sure[odd]), (head, stop, stop - head >= GAPPED)]
+    # The word may go on in the words around the letters, and the outer letters may be words of their own.
+    # Digits alone are numbers, whatever stands around them.
+    signs = np.cumsum(np.append(0, (data[begin] < 48) | (data[begin] > 57)))
+    some = signs[stop] > signs[head]
+    head, stop = head[some], stop[some]
+    for before in (-1, 0, 1):
+        for after in (-1, 0, 1):
+            a, b = head + before, stop + after
+            fits = (a >= 0) & (b <= len(text)) & (b - a > 1)
+            a, b, own = a[fits], b[fits], text[head[fits]]
+            fits = (text[a] == own) & (text[b - 1] == own)
+            if before or after:
+                spans.append((a[fits], b[fits], np.zeros(fits.sum(), bool)))
+    a, b, known = (np.concatenate(x) for x in zip(*spans))
+    return text[a], begin[a], end[b - 1], known
+
+
+def terms(data: np.ndarray, offsets: np.ndarray, read) -> tuple[np.ndarray, np.ndarray, list[tuple[int, str, str, bool]]]:
+    """Text and hash of all words and their beginnings, restored ones included, and what was restored.
+
+    ``read`` gives the readings of a word. What was restored has the text, the word, its
+    reading and whether ordinary spelling is ruled out.
+    """
     begin, _, hashes = words(data, offsets, BY_PUNCTUATION, STEMS)
     owner = np.searchsorted(offsets, begin, side="right") - 1
-    restored = []
-    for text, a, b in zip(*disguised(data, offsets)):
-        before = " ".join(data[a:b].tobytes().decode().lower().split())
-        restored.append((int(text), before, read(before)))
+    restored, whole = [], data.tobytes()
+    for text, a, b, sure in zip(*(x.tolist() for x in disguised(data, offsets))):
+        before = " ".join(whole[a:b].decode().lower().split())
+        restored += [(text, before, x, sure) for x in read(before)]
     if restored:
         more, ends = text_bytes(pa.array([x[2] for x in restored]))
         begin, _, added = words(more, ends, BY_PUNCTUATION, STEMS)
@@ -196,14 +242,22 @@ def score_toxicity(docs: DataFrame, learn_from: DataFrame, labels: DataFrame) ->
     """Add score and restored to ``docs`` (without its text), learning ``toxic`` from ``labels`` for texts of ``learn_from``.
 
     ``score`` tells how likely a text is toxic; ``restored`` maps disguised words to their readings.
+    Words that may just be spelled so, such as those with a doubled letter, are among them only if
+    their reading is a term of the score.
     """
     costs = letter_triples(docs if "text" in docs.columns else docs.select("row.text"))
     known = labelled_texts(learn_from, labels, "toxic", TEXTS)
-    names, weights, base = train(known, lambda x: restore(x, costs)) if len(known) else (np.empty(0, np.uint64), np.empty(0), 0.0)
+    names, weights, base = train(known, _reader(costs.tobytes())) if len(known) else (np.empty(0, np.uint64), np.empty(0), 0.0)
     # Most words are none of the terms; a small table of hash values tells so at once.
     maybe = np.zeros(1 << 16, bool)
     maybe[names & np.uint64(0xFFFF)] = True
 
+    def telling(readings: list[str]) -> set[str]:
+        """Those readings that hold a term of the score."""
+        data, ends = text_bytes(pa.array(readings, pa.string()))
+        begin, _, hashes = words(data, ends, BY_PUNCTUATION, STEMS)
+        return {readings[i] for i in np.searchsorted(ends, begin[np.isin(hashes, names).any(axis=1)], side="right") - 1}
+
     def score(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
         owner, hashes, restored = terms(data, offsets, _reader(costs.tobytes()))
         some = np.flatnonzero(maybe[hashes & np.uint64(0xFFFF)])
@@ -213,8 +267,9 @@ def score_toxicity(docs: DataFrame, learn_from: DataFrame, labels: DataFrame) ->
         pairs = np.unique(owner[some[equal]] * max(1, len(names)) + place[equal])
         total = base + np.bincount(pairs // max(1, len(names)), weights[pairs % max(1, len(names))], len(offsets) - 1)
         changes: list[list[tuple[str, str]]] = [[] for _ in range(len(offsets) - 1)]
-        for text, before, after in restored:
-            if before != after:
+        told = telling(list({x[2] for x in restored if not x[3]}))
+        for text, before, after, sure in restored:
+            if sure or after in told:
                 changes[text].append((before, after))
         kind = pa.list_(pa.struct([("word", pa.string()), ("reading", pa.string())]))
         return [pa.array(sigmoid(total)), pa.array([[{"word": a, "reading": b} for a, b in x] for x in changes], kind)]
@@ -224,9 +279,9 @@ def score_toxicity(docs: DataFrame, learn_from: DataFrame, labels: DataFrame) ->
 
 @lru_cache(1)
 def _reader(costs: bytes):
-    """``restore`` with the language model ``costs``, which remembers recent words."""
+    """``readings`` with the language model ``costs``, which remembers recent words."""
     table = np.frombuffer(costs).reshape(LETTERS, LETTERS, LETTERS)
-    return lru_cache(1 << 15)(lambda word: restore(word, table))
+    return lru_cache(1 << 15)(lambda word: readings(word, table))
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:

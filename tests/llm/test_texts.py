@@ -125,6 +125,20 @@ def test_toxic_words_are_found_in_disguise(spark):
     assert {x.score for x in toxicity.score_toxicity(new, docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_every_kind_of_disguise_is_read(spark):
+    # Harmless stand-ins take the place of insults; the disguises are made up for the test.
+    insults = ["goblin", "wombat", "glass", "gremlin", "ass", "elf", "stools"]
+    docs, labels = labelled(spark, lambda t, r: [*t[:9], r.choice(insults), *t[9:]], "toxic")
+    disguises = [
+        "a gooblin", "a Wommbat", "a gla$$", "what gla$$!", "a gob£in", "a gobl¡n", "a gr€mlin", "the @$$ here", "an e l f", "a g o b lin", "you wo m b at", "a $tool5"]
+    harmless = ["all 455 of $455 will see 4 5 5 at noon!", "I a m", "y o", "z"]
+    new = spark.createDataFrame(list(enumerate(disguises + harmless)), "doc_id long, text string")
+    found = {x.doc_id: x for x in toxicity.score_toxicity(new.unionByName(docs.selectExpr("-doc_id - 1 as doc_id", "text")), docs, labels).collect()}
+    assert [x for i, x in enumerate(disguises + harmless) if found[i].score >= toxicity.TOXIC] == disguises
+    assert all(found[i].restored for i in range(len(disguises)))
+    assert not found[len(disguises)].restored
+
+
 def test_poor_texts_are_found(spark):
     docs, labels = labelled(spark, lambda t, r: ["BUY!!"] * 20 + [w.upper() + "!!" for w in t], "quality")
     labels = labels.withColumn("quality", 1 - F.col("quality"))
