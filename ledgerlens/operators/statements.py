@@ -240,6 +240,63 @@ def assigned_columns(statements: DataFrame) -> DataFrame:
     )
 
 
+_INTO = re.compile(
+    r"\b(SELECT(?:\s+(?:DISTINCT|UNIQUE|ALL))?|RETURNING|FETCH|EXECUTE\s+IMMEDIATE)\b((?:(?!\bFROM\b).)*?)"
+    r"(?:\bBULK\s+COLLECT\s+)?(?<!\bINSERT\s)(?<!\bMERGE\s)\bINTO\b(.*?)(?=\b(?:FROM|USING|LIMIT)\b|\Z)", re.I | re.S
+)
+_PLAIN = r"(?!(?:AS|IS|BEGIN|DECLARE|THEN|ELSE|LOOP|DEFAULT)\b)[A-Za-z_]"
+_GIVEN = re.compile(
+    rf"(?<![\w$#])({_PLAIN}[\w$#]*)((?:\s+{_PLAIN}[\w$#.%]*(?:\s*\([^()]*\))?){{0,6}})\s*(?::=|\bDEFAULT\b)", re.I
+)
+_STOP = re.compile(r"[(),;]")
+
+
+def _value_end(text: str, start: int) -> int:
+    """Where the expression from ``start`` on ends: at a comma or bracket that it does not open, or a semicolon."""
+    depth = 0
+    for m in _STOP.finditer(text, start):
+        if m.group() == ";" or (depth == 0 and m.group() != "("):
+            return m.start()
+        depth += {"(": 1, ")": -1}.get(m.group(), 0)
+    return len(text)
+
+
+def _variable_values(path: str, code: str | None) -> list[tuple]:
+    text = masked(code or "")
+    newlines = [m.start() for m in re.finditer("\n", text)]
+    line = lambda at: bisect_right(newlines, at - 1) + 1
+    rows = []
+    for part in re.finditer(r"[^;]+", text):
+        for m in _INTO.finditer(outer(part.group())):
+            cut = lambda k: code[part.start() + m.start(k) : part.start() + m.end(k)]
+            targets, values = _columns(cut(3)), _items(cut(2))
+            if len(values) != len(targets):
+                values = [tidy(cut(2))] * len(targets)
+            span = line(part.start() + m.start()), line(part.end() - 1)
+            rows += [(path, *span, m.group(1).split()[0].upper(), *pair) for pair in zip(targets, values)]
+    known = {m.end() for m in _START.finditer(text) if m.group(2)}
+    for m in _GIVEN.finditer(text):
+        if m.end() not in known:
+            end = _value_end(text, m.end())
+            kind = "CONTROL" if m.group(2) else "ASSIGN"
+            rows.append((path, line(m.start()), line(end - 1), kind, m.group(1).upper(), tidy(code[m.end() : end])))
+    return rows
+
+
+def variable_values(sources: DataFrame) -> DataFrame:
+    """Values that variables get other than by an assignment at the start of a line.
+
+    These are ``INTO`` after ``SELECT``, ``RETURNING``, ``FETCH`` and ``EXECUTE IMMEDIATE``
+    (``kind`` is that first word), declarations with a value (``CONTROL``) and assignments
+    within a line (``ASSIGN``).
+    """
+    docs = sources.select("file_path", blank_comments(F.col("text")).alias("code"))
+    return _scanned(
+        docs, _variable_values,
+        "file_path string, line_start int, line_end int, kind string, column_name string, expression string",
+    )
+
+
 # ---------------------------------------------------------------------------
 # Conditions
 # ---------------------------------------------------------------------------

@@ -23,7 +23,7 @@ from ledgerlens.operators import lineage as L
 from ledgerlens.operators import search as S
 from ledgerlens.operators import tables as T
 from ledgerlens.operators import variables
-from ledgerlens.operators.statements import STATEMENT_SCHEMA, expression_branches, extract_statements
+from ledgerlens.operators.statements import STATEMENT_SCHEMA, expression_branches, extract_statements, variable_values
 from ledgerlens.session import checkpoint_root, new_work_dir
 from ledgerlens.sources.warehouse import read_table
 
@@ -587,9 +587,12 @@ def variable_line_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     src = _sources(spark, base_dir)
     checkpoint_root(spark)
     statements = _statements(spark, base_dir).checkpoint()
-    assignments = L.column_assignments(statements)
+    values = variable_values(src).checkpoint()
+    assignments = L.column_assignments(statements).select("file_path", "line_start", "kind", "column_name", "expression").union(
+        values.select("file_path", "line_start", F.lit("ASSIGN"), "column_name", "expression"))
+    span = ["file_path", "line_start", "line_end", "kind"]
     names = variables.fed_names(assignments, passes=5)
-    return variables.mentions(src, statements, assignments, names)
+    return variables.mentions(src, statements.select(*span).union(values.select(*span).distinct()), assignments, names)
 
 
 def audit_answers(spark: SparkSession, base_dir: str) -> DataFrame:

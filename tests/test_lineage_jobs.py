@@ -146,6 +146,27 @@ def test_variables_stay_in_their_routine(spark, two):
         ("B", 2): ("ASSIGN", ["V_X"]), ("B", 3): ("ASSIGN", ["V_X", "V_Z"])}
 
 
+def test_variables_are_followed_through_every_way_to_set_them(spark, tmp_path):
+    # Made up for the test.
+    text = """CREATE FUNCTION F (p_in NUMBER) RETURN NUMBER AS
+  v_start NUMBER(10, 2) := p_in * 2;
+BEGIN
+  SELECT SUM(N_AMT * v_start), MAX(N_KEY)
+    INTO v_sum, v_key FROM T WHERE N_KEY > 0;
+  IF v_sum > 0 THEN v_out := v_sum; END IF;
+  INSERT INTO U (N_OUT) SELECT v_out FROM T;
+END;
+"""
+    spark.createDataFrame([("f", "S", "M", "R", text, dt.datetime(2024, 1, 1))], SCHEMAS["sql_sources"]).write.parquet(str(tmp_path / "sql_sources.parquet"))
+    got = {(r.seed, r.line_no): (r.operation, r.sets, r.aliases) for r in lineage.variable_line_trace(spark, str(tmp_path)).collect()}
+    assert {seed for seed, _ in got} == {"V_START", "V_SUM", "V_KEY", "V_OUT"}
+    assert got[("V_START", 2)] == ("CONTROL", True, ["V_START"])
+    assert got[("V_START", 5)] == ("SELECT", True, ["V_SUM"])
+    assert got[("V_START", 7)] == ("INSERT", True, ["N_OUT", "V_OUT"])
+    assert [line for seed, line in sorted(got) if seed == "V_KEY"] == [5]
+    assert got[("V_SUM", 6)] == ("ASSIGN", True, ["V_OUT", "V_SUM"])
+
+
 def test_upstream_variables_follow_long_chains(spark, two):
     got = {r.variable: r.depth for r in lineage.upstream_variables(spark, two).collect() if r.v_routine == "C"}
     assert got == {f"V_{k}": k for k in range(1, 13)}
