@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.session import written
+
 _TILE_SCHEMA = T.StructType(
     [
         T.StructField("query_id", T.LongType()),
@@ -156,6 +158,9 @@ def vector_topk(
     )
 
 
+#: Hits of one document whose query words are looked up at a time, at most about.
+BLOCK_HITS = 500
+
 _WORDS_SCHEMA = T.StructType(
     [T.StructField("query_id", T.LongType()), T.StructField("_words", T.ArrayType(T.StringType()))]
 )
@@ -182,7 +187,7 @@ def _query_words(min_word_len: int):
 
 
 def _count_found(pairs: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
-    """Per (query, hit) pair of one hit document: how many query words occur in it."""
+    """Per (query, hit) pair of a block of one document's hits: how many query words occur in it."""
     import ahocorasick
 
     if pairs.empty:
@@ -224,18 +229,35 @@ def keyword_penalty_rerank(
     it occurs as a case-insensitive substring of the hit text.
 
     Query words are computed once per query. Hits are then grouped by hit
-    document (cogrouped with that document's text), so every text is shipped
-    to Python once and scanned once by an Aho-Corasick automaton over the
-    words of all queries that hit it. Keeps ``keep`` rows per query by
+    document (cogrouped with that document's text), and the text is scanned by an
+    Aho-Corasick automaton over the words of the queries that hit it. A document
+    with more than ``BLOCK_HITS`` hits has them dealt into blocks by a hash of
+    the query, each with a copy of the text, so no group holds the words of
+    all queries that share a hit. Keeps ``keep`` rows per query by
     ascending score, ties by ``vec_id``.
     """
+    # Hits are read several times; finding them again each time would cost far more.
+    hits = written(hits.select("query_id", "vec_id", "distance"), "rerank_hits")
+    # Few documents have so many hits: at most one per BLOCK_HITS hits.
+    often = F.broadcast(
+        hits.groupBy("vec_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_HITS)).alias("_blocks")).filter(F.col("_blocks") > 1)
+    )
+    blocks = F.coalesce("_blocks", F.lit(1))
     words = (
         query_texts.join(hits.select("query_id").distinct(), "query_id", "left_semi")
         .mapInPandas(_query_words(min_word_len), _WORDS_SCHEMA)
     )
-    pairs = hits.select("query_id", "vec_id", "distance").join(words, "query_id", "left")
-    texts = hit_texts.join(hits.select("vec_id").distinct(), "vec_id", "left_semi")
-    counted = pairs.groupBy("vec_id").cogroup(texts.groupBy("vec_id")).applyInPandas(_count_found, _FOUND_SCHEMA)
+    pairs = (
+        hits.join(often, "vec_id", "left")
+        .select("query_id", "vec_id", "distance", F.pmod(F.xxhash64("query_id"), blocks).alias("_block"))
+        .join(words, "query_id", "left")
+    )
+    texts = (
+        hit_texts.join(hits.select("vec_id").distinct(), "vec_id", "left_semi").join(often, "vec_id", "left")
+        .select("vec_id", "_hit_text", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("_block"))
+    )
+    key = ["vec_id", "_block"]
+    counted = pairs.groupBy(*key).cogroup(texts.groupBy(*key)).applyInPandas(_count_found, _FOUND_SCHEMA)
     scored = counted.withColumn("score", F.col("distance") - F.lit(penalty) * F.col("found"))
     w = Window.partitionBy("query_id").orderBy(F.col("score"), F.col("vec_id"))
     return (

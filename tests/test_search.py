@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 from ledgerlens.operators import search as S
 
@@ -67,6 +68,23 @@ def test_keyword_penalty_rerank(spark):
     assert got[3] == (3, 10, 0.20, 1)
 
 
+def test_hits_of_one_document_are_reranked_in_blocks(spark, monkeypatch):
+    count, most = S._count_found, 2 * S.BLOCK_HITS
+
+    def counted(pairs: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
+        assert len(pairs) <= most
+        return count(pairs, docs)
+
+    monkeypatch.setattr(S, "_count_found", counted)
+    n = 5 * S.BLOCK_HITS
+    hits = spark.range(n).selectExpr("id as query_id", "explode(array(-1L, -2L - id)) as vec_id", "0.5D as distance")
+    queries = spark.range(n).selectExpr("id as query_id", "concat('common word', id) as _query_text")
+    texts = spark.createDataFrame([(-1, "a common text")], "vec_id long, _hit_text string")
+    got = S.keyword_penalty_rerank(hits, queries, texts, keep=1).collect()
+    assert sorted(r.query_id for r in got) == list(range(n))
+    assert {(r.vec_id, round(r.score, 9)) for r in got} == {(-1, 0.35)}
+
+
 def test_similar_names(spark):
     unknown = spark.createDataFrame([("LOAD_GL",), ("ZZZ",)], "name string")
     known = spark.createDataFrame([("LOAD_GLS",), ("load_gl2",), ("LOAD_PP",), ("X",)], "name string")
