@@ -7,7 +7,7 @@ lie, and its words are compared one by one.
 
 Null and empty texts have no words and no hits. Repeated rows and repeated ids each get
 their own result. Items of fewer words than a window are one window; items without words
-never match.
+never match. Passages of items without an id count like all others, but no id is listed for them.
 """
 
 from __future__ import annotations
@@ -118,7 +118,7 @@ def _windows(items: DataFrame, window: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(found, pa.list_(pa.int64()))], ["item", "window"])
 
     return (
-        items.filter("item_id is not null and text is not null")
+        items.filter("text is not null")
         .select(F.col("item_id").cast("string").alias("item"), "text")
         .mapInArrow(cut, "item string, window array<long>").distinct()
     )

@@ -110,6 +110,15 @@ def test_benchmark_windows_of_all_lengths(spark):
         (1, 1): ([(0, 1)], ["14"]), (6, 3002): ([(3000, 1), (3000, 2)], ["11", "14"])}
 
 
+def test_benchmark_items_without_an_id_count(spark):
+    text = "one passage that belongs to an item without any id"
+    docs = spark.createDataFrame([(1, f"before {text} after"), (2, "something else")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, text), (7, "something of another kind")], "item_id long, text string")
+    found = {r["doc_id"]: r for r in decontaminate.benchmark_hits(docs, items).collect()}
+    assert [tuple(x) for x in found[1]["spans"]] == [(1, 10)] and found[1]["items"] == [] and found[2]["spans"] == []
+    assert [r["doc_id"] for r in decontaminate.without_benchmark(docs, items).collect()] == [2]
+
+
 def test_without_benchmark_keeps_clean_rows(spark):
     docs = spark.createDataFrame([(1, "the answer is here", 1), (1, "another text", 2), (None, None, 3)], "doc_id long, text string, items int")
     items = spark.createDataFrame([(1, "answer is")], "item_id long, text string")
