@@ -30,8 +30,8 @@ from ledgerlens.llm.words import BY_PUNCTUATION, BY_SPACE, slices, text_bytes, t
 TEXTS = 2000
 #: Lengths in bytes of the word beginnings that count beside whole words.
 STEMS = (4, 5, 6)
-#: Words and beginnings that the score uses, and the toxic texts that must share one.
-TERMS, SHARED_BY = 1000, 4
+#: Toxic texts that must share a word or beginning that the score uses.
+SHARED_BY = 4
 #: Scores from this mark on reject a text.
 TOXIC = 0.3
 #: Single letters in a row that always count as one word with gaps; fewer do if their reading is a scored term.
@@ -224,17 +224,16 @@ def train(known: pd.DataFrame, read) -> tuple[np.ndarray, np.ndarray, float]:
     clean = np.bincount(term, 1 - y[owner], len(names))
     lift = toxic / max(1, y.sum()) - 4 * clean / max(1, (1 - y).sum())
     chosen = np.flatnonzero(lift > 0)
-    chosen = np.sort(chosen[np.argsort(-lift[chosen], kind="stable")[:TERMS]])
-    held = np.zeros((len(known), len(chosen)), np.float32)
     place = np.full(len(names), -1)
     place[chosen] = np.arange(len(chosen))
+    # Texts and terms are kept as pairs, which are far fewer than the cells of their matrix.
     has = place[term] >= 0
-    held[owner[has], place[term[has]]] = 1
+    owner, term = owner[has], place[term[has]]
     net = {"terms": np.zeros(len(chosen)), "base": np.zeros(1)}
     descent = Adam(net, 0.1)
     for _ in range(600):
-        off = (sigmoid(held @ net["terms"] + net["base"]) - y) * weight / weight.sum()
-        descent.step({"terms": held.T @ off + 1e-4 * net["terms"], "base": off.sum(keepdims=True)})
+        off = (sigmoid(np.bincount(owner, net["terms"][term], len(known)) + net["base"]) - y) * weight / weight.sum()
+        descent.step({"terms": np.bincount(term, off[owner], len(chosen)) + 1e-4 * net["terms"], "base": off.sum(keepdims=True)})
     return names[chosen], net["terms"], float(net["base"][0])
 
 

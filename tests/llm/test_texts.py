@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,6 +141,15 @@ def test_every_kind_of_disguise_is_read(spark):
     assert not found[len(disguises)].restored
 
 
+def test_every_shared_insult_counts():
+    # Made-up words take the place of insults; four texts share each.
+    insults = ["".join(x) for x in itertools.islice(itertools.product("bdfgklmnprstvz", repeat=4), 1500)]
+    texts = [" ".join(insults[i % 10::10]) for i in range(40)] + [f"plain text {i}" for i in range(40)]
+    known = pd.DataFrame({"text": texts, "y": [1] * 40 + [0] * 40, "weight": 1.0})
+    names, weights, _ = toxicity.train(known, lambda word: ())
+    assert len(names) == len(insults) and (weights > 0).all()
+
+
 def test_poor_texts_are_found(spark):
     docs, labels = labelled(spark, lambda t, r: ["BUY!!"] * 20 + [w.upper() + "!!" for w in t], "quality")
     labels = labels.withColumn("quality", 1 - F.col("quality"))
