@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerlens.llm.components import components
-from ledgerlens.llm.words import gram_hashes, mix, slices, text_bytes, word_hashes
+from ledgerlens.llm.shingles import set_key, shingle_arrays, text_sets, verified
+from ledgerlens.llm.words import mix, slices
 from ledgerlens.session import written
 
 #: Upper end of each band as a multiple of its lower end.
@@ -38,8 +39,6 @@ BAND = 1.5
 FIRST_TILES = 8
 #: Sets of a tile that are compared at a time; larger tiles are cut into pairs of blocks.
 BLOCK = 4096
-#: Bits of the filter for sets whose shingles are needed; more sets only let more pass.
-FILTER_BITS = 1 << 26
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -54,7 +53,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     def linked(members: DataFrame, best: bool) -> DataFrame:
         pairs = written(_candidates(members, sets, percent, best), "jaccard_pairs")
-        return written(_verified(pairs, written(_shingle_arrays(docs, words, pairs), "jaccard_shingles"), percent), "jaccard_links")
+        return written(verified(pairs, written(shingle_arrays(docs, words, pairs), "jaccard_shingles"), percent), "jaccard_links")
 
     some = tiles.filter(F.pmod("tile", F.lit(FIRST_TILES)) == 0).withColumn("root", F.col("set_key"))
     links = linked(some, True)
@@ -101,25 +100,6 @@ def _bands() -> np.ndarray:
     return np.array(ends)
 
 
-def _text_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
-    data, offsets = text_bytes(texts)
-    for at in range(0, len(texts), 256):
-        own = offsets[at:at + 257]
-        hashes, counts = word_hashes(data[own[0]:own[-1]], own - own[0])
-        grams, end = gram_hashes(hashes, words), 0
-        for n in counts:
-            end += n
-            if n >= words:
-                yield np.unique(grams[end - n:end - words + 1])
-            else:
-                yield gram_hashes(hashes[end - n:end], int(n)) if n else grams[:0]
-
-
-def _set_key(shingles: np.ndarray) -> int:
-    return int(mix(mix(shingles).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
-
-
 def _bitmap(shingles: np.ndarray) -> bytes:
     """Parities of the shingles' hashes in about twice as many bits as there are shingles."""
     width = 64 << max(0, int(2 * len(shingles) - 1).bit_length() - 6)
@@ -131,9 +111,9 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             size, key, bits = [], [], []
-            for s in _text_sets(batch["text"], words):
+            for s in text_sets(batch["text"], words):
                 size.append(len(s))
-                key.append(_set_key(s) if len(s) else None)
+                key.append(set_key(s) if len(s) else None)
                 bits.append(_bitmap(s) if len(s) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_key"], pa.array(size, pa.int64()), pa.array(key, pa.int64()), pa.array(bits, pa.binary())],
@@ -169,8 +149,8 @@ def _tiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             seen, tiles, keys = set(), [], []
-            for s in _text_sets(batch["text"], words):
-                if len(s) and (key := _set_key(s)) not in seen:
+            for s in text_sets(batch["text"], words):
+                if len(s) and (key := set_key(s)) not in seen:
                     seen.add(key)
                     for part in _parts(s, bands, percent):
                         tiles.append(part)
@@ -184,29 +164,6 @@ def _tiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return shared.filter("low < high").select("tile", "members", "set_key").distinct()
 
 
-def _shingle_arrays(docs: DataFrame, words: int, pairs: DataFrame) -> DataFrame:
-    """The sorted shingles of all sets in ``pairs``: set_key, shingles."""
-    slot = F.pmod("set_key", F.lit(FILTER_BITS))
-    marked = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).groupBy(F.floor(slot / 32).cast("int").alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 32).cast("int"))).alias("bits")).toPandas()
-    wanted = np.zeros(FILTER_BITS // 32, np.uint32)
-    wanted[marked["word"].to_numpy(np.int64)] = marked["bits"].to_numpy(np.int64).astype(np.uint32)
-    wanted = docs.sparkSession.sparkContext.broadcast(wanted)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = wanted.value
-        for batch in slices(batches):
-            found = {}
-            for s in _text_sets(batch["text"], words):
-                if len(s):
-                    slot = (key := _set_key(s)) % FILTER_BITS
-                    if bits[slot // 32] >> (slot % 32) & 1:
-                        found[key] = s.view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.list_(pa.int64()))], ["set_key", "shingles"])
-
-    return docs.select("text").mapInArrow(scan, "set_key long, shingles array<long>").dropDuplicates(["set_key"])
-
-
 def _candidates(tiles: DataFrame, sets: DataFrame, percent: int, best: bool) -> DataFrame:
     """Pairs of sets of different roots that their bitmaps let pass; with ``best``, one for each set and tile."""
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
@@ -268,19 +225,3 @@ def _close(rows: pa.RecordBatch, percent: int, best: bool) -> tuple[np.ndarray,
             found_b.append(key[own[partner[has]]])
     none = [np.empty(0, np.int64)]
     return np.concatenate(found_a or none), np.concatenate(found_b or none)
-
-
-def _verified(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sorted shingle arrays reach the threshold."""
-    def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = x.values.to_numpy(), y.values.to_numpy()
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    left = shingles.select(F.col("set_key").alias("a"), F.col("shingles").alias("x"))
-    right = shingles.select(F.col("set_key").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(intersect, "a long, b long")

@@ -7,6 +7,7 @@ splitting UTF-8 bytes gives the same words as splitting characters.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -142,6 +143,22 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.Re
             yield batch.slice(at, rows)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that never cut a group of equal values; rows come sorted by ``column``."""
+    rest = None
+    for batch in chain(batches, [None]):
+        if batch is not None and not len(batch):
+            continue
+        rows = batch if rest is None else rest if batch is None else pa.concat_batches([rest, batch])
+        if rows is None:
+            return
+        value = rows[column].to_numpy()
+        end = len(value) if batch is None else int(np.searchsorted(value, value[-1]))
+        rest = rows.slice(end)
+        if end:
+            yield rows.slice(0, end)
+
+
 def text_groups(counts: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Ranges of texts whose counts add up to about ``limit``; one text is never split."""
     total, low = np.cumsum(counts), 0

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from ledgerlens.llm import decontaminate, jaccard, nearest, shards
+from ledgerlens.llm import decontaminate, jaccard, minhash, nearest, shards
 from ledgerlens.llm.components import components
 
 
@@ -66,8 +66,9 @@ def shingles(text: str | None, n: int) -> frozenset:
     return frozenset(tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))) if words else frozenset()
 
 
+@pytest.mark.parametrize("method", [jaccard, minhash])
 @pytest.mark.parametrize(("n", "percent"), [(5, 80), (4, 85), (1, 50)])
-def test_near_duplicates_equal_brute_force(spark, n, percent):
+def test_near_duplicates_equal_brute_force(spark, method, n, percent):
     rows = similar_texts()
     sets = [shingles(t, n) for _, t in rows]
     root = list(range(len(rows)))
@@ -86,10 +87,29 @@ def test_near_duplicates_equal_brute_force(spark, n, percent):
         least[find(i)] = min(doc, least.get(find(i), doc))
     expected = Counter((doc, len(sets[i]), least[find(i)]) for i, (doc, _) in enumerate(rows))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = jaccard.near_duplicates(docs, n, percent).collect()
+    found = method.near_duplicates(docs, n, percent).collect()
     assert Counter((r.doc_id, r.n_shingles, r.component) for r in found) == expected
 
 
+@pytest.mark.parametrize("blocks", [(256, 4096), (4, 6)])
+def test_large_groups_of_near_copies_stay_together(spark, monkeypatch, blocks):
+    monkeypatch.setattr(minhash, "FIRST_BLOCK", blocks[0])
+    monkeypatch.setattr(minhash, "BLOCK", blocks[1])
+    r, base = random.Random(8), some_words(1, 200)
+    other = base[:90] + some_words(2, 110)  # shares a long passage, but is no near copy
+    rows = []
+    for i in range(120):
+        copy = list(base if i % 3 else other)
+        copy[r.randrange(200)] = f"new{i}"
+        rows.append((i, " ".join(copy), "mine"))
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, signature string"), 4, 80).collect()
+    assert {r.doc_id: r.component for r in found} == {i: min(i % 3, 1) for i in range(120)}
+
+
+def test_no_documents_no_groups(spark):
+    assert minhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_one_of_each_group_keeps_columns_and_empty_texts(spark):
     rows = [(1, "a b c d e f g", "x"), (2, "a b c d e f g", "y"), (3, None, "z"), (4, "", "z"), (4, "", "z"), (5, "q r s", None), (5, "q r s", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, text_key string")
