@@ -58,11 +58,13 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, top: int = 50) -> D
     found = written(joined.groupBy("lang", "source", "term").agg(
         F.sum(F.col("n") * F.col("times")).alias("n"), F.max("in_lang").alias("least"), F.sum("docs").alias("most")), "divergence_counts")
     bounds = found.groupBy("lang", "term").agg(F.max("least").alias("least"), F.sum("most").alias("most"), F.sum("n").alias("in_lang"))
-    unclear = bounds.filter((F.col("least") < least_docs) & (F.col("most") >= least_docs)).select("lang", "term", "in_lang")
+    bounds = written(bounds.filter(F.col("most") >= least_docs), "divergence_bounds")
+    unclear = bounds.filter(F.col("least") < least_docs).select("lang", "term", "in_lang")
     counted_docs = _document_counts(docs, unclear.join(terms, "term").select("lang", "term", "chunk"))
     sure = bounds.filter(F.col("least") >= least_docs).select("lang", "term", "in_lang")
     kept = written(sure.union(unclear.join(counted_docs.filter(F.col("docs") >= least_docs), ["lang", "term"]).select("lang", "term", "in_lang")), "divergence_kept")
-    return _compared(docs.select("lang", "source").distinct(), found.select("lang", "source", "term", "n").join(kept, ["lang", "term"]), kept, top)
+    counts = written(found.select("lang", "source", "term", "n").join(kept, ["lang", "term"]), "divergence_kept_counts")
+    return _compared(docs.select("lang", "source").distinct(), counts, kept, top)
 
 
 def document_sources(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,9 +151,9 @@ def _compared(groups: DataFrame, counts: DataFrame, kept: DataFrame, top: int) -
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("in_lang").alias("lang_total"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = written(groups.join(totals, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0, ["total", "terms", "lang_total"]), "divergence_groups")
-    shares = counts.join(groups, ["lang", "source"]).select(
+    shares = written(counts.join(groups, ["lang", "source"]).select(
         "lang", "source", "term", "terms", _share(F.col("n"), F.col("total"), F.col("terms")).alias("p"),
-        _share(F.col("in_lang"), F.col("lang_total"), F.col("terms")).alias("q"))
+        _share(F.col("in_lang"), F.col("lang_total"), F.col("terms")).alias("q")), "divergence_shares")
 
     # Terms are compared in blocks, and each block knows the share of a missing term in every source.
     blocks = F.greatest(F.lit(1), F.ceil(F.col("terms") / TERM_BLOCK)).cast("int")

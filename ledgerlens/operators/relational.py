@@ -831,32 +831,34 @@ def ranged_row_number(
     order: Sequence[Column],
     alias: str,
 ) -> DataFrame:
-    """``row_number()`` per group in ``order`` that never puts a group in one task.
+    """``row_number()`` per group in ``order`` that never puts a group in one task."""
+    out = ranged_running_sums(df, group, order, {alias: F.lit(1)})
+    return out.withColumn(alias, F.col(alias).cast("int"))
+
+
+def ranged_running_sums(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    sums: Mapping[str, Column],
+) -> DataFrame:
+    """Running sums per group in ``order``, up to and including each row.
 
     Rows are range-partitioned on (group, order) into as many parts as shuffles have,
-    numbered inside each part, and shifted by the row counts of the earlier
-    parts of the same group. The counts table has one row for each part
-    per group, so even a group holding most rows (or the whole table, with
-    ``group=[]``) is numbered by many tasks. ``order`` must be a total order
-    for the numbers to be deterministic.
+    summed inside each part, and shifted by the sums of the earlier parts of the same
+    group. The table of part sums has one row for each part per group, so even a group
+    holding most rows (or the whole table, with ``group=[]``) is spread over many tasks.
+    ``order`` must be a total order for the results to be deterministic.
     """
     keys = [F.col(g) for g in group]
     parted = df.repartitionByRange(*keys, *order).withColumn("_rp", F.spark_partition_id())
-    # Materialised once: the range bounds come from a sample, and the numbers
-    # and the part sizes must be taken from the same partitioning.
+    # Materialised once: the range bounds come from a sample, and the running
+    # sums and the part sums must be taken from the same partitioning.
     checkpoint_root(df.sparkSession)
-    local = parted.withColumn(
-        "_rl", F.row_number().over(Window.partitionBy("_rp", *group).orderBy(*order))
-    ).checkpoint()
-    sizes = local.groupBy("_rp", *group).agg(F.count(F.lit(1)).alias("_rn_size"))
-    offsets = sizes.withColumn(
-        "_ro",
-        F.coalesce(
-            F.sum("_rn_size").over(
-                Window.partitionBy(*group).orderBy("_rp").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_rn_size")
+    so_far = Window.partitionBy("_rp", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = parted.withColumns({a: F.sum(c).over(so_far) for a, c in sums.items()} | {f"_v_{a}": c for a, c in sums.items()}).checkpoint()
+    parts = local.groupBy("_rp", *group).agg(*[F.sum(f"_v_{a}").alias(f"_s_{a}") for a in sums])
+    earlier = Window.partitionBy(*group).orderBy("_rp").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_rp", *group, *[F.coalesce(F.sum(f"_s_{a}").over(earlier), F.lit(0)).alias(f"_o_{a}") for a in sums])
     out = _left_join_null_safe(local, offsets, ["_rp", *group])
-    return out.withColumn(alias, (F.col("_ro") + F.col("_rl")).cast("int")).drop("_rp", "_rl", "_ro")
+    return out.withColumns({a: F.col(a) + F.col(f"_o_{a}") for a in sums}).drop("_rp", *[f"_{x}_{a}" for a in sums for x in "vo"])

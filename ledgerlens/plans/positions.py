@@ -860,3 +860,45 @@ SELECT fic_mis_date, v_account_number, v_lv_code, 3,
        CAST(CASE WHEN v_gl_code = '190000001' AND v_branch_code = 'BR00000' THEN 0 ELSE n_eop_bal END AS DECIMAL(38,3)),
        1, true, false FROM lat
 """
+
+
+#: Days after the reporting date on which the first report of its totals closes.
+CLOSING_DAYS = 30
+
+
+def restated_totals(spark: SparkSession, base_dir: str, closing_days: int = CLOSING_DAYS) -> DataFrame:
+    """How far each month-end total has moved since it was first reported.
+
+    ``reported`` totals the balances known when the report closed. ``late`` comes from accounts
+    that arrived afterwards, ``restated`` from accounts whose balance changed; all three add
+    up to ``latest``. Of several versions of an account the last loaded counts, then the larger balance.
+    """
+    zero = F.lit(0).cast("decimal(38,3)")
+    version = F.struct("load_ts", "n_eop_bal")
+    in_time = F.col("load_ts") < F.date_add("fic_mis_date", closing_days + 1).cast("timestamp")
+    accounts = _positions(spark, base_dir).groupBy("fic_mis_date", "v_lv_code", "v_account_number").agg(
+        F.max(F.when(in_time, version))["n_eop_bal"].alias("first"), F.max(version)["n_eop_bal"].alias("last"))
+    total = lambda amount: F.coalesce(F.sum(amount), zero).cast("decimal(38,3)")
+    return accounts.groupBy("fic_mis_date", "v_lv_code").agg(
+        total(F.col("first")).alias("reported"),
+        total(F.when(F.col("first").isNull(), F.col("last"))).alias("late"),
+        total(F.col("last") - F.col("first")).alias("restated"),
+        total(F.col("last")).alias("latest"),
+        F.count_if(F.col("first").isNull()).alias("n_late"),
+        F.count_if(F.col("first") != F.col("last")).alias("n_restated"),
+    )
+
+
+RESTATED_TOTALS_SQL = """
+WITH a AS (
+  SELECT fic_mis_date, v_lv_code, v_account_number, last(n_eop_bal ORDER BY load_ts, n_eop_bal) AS final,
+         last(n_eop_bal ORDER BY load_ts, n_eop_bal) FILTER (WHERE load_ts < fic_mis_date + INTERVAL 31 DAY) AS early
+  FROM product_positions GROUP BY ALL
+)
+SELECT fic_mis_date, v_lv_code, CAST(coalesce(sum(early), 0) AS DECIMAL(38,3)) AS reported,
+       CAST(coalesce(sum(final) FILTER (WHERE early IS NULL), 0) AS DECIMAL(38,3)) AS late,
+       CAST(coalesce(sum(final - early), 0) AS DECIMAL(38,3)) AS restated,
+       CAST(sum(final) AS DECIMAL(38,3)) AS latest, count(*) FILTER (WHERE early IS NULL) AS n_late,
+       count(*) FILTER (WHERE early <> final) AS n_restated
+FROM a GROUP BY ALL
+"""
