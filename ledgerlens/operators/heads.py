@@ -55,6 +55,11 @@ def value(code: str) -> Column:
     return F.coalesce(F.col(code), F.lit(0).cast(WORK))
 
 
+def value_or_null(code: str) -> Column:
+    """A head's value with absence counted as 0; a head that is present but holds only NULLs stays NULL."""
+    return F.when(is_true(F.col(has(code))), F.col(code)).otherwise(F.lit(0).cast(WORK))
+
+
 def any_present(codes: Sequence[str]) -> Column:
     cond = F.lit(False)
     for c in codes:

@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerlens.functions.columns import is_true
 from ledgerlens.operators.relational import ranged_row_number
+from ledgerlens.session import written
 
 
 def partition_dir(table_path: str, column: str, value) -> str:
@@ -44,16 +47,19 @@ def write_partitioned(df: DataFrame, table_path: str, column: str | Sequence[str
 def replace_snapshot(table_path: str, rows: DataFrame, as_of, date_col: str = "fic_mis_date") -> None:
     """Idempotent reload of one date: the partition for ``as_of`` becomes exactly ``rows``.
 
-    The partition folder is overwritten as a whole, so an empty ``rows``
-    still clears the date and a rerun gives the same table. Rows must all
-    belong to ``as_of``; the date column is carried by the folder name.
+    Rows must all belong to ``as_of``; the date column is carried by the folder name. They are
+    written apart first, and take the old partition's place only when they are complete, so a
+    job that fails leaves the old date readable. An empty ``rows`` clears the date, and a rerun
+    gives the same table.
     """
+    rows = written(rows, "snapshot_rows")
     bad = rows.filter(~F.col(date_col).eqNullSafe(F.lit(as_of))).limit(1).count()
     if bad:
         raise ValueError(f"reload rows for {as_of} contain other dates")
-    rows.drop(date_col).write.mode("overwrite").parquet(
-        partition_dir(table_path, date_col, as_of)
-    )
+    if rows.isEmpty():
+        rows.drop(date_col).write.mode("overwrite").parquet(partition_dir(table_path, date_col, as_of))
+    else:
+        write_partitioned(rows, table_path, date_col)
 
 
 def read_partitioned(spark: SparkSession, table_path: str, schema) -> DataFrame:
@@ -97,8 +103,10 @@ def label_rejects(
     reasons = [F.when(is_true(cond), F.lit(reason)) for reason, cond in checks]
     out = rows
     if key:
-        out = out.withColumn("_dup_n", F.count(F.lit(1)).over(Window.partitionBy(*key)))
-        reasons.append(F.when(F.col("_dup_n") > 1, F.lit(duplicate_reason)))
+        counts = rows.groupBy(*[F.col(k).alias(f"_dup_{k}") for k in key]).agg(F.count(F.lit(1)).alias("_dup_n")).filter("_dup_n > 1")
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_dup_{k}")) for k in key])
+        out = rows.join(counts, same, "left").drop(*[f"_dup_{k}" for k in key])
+        reasons.append(F.when(F.col("_dup_n").isNotNull(), F.lit(duplicate_reason)))
     out = out.withColumn("reasons", F.array_compact(F.array(*reasons)))
     out = out.withColumn("loaded", F.size("reasons") == 0)
     return out.drop("_dup_n") if key else out
@@ -110,7 +118,7 @@ class RejectLimitExceeded(RuntimeError):
 
 def append_with_rejects(
     labelled: DataFrame,
-    staging_path: str,
+    load: int,
     target_path: str,
     rejects_path: str,
     limit: int | None,
@@ -118,20 +126,19 @@ def append_with_rejects(
 ) -> DataFrame:
     """Load valid rows, divert the rest, fail above ``limit`` rejects.
 
-    ``labelled`` comes from :func:`label_rejects`. It is written once to a
-    staging folder (cutting lineage, so the checks run once), the rejects are
-    counted there, and only if the count is within the limit are the valid
-    rows appended to the target and the rejects, with reasons, to the reject
-    table. Above the limit nothing is loaded. Returns the staged rows.
+    ``labelled`` comes from :func:`label_rejects`. It is written once to the shared folder, the
+    rejects are counted there, and only if the count is within the limit do the valid rows
+    become version ``load`` of the target, and the rejects, with reasons, that of the reject
+    table. Repeating a load replaces its own versions alone, so a stop between the two writes
+    loads no row twice. Above the limit nothing is loaded. Returns the staged rows;
+    :func:`read_versions` reads both tables.
     """
-    spark = labelled.sparkSession
-    labelled.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
+    staged = written(labelled, "labelled_rows")
     n_rejects = staged.filter(~F.col("loaded")).count()
     if limit is not None and n_rejects > limit:
         raise RejectLimitExceeded(f"{n_rejects} rejects exceed the limit of {limit}")
-    staged.filter(F.col("loaded")).select(*target_cols).write.mode("append").parquet(target_path)
-    staged.filter(~F.col("loaded")).write.mode("append").parquet(rejects_path)
+    write_version(staged.filter(F.col("loaded")).select(*target_cols), target_path, load)
+    write_version(staged.filter(~F.col("loaded")), rejects_path, load)
     return staged
 
 

@@ -7,7 +7,9 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.session import checkpoint_root
+from ledgerlens.operators import lineage as L
+from ledgerlens.operators.graphs import waves
+from ledgerlens.session import checkpoint_root, written
 from ledgerlens.sources.warehouse import read_table
 
 
@@ -98,3 +100,30 @@ def change_impact(edges: DataFrame, changed: DataFrame, tasks: DataFrame) -> Dat
     return downstream(edges, changed).join(batches, "affected", "left").select(
         "changed", "affected", "hops", F.coalesce("batches", F.array().cast("array<string>")).alias("batches")
     )
+
+
+def batch_run_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each batch, the waves in which its routines can run in parallel, the cycles among them, and late inputs.
+
+    A routine needs those of its batch that write a table it reads, and those it calls.
+    ``late_inputs`` are writers outside its cycle that are not scheduled before it.
+    """
+    sources = read_table(spark, base_dir, "sql_sources")
+    tasks = read_table(spark, base_dir, "batch_tasks").filter("f_active").join(sources.select("v_routine").distinct(), "v_routine", "left_semi")
+    placed = written(tasks.groupBy("v_batch", F.col("v_routine").alias("node")).agg(F.min("n_position").alias("position")), "batch_nodes")
+    lines = L.code_lines(sources)
+    writers = written(L.lineage_edges(L.table_access(lines)).filter("writer != reader").select(F.col("writer").alias("src"), F.col("reader").alias("dst")).distinct(), "batch_writers")
+    names = sources.select("v_routine", F.upper("v_routine").alias("name")).distinct()
+    calls = L.call_edges(lines).join(names.withColumnsRenamed({"v_routine": "src", "name": "callee"}), "callee").join(
+        names.withColumnsRenamed({"v_routine": "dst", "name": "caller"}), "caller").select("src", "dst")
+
+    def within_batch(edges: DataFrame) -> DataFrame:
+        end = lambda name: placed.select("v_batch", F.col("node").alias(name), F.col("position").alias(f"{name}_position"))
+        return edges.join(end("src"), "src").join(end("dst"), ["v_batch", "dst"])
+
+    plan = written(waves(placed, within_batch(writers.union(calls)), ["v_batch"]), "batch_waves")
+    cycle = lambda name: plan.select("v_batch", F.col("node").alias(name), F.coalesce("cycle", "node").alias(f"{name}_cycle"))
+    late = within_batch(writers).filter("src_position >= dst_position").join(cycle("src"), ["v_batch", "src"]).join(cycle("dst"), ["v_batch", "dst"])
+    late = late.filter("src_cycle != dst_cycle").groupBy("v_batch", F.col("dst").alias("node")).agg(F.array_sort(F.collect_set("src")).alias("late_inputs"))
+    return plan.join(late, ["v_batch", "node"], "left").select(
+        "v_batch", F.col("node").alias("v_routine"), "wave", "cycle", F.coalesce("late_inputs", F.array().cast("array<string>")).alias("late_inputs"))

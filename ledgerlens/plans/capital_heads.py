@@ -18,6 +18,8 @@ from ledgerlens.operators import heads as H
 from ledgerlens.operators import relational as R
 from ledgerlens.operators import tables as T
 from ledgerlens.operators import trace as V
+from ledgerlens.operators.formulas import recalculate
+from ledgerlens.plans.lineage import head_derivations
 from ledgerlens.session import checkpoint_root, new_work_dir, written
 from ledgerlens.sources.warehouse import HEAD_SCOPE, read_table
 
@@ -202,9 +204,10 @@ FROM m
 # Derived heads: D1 = CAP001 - CAP002 and D2 = max(CAP003 - CAP004, 0) per
 # component group; D3 = CAP005 summed over all groups of the scope.
 def derived_group_heads() -> dict:
+    first, second = (H.value_or_null(a) - H.value_or_null(b) for a, b in (("CAP001", "CAP002"), ("CAP003", "CAP004")))
     return {
-        "D1": (H.value("CAP001") - H.value("CAP002"), ["CAP001", "CAP002"]),
-        "D2": (F.greatest(H.value("CAP003") - H.value("CAP004"), F.lit(0).cast(H.WORK)), ["CAP003", "CAP004"]),
+        "D1": (first, ["CAP001", "CAP002"]),
+        "D2": (F.when(second.isNotNull(), F.greatest(second, F.lit(0).cast(H.WORK))), ["CAP003", "CAP004"]),
     }
 
 
@@ -225,15 +228,15 @@ WITH v AS (
   GROUP BY ALL),
 g AS (
   SELECT n_run_skey, n_mis_date_skey, n_entity_skey, n_gaap_skey, n_forecast_date_skey, n_cap_comp_group_skey,
-    coalesce(max(CASE WHEN h='CAP001' THEN amt END), 0) AS a1, coalesce(max(CASE WHEN h='CAP002' THEN amt END), 0) AS a2,
-    coalesce(max(CASE WHEN h='CAP003' THEN amt END), 0) AS a3, coalesce(max(CASE WHEN h='CAP004' THEN amt END), 0) AS a4,
+    CASE WHEN bool_or(h='CAP001') THEN max(CASE WHEN h='CAP001' THEN amt END) ELSE 0 END AS a1, CASE WHEN bool_or(h='CAP002') THEN max(CASE WHEN h='CAP002' THEN amt END) ELSE 0 END AS a2,
+    CASE WHEN bool_or(h='CAP003') THEN max(CASE WHEN h='CAP003' THEN amt END) ELSE 0 END AS a3, CASE WHEN bool_or(h='CAP004') THEN max(CASE WHEN h='CAP004' THEN amt END) ELSE 0 END AS a4,
     bool_or(h IN ('CAP001','CAP002')) AS p12, bool_or(h IN ('CAP003','CAP004')) AS p34
   FROM v GROUP BY ALL)
 SELECT n_run_skey, n_mis_date_skey, n_entity_skey, n_gaap_skey, n_forecast_date_skey, n_cap_comp_group_skey,
        'D1' AS head, CAST(a1 - a2 AS DECIMAL(38,11)) AS amount FROM g WHERE p12
 UNION ALL
 SELECT n_run_skey, n_mis_date_skey, n_entity_skey, n_gaap_skey, n_forecast_date_skey, n_cap_comp_group_skey,
-       'D2', CAST(greatest(a3 - a4, 0) AS DECIMAL(38,11)) FROM g WHERE p34
+       'D2', CAST(CASE WHEN a3 - a4 < 0 THEN 0 ELSE a3 - a4 END AS DECIMAL(38,11)) FROM g WHERE p34
 UNION ALL
 SELECT n_run_skey, n_mis_date_skey, n_entity_skey, n_gaap_skey, n_forecast_date_skey, NULL,
        'D3', CAST(sum(amt) AS DECIMAL(38,11)) FROM v WHERE h = 'CAP005'
@@ -486,12 +489,39 @@ TRACE_KEY = ["n_mis_date_skey", "n_entity_skey", "n_gaap_skey", "n_forecast_date
              H.GROUP, H.HEAD_ID]
 
 
-def head_run_steps(heads: DataFrame) -> DataFrame:
+def formula_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Operands of the head formulas in the routine sources: ``head``, ``code`` and ``factor`` (1 or -1).
+
+    A formula counts if all its codes occur in the heads table; of several for one head the
+    first by file and line does.
+    """
+    known = _heads(spark, base_dir).select(F.col(H.HEAD_ID).alias("code")).distinct()
+    formulas = head_derivations(spark, base_dir).filter("operator is null or (operator = '-' and right_code is not null)")
+    place = ["file_path", "line_start"]
+    unknown = formulas.select(*place, F.explode(F.array_compact(F.array("head", "left_code", "right_code"))).alias("code")).join(known, "code", "left_anti")
+    one = formulas.join(unknown.select(*place).distinct(), place, "left_anti").groupBy("head").agg(F.min(F.struct("file_path", "line_start", "left_code", "right_code")).alias("f"))
+    operands = F.array(F.struct(F.col("f.left_code").alias("code"), F.lit(1).alias("factor")), F.struct(F.col("f.right_code").alias("code"), F.lit(-1).alias("factor")))
+    return one.select("head", F.inline(operands)).filter("code is not null")
+
+
+def _recalculated(spark: SparkSession, base_dir: str, scope: list[str]) -> DataFrame:
+    stored = _heads(spark, base_dir).groupBy(*scope, F.col(H.HEAD_ID).alias("head")).agg(
+        F.coalesce(F.sum(H.HEAD_AMOUNT), F.lit(0)).cast(H.OUT).alias("stored"))
+    return recalculate(stored, scope, formula_terms(spark, base_dir))
+
+
+def recalculate_heads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every head with a formula in the routine sources, recomputed per scope, and where stored amounts go wrong."""
+    return _recalculated(spark, base_dir, HEAD_SCOPE)
+
+
+def head_run_steps(heads: DataFrame, recalculated: DataFrame) -> DataFrame:
     """Each head key's value in every run of its date and entity, in run order.
 
     A run that computed the date and entity but not the head is a step with
-    no data. Every run should reproduce the previous run's value, so steps
-    are copies.
+    no data. Where ``recalculated`` knows what a head's formula gives, the step is a
+    calculation with this expectation, or an override if 0 is stored instead. Without a
+    formula a run should reproduce the previous run's value, so the step is a copy.
     """
     values = heads.groupBy(*TRACE_KEY, "n_run_skey").agg(
         F.sum(H.HEAD_AMOUNT).cast("double").alias("output"), F.count(F.lit(1)).alias("row_count")
@@ -499,31 +529,43 @@ def head_run_steps(heads: DataFrame) -> DataFrame:
     runs = heads.select("n_mis_date_skey", "n_entity_skey", "n_run_skey").distinct()
     keys = values.select(*TRACE_KEY).distinct()
     grid = keys.join(runs, ["n_mis_date_skey", "n_entity_skey"])
-    steps = grid.join(values, [*TRACE_KEY, "n_run_skey"], "left")
+    computed = recalculated.filter("stored is not null and expected is not null").select(
+        *[c for c in TRACE_KEY if c != H.HEAD_ID], "n_run_skey", F.col("head").alias(H.HEAD_ID), "expected", "status")
+    steps = grid.join(values, [*TRACE_KEY, "n_run_skey"], "left").join(computed, [*TRACE_KEY, "n_run_skey"], "left")
     return steps.select(
         *TRACE_KEY,
         F.col("n_run_skey").alias("step"),
-        F.lit("COPY").alias("kind"),
+        F.when(F.col("status") == "override", "OVERRIDE").when(F.col("status").isNotNull(), "CALCULATION").otherwise("COPY").alias("kind"),
         "output",
-        F.lit(None).cast("double").alias("expected"),
+        F.col("expected").cast("double").alias("expected"),
         F.col("row_count").isNotNull().alias("available"),
         F.coalesce("row_count", F.lit(0)).alias("row_count"),
     )
 
 
+def _head_steps(spark: SparkSession, base_dir: str) -> DataFrame:
+    scope = [*[c for c in TRACE_KEY if c != H.HEAD_ID], "n_run_skey"]
+    return head_run_steps(_heads(spark, base_dir), _recalculated(spark, base_dir, scope))
+
+
 def proof_chain(spark: SparkSession, base_dir: str) -> DataFrame:
     """Proof chain of every head key across its runs: inputs, expectations,
     origin and final value, delta and confidence."""
-    steps = head_run_steps(_heads(spark, base_dir))
+    steps = _head_steps(spark, base_dir)
     return V.proof_chain(steps.drop("row_count"), TRACE_KEY)
 
 
 def locate_discrepancy(spark: SparkSession, base_dir: str) -> DataFrame:
-    """First run at which each head key's value departs from its first run's value."""
+    """First run at which each head key's value goes wrong, and whether an override, a calculation or missing data did it.
+
+    A head with a formula should have the formula's value in its last run, any other head
+    the value of its first run.
+    """
     checkpoint_root(spark)
-    steps = head_run_steps(_heads(spark, base_dir)).checkpoint()
+    steps = _head_steps(spark, base_dir).checkpoint()
+    last = F.max_by(F.struct("expected", "output"), "step")
     ordered = steps.filter(F.col("available")).groupBy(*TRACE_KEY).agg(
-        F.min_by("output", "step").alias("expected"), F.max_by("output", "step").alias("actual")
+        F.coalesce(last["expected"], F.min_by("output", "step")).alias("expected"), last["output"].alias("actual")
     )
     return V.locate_discrepancy(steps, ordered, TRACE_KEY)
 
@@ -555,7 +597,7 @@ def ledger_fed_heads(heads: DataFrame, ledger_heads: DataFrame, shortfall: DataF
     return stored.unionByName(scopes.join(added, place), allowMissingColumns=True)
 
 
-def capital_quarter_close(spark: SparkSession, base_dir: str) -> DataFrame:
+def capital_quarter_close(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Quarter-end capital run: from ledger and positions to ratios and buffers.
 
     Ledger balances are summed into heads by code range, and past-due positions give the
@@ -595,9 +637,7 @@ def capital_quarter_close(spark: SparkSession, base_dir: str) -> DataFrame:
         "threshold_rwa", "derived_total", "cet1_capital", "total_rwa", "cet1_ratio", "tier1_ratio", "t2_ratio", "total_ratio",
         "buffer_excess", "conservation_ratio",
     )
-    path = new_work_dir(spark, "capital_quarter_close")
-    T.write_partitioned(out, path, "n_run_skey")
-    return T.read_partitioned(spark, path, out.schema)
+    return written(out.hint("rebalance", "n_run_skey"), "capital_quarter_close", target)
 
 
 # ---------------------------------------------------------------------------

@@ -22,7 +22,9 @@ from ledgerlens.operators import audit
 from ledgerlens.operators import lineage as L
 from ledgerlens.operators import search as S
 from ledgerlens.operators import tables as T
-from ledgerlens.operators import variables
+from ledgerlens.operators import reaching, variables
+from ledgerlens.operators.columnflow import column_steps
+from ledgerlens.operators.graphs import path_lengths
 from ledgerlens.operators.statements import STATEMENT_SCHEMA, expression_branches, extract_statements, variable_values
 from ledgerlens.session import checkpoint_root, new_work_dir
 from ledgerlens.sources.warehouse import read_table
@@ -312,7 +314,7 @@ def column_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
 # aliases.
 _HEAD_IN_ON = r"(?i)V_STD_ACCT_HEAD_ID\s*=\s*'([^']+)'"
 _ALIAS_CODE = r"(?i)WHEN\s+[\w$.]+\s*=\s*'([^']+)'\s+THEN\s+[\w$.]+\s+END\s*\)\s*AS\s+([\w$]+)"
-_SET_FORMULA = r"(?i)UPDATE\s+SET\s+[\w$.]+\s*=\s*[\w$]+\.([\w$]+)\s*(?:([-+])\s*[\w$]+\.([\w$]+))?\s*$"
+_SET_FORMULA = r"(?i)UPDATE\s+SET\s+(?:[\w$]+\.)*N_STD_ACCT_HEAD_AMT\s*=\s*[\w$]+\.([\w$]+)\s*(?:([-+])\s*[\w$]+\.([\w$]+))?\s*$"
 
 
 def head_derivations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -324,17 +326,18 @@ def head_derivations(spark: SparkSession, base_dir: str) -> DataFrame:
     body = F.regexp_replace("body", r"\s+", " ")
     pairs = F.regexp_extract_all(body, F.lit(_ALIAS_CODE), 2)
     codes = F.regexp_extract_all(body, F.lit(_ALIAS_CODE), 1)
-    alias_map = F.map_from_arrays(F.transform(pairs, lambda a: F.upper(a)), codes)
+    aliases = F.transform(F.arrays_zip(pairs.alias("name"), codes.alias("code")), lambda x: F.struct(F.upper(x["name"]).alias("name"), x["code"].alias("code")))
     m = merges.select(
         "v_routine", "file_path", "line_start",
         F.regexp_extract(body, _HEAD_IN_ON, 1).alias("head"),
-        alias_map.alias("_aliases"),
+        aliases.alias("_aliases"),
         F.upper(F.regexp_extract(body, _SET_FORMULA, 1)).alias("_a"),
         F.regexp_extract(body, _SET_FORMULA, 2).alias("operator"),
         F.upper(F.regexp_extract(body, _SET_FORMULA, 3)).alias("_b"),
     ).filter((F.col("head") != "") & (F.col("_a") != ""))
-    left = F.try_element_at("_aliases", F.col("_a"))
-    right = F.when(F.col("_b") != "", F.try_element_at("_aliases", F.col("_b")))
+    # Of several expressions with one name the first counts.
+    code_of = lambda name: F.try_element_at(F.filter("_aliases", lambda x: x["name"] == F.col(name)), F.lit(1))["code"]
+    left, right = code_of("_a"), code_of("_b")
     return m.select(
         "head", left.alias("left_code"),
         F.when(F.col("operator") != "", F.col("operator")).alias("operator"),
@@ -489,16 +492,34 @@ def ambiguous_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return col_rows.unionByName(tab_rows)
 
 
+def reaching_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each variable assignment in a routine, the lines that its value can still reach."""
+    return reaching.reaching_assignments(_sources(spark, base_dir))
+
+
+def column_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every column that feeds a table column, over any number of tables and routines, and how many steps away it is."""
+    steps = column_steps(extract_statements(_sources(spark, base_dir)))
+    joined = lambda table, column: F.concat_ws(".", table, column)
+    paths = path_lengths(steps.select(joined("source_table", "source_column").alias("src"), joined("target_table", "target_column").alias("dst")))
+    part = lambda end, n: F.split_part(end, F.lit("."), F.lit(n))
+    return paths.select(part("dst", 1).alias("target_table"), part("dst", 2).alias("target_column"),
+                        part("src", 1).alias("source_table"), part("src", 2).alias("source_column"), F.col("steps").alias("hops"))
+
+
 def upstream_variables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scalar assignments that feed each routine's table statements, transitively.
 
+    Assignments whose value is overwritten before anything reads it do not count.
+
     Depth 1 holds variables whose assignment is referenced by a table
     statement of the routine; depth k+1 those referenced by a depth-k
     assignment. The frontier grows one join per round and stops when no new
     variable is found.
     """
     stmts = _statements(spark, base_dir)
-    assigns = stmts.filter(F.col("kind") == "ASSIGN").select(
+    used_later = reaching_assignments(spark, base_dir).filter("size(reaches) > 0").select("file_path", F.col("line_no").alias("line_start"), F.col("variable").alias("target"))
+    assigns = stmts.filter(F.col("kind") == "ASSIGN").join(used_later, ["file_path", "line_start", "target"], "left_semi").select(
         "v_routine", F.col("target").alias("variable"), F.col("line_start").alias("assigned_at"),
         F.col("body").alias("_abody"),
     )

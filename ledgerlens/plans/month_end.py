@@ -1,6 +1,8 @@
 """Month-end jobs: book reconciliation, credit and operational risk, and the staging run.
 
 Each job writes its tables under the session's shared work folder and returns what it wrote.
+
+Jobs write their tables below ``target`` to keep them; without it the tables end with the session.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ SNAPSHOT_KEY = ["fic_mis_date", "v_account_number", "v_lv_code"]
 TOLERANCE = "0.01"
 
 
-def reconcile_books(spark: SparkSession, base_dir: str) -> DataFrame:
+def reconcile_books(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Ledger and position totals per date, entity and ledger code, with every break.
 
     Of each account snapshot only the latest version counts. Codes are compared without
@@ -56,7 +58,7 @@ def reconcile_books(spark: SparkSession, base_dir: str) -> DataFrame:
         .when(F.abs("diff") <= F.lit(TOLERANCE).cast("decimal(38,3)"), "matched").otherwise("break")
     )
     result = written(totals.withColumn("diff", diff).withColumn("status", status), "reconciliation")
-    written(result.filter("status <> 'matched'"), "reconciliation_breaks")
+    written(result.filter("status <> 'matched'"), "reconciliation_breaks", target)
     return result
 
 
@@ -90,7 +92,7 @@ def _weight(value: str) -> Column:
     return F.lit(value).cast("decimal(4,2)")
 
 
-def credit_risk_rwa(spark: SparkSession, base_dir: str) -> DataFrame:
+def credit_risk_rwa(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Credit exposure and risk-weighted assets per date, entity and party type.
 
     The latest version of each account snapshot counts, if it is enabled and its product
@@ -110,7 +112,7 @@ def credit_risk_rwa(spark: SparkSession, base_dir: str) -> DataFrame:
         build_exposures(enabled, rate=F.lit(1)).join(types, "v_gl_code", "left").withColumn("party_type", party_type)
         .select(*SNAPSHOT_KEY, "party_type", F.col("amount").alias("exposure"), weight.otherwise(_weight("1")).alias("risk_weight"))
     )
-    return written(exposures, "credit_exposures").groupBy("fic_mis_date", "v_lv_code", "party_type").agg(
+    return written(exposures, "credit_exposures", target).groupBy("fic_mis_date", "v_lv_code", "party_type").agg(
         F.count(F.lit(1)).alias("n_positions"), F.sum("exposure").cast("decimal(38,3)").alias("exposure"),
         F.sum(F.col("exposure") * F.col("risk_weight")).cast("decimal(38,5)").alias("rwa"),
     )
@@ -144,7 +146,7 @@ FROM e GROUP BY ALL
 OPERATIONAL_RISK_HEAD = "CAP170"
 
 
-def operational_risk_capital(spark: SparkSession, base_dir: str) -> DataFrame:
+def operational_risk_capital(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Operational-risk charge and risk-weighted assets from three years of gross income.
 
     The years are the three latest that have ended by the reporting date. The basic charge
@@ -172,10 +174,10 @@ def operational_risk_capital(spark: SparkSession, base_dir: str) -> DataFrame:
     charges = written(sums.select(
         *scope, F.when(F.size(gains) > 0, total(gains) / F.size(gains) * 0.15).otherwise(0.0).alias("basic_charge"),
         (total(losses_as_zero) / 3).alias("standard_charge"),
-    ).withColumn("rwa", F.col("basic_charge") * 12.5), "operational_risk")
+    ).withColumn("rwa", F.col("basic_charge") * 12.5), "operational_risk", target)
     written(charges.select(
         F.lit(OPERATIONAL_RISK_HEAD).alias("v_std_acct_head_id"), *scope, F.col("rwa").cast("decimal(30,11)").alias("n_std_acct_head_amt")
-    ), "operational_risk_heads")
+    ), "operational_risk_heads", target)
     return charges
 
 
@@ -205,7 +207,8 @@ SELECT *, 12.5 * basic_charge AS rwa FROM c
 
 
 def stage_month_end(
-    gl: DataFrame, accounts: DataFrame, ranges: DataFrame, positions: DataFrame, income: DataFrame, mapping: DataFrame, as_of: dt.date
+    gl: DataFrame, accounts: DataFrame, ranges: DataFrame, positions: DataFrame, income: DataFrame, mapping: DataFrame, as_of: dt.date,
+    target: str | None = None,
 ) -> dict[str, DataFrame]:
     """All staging tables of one reporting date, each written before the next step reads it.
 
@@ -216,21 +219,21 @@ def stage_month_end(
     """
     at = F.col("fic_mis_date") == F.lit(as_of)
     keys = ["fic_mis_date", "v_gl_code", "v_lv_code", "v_branch_code", "v_ccy_code", "v_gaap_code", "v_prod_code"]
-    ledger = written(staging.ledger_from_balances(gl.filter(at), keys, "n_amount_lcy", "n_amount_lcy", {"v_data_origin": "MAN-GL"}), "stage_ledger")
-    synthetic = written(staging.positions_from_ledger(ledger, accounts), "stage_positions")
+    ledger = written(staging.ledger_from_balances(gl.filter(at), keys, "n_amount_lcy", "n_amount_lcy", {"v_data_origin": "MAN-GL"}), "stage_ledger", target)
+    synthetic = written(staging.positions_from_ledger(ledger, accounts), "stage_positions", target)
     shortfall_head = F.col("v_cap_head_cd") == "CAPH013"
-    setup = written(staging.provision_shortfall(positions.filter(at), ranges, "CAPH013"), "stage_setup")
+    setup = written(staging.provision_shortfall(positions.filter(at), ranges, "CAPH013"), "stage_setup", target)
     shortfall = setup.filter(shortfall_head).select("fic_mis_date", "v_cap_head_cd", "v_lv_code", F.col("n_balance").alias("n_amount")).distinct()
-    heads = written(staging.heads_from_ledger(ledger, ranges.filter(~shortfall_head)).unionByName(shortfall), "stage_heads")
+    heads = written(staging.heads_from_ledger(ledger, ranges.filter(~shortfall_head)).unionByName(shortfall), "stage_heads", target)
     adjusted = staging.adjust_gross_income(income.filter(at), gl.filter(at), mapping)
-    return {"ledger": ledger, "positions": synthetic, "heads": heads, "income": written(staging.assign_beta(adjusted), "stage_income")}
+    return {"ledger": ledger, "positions": synthetic, "heads": heads, "income": written(staging.assign_beta(adjusted), "stage_income", target)}
 
 
-def month_end_staging(spark: SparkSession, base_dir: str) -> DataFrame:
+def month_end_staging(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Stage the latest ledger date, and report each table's rows and total per entity."""
     names = ["gl_data", "coa_details", "capital_ranges", "product_positions", "ops_income", "lob_mapping"]
     gl, *others = (read_table(spark, base_dir, name) for name in names)
-    tables = stage_month_end(gl, *others, as_of=gl.agg(F.max("fic_mis_date")).first()[0])
+    tables = stage_month_end(gl, *others, as_of=gl.agg(F.max("fic_mis_date")).first()[0], target=target)
     amounts = {"ledger": "n_amount_lcy", "positions": "n_eop_bal", "heads": "n_amount", "income": "n_annual_gross_income"}
     report = None
     for name, table in tables.items():

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,13 +84,17 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return folder
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
+def written(df: DataFrame, job: str, target: str | None = None) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, so that later steps never recompute it.
 
+    With ``target`` the table lasts: it becomes a new version below ``target/job``, which
+    ``operators.tables.read_versions`` reads, and nothing written before is touched.
+
     Python functions in its plan get their rows in small batches, since an executor holds
     each batch several times: in the JVM, in the worker, and while it is sent.
     """
-    spark, folder = df.sparkSession, new_work_dir(df.sparkSession, job)
+    spark = df.sparkSession
+    folder = f"{target}/{job}/version={time.time_ns()}" if target else new_work_dir(spark, job)
     before = spark.conf.get(BATCH_BYTES)
     spark.conf.set(BATCH_BYTES, "8m")
     try:

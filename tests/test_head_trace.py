@@ -24,6 +24,7 @@ def base(spark, tmp_path_factory):
             (1, "CAP003", 10), (3, "CAP003", 30)]
     full = [(i, h, run, 20240331, 1, 1, 1, 0, Decimal(a)) for i, (run, h, a) in enumerate(rows)]
     spark.createDataFrame(full, SCHEMAS["acct_heads"]).write.parquet(os.path.join(d, "acct_heads.parquet"))
+    spark.createDataFrame([], SCHEMAS["sql_sources"]).write.parquet(os.path.join(d, "sql_sources.parquet"))
     return d
 
 

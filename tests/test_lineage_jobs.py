@@ -127,7 +127,7 @@ def test_mined_branches(spark, tmp_path):
 TWO = {
     "A": "BEGIN\n  v_x := 1;\n  -- v_x is old\n  IF v_x > 0 THEN\n  v_y := v_x;\n  END IF;\nEND;\n" + " " * 40,
     "B": "BEGIN\n  v_x := 2;\n  v_z := v_x;\nEND;\n" + " " * 40,
-    "C": "BEGIN\n" + "".join(f"  v_{k} := v_{k + 1};\n" for k in range(1, 12)) + "  v_12 := 5;\n  UPDATE T SET N = v_1;\nEND;\n",
+    "C": "BEGIN\n  v_12 := 4;\n  v_12 := 5;\n" + "".join(f"  v_{k} := v_{k + 1};\n" for k in range(11, 0, -1)) + "  UPDATE T SET N = v_1;\nEND;\n",
 }
 
 
@@ -168,5 +168,6 @@ END;
 
 
 def test_upstream_variables_follow_long_chains(spark, two):
-    got = {r.variable: r.depth for r in lineage.upstream_variables(spark, two).collect() if r.v_routine == "C"}
-    assert got == {f"V_{k}": k for k in range(1, 13)}
+    got = {r.variable: (r.depth, r.assigned_at) for r in lineage.upstream_variables(spark, two).collect() if r.v_routine == "C"}
+    # The first value of the last variable is overwritten before anything reads it.
+    assert got == {f"V_{k}": (k, [15 - k]) for k in range(1, 13)}

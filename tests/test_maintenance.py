@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerlens.operators import tables as T
-from ledgerlens.plans import capital_heads, lineage, trades
+from ledgerlens.plans import capital_heads, ledger, lineage, month_end, trades
 from ledgerlens.sources.warehouse import SCHEMAS
 from tests.test_month_end import save
 
@@ -86,3 +86,47 @@ def test_stakes_of_a_group(spark, tmp_path):
     save(spark, tmp_path, "party_holdings", [{"fic_mis_date": day, "v_party_code": p, "n_entity_skey": e, "n_shareholding_percent": s and Decimal(s)} for p, e, s in stakes])
     got = {r.party: (round(r.group_stake, 6), r.significant) for r in capital_heads.significant_holdings(spark, str(tmp_path)).collect()}
     assert got == {"P": (0.10, True), "Q": (0.09, False)}
+
+
+def test_a_failed_reload_leaves_the_old_date(spark, tmp_path):
+    day, other, table = dt.date(2024, 3, 31), dt.date(2024, 2, 29), str(tmp_path)
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "fic_mis_date date, n int")
+    stored = lambda: {(r.fic_mis_date, r.n) for r in T.read_partitioned(spark, table, rows((day, 0)).schema).collect()}
+    T.write_partitioned(rows((day, 1), (day, 2), (other, 3)), table, "fic_mis_date")
+    broken = rows((day, 4)).selectExpr("fic_mis_date", "cast(assert_true(n < 4, 'stopped') is null as int) as n")
+    with pytest.raises(Exception, match="stopped"):
+        T.replace_snapshot(table, broken, day)
+    assert stored() == {(day, 1), (day, 2), (other, 3)}
+    T.replace_snapshot(table, rows((day, 5)), day)
+    assert stored() == {(day, 5), (other, 3)}
+    T.replace_snapshot(table, rows((day, 5)).limit(0), day)
+    assert stored() == {(other, 3)}
+
+
+def test_a_repeated_append_loads_no_row_twice(spark, tmp_path, monkeypatch):
+    work = str(tmp_path)
+    blank = {f.name: None for f in SCHEMAS["ops_income"]}
+    good = [blank | {"v_lv_code": f"LE0{i}", "v_branch_code": "B", "n_annual_gross_income": Decimal(i)} for i in range(3)]
+    rows = [*good, blank | {"v_branch_code": "B"}, good[0]]  # one income is missing, one key repeats
+    feed = spark.createDataFrame([tuple(r[f.name] for f in SCHEMAS["ops_income"]) for r in rows], SCHEMAS["ops_income"])
+    write = T.write_version
+
+    def stops_before_rejects(rows, path, version):
+        if path.endswith("rejects"):
+            raise RuntimeError("stopped")
+        write(rows, path, version)
+
+    monkeypatch.setattr(T, "write_version", stops_before_rejects)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ledger.load_income(spark, feed, work)
+    monkeypatch.undo()
+    for load in (0, 1):
+        staged = ledger.load_income(spark, feed, work, load=load)
+        assert T.read_versions(spark, f"{work}/target", SCHEMAS["ops_income"]).count() == 2 * (load + 1)
+        assert T.read_versions(spark, f"{work}/rejects", staged.schema).count() == 3 * (load + 1)
+
+
+def test_month_end_tables_last(spark, tmp_path):
+    result = month_end.reconcile_books(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), str(tmp_path))
+    kept = T.read_versions(spark, f"{tmp_path}/reconciliation_breaks", result.schema)
+    assert kept.count() == result.filter("status <> 'matched'").count() > 0
