@@ -11,14 +11,14 @@ row has both a text and a language. Repeated rows are scored one by one.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerlens.llm.training import Adam, remainder, sample, scored
+from ledgerlens.llm.training import Adam, fitted, remainder, sample, scored
 
-#: Training texts of each language, at most about, and the characters taken from each.
-TEXTS, CHARS = 400, 1500
+#: Training texts of each language, at most about, and the stretches taken from all over each.
+TEXTS, TAKEN = 400, 32
 #: Bytes that the network reads in one go, its state in each direction, and training steps.
 STRETCH, STATE, STEPS = 48, 8, 300
 WAYS = ("ahead", "back")
@@ -26,9 +26,10 @@ PAD = 255  # no UTF-8 text holds this byte
 
 
 def train(texts: list[str], labels: np.ndarray, n_labels: int, steps: int = STEPS) -> dict[str, np.ndarray]:
-    """Fit the network to stretches of labelled texts."""
+    """Fit the network to stretches of labelled texts, drawn from the whole of each text."""
     random = np.random.default_rng(7)
     cut = [_stretches(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t.encode())])) for t in texts]
+    cut = [c if len(c) <= TAKEN else c[random.choice(len(c), TAKEN, replace=False)] for c in cut]
     data, y = np.concatenate(cut), np.repeat(labels, [len(c) for c in cut])
     groups = [np.flatnonzero(y == k) for k in range(n_labels)]
     net = {"bias": np.zeros(n_labels)}
@@ -44,18 +45,20 @@ def train(texts: list[str], labels: np.ndarray, n_labels: int, steps: int = STEP
 def predict_language(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
     """Add lang_pred and score to ``docs`` (without its text), learning from the text and lang of ``learn_from``."""
     rows = sample(learn_from.filter("text is not null").select("doc_id", "lang", "text"), "lang", TEXTS)
-    rows = rows.select("lang", F.substring("text", 1, CHARS).alias("text")).toPandas().sort_values(["lang", "text"])
-    names = sorted(rows["lang"].unique())
-    net = train(rows["text"].tolist(), np.searchsorted(names, rows["lang"]), len(names)) if names else {}
+
+    def fit(known: pd.DataFrame) -> tuple[list[str], dict[str, np.ndarray]]:
+        names = sorted(known["y"].unique())
+        return names, train(known["text"].tolist(), np.searchsorted(names, known["y"]), len(names))
+
+    names, net = fitted(rows.withColumnRenamed("lang", "y"), fit) or ([], {})
 
     def score(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
         shares = _shares(net, data, offsets) if names else np.zeros((len(offsets) - 1, 1))
-        return [pa.array(np.array(names or ["und"], object)[shares.argmax(axis=1)], pa.string()), pa.array(np.clip(shares.max(axis=1), 0, 1), pa.float64())]
+        lettered = _with_letters(data, offsets)
+        found = np.where(lettered, np.array(names or ["und"], object)[shares.argmax(axis=1)], "und")
+        return [pa.array(found, pa.string()), pa.array(np.where(lettered, np.clip(shares.max(axis=1), 0, 1), 0.0))]
 
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    out = scored(docs.withColumn("lettered", lettered), score, "lang_pred string, score double")
-    return out.withColumn("lang_pred", F.when(F.col("lettered"), F.col("lang_pred")).otherwise("und")).withColumn(
-        "score", F.when(F.col("lettered"), F.col("score")).otherwise(0.0)).drop("lettered")
+    return scored(docs, score, "lang_pred string, score double")
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,6 +68,15 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return predict_language(docs.select("doc_id", held_out.alias("held_out"), "text"), docs.filter(~held_out))
 
 
+def _with_letters(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which texts have a letter of any script."""
+    plain = np.append(0, np.cumsum(((data | 32) >= 97) & ((data | 32) <= 122)))
+    found = np.diff(plain[offsets]) > 0
+    for i in np.flatnonzero(~found):
+        found[i] = any(c.isalpha() for c in data[offsets[i]:offsets[i + 1]].tobytes().decode())
+    return found
+
+
 def _stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """All texts as rows of STRETCH bytes; the last row of a text is padded."""
     sizes = np.diff(offsets)

@@ -6,7 +6,7 @@ lower bound stay candidates. Their exact vectors are then read, best bounds firs
 the k-th exact score shows that no unread candidate can enter.
 
 Vectors that are null or hold null or non-finite components take no part, nor do rows
-without an id. Repeated rows count once. Only vectors of equal length are compared. Ties go
+without an id. Repeated rows count once; of several vectors with one id the smallest counts. Only vectors of equal length are compared. Ties go
 to the smaller id. With k candidates or fewer all are returned; no rows give no result.
 """
 
@@ -37,8 +37,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """
     # Of equal vectors only the k + 1 smallest ids can ever be among a query's results.
     same = Window.partitionBy("vector").orderBy("vec_id")
-    vectors = written(vectors.distinct().withColumn("copy", F.row_number().over(same)).filter(F.col("copy") <= k + 1).drop("copy"), "nearest_vectors")
-    queries = written(queries.distinct(), "nearest_queries")
+    vectors, queries = (rows.groupBy("vec_id").agg(F.min("vector").alias("vector")) for rows in (vectors, queries))
+    vectors = written(vectors.withColumn("copy", F.row_number().over(same)).filter(F.col("copy") <= k + 1).drop("copy"), "nearest_vectors")
+    queries = written(queries, "nearest_queries")
     found = written(_scan(vectors, queries, k), "nearest_bounds")
 
     read = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("upper"), "vec_id"))
@@ -92,7 +93,9 @@ def _scan(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         approximate, "length int, block long, ids array<long>, codes binary, low array<double>, step array<double>")
     asked = queries.withColumn("length", length).groupBy("length", block(groups).alias("group")).agg(
         F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-    tiles = written(files, "nearest_cells").join(asked, "length")
+    # Every group of queries goes to every block, so that work is dealt by block.
+    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    tiles = written(files, "nearest_cells").join(asked, ["length", "block"])
 
     def bounds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

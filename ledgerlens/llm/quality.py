@@ -12,11 +12,12 @@ Without labels every score is 0.5; with labels of one kind the scores approach i
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.training import Adam, kept_rows, labelled_texts, remainder, scored, sigmoid
+from ledgerlens.llm.training import Adam, fitted, kept_rows, labelled_texts, remainder, scored, sigmoid
 from ledgerlens.llm.words import BY_SPACE, text_bytes, words
 
 #: Labelled texts of each kind that training uses, at most about.
@@ -101,14 +102,15 @@ def train(x: np.ndarray, counts: np.ndarray, y: np.ndarray, weights: np.ndarray,
 
 def score_quality(docs: DataFrame, learn_from: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``score`` to ``docs`` (without its text): how likely ``quality`` is 1, as ``labels`` mark texts of ``learn_from``."""
-    known = labelled_texts(learn_from, labels, "quality", TEXTS)
-    if len(known):
+    def fit(known: pd.DataFrame) -> dict[str, np.ndarray]:
         parts = [passages(*text_bytes(pa.array(known["text"][low:low + 256], pa.string()))) for low in range(0, len(known), 256)]
         x, counts = (np.concatenate(p) for p in zip(*parts))
-        net = train(x, counts, known["y"].to_numpy(float), known["weight"].to_numpy(float))
+        return train(x, counts, known["y"].to_numpy(float), known["weight"].to_numpy(float))
+
+    net = fitted(labelled_texts(learn_from, labels, "quality", TEXTS), fit)
 
     def score(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
-        if not len(known):
+        if net is None:
             return [pa.array(np.full(len(offsets) - 1, 0.5))]
         return [pa.array(_pooled(net, *passages(data, offsets))["score"].astype(np.float64))]
 
@@ -119,10 +121,10 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality of every document; a fifth of the documents is held out from training."""
     docs, labels = (spark.read.parquet(f"{base_dir}/{t}.parquet") for t in ("documents", "labels"))
     held_out = remainder(5) == 0
-    out = score_quality(docs.select("doc_id", held_out.alias("held_out"), "text"), docs.filter(~held_out), labels)
+    out = score_quality(docs.select("doc_id", held_out.alias("held_out"), "text"), docs.filter(~held_out), labels.filter(~held_out))
     return out.withColumn("predicted", (F.col("score") >= KEEP).cast("int"))
 
 
 def good_only(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Keep the rows of ``docs`` of good quality, unchanged."""
-    return kept_rows(docs, lambda rows: score_quality(rows, docs.filter(remainder(5) != 0), labels), F.col("score") >= KEEP)
+    return kept_rows(docs, lambda rows: score_quality(rows, docs.filter(remainder(5) != 0), labels.filter(remainder(5) != 0)), F.col("score") >= KEEP)

@@ -14,7 +14,7 @@ no neighbours; repeated rows are separate neighbours; no rows give no shards.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +23,13 @@ from pyspark.sql.window import Window
 from ledgerlens.session import written
 
 SHARDS = 16
-#: Most rounds of moves; they end as soon as nobody wants to move.
-ROUNDS = 24
+#: Moves end when nobody wants to move, or when the fewest open wishes so far have stood for so many rounds.
+PATIENCE = 6
 #: How far a shard may exceed its size while groups gather; at the end whole groups leave it again.
 SLACK = 1.25
 
 
-def assign_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Add shard (from 0) and slot (from 0 in each shard, without gaps) to rows that have a ``link``.
 
     They replace columns of these names.
@@ -40,7 +40,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -
     linked = rows.join(shared, "link").select("row", "link", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard"))
     total = rows.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    settled = _propagate(written(linked, "shard_labels"), [int(q * SLACK) + 1 for q in quotas], rounds)
+    settled = _propagate(written(linked, "shard_labels"), [int(q * SLACK) + 1 for q in quotas])
     return _settle(rows, settled, quotas)
 
 
@@ -65,11 +65,12 @@ def _counts(df: DataFrame, column: str, n: int) -> list[int]:
     return [found.get(s, 0) for s in range(n)]
 
 
-def _propagate(labels: DataFrame, quotas: list[int], rounds: int) -> DataFrame:
+def _propagate(labels: DataFrame, quotas: list[int]) -> DataFrame:
     """Move linked documents towards their neighbours' shards while quotas allow it."""
     n = len(quotas)
     load, rates = _counts(labels, "shard", n), [1.0] * n
-    for turn in range(rounds):
+    fewest, since = float("inf"), 0
+    for turn in count():
         # A full shard that admitted hardly anybody is closed, so that its neighbours choose another.
         open_shards = [rate > 0.05 or q - x > q // 100 for rate, q, x in zip(rates, quotas, load)]
         votes = labels.groupBy("link").agg(*[F.count_if(F.col("shard") == s).alias(f"v{s}") for s in range(n)])
@@ -83,7 +84,9 @@ def _propagate(labels: DataFrame, quotas: list[int], rounds: int) -> DataFrame:
         moves = [[0] * n for _ in range(n)]
         for r in wishes.filter("to is not null").groupBy("shard", "to").count().collect():
             moves[r["shard"]][r["to"]] = r["count"]
-        if not any(map(any, moves)):
+        wanted = sum(map(sum, moves))
+        fewest, since = (wanted, 0) if wanted < fewest else (fewest, since + 1)
+        if not wanted or since == PATIENCE:
             break
         rates = _rates(moves, [q - x for q, x in zip(quotas, load)])
         draw = F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(1 << 30)) / float(1 << 30)

@@ -23,14 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.training import Adam, kept_rows, labelled_texts, remainder, scored, sigmoid
+from ledgerlens.llm.training import Adam, fitted, kept_rows, labelled_texts, remainder, scored, sigmoid
 from ledgerlens.llm.words import BY_PUNCTUATION, BY_SPACE, slices, text_bytes, text_groups, words
 
 #: Labelled texts of each kind that training uses, at most about.
 TEXTS = 2000
 #: Lengths in bytes of the word beginnings that count beside whole words.
 STEMS = (4, 5, 6)
-#: Toxic texts that must share a word or beginning that the score uses.
+#: Toxic texts that must share a word or beginning that the score uses; with few toxic texts, an eighth of them.
 SHARED_BY = 4
 #: Scores from this mark on reject a text.
 TOXIC = 0.3
@@ -218,7 +218,8 @@ def train(known: pd.DataFrame, read) -> tuple[np.ndarray, np.ndarray, float]:
     # Only terms that toxic texts share are looked for in the others.
     n_toxic = int(y.sum())
     names, toxic = np.unique(pairs(known["text"][:n_toxic])[1], return_counts=True)
-    names, toxic = names[toxic >= SHARED_BY], toxic[toxic >= SHARED_BY]
+    shared = toxic >= min(SHARED_BY, max(1, n_toxic // 8))
+    names, toxic = names[shared], toxic[shared]
     owner, hashes = pairs(known["text"], names)
     term = np.searchsorted(names, hashes)
     clean = np.bincount(term, 1 - y[owner], len(names))
@@ -245,8 +246,8 @@ def score_toxicity(docs: DataFrame, learn_from: DataFrame, labels: DataFrame) ->
     their reading is a term of the score.
     """
     costs = letter_triples(docs if "text" in docs.columns else docs.select("row.text"))
-    known = labelled_texts(learn_from, labels, "toxic", TEXTS)
-    names, weights, base = train(known, _reader(costs.tobytes())) if len(known) else (np.empty(0, np.uint64), np.empty(0), 0.0)
+    model = fitted(labelled_texts(learn_from, labels, "toxic", TEXTS), lambda known: train(known, _reader(costs.tobytes())))
+    names, weights, base = model or (np.empty(0, np.uint64), np.empty(0), 0.0)
     # Most words are none of the terms; a small table of hash values tells so at once.
     maybe = np.zeros(1 << 16, bool)
     maybe[names & np.uint64(0xFFFF)] = True
@@ -287,10 +288,10 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document; a quarter of the documents is held out from training."""
     docs, labels = (spark.read.parquet(f"{base_dir}/{t}.parquet") for t in ("documents", "labels"))
     held_out = remainder(4) == 2
-    out = score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), docs.filter(~held_out), labels)
+    out = score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), docs.filter(~held_out), labels.filter(~held_out))
     return out.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Keep the rows of ``docs`` that are not toxic, unchanged."""
-    return kept_rows(docs, lambda rows: score_toxicity(rows, docs.filter(remainder(4) != 2), labels), F.col("score") < TOXIC)
+    return kept_rows(docs, lambda rows: score_toxicity(rows, docs.filter(remainder(4) != 2), labels.filter(remainder(4) != 2)), F.col("score") < TOXIC)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,6 +17,8 @@ from ledgerlens.llm.words import slices, text_bytes, text_groups
 
 #: Text bytes that a scoring function gets at a time; a longer text comes alone.
 SCAN_BYTES = 1 << 20
+#: Characters of text that a model is trained on at most.
+TRAIN_BYTES = 1 << 27
 
 
 def remainder(n: int) -> Column:
@@ -37,11 +40,33 @@ def sample(rows: DataFrame, label: str, size: int) -> DataFrame:
     return rows.withColumn("weight", weight).filter(draw * F.col("weight") < 1)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, size: int) -> pd.DataFrame:
-    """A sample of labelled texts, without repeated texts: text, y and weight."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
+    """A sample of labelled texts of ``docs``: doc_id, text, y and weight. Only ``labels`` of rows that may be learned from belong here."""
     chosen = sample(labels.select("doc_id", F.col(label).alias("y")).filter("doc_id is not null").distinct(), "y", size)
-    texts = docs.select("doc_id", "text").filter("text is not null")
-    return texts.join(F.broadcast(chosen), "doc_id").select("text", "y", "weight").toPandas().drop_duplicates("text").sort_values("text", ignore_index=True)
+    return docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(chosen), "doc_id")
+
+
+def fitted(rows: DataFrame, fit: Callable[[pd.DataFrame], object]) -> object:
+    """The model that ``fit`` makes of a sample (doc_id, text, y, weight), or None if it is empty.
+
+    The sample is bounded, so one task trains on it, and only the model comes to the driver.
+    At most TRAIN_BYTES of text are taken, in an order by hash. Equal texts count once, with
+    the highest of their labels.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        taken, room = [], TRAIN_BYTES
+        for batch in batches:
+            size = batch["text"].str.len().cumsum()
+            taken.append(batch[size <= room])
+            room -= int(size.iloc[-1]) if len(size) else 0
+        known = pd.concat(taken) if taken else pd.DataFrame({"text": []})
+        if len(known):
+            known = known.sort_values(["text", "y", "weight"]).drop_duplicates("text", keep="last", ignore_index=True)
+            yield pd.DataFrame({"model": [pickle.dumps(fit(known))]})
+
+    one_task = rows.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "text")
+    model = one_task.select("text", "y", "weight").mapInPandas(run, "model binary").collect()
+    return pickle.loads(model[0].model) if model else None
 
 
 def scored(docs: DataFrame, score: Callable[[np.ndarray, np.ndarray], list[pa.Array]], added: str) -> DataFrame:
