@@ -11,8 +11,10 @@ count once.
 
 Links are followed in two passes. First every set takes the nearest of the sets before it that
 it meets in small blocks of some tiles, which costs little in a tile of any size and joins
-most groups. Then all pairs within the distance that are not in one group yet are taken.
-Every link is confirmed on the full sets.
+most groups. Then all pairs within the distance that are not in one group yet are taken, each
+in the first tile where it meets. A bitmap with the parities of a set's hashes tells how many
+n-grams two sets differ in at least, which rules out most pairs below the threshold. Every
+link is confirmed on the full sets.
 
 A text with fewer words than an n-gram counts as one. Null texts and texts without words have
 an empty set and stay alone. Repeated rows and ids are all kept; no rows give no result.
@@ -34,8 +36,8 @@ from ledgerlens.llm.shingles import set_key, shingle_arrays, text_sets, verified
 from ledgerlens.llm.words import mix, slices, whole_groups
 from ledgerlens.session import written
 
-#: Places of a signature.
-PLACES = 128
+#: Places of a signature, and bytes of the bitmap behind it.
+PLACES, PARITIES = 128, 128
 #: In the first pass, one tile in so many is compared, in blocks of so many sets.
 FIRST_TILES, FIRST_BLOCK = 4, 256
 #: In the second pass, larger tiles are cut into pairs of blocks of so many sets.
@@ -96,6 +98,17 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return np.ascontiguousarray(out.T)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """In each bit, whether an odd number of the set's hashes falls there."""
+    slots = (mix(shingles) & np.uint64(8 * PARITIES - 1)).astype(np.int64)
+    return np.packbits((np.bincount(slots, minlength=8 * PARITIES) & 1).astype(bool))
+
+
+def _chunks(far: int) -> list[np.ndarray]:
+    """Places of each chunk: with two errors or more in every chunk, signatures would differ at more than ``far`` places."""
+    return np.array_split(np.arange(PLACES), min(PLACES, far // 2 + 1))
+
+
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 64):
@@ -104,7 +117,7 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
             has = np.array([len(s) > 0 for s in found])
             place = pa.array(np.cumsum(has) - 1, mask=~has)
             keys = pa.array([set_key(s) for s in full], pa.int64())
-            codes = pa.array([x.tobytes() for x in signatures(full)] if full else [], pa.binary())
+            codes = pa.array([x.tobytes() + parities(s).tobytes() for x, s in zip(signatures(full), full)] if full else [], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([len(s) for s in found], pa.int64()), keys.take(place), codes.take(place)], ["doc_id", "n_shingles", "set_key", "signature"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -112,23 +125,29 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _tiles(sets: DataFrame, far: int) -> DataFrame:
-    """Members of all tiles with several sets: tile, members, least (the smallest key in it) and set_key."""
-    # With two errors or more in every chunk, signatures would differ at more than ``far`` places.
-    chunks = np.array_split(np.arange(PLACES), min(PLACES, far // 2 + 1))
+    """Members of all tiles with several sets: tile, members, least (the smallest key in it), set_key and places.
+
+    ``places`` has a bit for each place that was left out in a tile with these members.
+    """
+    chunks = _chunks(far)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 4096):
-            codes = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8).reshape(len(batch), PLACES)
+            codes = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8).reshape(len(batch), PLACES + PARITIES)[:, :PLACES]
             # A chunk without one place is the sum of its places, each hashed with its position, minus that one.
             hashed = mix(codes.astype(np.uint64) + np.arange(1, PLACES + 1, dtype=np.uint64) * np.uint64(1 << 8))
             tiles = np.concatenate([mix(hashed[:, own].sum(axis=1, keepdims=True) - hashed[:, own] + own.astype(np.uint64)) for own in chunks], axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(tiles.ravel().view(np.int64)), pa.array(np.repeat(batch["set_key"].to_numpy(), PLACES))], ["tile", "set_key"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(tiles.ravel().view(np.int64)), pa.array(np.repeat(batch["set_key"].to_numpy(), PLACES)), pa.array(np.tile(np.arange(PLACES, dtype=np.int16), len(batch)))],
+                ["tile", "set_key", "place"])
 
     own = Window.partitionBy("tile")
-    shared = sets.select("set_key", "signature").mapInArrow(deal, "tile long, set_key long").withColumns({
+    shared = sets.select("set_key", "signature").mapInArrow(deal, "tile long, set_key long, place short").withColumns({
         "least": F.min("set_key").over(own), "most": F.max("set_key").over(own), "members": F.count("*").over(own),
         "all": F.bit_xor(F.xxhash64("set_key")).over(own)})
-    return shared.filter("least < most").select(F.xxhash64("all", "members", "least", "most").alias("tile"), "members", "least", "set_key").distinct()
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place") % 64)
+    halves = [F.bit_or(F.when(F.floor(F.col("place") / 64) == half, bit).otherwise(F.lit(0).cast("long"))) for half in (0, 1)]
+    return shared.filter("least < most").groupBy(F.xxhash64("all", "members", "least", "most").alias("tile"), "members", "least", "set_key").agg(F.array(*halves).alias("places"))
 
 
 def _nearest(tiles: DataFrame, sets: DataFrame, far: int, percent: int) -> DataFrame:
@@ -137,7 +156,7 @@ def _nearest(tiles: DataFrame, sets: DataFrame, far: int, percent: int) -> DataF
     # The smallest set of a tile is in all its blocks, so that they hang together.
     own = F.when(F.col("set_key") == F.col("least"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("tile", "set_key"), blocks).cast("int")))
     some = tiles.filter(F.pmod("tile", F.lit(FIRST_TILES)) == 0).select("tile", F.explode(own).alias("block"), "set_key")
-    some = some.select(F.xxhash64("tile", "block").alias("tile"), F.lit(0).alias("side"), "set_key", F.col("set_key").alias("root"))
+    some = some.select(F.xxhash64("tile", "block").alias("tile"), F.lit(0).alias("side"), "set_key", F.col("set_key").alias("root"), F.lit(None).cast("array<long>").alias("places"))
     found = _close(some, sets, far, percent, True).groupBy("b").agg(F.min(F.struct("apart", "a")).alias("one"))
     return found.select("one.a", "b")
 
@@ -145,29 +164,46 @@ def _nearest(tiles: DataFrame, sets: DataFrame, far: int, percent: int) -> DataF
 def _all_close(tiles: DataFrame, groups: DataFrame, sets: DataFrame, far: int, percent: int) -> DataFrame:
     """All pairs of sets within the distance that are in different groups: a, b."""
     own = Window.partitionBy("tile")
-    known = tiles.join(groups, tiles["set_key"] == groups["node"], "left").select("tile", "members", "set_key", F.coalesce("root", "set_key").alias("root"))
+    known = tiles.join(groups, tiles["set_key"] == groups["node"], "left").select("tile", "members", "set_key", "places", F.coalesce("root", "set_key").alias("root"))
     mixed = known.withColumns({"low": F.min("root").over(own), "high": F.max("root").over(own)}).filter("low < high")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     mixed = mixed.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("set_key"), blocks).cast("int"))
     cut = mixed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     # A set meets its own block once, and every other block in a tile of the two.
     cut = cut.select(F.xxhash64("tile", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
-                     F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"), "set_key", "root")
+                     F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"), "set_key", "root", "places")
     return _close(cut, sets, far, percent, False).select("a", "b").distinct()
 
 
 def _close(members: DataFrame, sets: DataFrame, far: int, percent: int, nearest: bool) -> DataFrame:
-    """Pairs of different roots within each tile that differ at most ``far`` places: a < b, apart."""
+    """Pairs of different roots within each tile that differ at most ``far`` places: a < b, apart.
+
+    With ``nearest``, only the nearest partners of b; else each pair in its first tile.
+    """
+    chunks = _chunks(far)
+    starts, chunk = [c[0] for c in chunks], np.repeat(np.arange(len(chunks)), [len(c) for c in chunks])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "tile"):
             tile, side, key, root, size = (rows[c].to_numpy() for c in ("tile", "side", "set_key", "root", "size"))
-            codes = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(len(rows), PLACES)
+            codes = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(len(rows), PLACES + PARITIES)
+            codes, bits = codes[:, :PLACES], np.ascontiguousarray(codes[:, PLACES:]).view(np.uint64)
+            places = None if nearest else rows["places"].flatten().to_numpy().view(np.uint64).reshape(-1, 2)
             for x, y in _meetings(tile, root):
                 fits = (root[x] != root[y]) & ((side[x] == 0) | (side[x] != side[y]))
                 fits &= 100 * np.minimum(size[x], size[y]) >= percent * np.maximum(size[x], size[y])
                 x, y = x[fits], y[fits]
-                apart = np.count_nonzero(codes[x] != codes[y], axis=1)
+                least = np.bitwise_count(bits[x] ^ bits[y]).sum(axis=1, dtype=np.int64)
+                fits = (100 - percent) * (size[x] + size[y]) >= (100 + percent) * least
+                x, y = x[fits], y[fits]
+                errors = codes[x] != codes[y]
+                apart = np.count_nonzero(errors, axis=1)
                 near = apart <= far
+                if not nearest:
+                    # The pair meets wherever the chunk has no error but at the place left out.
+                    meets = np.add.reduceat(errors, starts, axis=1, dtype=np.int16)[:, chunk] == errors
+                    first = meets.argmax(axis=1)
+                    near &= (places[x, first // 64] >> (first % 64).astype(np.uint64) & np.uint64(1)).astype(bool)
                 x, y, apart = x[near], y[near], apart[near]
                 a, b = np.minimum(key[x], key[y]), np.maximum(key[x], key[y])
                 if nearest:
