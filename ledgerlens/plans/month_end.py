@@ -1,8 +1,7 @@
 """Month-end jobs: book reconciliation, credit and operational risk, and the staging run.
 
-Each job writes its tables under the session's shared work folder and returns what it wrote.
-
-Jobs write their tables below ``target`` to keep them; without it the tables end with the session.
+Each job writes its tables and returns what it wrote. They last below the folder ``target``, one
+version per run; without it they stand in the session's shared work folder and end with it.
 """
 
 from __future__ import annotations
