@@ -1,8 +1,9 @@
 """How far the sources of a language differ in their words.
 
-Words are found by chunk factorization. The text between white space is a chunk; chunks are
-counted in their documents, every distinct chunk is split into terms once, and its terms are
-joined back to the counts. A chunk such as ``"end."`` so costs one split however often it occurs.
+Words are found by chunk factorization. The text between white space is a chunk, without the
+signs around its first and last letter; chunks are counted in their documents, every distinct
+chunk is split into terms once, and its terms are joined back to the counts. A chunk such as
+``and/or`` so costs one split however often it occurs.
 
 A language keeps the terms that enough of its documents hold. A term's documents number at
 least those of its most common chunk, and at most those of all its chunks together. Where
@@ -32,7 +33,7 @@ from ledgerlens.session import written
 #: Terms are runs of these characters, in chunks whose A to Z are in lower case.
 TERM = r"[^\x00-\x60\x7B-\x7F]+"
 #: Bytes of text whose chunks are counted together, and terms that are compared together.
-COUNT_BYTES, TERM_BLOCK = 1 << 22, 1024
+COUNT_BYTES, TERM_BLOCK = 1 << 23, 1024
 #: Occurrences that every term has besides those that are counted.
 SMOOTHING = 5
 
@@ -50,20 +51,22 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, top: int = 50) -> D
     """
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")])
     counted = written(_chunks(docs).groupBy("lang", "source", "chunk").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "divergence_chunks")
-    terms = counted.select("chunk").distinct().select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
+    in_lang = written(counted.groupBy("lang", "chunk").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "divergence_languages")
+    terms = in_lang.select("chunk").distinct().select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
     terms = written(terms.groupBy("chunk", "term").agg(F.count("*").alias("times")), "divergence_terms")
 
-    in_lang = F.sum("docs").over(Window.partitionBy("chunk", "lang"))
-    joined = counted.withColumn("in_lang", in_lang).join(terms, "chunk")
-    found = written(joined.groupBy("lang", "source", "term").agg(
-        F.sum(F.col("n") * F.col("times")).alias("n"), F.max("in_lang").alias("least"), F.sum("docs").alias("most")), "divergence_counts")
-    bounds = found.groupBy("lang", "term").agg(F.max("least").alias("least"), F.sum("most").alias("most"), F.sum("n").alias("in_lang"))
+    bounds = in_lang.join(terms, "chunk").groupBy("lang", "term").agg(
+        F.max("docs").alias("least"), F.sum("docs").alias("most"), F.sum(F.col("n") * F.col("times")).alias("in_lang"))
     bounds = written(bounds.filter(F.col("most") >= least_docs), "divergence_bounds")
     unclear = bounds.filter(F.col("least") < least_docs).select("lang", "term", "in_lang")
     counted_docs = _document_counts(docs, unclear.join(terms, "term").select("lang", "term", "chunk"))
     sure = bounds.filter(F.col("least") >= least_docs).select("lang", "term", "in_lang")
     kept = written(sure.union(unclear.join(counted_docs.filter(F.col("docs") >= least_docs), ["lang", "term"]).select("lang", "term", "in_lang")), "divergence_kept")
-    counts = written(found.select("lang", "source", "term", "n").join(kept, ["lang", "term"]), "divergence_kept_counts")
+
+    # Only now are sources told apart, for the chunks that hold a kept term.
+    parts = written(terms.join(kept, "term").select("lang", "chunk", "term", "times", "in_lang"), "divergence_parts")
+    counts = counted.join(parts, ["lang", "chunk"]).groupBy("lang", "source", "term").agg(F.sum(F.col("n") * F.col("times")).alias("n"), F.first("in_lang").alias("in_lang"))
+    counts = written(counts, "divergence_kept_counts")
     return _compared(docs.select("lang", "source").distinct(), counts, kept, top)
 
 
@@ -82,12 +85,20 @@ def _strings(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Array:
 
 
 def _lettered(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text, first byte, end and hash of each chunk that has a letter."""
+    """Text, first byte, end and hash of each chunk that has a letter, from its first letter to its last."""
+    breaks = ~BY_SPACE[data]
+    breaks[offsets[:-1][offsets[:-1] < len(data)]] = True
+    letters, signs = np.flatnonzero(_LETTER[data]), np.flatnonzero(~_LETTER[data] & BY_SPACE[data])
+    if not len(letters):
+        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
+    # A sign belongs to a chunk if nothing ends it between the letters on both sides.
+    after, passed = np.searchsorted(letters, signs), np.cumsum(breaks, dtype=np.int32)
+    inner = (after > 0) & (after < len(letters))
+    inner[inner] = passed[letters[after[inner] - 1]] == passed[letters[after[inner]]]
+    data = data.copy()
+    data[signs[~inner]] = ord(" ")
     begin, end, hashes = words(data, offsets, BY_SPACE)
-    letters = np.append(0, np.cumsum(_LETTER[data]))
-    some = letters[end] > letters[begin]
-    begin, end = begin[some], end[some]
-    return np.searchsorted(offsets, begin, side="right") - 1, begin, end, hashes[some, 0]
+    return np.searchsorted(offsets, begin, side="right") - 1, begin, end, hashes[:, 0]
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
