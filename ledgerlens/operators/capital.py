@@ -201,7 +201,8 @@ def incurred_cva(
     projected = F.greatest(F.col("n_mtm").cast("double"), F.lit(0.0))
     e_now = (projected + notional * add_on) / (F.lit(1.0) + F.col("discount"))
     e_orig = (notional * add_on) / (F.lit(1.0) + F.col("discount"))
-    loss = F.greatest(e_now * F.col("premium") - e_orig * F.col("orig_premium"), F.lit(0.0))
+    change = e_now * F.col("premium") - e_orig * F.col("orig_premium")
+    loss = F.when(change.isNotNull(), F.greatest(change, F.lit(0.0)))
     return j.withColumns(
         {"expected_exposure": e_now, "original_exposure": e_orig, "incurred_cva_loss": loss}
     ).drop("_grade", "discount", "premium", "orig_premium")

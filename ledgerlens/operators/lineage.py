@@ -132,8 +132,7 @@ def dependency_levels(edges: DataFrame, routines: DataFrame, checkpoint_every: i
     level is checkpointed, so later rounds refer to it as a stored leaf and
     the plan grows by one join per round instead of doubling; the remaining
     routines and edges are checkpointed every ``checkpoint_every`` rounds.
-    The anti joins broadcast their right side (blocked targets, one level),
-    which is bounded by the routine count.
+    Adaptive execution chooses how each anti join runs by the measured sizes.
     """
     checkpoint_root(edges.sparkSession)
     remaining_edges = edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint()
@@ -145,19 +144,15 @@ def dependency_levels(edges: DataFrame, routines: DataFrame, checkpoint_every: i
         blocked = remaining_edges.select(F.col("dst").alias("routine")).distinct()
         # Cached, then checkpointed lazily: the count that tests for an empty
         # level also writes the checkpoint from the cached rows.
-        ready = (
-            remaining.join(F.broadcast(blocked), "routine", "left_anti")
-            .withColumn("level", F.lit(level).cast("int"))
-            .cache()
-            .checkpoint(eager=False)
-        )
-        if ready.count() == 0:
+        cached = remaining.join(blocked, "routine", "left_anti").withColumn("level", F.lit(level).cast("int")).cache()
+        ready = cached.checkpoint(eager=False)
+        found = ready.count()
+        cached.unpersist()
+        if found == 0:
             break
         levels.append(ready)
-        remaining = remaining.join(F.broadcast(ready.select("routine")), "routine", "left_anti")
-        remaining_edges = remaining_edges.join(
-            F.broadcast(ready.select(F.col("routine").alias("src"))), "src", "left_anti"
-        )
+        remaining = remaining.join(ready.select("routine"), "routine", "left_anti")
+        remaining_edges = remaining_edges.join(ready.select(F.col("routine").alias("src")), "src", "left_anti")
         level += 1
         if level % checkpoint_every == 0:
             remaining, remaining_edges = remaining.checkpoint(), remaining_edges.checkpoint()

@@ -225,27 +225,42 @@ def range_join(
 ) -> DataFrame:
     """Inclusive text range match per entity, by default keeping ranges with no match.
 
-    ``entity_cols`` pairs (range column, row column) that must be equal. The
-    ranges are broadcast (a fixed setup table, size checked) and the row side
-    streams through a hash join with a ``between`` residual. Overlapping ranges
-    match a row once each. Ranges without any match - including empty ranges
-    whose start is above their end - appear once with NULL row columns.
+    ``entity_cols`` pairs (range column, row column) that must be equal. The distinct
+    codes of an entity are numbered in text order, so that a range covers a run of numbers
+    and finds its codes by equality; no row is tested against ranges that it is not in.
+    One task orders the codes of one entity, which its chart of accounts bounds.
+    Overlapping and repeated ranges match a row once each. Ranges without any match -
+    including empty ranges whose start is above their end, and those with a NULL border or
+    entity - appear once with NULL row columns.
     """
     range_cols = ranges.columns
-    rng = ranges
-    cond = F.lit(True)
+    row_only = [c for c in rows.columns if c not in range_cols]
+    entity = [rc for rc, _ in entity_cols]
+    span = [*entity, "_from", "_to"]
+    ranges = ranges.withColumns({"_from": F.col(from_col), "_to": F.col(to_col)})
+    codes = rows.select(*(F.col(xc).alias(rc) for rc, xc in entity_cols), F.col(code_col).alias("_code")).dropna().distinct()
+
+    # A range starts just before its first code and ends just behind its last one.
+    start = F.struct(F.col("_from").alias("_code"), F.lit(0).alias("_kind"))
+    end = F.struct(F.col("_to").alias("_code"), F.lit(2).alias("_kind"))
+    borders = ranges.select(*span).dropna().distinct().select("*", F.inline(F.array(start, end)))
+    points = borders.unionByName(codes.withColumn("_kind", F.lit(1)), allowMissingColumns=True)
+    so_far = Window.partitionBy(*entity).orderBy("_code", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    points = points.withColumn("_place", F.count(F.when(F.col("_kind") == 1, 1)).over(so_far))
+    runs = points.filter("_kind != 1").groupBy(*span).agg(
+        F.max(F.when(F.col("_kind") == 0, F.col("_place") + 1)).alias("_first"),
+        F.max(F.when(F.col("_kind") == 2, F.col("_place"))).alias("_last"),
+    ).filter("_first <= _last").select(*span, F.explode(F.sequence("_first", "_last")).alias("_place"))
+    held = runs.join(points.filter("_kind = 1").select(*entity, "_place", "_code"), [*entity, "_place"]).select(*span, "_code")
+
+    known = ranges.join(held, span)
+    cond = F.col("_code") == F.col(code_col)
     for rc, xc in entity_cols:
         cond = cond & (F.col(rc) == F.col(xc))
-    cond = cond & (F.col(code_col) >= F.col(from_col)) & (F.col(code_col) <= F.col(to_col))
-    row_only = [c for c in rows.columns if c not in range_cols]
-    matched = rows.join(rng, cond, "inner").select(
-        *[rng[c] for c in range_cols], *[rows[c] for c in row_only]
-    )
+    matched = known.join(rows.select(*row_only), cond).select(*range_cols, *row_only)
     if not keep_unmatched:
         return matched
-    # Whether a range has a match depends on the few distinct codes alone.
-    codes = rows.select(*(xc for _, xc in entity_cols), code_col).distinct()
-    unmatched = ranges.join(codes, cond, "left_anti")
+    unmatched = ranges.join(held, span, "left_anti").select(*range_cols)
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
