@@ -477,9 +477,8 @@ def assign_risk_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 def rank_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dense rank of a counterparty's distinct rating assessments on a date by risk weight.
 
-    Each distinct grade a counterparty carries on a date is one assessment;
-    where only one distinct weight exists the lowest grade key is eligible,
-    otherwise the second-highest weight applies.
+    Each distinct grade a counterparty carries on a date is one assessment. Only
+    where all of them have one weight is a rating eligible: the lowest grade key.
     """
     weights = assign_risk_weights(spark, base_dir).filter(F.col("v_rating_grade").isNotNull())
     ratings = weights.select(
