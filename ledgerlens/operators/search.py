@@ -14,6 +14,9 @@ the tile winners.
 
 from __future__ import annotations
 
+import zlib
+
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -162,7 +165,7 @@ def vector_topk(
 BLOCK_HITS = 500
 
 _WORDS_SCHEMA = T.StructType(
-    [T.StructField("query_id", T.LongType()), T.StructField("_words", T.ArrayType(T.StringType()))]
+    [T.StructField("query_id", T.LongType()), T.StructField("_words", T.BinaryType())]
 )
 _FOUND_SCHEMA = T.StructType(
     [
@@ -175,10 +178,13 @@ _FOUND_SCHEMA = T.StructType(
 
 
 def _query_words(min_word_len: int):
+    """The long words of each query text, packed: they travel once per hit."""
+
     def run(batches):
         for pdf in batches:
             words = [
-                sorted({w for w in t.lower().split() if len(w) >= min_word_len}) if isinstance(t, str) else []
+                zlib.compress("\n".join(sorted({w for w in t.lower().split() if len(w) >= min_word_len})).encode())
+                if isinstance(t, str) else None
                 for t in pdf["_query_text"]
             ]
             yield pd.DataFrame({"query_id": pdf["query_id"].astype("int64"), "_words": words})
@@ -188,12 +194,11 @@ def _query_words(min_word_len: int):
 
 def _count_found(pairs: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
     """Per (query, hit) pair of a block of one document's hits: how many query words occur in it."""
-    import ahocorasick
-
     if pairs.empty:
         return pd.DataFrame({"query_id": [], "vec_id": [], "distance": [], "found": []})
     text = next((t for t in docs["_hit_text"] if isinstance(t, str)), "") if not docs.empty else ""
-    vocabulary = {w for ws in pairs["_words"] for w in (ws if ws is not None else ())}
+    words = [zlib.decompress(ws).decode().split("\n") if ws is not None else [] for ws in pairs["_words"]]
+    vocabulary = {w for ws in words for w in ws if w}
     found: set[str] = set()
     if vocabulary and text:
         automaton = ahocorasick.Automaton()
@@ -201,7 +206,7 @@ def _count_found(pairs: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
             automaton.add_word(w, w)
         automaton.make_automaton()
         found = {w for _, w in automaton.iter(text.lower())}
-    counts = [sum(1 for w in (ws if ws is not None else ()) if w in found) for ws in pairs["_words"]]
+    counts = [sum(w in found for w in ws) for ws in words]
     return pd.DataFrame(
         {
             "query_id": pairs["query_id"].astype("int64"),
