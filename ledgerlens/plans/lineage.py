@@ -428,11 +428,16 @@ def origin_catalog_mining(spark: SparkSession, base_dir: str) -> DataFrame:
     return origins.unionByName(blocked).unionByName(zero).distinct().unionByName(feeds)
 
 
+# The schema before the name of the table that a statement writes.
+_TARGET_SCHEMA = r"(?i)^\s*(?:INSERT\s+INTO|UPDATE|MERGE\s+INTO)\s+([\w$#]+)\."
+
+
 def table_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Columns of each table and the schemas that own it.
 
     Written tables take their columns from parsed assignments (insert lists
-    and ``SET`` targets) and their schemas from the declaring files. Tables
+    and ``SET`` targets). Their schema is the one written before the table's
+    name, else that of the file. Tables
     only ever read take their columns from the dictionary of warehouse tables
     when they are listed there.
     """
@@ -441,9 +446,12 @@ def table_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     src = _sources(spark, base_dir)
     stmts = _statements(spark, base_dir).filter(F.col("kind") != "ASSIGN")
     schemas = L.source_lines(src).select("file_path", "schema").distinct()
+    prefix = F.upper(F.regexp_extract("body", _TARGET_SCHEMA, 1))
+    owners = stmts.join(schemas, "file_path").select(
+        "file_path", "line_start", "target", F.when(prefix != "", prefix).otherwise(F.col("schema")).alias("schema"))
     parsed = (
         L.column_assignments(stmts)
-        .join(schemas, "file_path")
+        .join(owners, ["file_path", "line_start", "target"])
         .groupBy(F.col("target").alias("table_name"), "column_name")
         .agg(F.array_sort(F.collect_set("schema")).alias("schemas"))
         .withColumn("origin", F.lit("parsed"))

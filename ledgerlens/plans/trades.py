@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import is_true, money
 from ledgerlens.operators import capital as C
 from ledgerlens.operators import relational as R
 from ledgerlens.operators import tables as T
+from ledgerlens.operators.ratings import agency_weights
 from ledgerlens.session import new_work_dir, written
 from ledgerlens.sources.warehouse import SCHEMAS, read_table
 
@@ -430,6 +431,25 @@ def _grade_weights(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "party_type string, v_rating_grade string, risk_weight double")
 
 
+def _party_type() -> Column:
+    """Party type assumed from a trade's product; corporate where the product is not listed."""
+    party = F.create_map(*[F.lit(x) for pair in PRODUCT_PARTY.items() for x in pair])
+    return F.coalesce(party[F.col("v_product_type")], F.lit("CORPORATE"))
+
+
+def agency_risk_weights(trades: DataFrame, ratings: DataFrame, agencies: DataFrame, scales: DataFrame) -> DataFrame:
+    """Risk weight of each trade from its counterparty's ratings by allowed agencies on the trade's date.
+
+    ``ratings``, ``agencies`` and ``scales`` are as ``agency_weights`` takes them.
+    """
+    exposures = trades.select(
+        "n_trade_skey", F.col("v_counterparty_code").alias("party"), _party_type().alias("party_type"), F.col("fic_mis_date").alias("day"))
+    steps = [(party, step, weight) for party, row in RISK_WEIGHTS.items() for step, weight in enumerate(row, 1)]
+    weights = trades.sparkSession.createDataFrame(steps, "party_type string, step int, risk_weight double")
+    found = agency_weights(exposures, ratings, agencies, scales, weights, UNRATED_WEIGHT)
+    return found.select(F.col("day").alias("fic_mis_date"), "n_trade_skey", F.col("party").alias("v_counterparty_code"), "party_type", "n_ratings", "risk_weight")
+
+
 # Chart-of-accounts party-type code of each weight-table party type.
 CHART_PARTY_CODE = {"SOVEREIGN": "SOV", "BANK": "BANK", "CORPORATE": "CORP"}
 
@@ -443,12 +463,8 @@ def assign_risk_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     unrated exposures.
     """
     t = _trades(spark, base_dir)
-    party = None
-    for prod, pt in PRODUCT_PARTY.items():
-        cond = F.col("v_product_type") == prod
-        party = F.when(cond, F.lit(pt)) if party is None else party.when(cond, F.lit(pt))
     chart_code = F.create_map(*[x for k, v in CHART_PARTY_CODE.items() for x in (F.lit(k), F.lit(v))])
-    rated = t.withColumn("party_type", party.otherwise(F.lit("CORPORATE"))).withColumns(
+    rated = t.withColumn("party_type", _party_type()).withColumns(
         {
             "credit_quality_step": F.create_map(
                 *[x for g, st in GRADE_STEP.items() for x in (F.lit(g), F.lit(st))]

@@ -91,6 +91,22 @@ def test_table_catalog(spark, base):
     assert got[("OUT_T", "N_AMT")] == ["CAP"]
 
 
+def test_owners_and_ambiguous_columns(spark, tmp_path):
+    # Made up for the test.
+    texts = {
+        "A": "INSERT INTO ONE_T (ONE_ID, N_AMT, N_OWN) SELECT 1, 2, 3 FROM S;\nUPDATE cap.TWO_T SET TWO_CODE = '1', N_AMT = 2;\n",
+        "B": "INSERT /* into x.y */ INTO CAP.ONE_T (ONE_ID) SELECT 1 FROM S;\nUPDATE BARE_T SET N_OWN = 2;\n"}
+    rows = [(f"m/{k}.sql", "STG", "M", k, text, dt.datetime(2024, 1, 1)) for k, text in texts.items()]
+    spark.createDataFrame(rows, SCHEMAS["sql_sources"]).write.parquet(str(tmp_path / "sql_sources.parquet"))
+    owners = {(r.table_name, r.column_name): r.schemas for r in lineage.table_catalog(spark, str(tmp_path)).collect()}
+    assert owners == {
+        ("ONE_T", "ONE_ID"): ["CAP", "STG"], ("ONE_T", "N_AMT"): ["STG"], ("ONE_T", "N_OWN"): ["STG"],
+        ("TWO_T", "TWO_CODE"): ["CAP"], ("TWO_T", "N_AMT"): ["CAP"], ("BARE_T", "N_OWN"): ["STG"]}
+    found = {(r.kind, r.name): (r.members, r.identifiers) for r in lineage.ambiguous_columns(spark, str(tmp_path)).collect()}
+    # N_OWN is on two tables too, but only one of them has an identifier.
+    assert found == {("column", "N_AMT"): (["ONE_T", "TWO_T"], ["ONE_ID", "TWO_CODE"]), ("table", "ONE_T"): (["CAP", "STG"], [])}
+
+
 def test_column_trace_and_collapse(spark, base):
     steps = sorted((r.step, r.v_routine, r.line_start, r.via)
                    for r in lineage.column_trace(spark, base).collect() if r.name == "N_AMT")

@@ -69,6 +69,22 @@ def test_maturity_ladder_single_long(spark):
     assert r.charge == pytest.approx(4.2)
 
 
+def test_maturity_ladder_with_offsets(spark):
+    # Weighted: zone 1: +40 (0.4% of 10,000) and -14 (0.7% of 2,000); zone 2: -35 (1.75% of 2,000); zone 3: -32.5 (3.25% of 1,000).
+    rows = [(10000.0, 0.5), (-2000.0, 1.0), (-2000.0, 2.5), (-1000.0, 5.0), (None, 5.0), (5.0, None)]
+    pos = spark.createDataFrame([(D, "USD", s, y) for s, y in rows], "fic_mis_date date, v_ccy_code string, s double, y double")
+    [r] = C.maturity_ladder(pos, F.col("s"), F.col("y")).collect()
+    assert r.vertical_charge == pytest.approx(0.05 * (40 + 14 + 35 + 32.5))
+    # Zone 1 matches 14 inside and has 26 left, which zone 2 offsets; zones 2 and 3 are both short.
+    assert r.zone_charge == pytest.approx(0.4 * 14)
+    assert r.adjacent_charge == pytest.approx(0.4 * 26)
+    assert r.far_charge == 0
+    assert r.net_open == pytest.approx(41.5)
+    # Without zone 2, what is left of zone 1 meets zone 3 in full.
+    [far] = C.maturity_ladder(pos.filter("y is null or y <> 2.5"), F.col("s"), F.col("y")).collect()
+    assert (far.adjacent_charge, far.far_charge, far.net_open) == pytest.approx((0.0, 26.0, 6.5))
+
+
 def test_option_charges(spark):
     opts = spark.createDataFrame(
         [(D, -2.0, 0.2, 100.0), (D, 3.0, None, 50.0), (D, -1.0, 0.1, -40.0)],
