@@ -168,7 +168,8 @@ def rank_levels(levels: DataFrame) -> DataFrame:
 
     Numbered by range partitions rather than one global window.
     """
-    return ranged_row_number(levels, [], [F.col("level").asc_nulls_last(), F.col("routine")], "rank")
+    ranked = ranged_row_number(levels, [], [F.col("level").asc_nulls_last(), F.col("routine")], "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def literal_index(lines: DataFrame) -> DataFrame:
@@ -384,7 +385,7 @@ def _in_dependency_order(steps: DataFrame, name: str, active_routines: DataFrame
     # A column such as the reporting date is assigned almost everywhere, so
     # steps are numbered by range partitions, not one window per column.
     order = [F.col("_rank").asc_nulls_last(), F.col("line_start"), F.col("file_path")]
-    return ranged_row_number(ranked, [name], order, "step").drop("_rank")
+    return ranged_row_number(ranked, [name], order, "step").withColumn("step", F.col("step").cast("int")).drop("_rank")
 
 
 def collapse_passthrough(trace: DataFrame, assignments: DataFrame) -> DataFrame:

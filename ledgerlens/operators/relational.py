@@ -760,7 +760,8 @@ def allocation_rank(
     parts = []
     for kind, order in (("ONE_TO_ONE", one_to_one_order), ("ONE_TO_MANY", one_to_many_order)):
         rows = links.filter(F.col(pool_kind) == F.lit(kind))
-        parts.append(ranged_row_number(rows, [pool], list(order), "allocation_rank"))
+        ranked = ranged_row_number(rows, [pool], list(order), "allocation_rank")
+        parts.append(ranked.withColumn("allocation_rank", F.col("allocation_rank").cast("int")))
     other = links.filter(~F.coalesce(F.col(pool_kind).isin("ONE_TO_ONE", "ONE_TO_MANY"), F.lit(False)))
     parts.append(other.withColumn("allocation_rank", keep.cast("int")))
     out = parts[0]
@@ -846,9 +847,8 @@ def ranged_row_number(
     order: Sequence[Column],
     alias: str,
 ) -> DataFrame:
-    """``row_number()`` per group in ``order`` that never puts a group in one task."""
-    out = ranged_running_sums(df, group, order, {alias: F.lit(1)})
-    return out.withColumn(alias, F.col(alias).cast("int"))
+    """``row_number()`` per group in ``order``, as long, that never puts a group in one task."""
+    return ranged_running_sums(df, group, order, {alias: F.lit(1).cast("long")})
 
 
 def ranged_running_sums(

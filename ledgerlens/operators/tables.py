@@ -258,12 +258,12 @@ def incremental_scope(
 ) -> DataFrame:
     """Latest load of each key, restricted on incremental runs to the listed keys.
 
-    When ``changed`` is empty the ``default_list`` is used instead.
+    When ``changed`` is empty the ``default_list`` is used instead. Only loads
+    of listed keys are compared.
     """
-    latest = latest_per_key(loads, keys, order)
     has_changes = changed.limit(1).count() > 0
     listed = changed if has_changes else default_list
-    return latest.join(listed.select(*keys).distinct(), list(keys), "left_semi")
+    return latest_per_key(loads.join(listed.select(*keys).distinct(), list(keys), "left_semi"), keys, order)
 
 
 def column_catalog(df: DataFrame, table: str, spark: SparkSession) -> DataFrame:
