@@ -22,9 +22,11 @@ from pyspark.sql.window import Window
 
 from ledgerlens.session import written
 
-#: Queries scanned together, and approximations in one block.
+#: Queries scanned together, and the fewest and most approximations in one block of a large table.
 QUERY_BLOCK = 256
-BLOCK = 4096
+BLOCK, LARGE_BLOCK = 4096, 16384
+#: Blocks stay small until there are so many of them to deal out.
+DEALT_BLOCKS = 32
 #: Exact vectors read first, as a multiple of k.
 FIRST_READ = 4
 
@@ -80,7 +82,8 @@ def _scan(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     # One row of cell borders per vector length, joined to every block of that length.
     block = lambda size: F.floor(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 40)) / F.lit((1 << 40) / size))
     n, m = vectors.count(), queries.count()
-    blocks, groups = max(1, -(-n // BLOCK)), max(1, -(-m // QUERY_BLOCK))
+    blocks = max(1, min(-(-n // BLOCK), DEALT_BLOCKS), -(-n // LARGE_BLOCK))
+    groups = max(1, -(-m // QUERY_BLOCK))
 
     def approximate(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         borders = rows["cells"].iloc[0]
@@ -93,9 +96,10 @@ def _scan(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         approximate, "length int, block long, ids array<long>, codes binary, low array<double>, step array<double>")
     asked = queries.withColumn("length", length).groupBy("length", block(groups).alias("group")).agg(
         F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-    # Every group of queries goes to every block, so that work is dealt by block.
+    # Every group of queries goes to every block, so that work is dealt by block. All these copies
+    # together are far larger than the queries' file, so they must never be sent out as one table.
     asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-    tiles = written(files, "nearest_cells").join(asked, ["length", "block"])
+    tiles = written(files, "nearest_cells").join(asked.hint("merge"), ["length", "block"])
 
     def bounds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
