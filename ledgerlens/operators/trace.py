@@ -351,11 +351,13 @@ def locate_discrepancy(
     """
     order = Window.partitionBy(*key).orderBy("step")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    s = steps.join(targets.select(*key, F.col("expected").alias("_t_exp")), list(key), "left")
+    missing = ~is_true(F.col("available")) | (F.coalesce(F.col("row_count"), F.lit(0)) == 0)
+    no_data = steps.filter(missing).groupBy(*key).agg(F.min("step").alias("step")).withColumn("_cause", F.lit("MISSING_DATA"))
+    # Steps without output neither diverge nor set an expectation, so only the others are put in order.
+    s = steps.filter("output is not null").join(targets.select(*key, F.col("expected").alias("_t_exp")), list(key), "left")
     prev = F.coalesce(F.last("output", ignorenulls=True).over(before), F.col("_t_exp"))
     s = s.withColumn("_expect", F.coalesce(F.col("expected"), prev))
     kind = F.upper(F.col("kind"))
-    missing = ~is_true(F.col("available")) | (F.coalesce(F.col("row_count"), F.lit(0)) == 0)
     diverges = F.abs(F.col("output") - F.col("_expect")) > F.lit(tol)
     cause = (
         F.when(kind == "OVERRIDE", F.lit("OVERRIDE"))
@@ -363,7 +365,7 @@ def locate_discrepancy(
         .when(kind.isin("CALCULATION", "ARITHMETIC"), F.lit("CALCULATION"))
         .otherwise(F.lit("UNKNOWN"))
     )
-    failing = s.filter(missing | is_true(diverges)).withColumn("_cause", F.when(missing, F.lit("MISSING_DATA")).otherwise(cause))
+    failing = s.filter(~missing & is_true(diverges)).select(*key, "step", cause.alias("_cause")).unionByName(no_data)
     first = failing.groupBy(*key).agg(F.min_by(F.struct("step", "_cause"), "step").alias("_d"))
     out = targets.join(first, list(key), "left").withColumn("delta", F.col("expected") - F.col("actual"))
     within = is_true(F.abs(F.col("delta")) <= F.lit(tol))

@@ -505,7 +505,8 @@ def formula_terms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _recalculated(spark: SparkSession, base_dir: str, scope: list[str]) -> DataFrame:
-    stored = _heads(spark, base_dir).groupBy(*scope, F.col(H.HEAD_ID).alias("head")).agg(
+    # Few rows share a scope and head, so they are dealt out by scope before they are added up.
+    stored = _heads(spark, base_dir).repartition(*scope).groupBy(*scope, F.col(H.HEAD_ID).alias("head")).agg(
         F.coalesce(F.sum(H.HEAD_AMOUNT), F.lit(0)).cast(H.OUT).alias("stored"))
     return recalculate(stored, scope, formula_terms(spark, base_dir))
 
@@ -522,16 +523,23 @@ def head_run_steps(heads: DataFrame, recalculated: DataFrame) -> DataFrame:
     no data. Where ``recalculated`` knows what a head's formula gives, the step is a
     calculation with this expectation, or an override if 0 is stored instead. Without a
     formula a run should reproduce the previous run's value, so the step is a copy.
+
+    Most steps have no data. They come from each key's list of runs, so that only stored
+    values are sorted and joined.
     """
-    values = heads.groupBy(*TRACE_KEY, "n_run_skey").agg(
+    values = heads.repartition(*TRACE_KEY).groupBy(*TRACE_KEY, "n_run_skey").agg(
         F.sum(H.HEAD_AMOUNT).cast("double").alias("output"), F.count(F.lit(1)).alias("row_count")
     )
-    runs = heads.select("n_mis_date_skey", "n_entity_skey", "n_run_skey").distinct()
-    keys = values.select(*TRACE_KEY).distinct()
-    grid = keys.join(runs, ["n_mis_date_skey", "n_entity_skey"])
+    place, whole = ["n_mis_date_skey", "n_entity_skey"], " and ".join(f"{c} is not null" for c in [*TRACE_KEY, "n_run_skey"])
+    no_run = F.array(F.lit(None).cast("bigint"))
+    runs = heads.groupBy(*place).agg(F.collect_set("n_run_skey").alias("runs"), F.max(F.col("n_run_skey").isNull()).alias("unnamed"))
+    keys = values.groupBy(*TRACE_KEY).agg(F.collect_set(F.when(F.expr(whole), F.col("n_run_skey"))).alias("own"))
+    absent = F.concat(F.array_except("runs", "own"), F.when(F.col("unnamed"), no_run).otherwise(F.slice(no_run, 1, 0)))
+    # One row for each date and entity.
+    without = keys.join(F.broadcast(runs), place).select(*TRACE_KEY, F.explode(absent).alias("n_run_skey"))
     computed = recalculated.filter("stored is not null and expected is not null").select(
         *[c for c in TRACE_KEY if c != H.HEAD_ID], "n_run_skey", F.col("head").alias(H.HEAD_ID), "expected", "status")
-    steps = grid.join(values, [*TRACE_KEY, "n_run_skey"], "left").join(computed, [*TRACE_KEY, "n_run_skey"], "left")
+    steps = values.filter(whole).join(computed, [*TRACE_KEY, "n_run_skey"], "left").unionByName(without, allowMissingColumns=True)
     return steps.select(
         *TRACE_KEY,
         F.col("n_run_skey").alias("step"),

@@ -12,6 +12,7 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerlens.operators import trace as V
 from ledgerlens.plans import capital_heads as C
 from ledgerlens.sources.warehouse import SCHEMAS
 
@@ -43,3 +44,14 @@ def test_proof_chain(spark, base):
     assert {r[4] for r in rows} == {1.0} and {r[5] for r in rows} == {20.0}
     conf = {r.confidence for r in C.proof_chain(spark, base).collect() if r.v_std_acct_head_id == "CAP003"}
     assert conf == {0.6667}
+
+
+def test_only_stored_values_are_put_in_order(spark):
+    # Made up for the test: one value among 1,000 runs without data.
+    steps = spark.range(1, 1001).selectExpr(
+        "1 as head", "id as step", "'COPY' as kind", "if(id = 500, 7d, null) as output", "cast(null as double) as expected",
+        "id = 500 as available", "int(id = 500) as row_count").checkpoint()
+    found = V.locate_discrepancy(steps, spark.sql("select 1 as head, 5d as expected, 7d as actual"), ["head"])
+    assert [(r.cause, r.step, r.delta) for r in found.collect()] == [("MISSING_DATA", 1, -2.0)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "isnotnull(output" in plan[plan.index("Window"):]
