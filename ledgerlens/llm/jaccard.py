@@ -8,10 +8,11 @@ In a tile, each set has a bitmap that holds the parity of its hashed shingles. T
 which two bitmaps differ bound the overlap of the sets from above, and only pairs that can
 still reach the threshold have their sorted shingle arrays intersected.
 
-Links are followed in two passes. The first compares each set with its most similar one in
-some tiles, which joins most groups. The second takes all tiles and every pair whose sets
-are not in one group yet, so no link between groups is missed and a group of copies
-never costs all its pairs.
+Links are followed in three passes. The first compares each set with its most similar one in
+some tiles, which joins most groups. The second does so in all tiles, with the most similar
+set of another group, which joins the parts of large groups. The third takes all tiles and
+every pair whose sets are not in one group yet, so no link between groups is missed and a
+group of copies never costs all its pairs.
 
 A text with fewer words than a shingle counts as one shingle. Null texts and texts without
 words have an empty set and stay alone. Repeated rows and ids are all kept.
@@ -58,11 +59,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     some = tiles.filter(F.pmod("tile", F.lit(FIRST_TILES)) == 0).withColumn("root", F.col("set_key"))
     links = linked(some, True)
     groups = written(components(links), "jaccard_groups")
-    known = tiles.join(groups, tiles["set_key"] == groups["node"], "left").select(tiles["*"], F.coalesce("root", "set_key").alias("root"))
     own = Window.partitionBy("tile")
-    mixed = known.withColumns({"low": F.min("root").over(own), "high": F.max("root").over(own)}).filter("low < high").drop("low", "high")
-    more = linked(mixed, False)
-    groups = written(components(links.union(more)), "jaccard_groups")
+    for best in (True, False):
+        known = tiles.join(groups, tiles["set_key"] == groups["node"], "left").select(tiles["*"], F.coalesce("root", "set_key").alias("root"))
+        mixed = known.withColumns({"low": F.min("root").over(own), "high": F.max("root").over(own)}).filter("low < high").drop("low", "high")
+        links = links.union(linked(mixed, best))
+        groups = written(components(links), "jaccard_groups")
 
     rows = rows.drop("bits").join(groups, rows["set_key"] == groups["node"], "left").withColumn("root", F.coalesce("root", "set_key")).drop("node")
     first = rows.filter("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("first"))
