@@ -20,11 +20,11 @@ def fed_names(assignments: DataFrame, passes: int) -> DataFrame:
     """
     flows = assignments.select(
         "file_path", F.explode(upper_words(F.col("expression"))).alias("name"), F.upper("column_name").alias("fed")
-    ).distinct()
+    ).distinct().checkpoint()
     own = assignments.filter("kind = 'ASSIGN'").select("file_path", F.upper("column_name").alias("variable")).distinct()
     reached = own.withColumn("name", F.col("variable"))
     for _ in range(passes):
-        further = reached.join(flows, ["file_path", "name"]).select("file_path", "variable", F.col("fed").alias("name"))
+        further = reached.join(flows.hint("merge"), ["file_path", "name"]).select("file_path", "variable", F.col("fed").alias("name"))
         reached = reached.union(further).distinct().checkpoint()
     return reached
 
@@ -36,19 +36,19 @@ def mentions(sources: DataFrame, statements: DataFrame, assignments: DataFrame,
     statements (declarations, conditions, loops) and ``COMMENT`` where the names stand in
     comments only. ``sets`` tells whether the statement gives one of the names its value.
     """
-    at = ["file_path", "line_no"]
-    code = code_lines(sources).select(*at, "v_routine", upper_words(F.col("code")).alias("live"))
-    words = source_lines(sources).select(*at, "line", F.explode(upper_words(F.col("line"))).alias("name"))
-    found = words.join(names, ["file_path", "name"]).join(code, at).groupBy("variable", "v_routine", *at).agg(
-        F.first("line").alias("line"), F.array_sort(F.collect_set("name")).alias("aliases"),
-        F.max(F.array_contains("live", F.col("name"))).alias("in_code"))
-    given = assignments.groupBy("file_path", "line_start").agg(F.collect_set(F.upper("column_name")).alias("given"))
-    spans = statements.join(given, ["file_path", "line_start"], "left").select(
-        "file_path", F.explode(F.sequence("line_start", "line_end")).alias("line_no"), F.struct("line_start", "kind", "given").alias("statement"))
+    at, start = ["file_path", "line_no"], ["file_path", "line_start"]
+    # Texts unfold to far more than their files hold, so each join deals out both sides and sends neither to every worker.
+    code = code_lines(sources).select(*at, "v_routine", upper_words(F.col("code")).alias("live")).distinct()
+    lines = source_lines(sources).select(*at, "line").distinct()
+    words = lines.select(*at, F.explode(upper_words(F.col("line"))).alias("name"))
+    found = words.join(names.hint("merge"), ["file_path", "name"]).groupBy("variable", *at).agg(F.array_sort(F.collect_set("name")).alias("aliases"))
+    found = found.join(lines.hint("merge"), at).join(code.hint("merge"), at).withColumn("in_code", F.arrays_overlap("live", "aliases"))
+    given = assignments.groupBy(*start).agg(F.collect_set(F.upper("column_name")).alias("given"))
+    spans = statements.select("file_path", F.explode(F.sequence("line_start", "line_end")).alias("line_no"), F.struct("line_start", "kind").alias("statement"))
     # A line where one statement ends and another starts belongs to the later one.
-    spans = spans.groupBy(*at).agg(F.max("statement").alias("statement"))
-    return found.join(spans, at, "left").select(
+    spans = spans.groupBy(*at).agg(F.max("statement").alias("statement")).select(*at, "statement.*")
+    return found.join(spans.hint("merge"), at, "left").join(given.hint("merge"), start, "left").select(
         F.col("variable").alias("seed"), "v_routine", *at,
-        F.when(~F.col("in_code"), "COMMENT").otherwise(F.coalesce("statement.kind", F.lit("CONTROL"))).alias("operation"),
-        (F.col("in_code") & F.coalesce(F.arrays_overlap("statement.given", "aliases"), F.lit(False))).alias("sets"),
+        F.when(~F.col("in_code"), "COMMENT").otherwise(F.coalesce("kind", F.lit("CONTROL"))).alias("operation"),
+        (F.col("in_code") & F.coalesce(F.arrays_overlap("given", "aliases"), F.lit(False))).alias("sets"),
         "aliases", F.trim("line").alias("text"))
