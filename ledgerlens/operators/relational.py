forward_fill_risk: shuffle each event once, split only large portfolios

Symptom: filling risk values forward shuffled 13 MB for a 2 MB events file.
Evidence: every portfolio was cut into hours. Most hours hold one event, so the table of hours was as large as the events, and both were sorted and joined again. The plan had 8 exchanges and 2 sort-merge joins.
Fix: a portfolio is scanned in one window unless it holds more than a quarter of an average shuffle partition. Larger ones are still cut by time; the value carried into a bucket travels as a row of its own, so nothing is joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 306 -> 174 s, shuffle 0.83 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.11 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 101 -> 50 MB; at 6 GB of input CPU 825 -> 378 s, shuffle 4.90 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 0.82 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 336 -> 235 MB; with hot keys, at 1 GB of input CPU 269 -> 179 s, shuffle 0.65 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.20 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 101 -> 50 MB.

@@ -643,6 +643,55 @@ def _bucketed_order_scan(
     return df.withColumn("_bucket", b), Window.partitionBy(*by, "_bucket").orderBy(*order)
 
 
+def _large_groups(df: DataFrame, by: Sequence[str]) -> Column:
+    """Whether a row's group holds more than a quarter of the rows of an average shuffle partition.
+
+    There are at most four such groups for each shuffle partition. They are looked up once,
+    so that all parts of a plan agree on them.
+    """
+    group = F.xxhash64(F.lit(0), *by)
+    limit = df.count() / (4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sizes = df.groupBy(group.alias("_group")).count()
+    return group.isin([r["_group"] for r in sizes.filter(F.col("count") > limit).collect()])
+
+
+def _latest_value(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    value: str,
+    alias: str,
+    bucket: Column,
+    split: Column,
+    until: int,
+    ignorenulls: bool,
+) -> DataFrame:
+    """The last ``value`` of a group in ``order``, up to ``until`` rows from the current row.
+
+    Groups for which ``split`` is true are scanned bucket by bucket, others in one go. What
+    a bucket takes over from the earlier ones of its group is put before its rows as a row
+    of its own, so the rows themselves are shuffled once and joined with nothing.
+    """
+    rows = df.withColumns({"_bucket": F.when(split, bucket), "_turn": F.when(bucket.isNull(), 2).otherwise(1)})
+    position = F.struct(*order)
+    if ignorenulls:
+        position = F.when(F.col(value).isNotNull(), position)
+    ends = rows.filter(split).groupBy(*by, "_bucket").agg(F.max_by(value, position).alias("_end"))
+    earlier = Window.partitionBy(*by).orderBy(F.col("_bucket").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    carried = ends.select(
+        *by, "_bucket", F.lit(0).alias("_turn"), F.last("_end", ignorenulls).over(earlier).alias(value)
+    ).filter(F.col(value).isNotNull())
+    so_far = Window.partitionBy(*by, "_bucket").orderBy("_turn", *order).rowsBetween(
+        Window.unboundedPreceding, until
+    )
+    out = rows.unionByName(carried, allowMissingColumns=True).withColumn(
+        alias, F.last(value, ignorenulls).over(so_far)
+    )
+    return out.filter(F.col("_turn") > 0).drop("_bucket", "_turn")
+
+
 def forward_fill(
     df: DataFrame,
     by: Sequence[str],
@@ -655,39 +704,17 @@ def forward_fill(
 ) -> DataFrame:
     """Carry the last non-NULL ``value`` forward per group in ``order``.
 
-    The ordered scan is split by time bucket (``date_trunc(bucket_unit, ts)``):
-    inside a bucket a window fills forward; the value carried into a bucket is
-    the last non-NULL value of the latest earlier bucket, found over the
-    per-bucket summary. A hot group therefore spreads over many tasks.
-    ``order`` must start with ``ts_col``; rows with a NULL time form the last
-    bucket, so they come after every timed row of their group. Instead of a
-    time bucket, any ``bucket`` expression that is ordered like ``order`` (for
-    example a step number divided by a block size) can be given.
+    The ordered scan of a large group is split by time bucket
+    (``date_trunc(bucket_unit, ts)``), so a hot group spreads over many tasks.
+    ``order`` must start with ``ts_col``; rows with a NULL time come after
+    every timed row of their group. Instead of a time bucket, any ``bucket``
+    expression that is ordered like ``order`` (for example a step number divided
+    by a block size) can be given; it then splits every group.
     """
-    b, win = _bucketed_order_scan(df, by, order, ts_col, bucket_unit, bucket)
-    in_bucket = F.last(F.col(value), ignorenulls=True).over(
-        win.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    b = b.withColumn("_ff_in", in_bucket)
-    order_struct = F.struct(*order)
-    summary = (
-        b.filter(F.col(value).isNotNull())
-        .groupBy(*by, "_bucket")
-        .agg(F.max_by(F.col(value), order_struct).alias("_ff_last"))
-    )
-    all_buckets = b.select(*by, "_bucket").distinct()
-    carry_win = Window.partitionBy(*by).orderBy(F.col("_bucket").asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    carry = (
-        _left_join_null_safe(all_buckets, summary, [*by, "_bucket"])
-        .withColumn("_ff_carry", F.last("_ff_last", ignorenulls=True).over(carry_win))
-        .select(*by, "_bucket", "_ff_carry")
-    )
-    out = _left_join_null_safe(b, carry, [*by, "_bucket"])
-    return out.withColumn(alias, F.coalesce(F.col("_ff_in"), F.col("_ff_carry"))).drop(
-        "_bucket", "_ff_in", "_ff_carry"
-    )
+    split = _large_groups(df, by) if bucket is None else F.lit(True)
+    if bucket is None:
+        bucket = F.date_trunc(bucket_unit, F.col(ts_col))
+    return _latest_value(df, by, order, value, alias, bucket, split, until=0, ignorenulls=True)
 
 
 def previous_value(

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -36,3 +38,46 @@ def test_forward_fill_with_block_buckets(spark):
     w = Window.partitionBy("g").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
     exp = {r.id: r.f for r in df.withColumn("f", F.last("v", ignorenulls=True).over(w)).collect()}
     assert got == exp
+
+
+def _timed(spark, hot_share):
+    rnd = random.Random(5)
+    # Times, values and groups can be missing, times repeat, and every tenth row comes twice.
+    rows = [("hot" if rnd.random() < hot_share else rnd.choice([None, *map(str, range(99))]),
+             None if rnd.random() < 0.05 else dt.datetime(2024, 1, 1) + dt.timedelta(minutes=10 * rnd.randint(0, 900)),
+             i, None if rnd.random() < 0.4 else float(rnd.randint(0, 9))) for i in range(3000)]
+    return spark.createDataFrame(rows + rows[::10], "g string, ts timestamp, id int, v double")
+
+
+TIMED_ORDER = ["ts", "id", "v"]
+
+
+def _sorted_rows(df):
+    return sorted(map(str, df.collect()))
+
+
+@pytest.mark.parametrize("hot_share", [0, 0.5])
+def test_forward_fill_by_time_matches_window(spark, hot_share):
+    df = _timed(spark, hot_share)
+    got = R.forward_fill(df, ["g"], [F.col(c) for c in TIMED_ORDER], "v", "f", ts_col="ts")
+    w = Window.partitionBy("g").orderBy(F.col("ts").asc_nulls_last(), "id", "v").rowsBetween(Window.unboundedPreceding, 0)
+    assert _sorted_rows(got) == _sorted_rows(df.withColumn("f", F.last("v", ignorenulls=True).over(w)))
+
+
+def test_forward_fill_of_no_rows(spark):
+    got = R.forward_fill(_timed(spark, 0).limit(0), ["g"], [F.col("ts")], "v", "f", ts_col="ts")
+    assert got.columns == ["g", "ts", "id", "v", "f"] and got.collect() == []
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_forward_fill_shuffles_rows_of_small_groups_once(spark):
+    plan = _plan(R.forward_fill(_timed(spark, 0), ["g"], [F.col(c) for c in TIMED_ORDER], "v", "f", ts_col="ts"))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_forward_fill_splits_large_groups(spark):
+    plan = _plan(R.forward_fill(_timed(spark, 0.5), ["g"], [F.col(c) for c in TIMED_ORDER], "v", "f", ts_col="ts"))
+    assert "date_trunc(hour" in plan and "Join" not in plan
