previous_value: shuffle each event once, split only large portfolios

Symptom: looking up the previous risk value shuffled 11 MB for a 2 MB events file.
Evidence: every portfolio was cut into hours, mostly of one event, and the last value of each hour was found, sorted and joined back to all events. The plan had 5 exchanges and a sort-merge join.
Fix: it now shares the scan of forward_fill: one window per portfolio, and time buckets only for a portfolio that holds more than a quarter of an average shuffle partition.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 307 -> 178 s, shuffle 0.69 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.11 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 101 -> 50 MB; at 6 GB of input CPU 649 -> 354 s, shuffle 4.10 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.82 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 302 -> 235 MB; with hot keys, at 1 GB of input CPU 243 -> 190 s, shuffle 0.56 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.20 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 50 MB.

@@ -8,9 +8,9 @@ and rates are arguments. Design rules that hold throughout:
   join falls back to a shuffle join that adaptive execution can re-plan.
 * Large groups are reduced by an aggregate that is joined back, instead of a
   window whose whole partition would have to sit in one task.
-* Ordered scans over a possibly hot key (forward fill, lag) are split into
-  time buckets: a window inside each bucket plus a carry computed over the
-  much smaller per-bucket summary.
+* Ordered scans (forward fill, lag) of large groups are split into time
+  buckets: a window inside each bucket plus a carry computed over the much
+  smaller per-bucket summary.
 """
 
 from __future__ import annotations
@@ -631,18 +631,6 @@ def _left_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str])
     return left.join(r, cond, "left").drop(*[f"_nj_{k}" for k in keys])
 
 
-def _bucketed_order_scan(
-    df: DataFrame,
-    by: Sequence[str],
-    order: Sequence[Column],
-    ts_col: str | None,
-    bucket_unit: str,
-    bucket: Column | None = None,
-):
-    b = bucket if bucket is not None else F.date_trunc(bucket_unit, F.col(ts_col))
-    return df.withColumn("_bucket", b), Window.partitionBy(*by, "_bucket").orderBy(*order)
-
-
 def _large_groups(df: DataFrame, by: Sequence[str]) -> Column:
     """Whether a row's group holds more than a quarter of the rows of an average shuffle partition.
 
@@ -728,26 +716,13 @@ def previous_value(
 ) -> DataFrame:
     """``LAG(value)`` per group in ``order``: the immediately preceding row's value.
 
-    Split by time bucket like :func:`forward_fill`; the first row of a bucket
-    takes the last row (NULL or not) of the latest earlier bucket.
+    Large groups are split by time bucket like in :func:`forward_fill`; the first row of
+    a bucket takes the last row (NULL or not) of the latest earlier bucket.
     """
-    b, win = _bucketed_order_scan(df, by, order, ts_col, bucket_unit)
-    b = b.withColumns(
-        {"_pv_lag": F.lag(F.col(value)).over(win), "_pv_rn": F.row_number().over(win)}
-    )
-    order_struct = F.struct(*order)
-    summary = b.groupBy(*by, "_bucket").agg(
-        F.max_by(F.col(value), order_struct).alias("_pv_last")
+    bucket = F.date_trunc(bucket_unit, F.col(ts_col))
+    return _latest_value(
+        df, by, order, value, alias, bucket, _large_groups(df, by), until=-1, ignorenulls=False
     )
-    carry = summary.withColumn(
-        "_pv_carry", F.lag("_pv_last").over(
-            Window.partitionBy(*by).orderBy(F.col("_bucket").asc_nulls_last())
-        )
-    ).select(*by, "_bucket", "_pv_carry")
-    out = _left_join_null_safe(b, carry, [*by, "_bucket"])
-    return out.withColumn(
-        alias, F.when(F.col("_pv_rn") == 1, F.col("_pv_carry")).otherwise(F.col("_pv_lag"))
-    ).drop("_bucket", "_pv_lag", "_pv_rn", "_pv_carry")
 
 
 def rank_ratings(

@@ -56,16 +56,30 @@ def _sorted_rows(df):
     return sorted(map(str, df.collect()))
 
 
+def _scan(df, job):
+    return job(df, ["g"], [F.col(c) for c in TIMED_ORDER], "v", "f", ts_col="ts")
+
+
 @pytest.mark.parametrize("hot_share", [0, 0.5])
 def test_forward_fill_by_time_matches_window(spark, hot_share):
     df = _timed(spark, hot_share)
-    got = R.forward_fill(df, ["g"], [F.col(c) for c in TIMED_ORDER], "v", "f", ts_col="ts")
     w = Window.partitionBy("g").orderBy(F.col("ts").asc_nulls_last(), "id", "v").rowsBetween(Window.unboundedPreceding, 0)
-    assert _sorted_rows(got) == _sorted_rows(df.withColumn("f", F.last("v", ignorenulls=True).over(w)))
+    assert _sorted_rows(_scan(df, R.forward_fill)) == _sorted_rows(df.withColumn("f", F.last("v", ignorenulls=True).over(w)))
+
+
+@pytest.mark.parametrize("hot_share", [0, 0.5])
+def test_previous_value_matches_window(spark, hot_share):
+    df = _timed(spark, hot_share)
+    w = Window.partitionBy("g").orderBy(F.col("ts").asc_nulls_last(), "id", "v")
+    assert _sorted_rows(_scan(df, R.previous_value)) == _sorted_rows(df.withColumn("f", F.lag("v").over(w)))
+
+
+both_scans = pytest.mark.parametrize("job", [R.forward_fill, R.previous_value], ids=lambda f: f.__name__)
 
 
-def test_forward_fill_of_no_rows(spark):
-    got = R.forward_fill(_timed(spark, 0).limit(0), ["g"], [F.col("ts")], "v", "f", ts_col="ts")
+@both_scans
+def test_scan_of_no_rows(spark, job):
+    got = _scan(_timed(spark, 0).limit(0), job)
     assert got.columns == ["g", "ts", "id", "v", "f"] and got.collect() == []
 
 
@@ -73,11 +87,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_forward_fill_shuffles_rows_of_small_groups_once(spark):
-    plan = _plan(R.forward_fill(_timed(spark, 0), ["g"], [F.col(c) for c in TIMED_ORDER], "v", "f", ts_col="ts"))
+@both_scans
+def test_rows_of_small_groups_are_shuffled_once(spark, job):
+    plan = _plan(_scan(_timed(spark, 0), job))
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
-def test_forward_fill_splits_large_groups(spark):
-    plan = _plan(R.forward_fill(_timed(spark, 0.5), ["g"], [F.col(c) for c in TIMED_ORDER], "v", "f", ts_col="ts"))
+@both_scans
+def test_large_groups_are_split(spark, job):
+    plan = _plan(_scan(_timed(spark, 0.5), job))
     assert "date_trunc(hour" in plan and "Join" not in plan
